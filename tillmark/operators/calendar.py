@@ -6,6 +6,7 @@ store codes with the date range as a remaining condition, and broadcasts the cal
 """
 
 from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -71,6 +72,13 @@ def disjoint_windows(windows: DataFrame, codes: Sequence[str], labels: Sequence[
     return spans.withColumn(START, first_new_day).where(F.col(START) <= F.col(END))
 
 
+def window_days(windows: DataFrame, labels: Sequence[str], through: date) -> DataFrame:
+    """Distinct rows of ``labels`` and each ``date_id`` that their windows hold, up to and including ``through``."""
+    begun = windows.where(F.col(START) <= through)
+    days = F.explode(F.sequence(START, F.least(END, F.lit(through))))
+    return begun.select(*labels, days.alias("date_id")).distinct()
+
+
 def label_once(
     facts: DataFrame, windows: DataFrame, codes: StoreCodes, day: str, labels: Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import member_number
-from tillmark.functions.measures import is_effective, is_purchase
+from tillmark.functions.measures import is_effective, is_purchase, net_sales
 from tillmark.operators.calendar import campaign_windows, join_windows, label_once, with_label_set
 
 # A line belongs to a venue when both its store and its till match.
@@ -29,6 +29,16 @@ def member_purchases(order_lines: DataFrame) -> DataFrame:
     return member_lines(order_lines).where(is_purchase())
 
 
+def member_days(order_lines: DataFrame) -> DataFrame:
+    """One row per member number and business day: effective net ``sales``, and whether they ``bought``."""
+    return (
+        member_lines(order_lines)
+        .dropna(subset="date_id")
+        .groupBy("member_number", "date_id")
+        .agg(net_sales().alias("sales"), (F.count_if(is_purchase()) > 0).alias("bought"))
+    )
+
+
 def covered_by(lines: DataFrame, windows: DataFrame, how: str = "inner") -> DataFrame:
     """Join lines to every calendar row for their till and business day. Repeated rows multiply."""
     return join_windows(lines, windows, AT_TILL, "date_id", how)

@@ -16,6 +16,13 @@ def numbered_members(members: DataFrame) -> DataFrame:
     return members.withColumn("member_number", member_number("member_detail_id")).dropna(subset="member_number")
 
 
+def first_records(members: DataFrame) -> DataFrame:
+    """Each member number's earliest record; ties go to the smallest store code, and nulls come last."""
+    record = F.struct(F.isnull("join_time"), "join_time", F.isnull("eff_reg_store"), "eff_reg_store")
+    earliest = numbered_members(members).groupBy("member_number").agg(F.min(record).alias("record"))
+    return earliest.select("member_number", "record.join_time", "record.eff_reg_store")
+
+
 def joined_in_campaign(members: DataFrame, calendar: DataFrame) -> DataFrame:
     """Member records paired with every in-store row for their registration store and ``join_date``.
 

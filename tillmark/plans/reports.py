@@ -37,12 +37,15 @@ class Report:
 
         Sources and target are checked first, and a run that fails leaves the previous rows.
         """
-        run = run or Run()
         sources.check(*self.reads)
         table = PublishedTable(sources.spark, target)
+        self.write(sources, table, run or Run())
+        return table
+
+    def write(self, sources: Sources, table: PublishedTable, run: Run) -> None:
+        """Replace all rows of ``table`` from sources that have been checked, and note the run in it."""
         with scratch_scope():
             table.replace_rows(self.rows(sources, run), run=str(run))
-        return table
 
 
 def _traffic(sources: Sources, _: Run) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmark.operators.calendar import CAMPAIGN_COLUMNS, campaign_windows, join_windows, label_once, with_any_window
@@ -75,6 +75,12 @@ def store_day_traffic(store_daily: DataFrame) -> DataFrame:
     return traffic_rows(store_daily).groupBy("store", "date_id").agg(F.sum("traffic_amt").alias("traffic"))
 
 
+def same_weekday_history(place: str, weeks: int) -> WindowSpec:
+    """For daily rows of a store or counter, its rows on the same weekday in the ``weeks`` before."""
+    same_weekday = Window.partitionBy(place, F.weekday("date_id"))
+    return same_weekday.orderBy(F.unix_date("date_id")).rangeBetween(-7 * weeks, -7)
+
+
 def with_campaign_flag(store_days: DataFrame, calendar: DataFrame) -> DataFrame:
     """Add ``in_campaign``: whether any in-store campaign ran at ``store`` on ``date_id``."""
     return with_any_window(store_days, campaign_windows(calendar, IN_STORE), AT_STORE, "date_id", "in_campaign")
