@@ -5,12 +5,13 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillmark.functions.clock import seconds_between
 from tillmark.operators.calendar import campaign_windows, join_windows, label_once
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join
 from tillmark.plans.events import AT_SCANNED_STORE, completed_events, contact_adds
 from tillmark.plans.lines import member_purchases
-from tillmark.plans.people import member_links, stand_tags
+from tillmark.plans.people import member_links, stand_tag_sets
 from tillmark.plans.tags import TAG, tags_after_changes
 from tillmark.run import Run
 from tillmark.scratch import materialize
@@ -55,7 +56,7 @@ def purchase_funnel(sources: Sources, run: Run, step_limit: timedelta = timedelt
 
 def _median_wait(registered: DataFrame) -> DataFrame:
     """The exact median, from a histogram that has at most one row per second of the step limit."""
-    seconds = (F.col("registered_at") - F.col("added_at")).cast("bigint")
+    seconds = seconds_between(F.col("added_at"), F.col("registered_at"))
     histogram = registered.groupBy("sub_event_name", seconds.alias("seconds")).count()
     campaign = Window.partitionBy("sub_event_name")
     half, through = F.col("half"), F.col("through")
@@ -73,23 +74,19 @@ def venues_at_event(sources: Sources, run: Run) -> DataFrame:
     """Each campaign add's venue by the tag held at that moment, beside the venue by the current tag."""
     calendar = sources.campaign_calendar
     deliveries = contact_adds(sources.event_log, run, ["store_codes", "unionId"])
+    stand_tag = F.when(F.col("event_store_type") == OFF_SITE, F.col("wecom_tag"))
     adds = (
         join_windows(deliveries, campaign_windows(calendar, named="sub_event_name"), AT_SCANNED_STORE, "event_time")
         .groupBy("event_id", "sub_event_name", "unionId", "event_time")
-        .agg(F.collect_set(F.when(F.col("event_store_type") == OFF_SITE, F.col("wecom_tag"))).alias("stand_tags"))
+        .agg(F.sort_array(F.collect_set(stand_tag)).alias("stand_tags"))
     )
     history = tags_after_changes(sources.tag_changes).withColumnsRenamed({"union_id": "unionId", TAG: "tag_at_event"})
-    held_now = (
-        stand_tags(sources.contact_tags, calendar, "unionId")
-        .groupBy("unionId")
-        .agg(F.collect_set("wecom_tag").alias("tags_now"))
-    )
-    then = asof_join(adds.withColumn("stand_tags", F.sort_array("stand_tags")), history, ["unionId"], "event_time", "changed_at")
+    then = asof_join(adds, history, ["unionId"], "event_time", "changed_at")
     at_stand = {
         "venue_at_event": F.array_contains("stand_tags", F.col("tag_at_event")),
-        "venue_now": F.arrays_overlap("stand_tags", "tags_now"),
+        "venue_now": F.arrays_overlap("stand_tags", "tags_held"),
     }
-    return lookup_join(then, held_now, ["unionId"], "left").select(
+    return lookup_join(then, stand_tag_sets(sources.contact_tags, calendar, "unionId"), ["unionId"], "left").select(
         "event_id",
         "sub_event_name",
         "unionId",

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import to_epoch_micros
+from tillmark.functions.ids import row_hash
 from tillmark.functions.measures import net_sales
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join, scan_sequences
@@ -127,7 +128,7 @@ def _decayed_sums(
         "timeline",
         "moment",
         F.lit(False).alias("is_point"),
-        F.xxhash64(*sources.columns).alias("spread"),
+        row_hash(sources).alias("spread"),
         *(value.alias(name) for name, value in values.items()),
     )
     asking = points.select("timeline", "moment", F.lit(True).alias("is_point"), F.xxhash64(*ids).alias("spread"), *ids)

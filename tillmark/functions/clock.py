@@ -34,6 +34,16 @@ def to_epoch_micros(timestamp: Column) -> Column:
     return ((timestamp - wall_clock(_EPOCH)).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
+def to_epoch_seconds(timestamp: Column) -> Column:
+    """A zoneless UTC timestamp as whole epoch seconds."""
+    return seconds_between(wall_clock(_EPOCH), timestamp)
+
+
+def seconds_between(earlier: Column, later: Column) -> Column:
+    """Whole seconds from one zoneless timestamp to another."""
+    return (later - earlier).cast("bigint")
+
+
 def is_completed(run: Run) -> Column:
     """The event happened before the run's day began. Raw seconds are compared, so scans can skip files."""
     return (F.col("event_time") >= 0) & (F.col("event_time") < run.day_start_epoch)
@@ -51,6 +61,11 @@ def is_timely() -> Column:
     return holds(F.col("received_at").between(happened, happened + MAX_DELIVERY_DELAY))
 
 
+def batch_date(timestamp: Column) -> Column:
+    """The date of a zoneless timestamp as eight digits."""
+    return F.date_format(timestamp.cast("date"), "yyyyMMdd")
+
+
 def load_stamp(run: Run) -> dict[str, Column]:
     """The two audit columns that end every report row."""
-    return {"dl_batch_date": F.lit(f"{run.day:%Y%m%d}"), "dl_load_time": wall_clock(run.time)}
+    return {"dl_batch_date": batch_date(wall_clock(run.time)), "dl_load_time": wall_clock(run.time)}

@@ -1,6 +1,6 @@
-"""Member ids and flags."""
+"""Member ids, row hashes and flags."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -13,6 +13,15 @@ def member_number(member_id: str) -> Column:
     return F.when(text.rlike(r"\A[0-9]{1,18}\z"), text.try_cast("bigint"))
 
 
+def row_hash(rows: DataFrame) -> Column:
+    """A hash of a row's values that comes out the same when a lost task is run again.
+
+    Floating-point and collection columns are left out, as sums and lists depend on row order.
+    """
+    unsteady = ("double", "float", "array<", "map<")
+    return F.xxhash64(F.lit(0), *(name for name, kind in rows.dtypes if not any(part in kind for part in unsteady)))
+
+
 def flag(condition: Column) -> Column:
     """1 where the condition holds, 0 where it is false or unknown."""
     return F.when(condition, 1).otherwise(0)

@@ -6,6 +6,8 @@ from tillmark.plans.tags import is_valid_change, latest_states, living, states_f
 from tillmark.sinks.merge import by_bucket, by_period, merge_into
 from tillmark.sinks.published import PublishedTable
 
+DEFAULT_BUCKETS = 32
+
 
 class TagTable:
     """Keeps ``<target>/people``, hashed into ``buckets`` partitions, and ``<target>/invalid_changes``.
@@ -14,7 +16,7 @@ class TagTable:
     number of times.
     """
 
-    def __init__(self, spark: SparkSession, target: str, buckets: int = 32) -> None:
+    def __init__(self, spark: SparkSession, target: str, buckets: int = DEFAULT_BUCKETS) -> None:
         self.people = PublishedTable(spark, f"{target}/people", by_bucket("union_id", buckets))
         self.invalid_changes = PublishedTable(spark, f"{target}/invalid_changes", by_period("received_at", "month"))
 

@@ -11,6 +11,7 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.ids import row_hash
 from tillmark.operators.sizing import broadcast_limit, estimated_bytes, scanned_bytes
 from tillmark.session import shuffle_partitions
 
@@ -46,7 +47,8 @@ def lookup_join(
     if estimated_bytes(lookup) <= limit:
         return _join(facts, F.broadcast(lookup), on, how, where)
     probe = facts if skew_probe is None else skew_probe
-    if scanned_bytes(probe) <= limit:
+    # Small inputs cannot overload a task, and the batches of a stream are limited by its trigger.
+    if probe.isStreaming or scanned_bytes(probe) <= limit:
         return _join(facts, lookup, on, how, where)
 
     is_hot = F.xxhash64(on[0]).isin(hot_key_hashes(probe, on[0]))
@@ -88,7 +90,7 @@ def _salt_count(rows: DataFrame) -> int:
 
 
 def _row_salt(rows: DataFrame) -> Column:
-    return F.pmod(F.xxhash64(*rows.columns), F.lit(_salt_count(rows))).cast("int")
+    return F.pmod(row_hash(rows), F.lit(_salt_count(rows))).cast("int")
 
 
 def _totals_per_salt(salted: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:

@@ -11,6 +11,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tillmark.functions.ids import row_hash
 from tillmark.scratch import materialize
 
 _SLICE, _KEY_HASH = "_slice", "_key_hash"
@@ -103,7 +104,7 @@ def asof_join(
         *on,
         F.col(left_time).alias("_time"),
         F.lit(0).alias("_side"),
-        F.xxhash64(*left.columns).alias("_spread"),
+        row_hash(left).alias("_spread"),
         F.struct(*left.columns).alias("_row"),
     )
     offers = (

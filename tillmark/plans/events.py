@@ -9,7 +9,7 @@ from tillmark.functions.clock import from_epoch, is_completed
 from tillmark.functions.ids import member_number
 from tillmark.functions.payload import with_payload_fields
 from tillmark.operators.joins import lookup_join
-from tillmark.plans.people import identity_values, numbered_members
+from tillmark.plans.people import identity_values, numbered_members, tags_by_person
 from tillmark.run import Run
 from tillmark.vocabulary import CONTACT_ADD, CONTACT_ADD_FIELDS, MEMBER_LINK, REGISTRATION, UNION_LINK
 
@@ -36,7 +36,7 @@ def resolved_contact_adds(event_log: DataFrame, identities: DataFrame, contact_t
     adds = contact_adds(event_log, run, CONTACT_ADD_FIELDS)
     adds = adds.select("gio_id", "event_key", "event_time", *CONTACT_ADD_FIELDS)
     rows = lookup_join(adds, identity_values(identities, MEMBER_LINK, "crm_member_id"), ["gio_id"], "left")
-    rows = lookup_join(rows, _current_tags(contact_tags, "unionId"), ["unionId"], "left", skew_probe=adds)
+    rows = lookup_join(rows, tags_by_person(contact_tags, "unionId"), ["unionId"], "left", skew_probe=adds)
     return rows.drop("gio_id")
 
 
@@ -46,7 +46,7 @@ def resolved_registrations(
     """All registrations with union id, current tag and member record. Every match of a lookup gives a row."""
     events = completed_events(event_log, REGISTRATION, run).select("gio_id", "event_key", "event_time")
     union_ids = identity_values(identities, UNION_LINK, "union_id")
-    tagged = lookup_join(union_ids, _current_tags(contact_tags, "union_id"), ["union_id"], "left")
+    tagged = lookup_join(union_ids, tags_by_person(contact_tags, "union_id"), ["union_id"], "left")
     numbers = identity_values(identities, MEMBER_LINK, "member_id").select(
         "gio_id", member_number("member_id").alias("member_number")
     )
@@ -62,9 +62,3 @@ def resolved_registrations(
         "join_time",
         "member_detail_id",
     )
-
-
-def _current_tags(contact_tags: DataFrame, person: str) -> DataFrame:
-    return contact_tags.select(
-        F.col("union_id").alias(person), F.col("wecom_channel_source").alias("latest_wecom_channel_source")
-    )

@@ -62,8 +62,21 @@ def member_links(identities: DataFrame) -> DataFrame:
     return ids.select("gio_id", member_number("member_id").alias("member_number")).dropna().distinct()
 
 
+def tags_by_person(contact_tags: DataFrame, person: str, tag: str = "latest_wecom_channel_source") -> DataFrame:
+    """The tag snapshot as two columns of the given names. Repeated rows and nulls stay."""
+    return contact_tags.select(F.col("union_id").alias(person), F.col("wecom_channel_source").alias(tag))
+
+
 def stand_tags(contact_tags: DataFrame, calendar: DataFrame, person: str) -> DataFrame:
     """Distinct pairs of union id, as ``person``, and current ``wecom_tag``, for tags that a stand gives out."""
-    held = contact_tags.select(F.col("union_id").alias(person), F.col("wecom_channel_source").alias("wecom_tag"))
+    held = tags_by_person(contact_tags, person, "wecom_tag")
     given_out = campaign_windows(calendar, OFF_SITE).select("wecom_tag")
     return lookup_join(held.dropna(), given_out, ["wecom_tag"], "left_semi").distinct()
+
+
+def stand_tag_sets(contact_tags: DataFrame, calendar: DataFrame, person: str) -> DataFrame:
+    """One row per union id, as ``person``, that has any tag; ``tags_held`` lists those that a stand gives out."""
+    held = tags_by_person(contact_tags, person, "tag").dropna()
+    given_out = campaign_windows(calendar, OFF_SITE).select(F.col("wecom_tag").alias("tag"), "wecom_tag").distinct()
+    tag_set = F.sort_array(F.collect_set("wecom_tag"))
+    return lookup_join(held, given_out, ["tag"], "left").groupBy(person).agg(tag_set.alias("tags_held"))

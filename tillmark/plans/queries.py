@@ -5,7 +5,7 @@ A query that writes takes a ``target``. Without one it writes to a new shared sc
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.plans import events, orders, registrations, reports, transactions
+from tillmark.plans import events, orders, people, registrations, reports, transactions
 from tillmark.plans.transactions import NewMemberRule
 from tillmark.run import SNAPSHOT, Run
 from tillmark.scratch import output_folder, scratch_scope
@@ -41,6 +41,15 @@ def campaign_registrations(
     return reports.REGISTRATIONS.publish(Sources(spark, data_dir), output_folder(spark, target), run).read()
 
 
+def publish_new_member_cohort(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Publish who counts as a new member, replacing any table at ``target`` whatever its columns."""
+    sources = Sources(spark, data_dir)
+    sources.check("members", "campaign_calendar")
+    cohort = PublishedTable(spark, output_folder(spark, target))
+    cohort.create_or_replace(people.new_member_cohort(sources.members, sources.campaign_calendar))
+    return cohort.read()
+
+
 def contact_add_events(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """All contact adds, in a campaign or not, with payload fields, member id and current tag."""
     sources = Sources(spark, data_dir)

@@ -1,6 +1,6 @@
 """The registration report: who registered during a campaign, where, and whether they then bought."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import flag
@@ -74,19 +74,29 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
 
 
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:
-    """Members who joined during a campaign and are not off-site registrants of any campaign.
+    """Members who joined during a campaign and are not off-site registrants of any campaign."""
+    joiners = as_untracked_registrations(joined_in_campaign(members, calendar))
+    joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
+    return lookup_join(joiners, at_stand.select("member_number").distinct(), ["member_number"], "left_anti").distinct()
 
-    They come from the member table, so they have no event and their join time is cut to midnight.
-    """
-    joiners = joined_in_campaign(members, calendar).withColumns(
+
+def as_untracked_registrations(members: DataFrame) -> DataFrame:
+    """Member records as registrations without an event: no union id or event time, and joined at midnight."""
+    return members.withColumns(
         {
             "union_id": F.lit(None).cast("string"),
-            "join_time": F.col("join_date").cast("timestamp_ntz"),
+            "join_time": F.col("join_time").cast("date").cast("timestamp_ntz"),
             "event_time": F.lit(None).cast("timestamp_ntz"),
         }
     )
-    joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
-    return lookup_join(joiners, at_stand.select("member_number").distinct(), ["member_number"], "left_anti").distinct()
+
+
+def membership_flags() -> dict[str, Column]:
+    """Whether a registrant has a member id, and whether they joined within the campaign's window."""
+    return {
+        "is_member": flag(F.isnotnull("member_detail_id")),
+        "is_event_new_member": flag(in_window(F.col("join_time"))),
+    }
 
 
 def with_conversions(registrants: DataFrame, order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -97,13 +107,8 @@ def with_conversions(registrants: DataFrame, order_lines: DataFrame, calendar: D
     """
     orders = member_campaign_orders(order_lines, calendar)
     rows = attach_details(registrants, orders, SHOPPER, initial_order_paid_time=F.min("order_paid_time"))
-    return rows.withColumns(
-        {
-            "is_member": flag(F.col("member_detail_id").isNotNull()),
-            "is_event_new_member": flag(in_window(F.col("join_time"))),
-            "is_0_1_shopper": flag(in_window(F.col("order_paid_time"))),
-        }
-    ).select(*REGISTRATIONS_SCHEMA)
+    converted = flag(in_window(F.col("order_paid_time")))
+    return rows.withColumns({**membership_flags(), "is_0_1_shopper": converted}).select(*REGISTRATIONS_SCHEMA)
 
 
 def registrant_counts(registrations: DataFrame) -> DataFrame:

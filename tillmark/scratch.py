@@ -28,7 +28,7 @@ def _new_folder(spark: SparkSession, label: str) -> OwnFolder:
     return OwnFolder(spark, f"{shared_root(spark)}/tillmark-{spark.sparkContext.applicationId}", f"{label}-")
 
 
-def output_folder(spark: SparkSession, target: str | None) -> str:
+def output_folder(spark: SparkSession, target: str | None = None) -> str:
     """``target``, or a new shared folder when the caller does not care where output goes."""
     return target or _new_folder(spark, "output").path
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillmark.sinks.published import PublishedTable
 
@@ -28,3 +29,16 @@ def merge_into(table: PublishedTable, rows: DataFrame, combine: Callable[[DataFr
     touched = table.partitions_of(rows)
     candidates = table.read(touched).unionByName(rows) if table.version else rows
     table.replace_partitions(combine(candidates), touched, **notes)
+
+
+def keep_greatest(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``combine`` for running totals: per key, the row that is greatest by its other columns in order.
+
+    With a growing count as the first of those, merging an old or repeated update changes nothing.
+    """
+
+    def combine(rows: DataFrame) -> DataFrame:
+        values = F.struct(*(name for name in rows.columns if name not in keys))
+        return rows.groupBy(*keys).agg(F.max(values).alias("kept")).select(*keys, "kept.*").select(*rows.columns)
+
+    return combine

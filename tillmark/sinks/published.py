@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.files import Folder, OwnFolder
+from tillmark.functions.ids import row_hash
 from tillmark.session import shuffle_partitions
 from tillmark.sources.schemas import SchemaMismatch, ddl
 
@@ -158,4 +159,4 @@ def _clustered(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
     if not layout:
         return rows
     labelled = rows.withColumns({name: F.expr(expression) for name, expression in layout.items()})
-    return labelled.repartitionByRange(shuffle_partitions(rows.sparkSession), *layout, F.xxhash64(*rows.columns))
+    return labelled.repartitionByRange(shuffle_partitions(rows.sparkSession), *layout, row_hash(rows))
