@@ -1,11 +1,13 @@
 """One local Spark session for all tests, and the folders of sample tables."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.messy import messy_tables
+from tests.rows import write_tables
 from tests.support import session_settings
 
 
@@ -16,6 +18,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "America/Los_Angeles")
@@ -32,6 +35,17 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def messy_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_tables(seed=1))
+
+
+@pytest.fixture
+def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
+    """Writes the given rows as source tables, the others empty, and returns their folder."""
+    return lambda **rows: write_tables(tmp_path_factory.mktemp("tables"), **rows)
+
+
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
     """Treat every table as too large to broadcast, so that joins take the path they take at scale."""

@@ -2,11 +2,15 @@
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
+from types import ModuleType
 
 import duckdb
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from tillmark.cli import queries_in
 from tillmark.sources.schemas import SOURCE_SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -27,6 +31,17 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(key, value)
 
 
+def public_queries(*modules: ModuleType) -> list:
+    """The query functions of the modules, as test parameters named after them."""
+    return [pytest.param(query, id=name) for module in modules for name, query in queries_in(module).items()]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
+
+
 def database(folder: str) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each source table in ``folder``."""
     connection = duckdb.connect()

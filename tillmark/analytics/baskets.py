@@ -1,6 +1,6 @@
 """Products bought together in campaign orders."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import is_purchase, ratio
@@ -42,10 +42,10 @@ def basket_pairs(order_lines: DataFrame, calendar: DataFrame, min_baskets: int =
     ordinary = lookup_join(items.where(F.isnull("giant")), products.select(*_PRODUCT), _PRODUCT, "left_semi")
     pairs = _count_pairs(ordinary, sizes, chunk_size)
     for side in "ab":
-        named = products.select(_VENUE, *(F.col(name).alias(f"{name}_{side}") for name in ("baskets", "giants")), F.col("sku_code").alias(f"sku_{side}"))
+        named = products.toDF(f"sku_{side}", _VENUE, f"baskets_{side}", f"giants_{side}")
         pairs = pairs.join(named, [_VENUE, f"sku_{side}"])
     venues = sizes.groupBy(_VENUE).agg(F.count("*").alias("all_baskets"))
-    lift = ratio("baskets", "baskets_a") * ratio("all_baskets", "baskets_b")
+    lift = ratio(_product("baskets", "all_baskets"), _product("baskets_a", "baskets_b"))
     return (
         pairs.withColumn("baskets", F.col("count") + F.size(F.array_intersect("giants_a", "giants_b")))
         .where(F.col("baskets") >= min_baskets)
@@ -54,6 +54,10 @@ def basket_pairs(order_lines: DataFrame, calendar: DataFrame, min_baskets: int =
     )
 
 
+def _product(count: str, other_count: str) -> Column:
+    return F.col(count).cast("double") * F.col(other_count)
+
+
 def _count_pairs(items: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFrame:
     large = sizes.where(F.col("size") > chunk_size).select(*_BASKET, F.ceil(F.col("size") / chunk_size).alias("chunks"))
     placed = lookup_join(items, large, _BASKET, "left").fillna({"chunks": 1})
@@ -64,7 +68,10 @@ def _count_pairs(items: DataFrame, sizes: DataFrame, chunk_size: int) -> DataFra
         .withColumns({"low": F.least("chunk", "other"), "high": F.greatest("chunk", "other")})
         .repartition(shuffle_partitions(items.sparkSession), *_BASKET, "low", "high")
         .groupBy(*_BASKET, "low", "high")
-        .agg(*(F.collect_list(F.when(F.col("chunk") == F.col(side), F.col("sku_code"))).alias(f"{side}_skus") for side in ("low", "high")))
+        .agg(
+            F.collect_list(F.when(F.col("chunk") == F.col("low"), F.col("sku_code"))).alias("low_skus"),
+            F.collect_list(F.when(F.col("chunk") == F.col("high"), F.col("sku_code"))).alias("high_skus"),
+        )
     )
     return (
         tiles.withColumn("one", F.explode("low_skus"))

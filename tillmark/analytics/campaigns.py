@@ -1,6 +1,6 @@
 """How campaigns performed: scorecard, sales rollup, pacing, venues and scan codes."""
 
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -74,7 +74,7 @@ def sales_rollup(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def daily_pacing(order_lines: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """Sales and newly reached shoppers on every past day of each sub-campaign, with running totals."""
-    days = window_days(campaign_windows(calendar, named="sub_event_name"), ["sub_event_name"], today - timedelta(days=1))
+    days = window_days(campaign_windows(calendar, named="sub_event_name"), ["sub_event_name"], today)
     # One pass gives a row per day, with its sales, and a row per member, with their first purchase.
     per_day_and_member = (
         credited(sale_lines(order_lines), calendar)
@@ -139,5 +139,6 @@ def top_scan_codes(event_log: DataFrame, calendar: DataFrame, run: Run, top: int
         with_group_totals(codes, ["event_name"], all_adds=F.sum("adds"))
         .withColumn("code_rank", F.row_number().over(best_first))
         .where(F.col("code_rank") <= top)
-        .select("event_name", "code_rank", "code_name", "contacts", "adds", ratio("adds", "all_adds").alias("add_share"))
+        .withColumn("add_share", ratio("adds", "all_adds"))
+        .select("event_name", "code_rank", "code_name", "contacts", "adds", "add_share")
     )

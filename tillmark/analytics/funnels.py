@@ -11,7 +11,7 @@ from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join
 from tillmark.plans.events import AT_SCANNED_STORE, completed_events, contact_adds
 from tillmark.plans.lines import member_purchases
-from tillmark.plans.people import member_links, stand_tag_sets
+from tillmark.plans.people import join_member_links, stand_tag_sets
 from tillmark.plans.tags import TAG, tags_after_changes
 from tillmark.run import Run
 from tillmark.scratch import materialize
@@ -32,15 +32,17 @@ def purchase_funnel(sources: Sources, run: Run, step_limit: timedelta = timedelt
         .groupBy("sub_event_name", "gio_id")
         .agg(F.min("event_time").alias("added_at"))
     )
-    signups = completed_events(sources.event_log, REGISTRATION, run).select("gio_id", F.col("event_time").alias("registered_at"))
-    steps = asof_join(added, signups, ["gio_id"], "added_at", "registered_at", forward=True, within=step_limit)
-    steps = materialize(steps, "funnel-steps")
-    registered = steps.dropna(subset="registered_at")
+    signups = completed_events(sources.event_log, REGISTRATION, run).withColumnRenamed("event_time", "registered_at")
+    payments = member_purchases(sources.order_lines)
+
+    def with_next_step(people: DataFrame, since: str, later: DataFrame, key: str, time: str) -> DataFrame:
+        return asof_join(people, later.select(key, time), [key], since, time, forward=True, within=step_limit)
 
-    as_members = lookup_join(member_links(sources.identities), registered, ["gio_id"], skew_probe=sources.identities)
-    payments = member_purchases(sources.order_lines).select("member_number", "order_paid_time")
+    steps = materialize(with_next_step(added, "added_at", signups, "gio_id", "registered_at"), "funnel-steps")
+    registered = steps.dropna(subset="registered_at")
+    as_members = join_member_links(sources.identities, registered, "gio_id")
     purchased = (
-        asof_join(as_members, payments, ["member_number"], "registered_at", "order_paid_time", forward=True, within=step_limit)
+        with_next_step(as_members, "registered_at", payments, "member_number", "order_paid_time")
         .dropna(subset="order_paid_time")
         .groupBy("sub_event_name")
         .agg(F.count_distinct("gio_id").alias("purchased"))

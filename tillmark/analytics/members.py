@@ -5,18 +5,16 @@ house card weighs no more in them than any daily shopper.
 """
 
 from datetime import date
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import MONEY, is_purchase, money_total, net_sales, ratio
-from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import scan_sequences
 from tillmark.plans.events import completed_events
 from tillmark.plans.lines import credited, member_days, member_lines, member_purchases, with_sub_campaigns
 from tillmark.plans.orders import SHOPPER
-from tillmark.plans.people import first_records, member_links, recruits
+from tillmark.plans.people import first_records, join_member_links, recruits
 from tillmark.run import Run
 from tillmark.scratch import materialize
 from tillmark.sources.tables import Sources
@@ -32,7 +30,8 @@ def shopper_lifecycle(order_lines: DataFrame, calendar: DataFrame, lapse_days: i
     )
     previous_day = F.lag("date_id").over(Window.partitionBy("member_number").orderBy("date_id"))
     pauses = _purchase_days(order_lines).withColumn("pause", F.datediff("date_id", previous_day))
-    segment = F.when(F.isnull("pause"), "first_ever").when(F.col("pause") > lapse_days, "reactivated").otherwise("active")
+    pause = F.col("pause")
+    segment = F.when(pause.isNull(), "first_ever").when(pause > lapse_days, "reactivated").otherwise("active")
     return (
         shoppers.join(pauses, ["member_number", "date_id"])
         .groupBy("sub_event_name", segment.alias("segment"))
@@ -101,7 +100,7 @@ def member_profiles(sources: Sources, run: Run) -> DataFrame:
         .agg(F.count_distinct("event_id").alias("adds"))
     )
     tracking = (
-        lookup_join(member_links(sources.identities), adds, ["gio_id"], "left", skew_probe=sources.identities)
+        join_member_links(sources.identities, adds, "gio_id", "left")
         .groupBy("member_number")
         .agg(F.count("*").alias("tracking_ids"), F.sum("adds").alias("contact_adds"))
     )
@@ -110,9 +109,10 @@ def member_profiles(sources: Sources, run: Run) -> DataFrame:
         .groupBy("member_number")
         .agg(F.count_distinct("original_order_id").alias("orders"))
     )
-    parts = [tracking, orders, _buying_habits(sources.order_lines, sources.campaign_calendar)]
-    joined = reduce(lambda left, right: left.join(right, "member_number", "left"), parts, first_records(sources.members))
-    return joined.fillna(0).select(
+    profiles = first_records(sources.members)
+    for part in (tracking, orders, _buying_habits(sources.order_lines, sources.campaign_calendar)):
+        profiles = profiles.join(part, "member_number", "left")
+    return profiles.fillna(0).select(
         "member_number",
         "join_time",
         "eff_reg_store",

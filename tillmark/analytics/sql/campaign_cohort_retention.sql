@@ -1,6 +1,7 @@
 WITH periods AS (
     SELECT *, join_date + 30 * period AS first_day, first_day + 29 AS last_day
-    FROM (SELECT *, unnest(range((DATE '2024-01-29' - join_date) // 30 + 1))::INTEGER AS period FROM ${campaign_recruits})
+    FROM (SELECT *, unnest(range((DATE '2024-01-29' - join_date) // 30 + 1))::INTEGER AS period
+          FROM ${campaign_recruits})
 )
 SELECT event_name, period, count(DISTINCT p.member_number) AS recruits,
        count(DISTINCT p.member_number) FILTER (purchase) AS active,

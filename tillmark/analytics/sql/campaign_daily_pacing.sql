@@ -1,5 +1,6 @@
 WITH days AS (
-    SELECT DISTINCT sub_event_name, unnest(generate_series(event_start_dt, event_end_dt, INTERVAL 1 DAY))::DATE AS date_id
+    SELECT DISTINCT sub_event_name,
+           unnest(generate_series(event_start_dt, event_end_dt, INTERVAL 1 DAY))::DATE AS date_id
     FROM campaign_calendar
     WHERE sub_event_name IS NOT NULL AND event_start_dt <= event_end_dt
 ), sold AS (

@@ -1,5 +1,6 @@
 WITH homes AS (
-    SELECT DISTINCT member_number, join_time, coalesce('cluster ' || cluster_id, 'member ' || member_number) AS household
+    SELECT DISTINCT member_number, join_time,
+           coalesce('cluster ' || cluster_id, 'member ' || member_number) AS household
     FROM ${member_records}
     LEFT JOIN ${member_links} USING (member_number)
     LEFT JOIN ${reachable_ids} USING (gio_id)

@@ -1,6 +1,6 @@
 """What campaigns do to a store's traffic and sales. Windows run over one row per store and day."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -57,18 +57,14 @@ def sales_vs_control(order_lines: DataFrame, calendar: DataFrame, today: date) -
     windows = campaign_windows(calendar, IN_STORE).withColumn("store", F.upper("event_original_store_code"))
     windows = windows.dropna(subset="store")
     trials = windows.where(F.col(END) < today).select("sub_event_name", "store", *_PERIOD).dropna().distinct()
-    length = F.datediff(END, START) + 1
-    period_days = trials.select(*_PERIOD).distinct().withColumn("date_id", F.explode(F.sequence(F.date_sub(START, length), END)))
-    busy_stores = period_days.join(window_days(windows, ["store"], today - timedelta(days=1)), "date_id")
-    busy_stores = busy_stores.select(*_PERIOD, "store").distinct()
+    both_periods = F.sequence(F.date_sub(START, F.datediff(END, START) + 1), END)
+    period_days = trials.select(*_PERIOD).distinct().withColumn("date_id", F.explode(both_periods))
+    busy_stores = period_days.join(window_days(windows, ["store"], today), "date_id").select(*_PERIOD, "store")
 
-    # Stores that never host a campaign are pooled under a null store, so the result is calendar-sized.
-    lines = sale_lines(order_lines).withColumn("code", F.upper("original_store_code")).dropna(subset=["code", "date_id"])
-    hosts = windows.select(F.col("store").alias("code"), "store").distinct()
-    daily = lookup_join(lines, hosts, ["code"], "left").groupBy("store", "date_id").agg(net_sales().alias("sales"))
     during = F.col("date_id") >= F.col(START)
     per_store = (
-        materialize(daily, "daily-sales").join(period_days, "date_id")
+        _daily_sales(order_lines, windows)
+        .join(period_days, "date_id")
         .groupBy(*_PERIOD, "store")
         .agg(
             money_total(F.when(~during, F.col("sales"))).alias("store_before"),
@@ -76,17 +72,24 @@ def sales_vs_control(order_lines: DataFrame, calendar: DataFrame, today: date) -
         )
     )
     control = (
-        per_store.join(busy_stores, [*_PERIOD, "store"], "left_anti")
+        per_store.join(busy_stores.distinct(), [*_PERIOD, "store"], "left_anti")
         .groupBy(*_PERIOD)
         .agg(money_total("store_before").alias("control_before"), money_total("store_during").alias("control_during"))
     )
     amounts = ["store_before", "store_during", "control_before", "control_during"]
     comparable = F.least("store_before", "control_before", "control_during") > 0
-    expected = F.when(comparable, F.col("store_before").cast("double") * ratio("control_during", "control_before"))
+    scaled = ratio(F.col("store_before").cast("double") * F.col("control_during"), "control_before")
     return (
         trials.join(per_store, [*_PERIOD, "store"], "left")
         .join(control, _PERIOD, "left")
         .fillna(0)
-        .select(*trials.columns, *amounts, expected.alias("expected_sales"))
+        .select(*trials.columns, *amounts, F.when(comparable, scaled).alias("expected_sales"))
         .withColumn("lift_ratio", ratio("store_during", "expected_sales"))
     )
+
+
+def _daily_sales(order_lines: DataFrame, hosts: DataFrame) -> DataFrame:
+    """Net sales per day at each ``store`` of ``hosts``. All others are pooled under null, which bounds the result."""
+    lines = sale_lines(order_lines).withColumn("code", F.upper("original_store_code")).dropna(subset="code")
+    named = lookup_join(lines, hosts.select(F.col("store").alias("code"), "store").distinct(), ["code"], "left")
+    return materialize(named.groupBy("store", "date_id").agg(net_sales().alias("sales")), "daily-sales")

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 from tillmark.functions.clock import to_epoch_micros
 from tillmark.functions.ids import row_hash
 from tillmark.functions.measures import net_sales
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import fan_out_join, lookup_join
 from tillmark.operators.sequences import asof_join, scan_sequences
 from tillmark.plans.events import contact_adds
 from tillmark.plans.lines import member_lines
-from tillmark.plans.people import member_links
+from tillmark.plans.people import join_member_links, linked_numbers
 from tillmark.run import Run
 from tillmark.scratch import materialize
 
@@ -43,11 +43,14 @@ def contact_touches(event_log: DataFrame, run: Run) -> DataFrame:
     return adds.select("gio_id", "event_id", F.col("event_time").alias("touch_time"), "code_name").distinct()
 
 
-def last_touch(orders: DataFrame, touches: DataFrame, identities: DataFrame, lookback: timedelta = LOOKBACK) -> DataFrame:
+def last_touch(
+    orders: DataFrame, touches: DataFrame, identities: DataFrame, lookback: timedelta = LOOKBACK
+) -> DataFrame:
     """Each order with its buyer's latest touch within ``lookback`` of payment; ties go to the highest id."""
     orders, touches = _on_timelines(orders, touches, identities)
     touch = ["touch_time", "event_id", "code_name"]
-    matched = asof_join(orders, touches.select("timeline", *touch), ["timeline"], "paid_time", "touch_time", within=lookback)
+    touches = touches.select("timeline", *touch)
+    matched = asof_join(orders, touches, ["timeline"], "paid_time", "touch_time", within=lookback)
     order = [*_ORDER, "paid_time", "net_sales"]
     best = matched.groupBy(*order).agg(F.max(F.struct(*touch)).alias("touch"))
     return best.select(*order, "touch.event_id", "touch.touch_time", "touch.code_name")
@@ -77,9 +80,12 @@ def time_decay_credit(
     )
     backward = {"moment": -F.col("moment")}
     shares = {"credited_orders": 1 / F.col("weight"), "credited_sales": F.col("net_sales") / F.col("weight")}
-    weighed = orders.join(weights, _ORDER).withColumns(backward)
-    credits = _decayed_sums(touches.withColumns(backward), ["event_id", "code_name"], weighed, shares, lookback, half_life)
-    return credits.groupBy("code_name").agg(F.sum("sources").alias("touches"), *(F.sum(name).alias(name) for name in shares))
+    orders, touches = orders.join(weights, _ORDER).withColumns(backward), touches.withColumns(backward)
+    return (
+        _decayed_sums(touches, ["event_id", "code_name"], orders, shares, lookback, half_life)
+        .groupBy("code_name")
+        .agg(F.sum("sources").alias("touches"), *(F.sum(name).alias(name) for name in shares))
+    )
 
 
 def _on_timelines(orders: DataFrame, touches: DataFrame, identities: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -89,8 +95,10 @@ def _on_timelines(orders: DataFrame, touches: DataFrame, identities: DataFrame)
     member's orders to the tracking id's. A kiosk linked to many members is thus not copied for each.
     """
     orders, touches = materialize(orders, "member-orders"), materialize(touches, "touches")
-    links = lookup_join(member_links(identities), touches.groupBy("gio_id").agg(F.count("*").alias("touches")), ["gio_id"])
-    links = lookup_join(links, orders.groupBy("member_number").agg(F.count("*").alias("orders")), ["member_number"])
+    touch_counts = touches.groupBy("gio_id").agg(F.count("*").alias("touches"))
+    order_counts = orders.groupBy("member_number").agg(F.count("*").alias("orders"))
+    links = join_member_links(identities, touch_counts, "gio_id")
+    links = lookup_join(links, order_counts, ["member_number"], skew_probe=linked_numbers(identities))
     links = materialize(links, "links")
     crowded = F.col("touches") > F.col("orders")
     of_member = F.concat(F.lit("member "), "member_number")
@@ -99,11 +107,11 @@ def _on_timelines(orders: DataFrame, touches: DataFrame, identities: DataFrame)
     def visits(condition: Column, key: str, timeline: Column) -> DataFrame:
         return links.where(condition).select(key, timeline.alias("timeline"))
 
-    visiting_orders = lookup_join(orders, visits(crowded, "member_number", of_tracking_id), ["member_number"])
+    visiting_orders = fan_out_join(orders, visits(crowded, "member_number", of_tracking_id), "member_number")
     destinations = visits(~crowded, "gio_id", of_member).union(visits(crowded, "gio_id", of_tracking_id).distinct())
     return (
         orders.withColumn("timeline", of_member).unionByName(visiting_orders),
-        lookup_join(touches, destinations, ["gio_id"]),
+        fan_out_join(touches, destinations, "gio_id"),
     )
 
 

@@ -39,25 +39,27 @@ def order_value_intervals(
         with_group_totals(buyers, ["event_name"], buyers=F.count("*"))
         .groupBy("event_name", "buyers", unit.alias("unit"))
         .agg(F.sum("sales").alias("sales"), F.sum("orders").alias("orders"))
+        .withColumn("cents", (F.col("sales") * 100).cast("double"))
         .groupBy("event_name", "buyers")
         .agg(
             ratio(F.sum("sales"), F.sum("orders")).alias("order_value"),
-            F.sort_array(F.collect_list(F.struct("unit", F.col("sales").cast("double").alias("sales"), "orders"))).alias("units"),
+            F.sort_array(F.collect_list(F.struct("unit", "cents", "orders"))).alias("units"),
         )
     )
     campaigns = materialize(campaigns, "bootstrap-units")
 
     size, first = F.size("units"), F.col("first_resample")
+    last = F.least(first + _RESAMPLES_PER_TASK - 1, F.lit(resamples))
     drawn = F.get("units", F.pmod(F.xxhash64("resample", "draw"), size).cast("int"))
     intervals = (
         campaigns.where(F.col("buyers") >= min_buyers)
         .withColumn("first_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples), F.lit(_RESAMPLES_PER_TASK))))
         .repartition(shuffle_partitions(buyers.sparkSession), "event_name", "first_resample")
-        .withColumn("resample", F.explode(F.sequence(first, F.least(first + _RESAMPLES_PER_TASK - 1, F.lit(resamples)))))
+        .withColumn("resample", F.explode(F.sequence(first, last)))
         .withColumn("draw", F.explode(F.sequence(F.lit(1), size)))
         .select("event_name", "resample", drawn.alias("drawn"))
         .groupBy("event_name", "resample")
-        .agg(ratio(F.sum("drawn.sales"), F.sum("drawn.orders")).alias("value"))
+        .agg(ratio(F.sum("drawn.cents") / 100, F.sum("drawn.orders")).alias("value"))
         .groupBy("event_name")
         .agg(F.percentile("value", 0.025).alias("low"), F.percentile("value", 0.975).alias("high"))
     )

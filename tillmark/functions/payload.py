@@ -46,11 +46,12 @@ def with_payload_fields(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     return events.select("*", decoded).drop("attributes", _END)
 
 
-def payload_value_types() -> Column:
-    """An array of ``(payload_key, value_type)`` for the top-level keys; null if unreadable.
+def payload_shapes() -> Column:
+    """An array holding the payload's shape, or nothing if it is unreadable.
 
-    Of a repeated key the last counts. Parsing to text loses the quotes that tell ``"1"`` from
-    ``1``, so every JSON string, keys included, is first marked with a leading ``s``.
+    A shape lists ``(payload_key, value_type)`` for the top-level keys; of a repeated key the last
+    counts. Parsing to text loses the quotes that tell ``"1"`` from ``1``, so every JSON string,
+    keys included, is first marked with a leading ``s``.
     """
     marked = F.regexp_replace("attributes", _JSON_STRING, '"s$1"')
 
@@ -71,4 +72,4 @@ def payload_value_types() -> Column:
         last_of_each = F.filter(entries, lambda entry, index: F.array_position(keys, entry["key"]) == index + 1)
         return F.transform(last_of_each, describe)
 
-    return F.get(F.transform(_parse(marked, "map<string, string>"), describe_all), 0)
+    return F.transform(_parse(marked, "map<string, string>"), describe_all)

@@ -93,5 +93,5 @@ def merge_late_lines(sources: Sources, target: str, run: Run | None = None, peri
 
 def _of_orders(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join on the order id. Wrapped in a struct, a null id equals itself."""
-    order = F.struct("original_order_id")
-    return lookup_join(rows.withColumn("order", order), orders.select(order.alias("order")), ["order"], how).drop("order")
+    order = F.struct("original_order_id").alias("order")
+    return lookup_join(rows.select("*", order), orders.select(order), ["order"], how).drop("order")

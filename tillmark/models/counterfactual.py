@@ -4,13 +4,12 @@ The factors are fitted to the ordinary store-days by iterative proportional fitt
 parameters held outside Spark are the date factors, one number per day of history.
 """
 
-import json
-
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import ratio
+from tillmark.functions.vectors import vector_literal
 from tillmark.operators.components import connected_components
 from tillmark.operators.joins import lookup_join
 from tillmark.plans.traffic import per_sub_campaign, store_day_traffic, with_campaign_flag
@@ -41,7 +40,7 @@ def counterfactual_traffic(store_daily: DataFrame, calendar: DataFrame) -> DataF
     stores = materialize(stores.withColumn("first_day", F.array_min("ordinary_days")), "stores")
 
     date_totals = np.array([row.total for row in dates.orderBy("day").collect()], dtype=float)
-    date_factors = _literal(_fit_date_factors(stores, date_totals))
+    date_factors = vector_literal(_fit_date_factors(stores, date_totals))
     # Two dates are connected when a store is ordinary on both.
     groups = connected_components(stores.select(F.col("first_day").alias("a"), F.explode("ordinary_days").alias("b")))
     sized = stores.select("store", "first_day", _store_factor(date_factors).alias("store_factor"))
@@ -69,7 +68,7 @@ def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:
     logs = np.log(date_totals)
     proposals, misfits = [], []
     for _ in range(_MAX_PASSES):
-        weights = stores.select(_store_factor(_literal(np.exp(logs))).alias("weight"), "ordinary_days")
+        weights = stores.select(_store_factor(vector_literal(np.exp(logs))).alias("weight"), "ordinary_days")
         per_day = weights.withColumn("day", F.explode("ordinary_days")).groupBy("day").sum("weight")
         proposal = np.log(date_totals / np.array([weight for _, weight in sorted(per_day.collect())]))
         misfit = proposal - logs
@@ -87,8 +86,3 @@ def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:
 def _store_factor(date_factors: Column) -> Column:
     exposure = F.aggregate("ordinary_days", F.lit(0.0), lambda so_far, day: so_far + F.get(date_factors, day))
     return F.col("ordinary_traffic") / exposure
-
-
-def _literal(vector: np.ndarray) -> Column:
-    """An array constant, sent as one text instead of one call per element."""
-    return F.from_json(F.lit(json.dumps(vector.tolist())), "array<double>")

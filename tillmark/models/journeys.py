@@ -25,9 +25,9 @@ def journey_steps(event_log: DataFrame, run: Run) -> DataFrame:
 
     A journey's first step has a null source. A journey that just ends has no step for that.
     """
-    events = event_log.where(is_completed(run)).select("gio_id", "event_time", "event_id", "event_key").dropna().distinct()
+    events = event_log.where(is_completed(run)).select("gio_id", "event_time", "event_id", "event_key")
     scanned = scan_sequences(
-        events,
+        events.dropna().distinct(),
         ["gio_id"],
         ["event_time", "event_id"],
         sum_before={"registrations": flag(F.col("event_key") == REGISTRATION)},
@@ -48,19 +48,21 @@ def removal_effects(steps: DataFrame, max_local_states: int = 200) -> DataFrame:
     source, target = F.col("source"), F.col("target")
     states = steps.where(target != REGISTRATION).groupBy(target.alias("source")).agg(F.sum("steps").alias("visits"))
     moves = steps.join(states, "source").select("source", "target", ratio("steps", "visits").alias("p"))
-    openings = steps.where(source.isNull())
-    openings = openings.select(target.alias("source"), (F.col("steps") / openings.agg(F.sum("steps")).scalar()).alias("opening"))
+    first_steps = steps.where(source.isNull())
+    journeys = first_steps.agg(F.sum("steps")).scalar()
+    openings = first_steps.select(target.alias("source"), ratio("steps", journeys).alias("opening"))
     closings = moves.where(target == REGISTRATION).select(source.alias("target"), F.col("p").alias("closing"))
 
     solve = _visits_by_inversion if states.count() <= max_local_states else _visits_by_doubling
     expected = solve(states.select("source"), moves.where(target != REGISTRATION))
-    expected = materialize(expected.join(openings, "source", "left").join(closings, "target", "left"), "expected-visits")
+    expected = materialize(expected.join(openings, "source", "left").join(closings, "target", "left"), "visits")
     p, opening, closing = F.col("p"), F.col("opening"), F.col("closing")
     onward = expected.groupBy("source").agg(
         total(p * closing).alias("success_from"), F.sum(F.when(source == target, p)).alias("visits_once_there")
     )
     inward = expected.groupBy(target.alias("source")).agg(total(opening * p).alias("visits_from_start"))
-    routes = expected.select((opening * p * closing).alias("p")).union(openings.where(source == REGISTRATION).select(opening))
+    direct = openings.where(source == REGISTRATION).select(opening)
+    routes = expected.select((opening * p * closing).alias("p")).union(direct)
 
     base = F.col("base_probability")
     without = base - ratio("visits_from_start", "visits_once_there") * F.col("success_from")
@@ -68,7 +70,8 @@ def removal_effects(steps: DataFrame, max_local_states: int = 200) -> DataFrame:
         states.join(onward, "source")
         .join(inward, "source")
         .withColumn("base_probability", routes.agg(total(p)).scalar())
-        .select(source.alias("event_key"), "visits", base, F.when(without > _NEGLIGIBLE, without).otherwise(0.0).alias("probability_without"))
+        .withColumn("probability_without", F.when(without > _NEGLIGIBLE, without).otherwise(0.0))
+        .select(source.alias("event_key"), "visits", base, "probability_without")
         .withColumn("share_kept", ratio("probability_without", base))
     )
 

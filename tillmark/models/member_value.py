@@ -21,7 +21,9 @@ _MIN_RETURNING_BUYERS = 30
 _PRIOR_VISITS = 3
 
 
-def forecast_member_value(order_lines: DataFrame, members: DataFrame, origin: date, horizon_days: int = 90) -> DataFrame:
+def forecast_member_value(
+    order_lines: DataFrame, members: DataFrame, origin: date, horizon_days: int = 90
+) -> DataFrame:
     """Predict, from what happened before ``origin``, each buyer's net sales in the days from it on.
 
     A Poisson regression learns shopping days by standing one horizon further back. Counting days

@@ -14,7 +14,7 @@ from tillmark.operators.calendar import END, campaign_windows
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join, scan_sequences
 from tillmark.plans.lines import sale_lines
-from tillmark.plans.people import joined_in_campaign, member_links
+from tillmark.plans.people import join_member_links, joined_in_campaign
 from tillmark.plans.tags import TAG, is_valid_change
 from tillmark.scratch import materialize
 from tillmark.sources.tables import Sources
@@ -49,7 +49,8 @@ def recruit_features(sources: Sources, within_days: int = BUYING_DAYS) -> DataFr
     )
     tracked = _with_channel(_tracked_before_joining(sources, join_times), sources.tag_changes, calendar)
     features = joiners.join(buying, "member_number", "left").join(tracked.drop("join_time"), "member_number", "left")
-    derived = {"weekday": F.weekday(F.col("join_time").cast("date")).cast("string"), "has_browsed": F.col("browsing") > 0}
+    weekday = F.weekday(F.col("join_time").cast("date")).cast("string")
+    derived = {"weekday": weekday, "has_browsed": F.col("browsing") > 0}
     return materialize(features.fillna(0).withColumns(derived), "recruit-features")
 
 
@@ -67,24 +68,18 @@ def score_recruits(features: DataFrame, model_path: str) -> DataFrame:
 
 def _tracked_before_joining(sources: Sources, join_times: DataFrame) -> DataFrame:
     """Browsing and the last contact add before joining, read off each tracking id's running totals."""
-    askers = lookup_join(member_links(sources.identities), join_times, ["member_number"])
-    key = F.col("event_key")
-    events = lookup_join(
-        sources.event_log.select("gio_id", "event_id", "event_key", "received_at", F.when(key == CONTACT_ADD, F.col("attributes")).alias("attributes")),
-        askers.select("gio_id").distinct(),
-        ["gio_id"],
-        "left_semi",
-    )
+    askers = materialize(join_member_links(sources.identities, join_times, "member_number"), "recruit-links")
+    key, delivery = F.col("event_key"), ["gio_id", "event_id", "received_at"]
     add = F.struct("received_at", "event_id", "unionId", "add_way", scan_spot().alias("spot"))
-    events = with_payload_fields(events, ["unionId", "add_way", "code_name"]).select(
-        "gio_id",
-        "event_id",
-        "received_at",
-        flag(~key.isin(CONTACT_ADD, REGISTRATION)).alias("browsed"),
-        F.when(key == CONTACT_ADD, add).alias("add"),
+    adds = with_payload_fields(sources.event_log.where(key == CONTACT_ADD), ["unionId", "add_way", "code_name"])
+    browsing = sources.event_log.where(~key.isin(CONTACT_ADD, REGISTRATION))
+    events = adds.select(*delivery, add.alias("add")).unionByName(
+        browsing.select(*delivery, F.lit(1).alias("browsed")), allowMissingColumns=True
     )
+    tracked = askers.select("gio_id").distinct()
+    events = lookup_join(events, tracked, ["gio_id"], "left_semi", skew_probe=sources.event_log).distinct()
     # A recruit's row has no event id, so it sorts before events that arrived at the moment of joining.
-    merged = events.distinct().unionByName(askers.withColumn("received_at", F.col("join_time")), allowMissingColumns=True)
+    merged = events.unionByName(askers.withColumn("received_at", F.col("join_time")), allowMissingColumns=True)
     scanned = scan_sequences(
         merged,
         ["gio_id"],

@@ -9,6 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.vectors import vector_literal, vector_of
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import with_row_number
 from tillmark.plans.lines import member_purchases
@@ -21,28 +22,23 @@ _POPULARITY_SHARE = 0.3
 
 
 def suggest_products(
-    order_lines: DataFrame, before: date, count: int = 10, groups: int = 24, passes: int = 6
+    order_lines: DataFrame, before: date, count: int = 10, groups: int = 24, passes: int = 7
 ) -> DataFrame:
     """For each buyer before a day, the products most liked in their taste group that they have not bought."""
-    purchases = member_purchases(order_lines).where(F.col("date_id") < before).dropna(subset="sku_code")
-    histories = purchases.groupBy("member_number").agg(F.sort_array(F.collect_set("sku_code")).alias("products"))
-    weight = F.least(F.lit(1.0), _FULL_HISTORY / F.size("products"))
-    history = materialize(histories.select("member_number", weight.alias("weight"), F.explode("products").alias("sku_code")), "history")
-
-    names = [f"group_{group}" for group in range(groups)]
-    jitter = {name: 0.5 + F.pmod(F.xxhash64(F.lit(name), "sku_code"), F.lit(1000)) / 1000 for name in names}
-    tastes = _tastes(history.withColumns(jitter), names)
-    for _ in range(passes):
-        tastes = _tastes(_with_memberships(_group_fits(history, tastes, names), names), names)
+    history = _purchase_history(order_lines, before)
+    tastes = _fit_tastes(history, groups, passes)
+    likings = tastes.select("sku_code", F.posexplode("log_taste").alias("group", "liking"))
+    charts = with_row_number(likings.withColumn("liking", -F.col("liking")), ["group"], ["liking", "sku_code"], "place")
+    charts = materialize(charts.drop("liking"), "charts")
 
-    dislikes = tastes.select("sku_code", F.posexplode(F.array(*(-F.col(name) for name in names))).alias("group", "dislike"))
-    charts = materialize(with_row_number(dislikes, ["group"], ["dislike", "sku_code"], "place").drop("dislike"), "charts")
-    best_group = F.array_position(F.array(*names), F.greatest(*names)) - 1
-    bought = _group_fits(history, tastes, names).select("member_number", best_group.cast("int").alias("group"), F.explode("products").alias("sku_code"))
-    # However much a member has bought, the best they have not lie within that many more places.
+    best_group = (F.array_position("fit", F.array_max("fit")) - 1).cast("int")
+    bought = _group_fits(history, tastes, groups).select(
+        "member_number", best_group.alias("group"), F.explode("products").alias("sku_code")
+    )
+    # However much a member has bought, the best products that they have not lie within that many more places.
     free_places = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("taken") + count), "taken")
     picks = (
-        lookup_join(bought, charts, ["sku_code", "group"])
+        lookup_join(bought, charts, ["sku_code", "group"], skew_probe=history)
         .groupBy("member_number", "group")
         .agg(F.collect_list("place").alias("taken"))
         .select("member_number", "group", F.posexplode(F.slice(free_places, 1, count)).alias("index", "place"))
@@ -52,32 +48,50 @@ def suggest_products(
     )
 
 
-def _tastes(history: DataFrame, names: list[str]) -> DataFrame:
-    """Each group's log probability of every product, from purchases with a membership per group."""
-    counts = history.groupBy("sku_code").agg(
-        F.sum("weight").alias("everyone"), *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in names)
+def _purchase_history(order_lines: DataFrame, before: date) -> DataFrame:
+    purchases = member_purchases(order_lines).where(F.col("date_id") < before).dropna(subset="sku_code")
+    buyers = purchases.groupBy("member_number").agg(F.collect_set("sku_code").alias("products"))
+    weight = F.least(F.lit(1.0), _FULL_HISTORY / F.size("products"))
+    history = buyers.select("member_number", weight.alias("weight"), F.explode("products").alias("sku_code"))
+    return materialize(history, "history")
+
+
+def _fit_tastes(history: DataFrame, groups: int, passes: int) -> DataFrame:
+    """Start every group from general popularity, differently shaken, and let the groups drift apart."""
+    shaken = vector_of("0.5D + pmod(xxhash64({i}, sku_code), 1000) / 1000", groups)
+    tastes = _tastes(history.withColumns({"odds": shaken, "all_odds": F.lit(1.0)}), groups)
+    all_odds = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
+    for _ in range(passes):
+        memberships = (
+            _group_fits(history, tastes, groups)
+            .withColumn("best", F.array_max("fit"))
+            .withColumn("odds", vector_of("exp((fit[{i}] - best) * weight)", groups))
+            .withColumn("all_odds", all_odds)
+        )
+        tastes = _tastes(memberships.withColumn("sku_code", F.explode("products")), groups)
+    return tastes
+
+
+def _tastes(purchases: DataFrame, groups: int) -> DataFrame:
+    """Each product's ``log_taste`` per group, from purchases with their buyer's ``odds`` of being in each."""
+    counts = purchases.groupBy("sku_code").agg(
+        F.sum("weight").alias("popularity"), vector_of("sum(weight * odds[{i}] / all_odds)", groups).alias("counts")
     )
     counts = materialize(counts, "tastes")
-    totals = counts.agg(*(F.sum(name).alias(name) for name in ("everyone", *names))).first()
-    share = {name: F.col(name) / (totals[name] or 1.0) for name in ("everyone", *names)}
-    return counts.select(
-        "sku_code",
-        *(F.log(share[name] * (1 - _POPULARITY_SHARE) + share["everyone"] * _POPULARITY_SHARE).alias(name) for name in names),
+    everyone, sizes = counts.agg(F.sum("popularity"), vector_of("sum(counts[{i}])", groups)).first()
+    scaled = counts.withColumns(
+        {
+            "common": F.col("popularity") * _POPULARITY_SHARE / (everyone or 1),
+            "scales": vector_literal((1 - _POPULARITY_SHARE) / (size or 1) for size in sizes),
+        }
     )
+    return scaled.select("sku_code", vector_of("ln(common + counts[{i}] * scales[{i}])", groups).alias("log_taste"))
 
 
-def _group_fits(history: DataFrame, tastes: DataFrame, names: list[str]) -> DataFrame:
-    """Each member's ``products`` and their log likelihood under every group."""
+def _group_fits(history: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
+    """Each member's ``products``, and as ``fit`` their log likelihood under every group."""
     return (
         lookup_join(history, tastes, ["sku_code"])
         .groupBy("member_number", "weight")
-        .agg(F.collect_list("sku_code").alias("products"), *(F.sum(F.col("weight") * F.col(name)).alias(name) for name in names))
+        .agg(F.collect_list("sku_code").alias("products"), vector_of("sum(log_taste[{i}])", groups).alias("fit"))
     )
-
-
-def _with_memberships(fits: DataFrame, names: list[str]) -> DataFrame:
-    """The history again, with the probability that its member belongs to each group."""
-    odds = fits.withColumn("best", F.greatest(*names)).withColumns({name: F.exp(F.col(name) - F.col("best")) for name in names})
-    odds = odds.withColumn("all_odds", sum(F.col(name) for name in names))
-    shares = odds.withColumns({name: F.col(name) / F.col("all_odds") for name in names})
-    return shares.withColumn("sku_code", F.explode("products"))

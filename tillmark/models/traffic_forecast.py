@@ -1,12 +1,10 @@
 """A forecast of daily visitors: a store's recent level times the pattern of weekdays and campaigns."""
 
-from collections.abc import Callable
 from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup_join
 from tillmark.plans.traffic import store_day_traffic, with_campaign_flag
 from tillmark.scratch import materialize
 
@@ -26,16 +24,17 @@ def forecast_traffic(
     """
     traffic = materialize(store_day_traffic(store_daily), "store-days")
     history = _with_kind_of_day(traffic.where(F.col("date_id") < origin), calendar)
-    pattern = _daily_pattern(history)
+    patterns = _store_patterns(history)
 
     store = Window.partitionBy("store")
     recent = history.withColumns(
         {"counted": F.count("*").over(store), "age": F.row_number().over(store.orderBy(F.desc("date_id")))}
     ).where((F.col("counted") >= min_history_days) & (F.col("age") <= _LEVEL_DAYS))
-    levels = pattern(recent).groupBy("store").agg(F.median(F.col("traffic") / F.col("factor")).alias("level"))
+    level = F.median(F.col("traffic") / F.col("factor"))
+    levels = _with_factor(recent, patterns).groupBy("store").agg(level.alias("level"))
 
     dates = F.explode(F.sequence(F.lit(origin), F.lit(origin + timedelta(days=horizon_days - 1))))
-    ahead = pattern(_with_kind_of_day(levels.withColumn("date_id", dates), calendar))
+    ahead = _with_factor(_with_kind_of_day(levels.withColumn("date_id", dates), calendar), patterns)
     forecast = F.round(F.greatest(F.col("level") * F.col("factor"), F.lit(0.0)), 4)
     return ahead.join(traffic.where(F.col("date_id") >= origin), ["store", "date_id"], "left").select(
         "store", "date_id", F.col("traffic").alias("actual_traffic"), forecast.alias("forecast")
@@ -46,8 +45,8 @@ def _with_kind_of_day(store_days: DataFrame, calendar: DataFrame) -> DataFrame:
     return with_campaign_flag(store_days, calendar).withColumn("weekday", F.weekday("date_id"))
 
 
-def _daily_pattern(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
-    """Learn how each kind of day compares with the ordinary days near it; the result adds that ``factor``."""
+def _store_patterns(history: DataFrame) -> DataFrame:
+    """For each store and kind of day, the typical log ratio of its traffic to the ordinary days near it."""
     nearby = Window.partitionBy("store").orderBy(F.unix_date("date_id")).rangeBetween(-24, 24)
     usual = F.avg(F.when(~F.col("in_campaign"), F.col("traffic"))).over(nearby)
     own = (
@@ -56,14 +55,13 @@ def _daily_pattern(history: DataFrame) -> Callable[[DataFrame], DataFrame]:
         .groupBy("store", *_KIND_OF_DAY)
         .agg(F.median("effect").alias("own_effect"), F.count("effect").alias("own_days"))
     )
-    own = materialize(own.where(F.col("own_days") > 0), "store-patterns")
-    own_total = F.col("own_effect") * F.col("own_days")
-    chain = own.groupBy(*_KIND_OF_DAY).agg((F.sum(own_total) / F.sum("own_days")).alias("chain_effect"))
+    return materialize(own.where(F.col("own_days") > 0), "store-patterns")
 
-    def with_factor(store_days: DataFrame) -> DataFrame:
-        # The chain's pattern has two rows per weekday.
-        known = lookup_join(store_days, own, ["store", *_KIND_OF_DAY], "left").join(F.broadcast(chain), _KIND_OF_DAY, "left")
-        blended = (own_total + F.col("chain_effect") * _PRIOR_DAYS) / (F.col("own_days") + _PRIOR_DAYS)
-        return known.withColumn("factor", F.exp(F.coalesce(blended, "chain_effect", F.lit(0.0))))
 
-    return with_factor
+def _with_factor(store_days: DataFrame, patterns: DataFrame) -> DataFrame:
+    own_total = F.col("own_effect") * F.col("own_days")
+    # Two rows per weekday.
+    chain = F.broadcast(patterns.groupBy(*_KIND_OF_DAY).agg((F.sum(own_total) / F.sum("own_days")).alias("effect")))
+    known = store_days.join(patterns, ["store", *_KIND_OF_DAY], "left").join(chain, _KIND_OF_DAY, "left")
+    blended = (own_total + F.col("effect") * _PRIOR_DAYS) / (F.col("own_days") + _PRIOR_DAYS)
+    return known.withColumn("factor", F.exp(F.coalesce(blended, "effect", F.lit(0.0))))

@@ -123,8 +123,7 @@ def _shopping_rates(
         .withColumn("enrolled", F.sum("count").over(Window.partitionBy("store").orderBy("date_id")))
     )
     grid = materialize(with_campaign_flag(grid, calendar), "store-days")
-    visits, enrolled = (F.sum(F.when(F.col("in_campaign"), 0).otherwise(F.col(name))) for name in ("visits", "enrolled"))
-    mean_rate = grid.agg(ratio(visits + 1, enrolled + 1)).first()[0] or 1.0
-    same_date = Window.partitionBy("date_id")
-    rate = (visits.over(same_date) + _DATE_PRIOR) / (enrolled.over(same_date) + _DATE_PRIOR / mean_rate)
-    return grid.withColumn("rate", rate), mean_rate
+    visits, enrolled = (total(F.when(~F.col("in_campaign"), F.col(name))) for name in ("visits", "enrolled"))
+    mean_rate = grid.agg(ratio(visits + 1, enrolled + 1)).first()[0]
+    rate = (visits + _DATE_PRIOR) / (enrolled + _DATE_PRIOR / mean_rate)
+    return grid.join(grid.groupBy("date_id").agg(rate.alias("rate")), "date_id"), mean_rate

@@ -32,16 +32,18 @@ def infer_venues(
         .groupBy("event_id", "event_time", "unionId", "add_way", "code_name")
         .agg(F.sort_array(F.collect_set("wecom_tag")).alias("stand_tags"), F.max(START).alias("opened"))
     )
-    labelled = lookup_join(materialize(adds, "stand-adds"), stand_tag_sets(contact_tags, calendar, "unionId"), ["unionId"], "left").withColumns(
+    tags = stand_tag_sets(contact_tags, calendar, "unionId")
+    is_offsite = F.arrays_overlap("stand_tags", "tags_held").cast("int")
+    labelled = lookup_join(materialize(adds, "stand-adds"), tags, ["unionId"], "left").withColumns(
         {
-            "is_offsite": F.arrays_overlap("stand_tags", "tags_held").cast("int"),
+            "is_offsite": is_offsite,
+            "is_example": is_offsite.isNotNull() & (day < learn_before),
             "spot": scan_spot(),
             "hour": F.hour("event_time").cast("string"),
             "weekday": F.weekday(day).cast("string"),
             "weeks_running": F.datediff(day, "opened") / 7,
         }
     )
-    is_example = F.isnotnull("is_offsite") & (day < learn_before)
-    labelled = materialize(labelled.select("event_id", "is_offsite", *FEATURES, is_example.alias("is_example")), "scans")
+    labelled = materialize(labelled.select("event_id", "is_offsite", "is_example", *FEATURES), "scans")
     model = fit_classifier(labelled.where("is_example"), FEATURES, "is_offsite")
     return with_probability(model, labelled.where("NOT is_example")).select("event_id", "is_offsite", "probability")

@@ -72,10 +72,10 @@ def disjoint_windows(windows: DataFrame, codes: Sequence[str], labels: Sequence[
     return spans.withColumn(START, first_new_day).where(F.col(START) <= F.col(END))
 
 
-def window_days(windows: DataFrame, labels: Sequence[str], through: date) -> DataFrame:
-    """Distinct rows of ``labels`` and each ``date_id`` that their windows hold, up to and including ``through``."""
-    begun = windows.where(F.col(START) <= through)
-    days = F.explode(F.sequence(START, F.least(END, F.lit(through))))
+def window_days(windows: DataFrame, labels: Sequence[str], before: date) -> DataFrame:
+    """Distinct rows of ``labels`` and each ``date_id`` before a day that their windows hold."""
+    begun = windows.where(F.col(START) < before)
+    days = F.explode(F.sequence(START, F.least(END, F.date_sub(F.lit(before), 1))))
     return begun.select(*labels, days.alias("date_id")).distinct()
 
 

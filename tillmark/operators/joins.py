@@ -1,7 +1,7 @@
 """Equi-joins that spread hot keys, such as a house card or a kiosk, over many tasks.
 
-Salts are hashes of a row's own values, never random numbers, so a task that is run again after
-losing an executor sends every row to the same place.
+Salts are hashes, never random numbers, so a task that is run again after losing an executor sends
+every row to the same place. Samples only steer where rows go, never which rows come out.
 """
 
 from collections.abc import Sequence
@@ -11,11 +11,11 @@ from operator import and_, or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.ids import row_hash
+from tillmark.functions.ids import holds, row_hash
 from tillmark.operators.sizing import broadcast_limit, estimated_bytes, scanned_bytes
 from tillmark.session import shuffle_partitions
 
-_SALT = "_salt"
+_SALT, _SHARD = "_salt", "_shard"
 _MAX_SALTS = 4096
 # Keys beyond the hottest thousand hold under 0.1% of the rows each, and are joined unsalted.
 _MAX_HOT_KEYS = 1000
@@ -39,64 +39,107 @@ def lookup_join(
     A lookup within the session's broadcast limit is broadcast. Beyond it, facts with a null key or
     a hot value of the first key are salted, and the lookup rows of those values are repeated once
     per salt. Hot values are found in a sample of ``facts``, or of ``skew_probe`` when a cheaper
-    DataFrame has the same ones. The sample only steers where rows go, never which rows come out.
+    DataFrame has the same ones.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Not a lookup: {how} join.")
-    limit = broadcast_limit(facts)
-    if estimated_bytes(lookup) <= limit:
+    if estimated_bytes(lookup) <= broadcast_limit(facts):
         return _join(facts, F.broadcast(lookup), on, how, where)
     probe = facts if skew_probe is None else skew_probe
-    # Small inputs cannot overload a task, and the batches of a stream are limited by its trigger.
-    if probe.isStreaming or scanned_bytes(probe) <= limit:
+    if _fits_one_task(probe):
         return _join(facts, lookup, on, how, where)
 
-    is_hot = F.xxhash64(on[0]).isin(hot_key_hashes(probe, on[0]))
-    has_null_key = reduce(or_, (F.col(key).isNull() for key in on))
-    salts = F.sequence(F.lit(0), F.when(is_hot, _salt_count(facts) - 1).otherwise(0))
-    salted = facts.withColumn(_SALT, F.when(is_hot | has_null_key, _row_salt(facts)).otherwise(0))
-    return _join(salted, lookup.withColumn(_SALT, F.explode(salts)), [*on, _SALT], how, where).drop(_SALT)
+    key_hash = F.xxhash64(on[0])
+    is_hot = key_hash.isin(hot_values(probe, key_hash))
+    has_null_key = reduce(or_, (F.isnull(key) for key in on))
+    # The task's number parts even rows that are exact copies of each other.
+    salt = _salt(facts, F.xxhash64(row_hash(facts), F.spark_partition_id()))
+    salted = facts.withColumn(_SALT, F.when(is_hot | has_null_key, salt).otherwise(0))
+    return _join(salted, lookup.withColumn(_SALT, _every_salt(facts, is_hot)), [*on, _SALT], how, where).drop(_SALT)
 
 
-def hot_key_hashes(rows: DataFrame, key: str) -> list[int]:
-    """Hashes of the values of ``key`` that would alone fill half of an average shuffle partition."""
-    fraction = min(1.0, max(_MIN_PROBE_FRACTION, _PROBE_BYTES / max(scanned_bytes(rows), 1)))
-    sample = rows.select(key).sample(fraction, seed=0).select(F.xxhash64(key).alias("key_hash"))
-    counts = dict(sample.rollup("key_hash").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-    return [key_hash for key_hash, count in counts.items() if count > max(threshold, 1)]
+def fan_out_join(
+    facts: DataFrame,
+    lookup: DataFrame,
+    key: str,
+    how: str = "inner",
+    skew_probe: DataFrame | None = None,
+    lookup_probe: DataFrame | None = None,
+) -> DataFrame:
+    """An inner or left :func:`lookup_join` in which the lookup, too, may crowd onto few keys.
+
+    The lookup rows of such a key are dealt into shards, and its facts visit every shard.
+    ``lookup_probe`` is a cheaper place to find those keys. It should have no more rows per key
+    than the lookup and, for a left join, must have no other keys.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError(f"A {how} join does not fan out.")
+    probe = lookup if lookup_probe is None else lookup_probe
+    crowded = [] if _fits_one_task(probe) else hot_values(probe, F.col(key))
+    if not crowded:
+        return lookup_join(facts, lookup, [key], how, skew_probe=skew_probe)
+
+    is_crowded = holds(F.col(key).isin(crowded))
+    shard = F.when(is_crowded, _salt(lookup, F.xxhash64(row_hash(lookup), F.spark_partition_id()))).otherwise(0)
+    joined = lookup_join(
+        facts.withColumn(_SHARD, _every_salt(lookup, is_crowded)),
+        lookup.withColumns({_SHARD: shard, "_found": F.lit(True)}),
+        [key, _SHARD],
+        how,
+        skew_probe=facts if skew_probe is None else skew_probe,
+    )
+    return joined.where(F.col("_found") | ~is_crowded).drop(_SHARD, "_found")
 
 
 def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) -> DataFrame:
     """Add aggregates over each row's group, as a window would, without a group meeting in one task."""
-    salted = rows.withColumn(_SALT, _row_salt(rows))
-    return _join(salted, _totals_per_salt(salted, keys, totals), [*keys, _SALT], "left", null_safe=True).drop(_SALT)
+    sharded = rows.withColumn(_SHARD, _salt(rows, row_hash(rows)))
+    groups = _totals_per_shard(sharded, keys, totals)
+    return _join(sharded, groups, [*keys, _SHARD], "left", null_safe=True).drop(_SHARD)
 
 
 def attach_details(owners: DataFrame, details: DataFrame, on: Sequence[str], **totals: Column) -> DataFrame:
     """Left-join ``details``, and aggregates over them, when one owner may have very many.
 
     Adaptive execution cannot split the right side of a left join. Here each owner is repeated for
-    just the salts that its details really have, so no copy of it is left without a match.
+    just the shards that its details really fall into, so no copy of it is left without a match.
     """
-    salted = details.withColumn(_SALT, _row_salt(details))
-    spread = lookup_join(owners, _totals_per_salt(salted, on, totals), on, "left")
-    spread = spread.withColumn(_SALT, F.coalesce(_SALT, _row_salt(owners)))
-    return _join(spread, salted, [*on, _SALT], "left").drop(_SALT)
+    sharded = details.withColumn(_SHARD, _salt(details, row_hash(details)))
+    spread = lookup_join(owners, _totals_per_shard(sharded, on, totals), on, "left")
+    spread = spread.withColumn(_SHARD, F.coalesce(_SHARD, _salt(owners, row_hash(owners))))
+    return _join(spread, sharded, [*on, _SHARD], "left").drop(_SHARD)
+
+
+def hot_values(rows: DataFrame, key: Column) -> list:
+    """The non-null values of ``key`` that would alone fill half of an average shuffle partition."""
+    fraction = min(1.0, max(_MIN_PROBE_FRACTION, _PROBE_BYTES / max(scanned_bytes(rows), 1)))
+    sample = rows.select(key.alias("key")).sample(fraction, seed=0).dropna()
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
+    return [value for value, count in counts.items() if count > max(threshold, 1)]
+
+
+def _fits_one_task(rows: DataFrame) -> bool:
+    """Small inputs cannot overload a task, and the batches of a stream are limited by its trigger."""
+    return rows.isStreaming or scanned_bytes(rows) <= broadcast_limit(rows)
 
 
 def _salt_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
 
 
-def _row_salt(rows: DataFrame) -> Column:
-    return F.pmod(row_hash(rows), F.lit(_salt_count(rows))).cast("int")
+def _salt(rows: DataFrame, hashed: Column) -> Column:
+    return F.pmod(hashed, F.lit(_salt_count(rows))).cast("int")
+
+
+def _every_salt(rows: DataFrame, is_salted: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.when(is_salted, _salt_count(rows) - 1).otherwise(0)))
 
 
-def _totals_per_salt(salted: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
+def _totals_per_shard(sharded: DataFrame, keys: Sequence[str], totals: dict[str, Column]) -> DataFrame:
     named = [aggregate.alias(name) for name, aggregate in totals.items()]
-    groups = salted.groupBy(*keys).agg(F.collect_set(_SALT).alias(_SALT), *named)
-    return groups.withColumn(_SALT, F.explode(_SALT))
+    groups = sharded.groupBy(*keys).agg(F.collect_set(_SHARD).alias(_SHARD), *named)
+    return groups.withColumn(_SHARD, F.explode(_SHARD))
 
 
 def _join(

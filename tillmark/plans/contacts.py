@@ -3,13 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.payload import with_payload_fields
 from tillmark.operators.calendar import CAMPAIGN_COLUMNS, CAMPAIGN_SCHEMA, campaign_windows, join_windows
-from tillmark.operators.joins import lookup_join
-from tillmark.plans.events import AT_SCANNED_STORE, contact_adds
+from tillmark.operators.joins import fan_out_join, lookup_join
+from tillmark.plans.events import AT_SCANNED_STORE, completed_events
 from tillmark.plans.people import identity_values, stand_tags
 from tillmark.run import Run
 from tillmark.scratch import materialize
-from tillmark.vocabulary import IN_STORE, MEMBER_LINK, OFF_SITE, VENUES
+from tillmark.vocabulary import CONTACT_ADD, IN_STORE, MEMBER_LINK, OFF_SITE, VENUES
 
 CONTACT_ADDS_SCHEMA = {
     "event_store_type": "string",
@@ -34,11 +35,12 @@ def adds_in_campaigns(event_log: DataFrame, identities: DataFrame, calendar: Dat
 
     They are written down because both venues use them, so the log is read and parsed only once.
     """
-    adds = contact_adds(event_log, run, ["store_codes", "unionId"])
-    adds = adds.select("gio_id", "unionId", "event_epoch", "event_time", "store_codes")
+    deliveries = completed_events(event_log, CONTACT_ADD, run)
+    adds = with_payload_fields(deliveries, ["store_codes", "unionId"])
     adds = join_windows(adds, campaign_windows(calendar, *VENUES), AT_SCANNED_STORE, "event_time", "left_semi")
+    adds = adds.select("gio_id", "unionId", "event_epoch", "event_time", "store_codes")
     member_ids = identity_values(identities, MEMBER_LINK, "crm_member_id").distinct()
-    resolved = lookup_join(adds, member_ids, ["gio_id"], "left", skew_probe=event_log)
+    resolved = fan_out_join(adds, member_ids, "gio_id", "left", skew_probe=deliveries)
     return materialize(resolved.drop("gio_id").distinct(), "contact-adds")
 
 

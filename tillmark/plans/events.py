@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import from_epoch, is_completed
-from tillmark.functions.ids import member_number
 from tillmark.functions.payload import with_payload_fields
-from tillmark.operators.joins import lookup_join
-from tillmark.plans.people import identity_values, numbered_members, tags_by_person
+from tillmark.operators.joins import fan_out_join
+from tillmark.plans.people import identity_values, linked_numbers, numbered_members, tags_by_person
 from tillmark.run import Run
 from tillmark.vocabulary import CONTACT_ADD, CONTACT_ADD_FIELDS, MEMBER_LINK, REGISTRATION, UNION_LINK
 
@@ -33,11 +32,11 @@ def contact_adds(event_log: DataFrame, run: Run, fields: Sequence[str]) -> DataF
 
 def resolved_contact_adds(event_log: DataFrame, identities: DataFrame, contact_tags: DataFrame, run: Run) -> DataFrame:
     """All contact adds with payload, member id and current tag. Every match of a lookup gives a row."""
-    adds = contact_adds(event_log, run, CONTACT_ADD_FIELDS)
-    adds = adds.select("gio_id", "event_key", "event_time", *CONTACT_ADD_FIELDS)
-    rows = lookup_join(adds, identity_values(identities, MEMBER_LINK, "crm_member_id"), ["gio_id"], "left")
-    rows = lookup_join(rows, tags_by_person(contact_tags, "unionId"), ["unionId"], "left", skew_probe=adds)
-    return rows.drop("gio_id")
+    deliveries = completed_events(event_log, CONTACT_ADD, run).select("gio_id", "event_key", "event_time", "attributes")
+    adds = with_payload_fields(deliveries, CONTACT_ADD_FIELDS)
+    member_ids = identity_values(identities, MEMBER_LINK, "crm_member_id")
+    rows = fan_out_join(adds, member_ids, "gio_id", "left", skew_probe=deliveries).drop("gio_id")
+    return fan_out_join(rows, tags_by_person(contact_tags, "unionId"), "unionId", "left", skew_probe=adds)
 
 
 def resolved_registrations(
@@ -46,13 +45,11 @@ def resolved_registrations(
     """All registrations with union id, current tag and member record. Every match of a lookup gives a row."""
     events = completed_events(event_log, REGISTRATION, run).select("gio_id", "event_key", "event_time")
     union_ids = identity_values(identities, UNION_LINK, "union_id")
-    tagged = lookup_join(union_ids, tags_by_person(contact_tags, "union_id"), ["union_id"], "left")
-    numbers = identity_values(identities, MEMBER_LINK, "member_id").select(
-        "gio_id", member_number("member_id").alias("member_number")
-    )
-    records = lookup_join(numbers, numbered_members(members), ["member_number"], "left")
-    rows = lookup_join(events, tagged, ["gio_id"], "left")
-    return lookup_join(rows, records, ["gio_id"], "left", skew_probe=events).select(
+    numbers = linked_numbers(identities)
+    tagged = fan_out_join(union_ids, tags_by_person(contact_tags, "union_id"), "union_id", "left")
+    records = fan_out_join(numbers, numbered_members(members), "member_number", "left")
+    rows = fan_out_join(events, tagged, "gio_id", "left", lookup_probe=union_ids)
+    return fan_out_join(rows, records, "gio_id", "left", skew_probe=events, lookup_probe=numbers).select(
         "event_key",
         "event_time",
         "union_id",

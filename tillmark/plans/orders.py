@@ -39,7 +39,8 @@ def campaign_lines(lines: DataFrame, calendar: DataFrame) -> DataFrame:
 
 def without_void_ids(lines: DataFrame) -> DataFrame:
     """Blank the member and order ids of non-effective lines, so that they count for nobody."""
-    return lines.withColumns({name: F.when(is_effective(), F.col(name)) for name in ("crm_member_id", "original_order_id")})
+    ids = ("crm_member_id", "original_order_id")
+    return lines.withColumns({name: F.when(is_effective(), F.col(name)) for name in ids})
 
 
 def first_paid_dates(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -107,4 +108,5 @@ def sorted_orders(orders: DataFrame) -> DataFrame:
     ties = rows.groupBy("position").agg(F.count("*").alias("tied"))
     ranks = scan_sequences(ties, [], ["position"], sum_before={"earlier": F.col("tied")})
     ranks = ranks.select("position", (F.col("earlier") + 1).alias("sort_rank"))
-    return lookup_join(rows, ranks, ["position"]).select("sort_rank", *columns).orderBy("sort_rank", "original_order_id")
+    ranked = lookup_join(rows, ranks, ["position"]).select("sort_rank", *columns)
+    return ranked.orderBy("sort_rank", "original_order_id")

@@ -56,10 +56,20 @@ def identity_values(identities: DataFrame, prop_key: str, name: str) -> DataFram
     return identities.where(F.col("prop_key") == prop_key).select("gio_id", F.col("prop_value").alias(name))
 
 
+def linked_numbers(identities: DataFrame) -> DataFrame:
+    """Member links as rows of ``gio_id`` and ``member_number``. Repeated rows and nulls stay."""
+    ids = identity_values(identities, MEMBER_LINK, "member_id")
+    return ids.select("gio_id", member_number("member_id").alias("member_number"))
+
+
 def member_links(identities: DataFrame) -> DataFrame:
     """The distinct pairs of tracking id and member number."""
-    ids = identity_values(identities, MEMBER_LINK, "member_id")
-    return ids.select("gio_id", member_number("member_id").alias("member_number")).dropna().distinct()
+    return linked_numbers(identities).dropna().distinct()
+
+
+def join_member_links(identities: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """The distinct member links, joined on ``gio_id`` or ``member_number`` to a few rows for each."""
+    return lookup_join(member_links(identities), lookup, [key], how, skew_probe=linked_numbers(identities))
 
 
 def tags_by_person(contact_tags: DataFrame, person: str, tag: str = "latest_wecom_channel_source") -> DataFrame:

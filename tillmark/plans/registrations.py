@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from tillmark.functions.ids import flag
 from tillmark.functions.measures import MONEY, total
 from tillmark.operators.calendar import CAMPAIGN_SCHEMA, campaign_windows, in_window, join_windows
-from tillmark.operators.joins import attach_details, lookup_join
+from tillmark.operators.joins import attach_details, fan_out_join, lookup_join
 from tillmark.plans.events import completed_events
 from tillmark.plans.orders import SHOPPER, member_campaign_orders
 from tillmark.plans.people import (
     AT_REGISTRATION_STORE,
     identity_values,
+    join_member_links,
     joined_in_campaign,
     member_links,
     numbered_members,
@@ -60,24 +61,29 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
 
     They are dated by the event, so a member of long standing who registers again is included.
     """
-    calendar = sources.campaign_calendar
+    calendar, identities = sources.campaign_calendar, sources.identities
     deliveries = completed_events(sources.event_log, REGISTRATION, run).select("gio_id", "event_time")
-    union_ids = identity_values(sources.identities, UNION_LINK, "union_id")
+    union_ids = identity_values(identities, UNION_LINK, "union_id")
     tagged = lookup_join(union_ids, stand_tags(sources.contact_tags, calendar, "union_id"), ["union_id"]).distinct()
-    records = lookup_join(
-        member_links(sources.identities), numbered_members(sources.members).distinct(), ["member_number"]
+    records = join_member_links(identities, numbered_members(sources.members).distinct(), "member_number")
+    by_members = fan_out_join(
+        deliveries.distinct(), records, "gio_id", skew_probe=deliveries, lookup_probe=member_links(identities)
     )
-    by_members = lookup_join(deliveries.distinct(), records, ["gio_id"], skew_probe=deliveries)
-    in_stand_window = join_windows(by_members, campaign_windows(calendar, OFF_SITE), AT_REGISTRATION_STORE, "event_time")
-    at_stand = lookup_join(in_stand_window, tagged, ["gio_id", "wecom_tag"], skew_probe=deliveries)
+    stand_open = join_windows(by_members, campaign_windows(calendar, OFF_SITE), AT_REGISTRATION_STORE, "event_time")
+    at_stand = lookup_join(stand_open, tagged, ["gio_id", "wecom_tag"], skew_probe=deliveries)
     return at_stand.select(*_REGISTRANT_SCHEMA, "member_number").distinct()
 
 
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:
     """Members who joined during a campaign and are not off-site registrants of any campaign."""
     joiners = as_untracked_registrations(joined_in_campaign(members, calendar))
-    joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
-    return lookup_join(joiners, at_stand.select("member_number").distinct(), ["member_number"], "left_anti").distinct()
+    return lookup_join(
+        joiners.select(*_REGISTRANT_SCHEMA, "member_number").distinct(),
+        at_stand.select("member_number").distinct(),
+        ["member_number"],
+        "left_anti",
+        skew_probe=joiners,
+    )
 
 
 def as_untracked_registrations(members: DataFrame) -> DataFrame:

@@ -55,7 +55,8 @@ def current_tags(contact_tags: DataFrame, tag_changes: DataFrame) -> DataFrame:
 def tags_after_changes(tag_changes: DataFrame) -> DataFrame:
     """The tag, or null, that a person holds from each ``changed_at`` on. The highest change id decides."""
     held = F.when(F.col("change_type") == TAG_SET, F.col(TAG))
-    return tag_changes.where(is_valid_change()).groupBy("union_id", "changed_at").agg(F.max_by(held, "change_id").alias(TAG))
+    moments = tag_changes.where(is_valid_change()).groupBy("union_id", "changed_at")
+    return moments.agg(F.max_by(held, "change_id").alias(TAG))
 
 
 def tag_periods(tag_changes: DataFrame) -> DataFrame:

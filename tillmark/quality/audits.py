@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.ids import member_number
 from tillmark.functions.measures import net_sales, ratio, total
-from tillmark.functions.payload import payload_value_types, with_payload_fields
+from tillmark.functions.payload import payload_shapes, with_payload_fields
 from tillmark.operators.calendar import END, START, campaign_windows
 from tillmark.operators.joins import lookup_join, with_group_totals
 from tillmark.plans.lines import AT_TILL, covered_by, sale_lines
 from tillmark.plans.people import identity_values
+from tillmark.scratch import materialize
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import CONTACT_ADD, MEMBER_LINK, OFF_SITE, UNION_LINK
 
@@ -89,14 +90,12 @@ def payload_drift(event_log: DataFrame) -> DataFrame:
     """How many events carry each top-level payload key and value type, per event key and month of arrival."""
     month = F.trunc(F.col("received_at").cast("date"), "month")
     shapes = (
-        event_log.select("event_id", "event_key", month.alias("month"), F.explode(F.array(payload_value_types())).alias("shape"))
-        .dropna(subset="shape")
-        .distinct()
+        event_log.select("event_id", "event_key", month.alias("month"), F.explode(payload_shapes()).alias("shape"))
         .groupBy("event_key", "month", "shape")
-        .agg(F.count("*").alias("events"))
+        .agg(F.count_distinct("event_id").alias("events"))
     )
     return (
-        with_group_totals(shapes, ["event_key", "month"], readable=F.sum("events"))
+        with_group_totals(materialize(shapes, "payload-shapes"), ["event_key", "month"], readable=F.sum("events"))
         .select("event_key", "month", F.inline("shape"), "events", "readable")
         .groupBy("event_key", "month", "payload_key", "value_type")
         .agg(F.sum("events").alias("events"), ratio(F.sum("events"), F.max("readable")).alias("share"))

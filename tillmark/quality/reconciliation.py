@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.measures import MONEY, is_effective, money_total, net_sales
 from tillmark.operators.compare import DELETE, INSERT, compare_versions
-from tillmark.operators.joins import lookup_join
 from tillmark.plans.contacts import adds_in_campaigns, assign_venues
 from tillmark.plans.events import completed_events
 from tillmark.plans.lines import credited, sale_lines
-from tillmark.plans.people import member_links, numbered_members
+from tillmark.plans.people import join_member_links, numbered_members
 from tillmark.run import Run
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import REGISTRATION
@@ -57,12 +56,14 @@ def reconcile_registrations(
 
     Only members with either date between ``tracked_since`` and the day before the run are listed.
     """
-    joined = numbered_members(members).groupBy("member_number").agg(
-        F.min("join_time").cast("date").alias("join_date"), F.lit(True).alias("has_record")
+    joined = (
+        numbered_members(members)
+        .groupBy("member_number")
+        .agg(F.min("join_time").cast("date").alias("join_date"), F.lit(True).alias("has_record"))
     )
-    registered = completed_events(event_log, REGISTRATION, run).groupBy("gio_id").agg(F.min("event_time").alias("first"))
+    registrations = completed_events(event_log, REGISTRATION, run)
     tracked = (
-        lookup_join(member_links(identities), registered, ["gio_id"], skew_probe=identities)
+        join_member_links(identities, registrations.groupBy("gio_id").agg(F.min("event_time").alias("first")), "gio_id")
         .groupBy("member_number")
         .agg(F.min("first").cast("date").alias("tracked_date"))
     )

@@ -1,5 +1,8 @@
 WITH joined AS (
-    SELECT member_number, min(join_date) AS join_date FROM ${member_records} WHERE member_number IS NOT NULL GROUP BY ALL
+    SELECT member_number, min(join_date) AS join_date
+    FROM ${member_records}
+    WHERE member_number IS NOT NULL
+    GROUP BY ALL
 ), tracked AS (
     SELECT member_number, min(happened_at)::DATE AS tracked_date
     FROM ${completed_registrations} JOIN ${member_links} USING (gio_id)

@@ -1,5 +1,7 @@
 -- Reckoning days eight hours ahead is the same as moving every event eight hours later.
-WITH shifted AS (SELECT * REPLACE (event_time + 28800 AS event_time) FROM event_log WHERE event_time BETWEEN 0 AND 9e12),
+WITH shifted AS (
+    SELECT * REPLACE (event_time + 28800 AS event_time) FROM event_log WHERE event_time BETWEEN 0 AND 9e12
+),
 in_utc AS ${campaign_contact_adds},
 in_stores AS (
     WITH event_log AS (FROM shifted)

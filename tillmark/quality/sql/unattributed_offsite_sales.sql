@@ -1,6 +1,7 @@
 WITH strays AS (
     SELECT l.*,
-           (SELECT {name: c.sub_event_name, days: l.date_id - if(l.date_id > c.event_end_dt, c.event_end_dt, c.event_start_dt)} AS pick
+           (SELECT {name: c.sub_event_name,
+                    days: l.date_id - if(l.date_id > c.event_end_dt, c.event_end_dt, c.event_start_dt)} AS pick
             FROM ${calendar_rows} c
             WHERE c.event_store_type = '外场' AND c.sub_event_name IS NOT NULL AND c.event_start_dt <= c.event_end_dt
               AND c.event_till = l.till AND c.event_store = l.store

@@ -67,8 +67,8 @@ def _traffic_rules(store_daily: DataFrame, _: Sources) -> _Rules:
 def _order_line_rules(order_lines: DataFrame, sources: Sources) -> _Rules:
     lines = order_lines.withColumn("member_number", member_number("crm_member_id"))
     buyers = lines.select("member_number").dropna().distinct()
-    unknown = buyers.join(numbered_members(sources.members).select("member_number").distinct(), "member_number", "left_anti")
-    marked = _marked(lines, unknown, "is_unknown")
+    known = numbered_members(sources.members).select("member_number").distinct()
+    marked = _marked(lines, buyers.join(known, "member_number", "left_anti"), "is_unknown")
     marked = _marked(marked, _repeated(lines, "original_order_id", "line_no"), "is_repeated", skew_probe=lines)
     return marked, {
         "no_date_or_store": _lacks_date_or_store(),

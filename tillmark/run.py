@@ -40,10 +40,6 @@ class Run:
         """Epoch seconds of the midnight that began the run's day."""
         return int(datetime.combine(self.day, datetime.min.time(), _parse_zone(self.zone)).timestamp())
 
-    def in_zone(self, zone: str) -> "Run":
-        """The same instant on the clocks of another zone."""
-        return Run(self.time.replace(tzinfo=_parse_zone(self.zone)), zone)
-
 
 # Default of the ready-made queries, fixed so that their results can be compared over time.
 SNAPSHOT = Run(datetime(2024, 1, 29, 8))

@@ -1,17 +1,11 @@
-"""A Spark session for the command line. The library itself works with any session."""
-
-from collections.abc import Mapping
+"""The Spark session of the command line, and what the library reads from any session."""
 
 from pyspark.sql import SparkSession
 
 
-def build_session(app_name: str = "tillmark", settings: Mapping[str, str] | None = None) -> SparkSession:
+def build_session() -> SparkSession:
     """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config(map={"spark.ui.enabled": "false", "spark.ui.showConsoleProgress": "false", **(settings or {})})
-        .getOrCreate()
-    )
+    return SparkSession.builder.appName("tillmark").config("spark.ui.enabled", "false").getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

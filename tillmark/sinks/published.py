@@ -67,6 +67,10 @@ class PublishedTable:
     def notes(self) -> dict:
         return dict(self._current.notes)
 
+    @property
+    def is_partitioned(self) -> bool:
+        return bool(self._current.partition_by)
+
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, of all partitions or only some."""
         return [

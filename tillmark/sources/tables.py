@@ -1,7 +1,6 @@
 """Access to the source tables, from Parquet files, a catalog or DataFrames of the caller's."""
 
-from collections.abc import Mapping
-from dataclasses import dataclass, field, replace
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,13 +11,12 @@ def _table(name: str) -> property:
     return property(lambda sources: sources.table(name), doc=f"The ``{name}`` table.")
 
 
-@dataclass(frozen=True)
 class Sources:
-    """The source tables: ``frames[name]`` where given, otherwise ``<folder>/<name>.parquet``."""
+    """The source tables: the DataFrames given by name, and otherwise ``<folder>/<name>.parquet``.
 
-    spark: SparkSession
-    folder: str | None = None
-    frames: Mapping[str, DataFrame] = field(default_factory=dict)
+    A table's files are listed on first use, so all steps of a job see the same rows. Make a new
+    object to see files that arrived since.
+    """
 
     campaign_calendar = _table("campaign_calendar")
     legacy_calendar = _table("legacy_calendar")
@@ -30,25 +28,31 @@ class Sources:
     contact_tags = _table("contact_tags")
     tag_changes = _table("tag_changes")
 
-    def __post_init__(self) -> None:
-        unknown = sorted(set(self.frames) - set(SOURCE_SCHEMAS))
+    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
+        unknown = sorted(set(frames) - set(SOURCE_SCHEMAS))
         if unknown:
             raise LookupError(f"Not a source table: {', '.join(unknown)}.")
+        self.spark = spark
+        self._folder = folder
+        self._given = frames
+        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def from_catalog(cls, spark: SparkSession, **table_names: str) -> "Sources":
         """Read catalog tables, as in ``Sources.from_catalog(spark, members="crm.members")``."""
-        return cls(spark, frames={source: spark.table(name) for source, name in table_names.items()})
+        return cls(spark, **{source: spark.table(name) for source, name in table_names.items()})
 
     def replacing(self, **frames: DataFrame) -> "Sources":
         """The same sources with some tables swapped for DataFrames."""
-        return replace(self, frames={**self.frames, **frames})
+        return Sources(self.spark, self._folder, **{**self._given, **frames})
 
     def table(self, name: str) -> DataFrame:
         """The declared columns of one table. Nothing is inferred from the files."""
-        if name in self.frames:
-            return self.frames[name].select(*SOURCE_SCHEMAS[name])
-        return self.spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(self._path(name))
+        if name in self._given:
+            return self._given[name].select(*SOURCE_SCHEMAS[name])
+        if name not in self._opened:
+            self._opened[name] = self.spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(self._path(name))
+        return self._opened[name]
 
     def check(self, *names: str) -> None:
         """Refuse tables with missing or mistyped columns.
@@ -56,14 +60,16 @@ class Sources:
         Parquet read with a declared schema fills a missing column with nulls, which would publish
         an empty report instead of failing. Jobs that write call this first.
         """
-        problems = []
-        for name in dict.fromkeys(names):
-            stored = self.frames[name] if name in self.frames else self.spark.read.parquet(self._path(name))
-            problems += [f"{name}.{unmet}" for unmet in unmet_columns(SOURCE_SCHEMAS[name], dict(stored.dtypes))]
+        with ThreadPoolExecutor() as pool:
+            problems = [problem for found in pool.map(self._problems, dict.fromkeys(names)) for problem in found]
         if problems:
             raise SchemaMismatch("; ".join(problems))
 
+    def _problems(self, name: str) -> list[str]:
+        stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
+        return [f"{name}.{unmet}" for unmet in unmet_columns(SOURCE_SCHEMAS[name], dict(stored.dtypes))]
+
     def _path(self, name: str) -> str:
-        if self.folder is None:
+        if self._folder is None:
             raise LookupError(f"No folder, catalog table or DataFrame was given for {name}.")
-        return f"{self.folder}/{name}.parquet"
+        return f"{self._folder}/{name}.parquet"

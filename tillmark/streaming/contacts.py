@@ -37,15 +37,10 @@ class HourlyContactAdds(LiveJob):
         adds = _distinct_adds(event_log, max_disorder).withColumn("utc_time", from_epoch(F.col("event_time")))
         adds = with_label_set(adds, windows, AT_SCANNED_STORE, "utc_time", "venue", "venues")
         adds = adds.withColumn("sub_event_name", F.explode(F.array_distinct("venues.sub_event_name")))
-        adds = lookup_join(adds, materialize(stand_tag_sets(contact_tags, calendar, "unionId"), "tags"), ["unionId"], "left")
-
-        def is_open(venue: Column, kind: str) -> Column:
-            return (venue["sub_event_name"] == F.col("sub_event_name")) & (venue["event_store_type"] == kind)
-
-        at_stand = F.exists("venues", lambda venue: is_open(venue, OFF_SITE) & F.array_contains("tags_held", venue["wecom_tag"]))
-        in_store = F.exists("venues", lambda venue: is_open(venue, IN_STORE))
+        tags = materialize(stand_tag_sets(contact_tags, calendar, "unionId"), "tags")
         counts = (
-            adds.withColumn("event_store_type", F.when(at_stand, OFF_SITE).when(in_store, IN_STORE))
+            lookup_join(adds, tags, ["unionId"], "left")
+            .withColumn("event_store_type", _credited_venue())
             .dropna(subset="event_store_type")
             .groupBy("sub_event_name", "event_store_type", F.window("happened_at", "1 hour"))
             .agg(F.count("*").alias("adds"))
@@ -53,12 +48,13 @@ class HourlyContactAdds(LiveJob):
         )
         return self._start(counts, self._merge, "update")
 
-    def _merge(self, batch: DataFrame) -> None:
-        merge_into(self._table("counts", "hour_start"), batch, keep_greatest("sub_event_name", "event_store_type", "hour_start"))
-
     def read(self) -> DataFrame:
         return self._table("counts", "hour_start").read()
 
+    def _merge(self, counts: DataFrame) -> None:
+        latest = keep_greatest("sub_event_name", "event_store_type", "hour_start")
+        merge_into(self._table("counts", "hour_start"), counts, latest)
+
 
 class ScanBursts(LiveJob):
     """Ten-minute windows, one starting every five, in which one person scanned again and again at one store."""
@@ -69,7 +65,8 @@ class ScanBursts(LiveJob):
         bursts = (
             _distinct_adds(event_log, max_disorder)
             .where((F.col("unionId") != "") & (F.col("store_codes") != ""))
-            .groupBy("unionId", F.upper("store_codes").alias("store"), F.window("happened_at", "10 minutes", "5 minutes"))
+            .withColumn("store", F.upper("store_codes"))
+            .groupBy("unionId", "store", F.window("happened_at", "10 minutes", "5 minutes"))
             .agg(
                 F.count("*").alias("adds"),
                 from_epoch(F.min("event_time")).alias("first_time"),
@@ -80,12 +77,12 @@ class ScanBursts(LiveJob):
         )
         return self._start(bursts, self._merge, "update")
 
-    def _merge(self, batch: DataFrame) -> None:
-        merge_into(self._table("alerts", "window_start"), batch, keep_greatest("unionId", "store", "window_start"))
-
     def read(self) -> DataFrame:
         return self._table("alerts", "window_start").read()
 
+    def _merge(self, bursts: DataFrame) -> None:
+        merge_into(self._table("alerts", "window_start"), bursts, keep_greatest("unionId", "store", "window_start"))
+
 
 def _distinct_adds(event_log: DataFrame, max_disorder: timedelta | None) -> DataFrame:
     timely = event_log.where((F.col("event_key") == CONTACT_ADD) & is_timely())
@@ -93,5 +90,13 @@ def _distinct_adds(event_log: DataFrame, max_disorder: timedelta | None) -> Data
     return without_replays(adds, max_disorder)
 
 
+def _credited_venue() -> Column:
+    """The venue for ``sub_event_name``, given the ``venues`` open at the add's store and day."""
+    own = F.filter("venues", lambda venue: venue["sub_event_name"] == F.col("sub_event_name"))
+    stand_tags = F.filter(own, lambda venue: venue["event_store_type"] == OFF_SITE)["wecom_tag"]
+    store_is_open = F.array_contains(own["event_store_type"], IN_STORE)
+    return F.when(F.arrays_overlap(stand_tags, "tags_held"), OFF_SITE).when(store_is_open, IN_STORE)
+
+
 def _window_start() -> Column:
     return from_epoch(F.unix_seconds("window.start"))

@@ -63,7 +63,8 @@ def without_replays(timely_events: DataFrame, max_disorder: timedelta | None) ->
     """
     events = timely_events.withColumn("happened_at", F.timestamp_seconds("event_time"))
     if max_disorder is not None:
-        events = events.withWatermark("happened_at", f"{(MAX_DELIVERY_DELAY + max_disorder).total_seconds() + 1} seconds")
+        patience = int((MAX_DELIVERY_DELAY + max_disorder).total_seconds()) + 1
+        events = events.withWatermark("happened_at", f"{patience} seconds")
     return events.dropDuplicates(["event_id", "happened_at"])
 
 

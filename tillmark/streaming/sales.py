@@ -14,6 +14,7 @@ from tillmark.sinks.merge import keep_greatest, merge_into
 from tillmark.streaming.live import LiveJob
 
 _SALES_KEY = ("sub_event_name", "event_store_type", "date_id")
+_PAYMENT = ("first_paid_time", "first_order_id")
 
 
 class DailyCampaignSales(LiveJob):
@@ -50,13 +51,14 @@ class MemberConversions(LiveJob):
         payments = (
             covered_by(member_purchases(order_lines), campaign_windows(calendar, named="sub_event_name"))
             .where(in_window(F.col("order_paid_time")))
-            .select(*SHOPPER, F.col("order_paid_time").alias("first_paid_time"), F.col("original_order_id").alias("first_order_id"))
+            .withColumnsRenamed({"order_paid_time": "first_paid_time", "original_order_id": "first_order_id"})
+            .select(*SHOPPER, *_PAYMENT)
         )
 
         def merge(batch: DataFrame) -> None:
             # One row per shopper is left before the join, so the house card cannot skew it.
             converted = _first_payments(batch).join(joiners, list(SHOPPER))
-            converted = converted.select("sub_event_name", "member_number", "join_time", "first_paid_time", "first_order_id")
+            converted = converted.select("sub_event_name", "member_number", "join_time", *_PAYMENT)
             merge_into(self._table("conversions", "join_time"), materialize(converted, "converted"), _first_payments)
 
         return self._start(payments, merge)
@@ -67,6 +69,6 @@ class MemberConversions(LiveJob):
 
 def _first_payments(payments: DataFrame) -> DataFrame:
     """The earliest payment for each value of the other columns; ties go to the smallest order id, nulls last."""
-    keys = payments.drop("first_paid_time", "first_order_id").columns
+    keys = payments.drop(*_PAYMENT).columns
     earliest = F.min(F.struct("first_paid_time", F.isnull("first_order_id"), "first_order_id"))
-    return payments.groupBy(*keys).agg(earliest.alias("first")).select(*keys, "first.first_paid_time", "first.first_order_id")
+    return payments.groupBy(*keys).agg(earliest.alias("first")).select(*keys, "first.*").select(*payments.columns)

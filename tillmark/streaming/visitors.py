@@ -128,7 +128,12 @@ def _matched(registrations: DataFrame, adds: DataFrame) -> DataFrame:
         .withColumn("add", F.last("add", ignorenulls=True).over(in_time))
         .dropna(subset="event_id")
         .withColumn("add", F.when(wait <= MATCH_WINDOW_SECONDS, F.col("add")))
-        .select(*registrations.columns, F.col("add.event_id").alias("add_event_id"), "add.code_name", wait.alias("seconds_to_register"))
+        .select(
+            *registrations.columns,
+            F.col("add.event_id").alias("add_event_id"),
+            "add.code_name",
+            wait.alias("seconds_to_register"),
+        )
     )
 
 

@@ -112,7 +112,8 @@ def member_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def traffic_as_reported(spark: SparkSession, data_dir: str) -> DataFrame:
     """Traffic per store and day as the eight-byte float that the report publishes."""
-    return store_day_traffic(Sources(spark, data_dir).store_daily).withColumn("traffic", F.col("traffic").cast("double"))
+    store_days = store_day_traffic(Sources(spark, data_dir).store_daily)
+    return store_days.withColumn("traffic", F.col("traffic").cast("double"))
 
 
 def line_net_amounts(spark: SparkSession, data_dir: str) -> DataFrame:

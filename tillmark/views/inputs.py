@@ -31,7 +31,8 @@ def venue_calendar_usage(spark: SparkSession, data_dir: str, venue: str = OFF_SI
     """The calendar rows of one venue under which anything was sold, with the lines that each covers."""
     sources = Sources(spark, data_dir)
     windows = campaign_windows(sources.campaign_calendar, venue).select(*CAMPAIGN_COLUMNS).distinct()
-    return covered_by(sale_lines(sources.order_lines), windows).groupBy(*CAMPAIGN_COLUMNS).agg(F.count("*").alias("lines"))
+    lines = covered_by(sale_lines(sources.order_lines), windows)
+    return lines.groupBy(*CAMPAIGN_COLUMNS).agg(F.count("*").alias("lines"))
 
 
 def linked_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:

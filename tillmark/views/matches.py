@@ -1,11 +1,10 @@
 """Each join of the reports on its own, before any grouping hides which rows matched."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillmark.functions.ids import member_number
 from tillmark.operators.calendar import campaign_windows, join_windows
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import fan_out_join, lookup_join
 from tillmark.plans import people
 from tillmark.plans.events import AT_SCANNED_STORE, completed_events, contact_adds
 from tillmark.plans.lines import covered_by, sale_lines
@@ -58,14 +57,14 @@ def adds_with_tags(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> D
     """Contact adds with every tag held by the person named in their payload."""
     sources = Sources(spark, data_dir)
     adds = contact_adds(sources.event_log, run, ["unionId"]).select("event_id", "unionId")
-    return lookup_join(adds, people.tags_by_person(sources.contact_tags, "unionId"), ["unionId"], "left")
+    return fan_out_join(adds, people.tags_by_person(sources.contact_tags, "unionId"), "unionId", "left")
 
 
 def lines_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sale lines with each calendar row for their store, till and business day."""
     sources = Sources(spark, data_dir)
     lines = covered_by(sale_lines(sources.order_lines), campaign_windows(sources.campaign_calendar))
-    return lines.select("original_order_id", "line_no", "date_id", "member_number", "sub_event_name", "event_store_type")
+    return lines.select("original_order_id", "line_no", "date_id", *SHOPPER, "event_store_type")
 
 
 def lines_with_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +100,7 @@ def registrations_with_union_ids(spark: SparkSession, data_dir: str, run: Run =
     """Registrations with every union id of their tracking id, or with none."""
     sources = Sources(spark, data_dir)
     events = completed_events(sources.event_log, REGISTRATION, run).select("event_id", "gio_id")
-    return lookup_join(events, people.identity_values(sources.identities, UNION_LINK, "union_id"), ["gio_id"], "left")
+    return fan_out_join(events, people.identity_values(sources.identities, UNION_LINK, "union_id"), "gio_id", "left")
 
 
 def links_with_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -109,7 +108,7 @@ def links_with_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
     sources = Sources(spark, data_dir)
     ids = people.identity_values(sources.identities, MEMBER_LINK, "crm_member_id")
     numbered = ids.withColumn("member_number", member_number("crm_member_id"))
-    return lookup_join(numbered, people.numbered_members(sources.members), ["member_number"], "left")
+    return fan_out_join(numbered, people.numbered_members(sources.members), "member_number", "left")
 
 
 def joins_and_registrations(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:

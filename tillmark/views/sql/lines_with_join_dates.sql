@@ -1 +1,2 @@
-SELECT l.*, join_date FROM ${lines_in_windows} l LEFT JOIN ${sub_campaign_recruits} USING (member_number, sub_event_name)
+SELECT l.*, join_date
+FROM ${lines_in_windows} l LEFT JOIN ${sub_campaign_recruits} USING (member_number, sub_event_name)

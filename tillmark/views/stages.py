@@ -80,15 +80,20 @@ def campaign_window_members(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def registrations_instore(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """The campaign joiners who did not register at any stand."""
-    untagged = _in_store_registrants(Sources(spark, data_dir), run).withColumn(_PERSON[-1], F.lit(None).cast("string"))
-    return untagged.select("event_store_type", *CAMPAIGN_COLUMNS, *_PERSON).withColumns(registrations.membership_flags())
+    return (
+        _in_store_registrants(Sources(spark, data_dir), run)
+        .withColumn("latest_wecom_channel_source", F.lit(None).cast("string"))
+        .select("event_store_type", *CAMPAIGN_COLUMNS, *_PERSON)
+        .withColumns(registrations.membership_flags())
+    )
 
 
 def first_campaign_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first paid date per sub-campaign and member id as stored. Guests and void orders share a null id."""
     sources = Sources(spark, data_dir)
     lines = orders.without_void_ids(orders.campaign_lines(sale_lines(sources.order_lines), sources.campaign_calendar))
-    return lines.groupBy("sub_event_name", "crm_member_id").agg(F.min("order_paid_time").alias("initial_order_paid_time"))
+    first_date = F.min("order_paid_time").alias("initial_order_paid_time")
+    return lines.groupBy("sub_event_name", "crm_member_id").agg(first_date)
 
 
 def conversion_instore(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:

@@ -25,14 +25,14 @@ def sales_per_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-campaign's sales to members, and the parts of new and of existing members."""
-    amounts = ("mbr_sales", "new_mbr_sales", "existing_mbr_sales")
-    return _transactions(spark, data_dir).groupBy("sub_event_name").agg(*(money_total(name).alias(name) for name in amounts))
+    amounts = (money_total(name).alias(name) for name in ("mbr_sales", "new_mbr_sales", "existing_mbr_sales"))
+    return _transactions(spark, data_dir).groupBy("sub_event_name").agg(*amounts)
 
 
 def units_by_membership(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each sub-campaign's units sold to members less returns, and the parts of new and of existing members."""
-    units = ("pieces", "new_mbr_pieces", "existing_mbr_pieces")
-    return _transactions(spark, data_dir).groupBy("sub_event_name").agg(*(total(name).alias(name) for name in units))
+    units = (total(name).alias(name) for name in ("pieces", "new_mbr_pieces", "existing_mbr_pieces"))
+    return _transactions(spark, data_dir).groupBy("sub_event_name").agg(*units)
 
 
 def shoppers_per_sub_campaign(spark: SparkSession, data_dir: str) -> DataFrame:
