@@ -21,6 +21,7 @@ _TAGS = ["booth", "booth", "Booth", "fair", ""]
 _UNIONS = [*(f"u{number}" for number in range(25)), "u1", "u1", "U1", "", "7"]
 _VISITORS = [*(f"g{number}" for number in range(40)), *["kiosk"] * 20]
 _MEMBERS = [*map(str, range(40)), *["7"] * 15, "007", "03", "-3", "+7", " 7", "7\n", "7.0", "٧", "", "9" * 19]
+_DELAYS = [*[timedelta()] * 6, timedelta(hours=72), timedelta(hours=72, microseconds=1), timedelta(seconds=-1)]
 _BROKEN_PAYLOADS = [
     "",
     "null",
@@ -52,7 +53,8 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def count_row() -> tuple:
         when, visitors = moment(100), pick([-1, 0, 3, 20, 21, 22, 25, 30, 200])
         kinds = pick(["BRAND"] * 9 + ["OTHER"]), pick(["D"] * 9 + ["LBR"])
-        return when.date(), pick(_STORES), random.randrange(6), visitors, *kinds, when + timedelta(days=pick([1, 1, 20]))
+        counter = pick(_STORES), random.randrange(6)
+        return when.date(), *counter, visitors, *kinds, when + timedelta(days=pick([1, 1, 20]))
 
     def order_line() -> tuple:
         order = Random(random.randrange(250))
@@ -73,9 +75,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
             "add_way": pick([1, "1", "2"]),
             "code_name": pick(["S1-booth", "S1-舞台", 'S2-"door"', *"abcdefghijk", None]),
         }
-        text = json.dumps(payload, ensure_ascii=pick([True, False])) if random.random() < 0.85 else pick(_BROKEN_PAYLOADS)
+        is_sound = random.random() < 0.85
+        text = json.dumps(payload, ensure_ascii=pick([True, False])) if is_sound else pick(_BROKEN_PAYLOADS)
         key = pick([CONTACT_ADD] * 8 + [REGISTRATION] * 4 + ["view", "view", "VIEW", "", "a/b=c", CONTACT_ADD.upper()])
-        delay = pick([timedelta()] * 6 + [timedelta(hours=72), timedelta(hours=72, microseconds=1), timedelta(seconds=-1)])
+        delay = pick(_DELAYS)
         return event_id, key, seconds, pick(_VISITORS), text, when + delay
 
     def identity() -> tuple:

@@ -1,8 +1,7 @@
 """Helpers for comparing Spark results with DuckDB's and with rows written by hand."""
 
 import math
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager, redirect_stdout
+from contextlib import redirect_stdout
 from io import StringIO
 from types import ModuleType
 
@@ -11,26 +10,12 @@ import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.cli import queries_in
+from tillmark.crosscheck import expand
 from tillmark.sources.schemas import SOURCE_SCHEMAS
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
 
-@contextmanager
-def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
-
-
 def public_queries(*modules: ModuleType) -> list:
     """The query functions of the modules, as test parameters named after them."""
     return [pytest.param(query, id=name) for module in modules for name, query in queries_in(module).items()]
@@ -50,6 +35,12 @@ def database(folder: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(folder: str, statement: str) -> list[tuple]:
+    """The rows of a DuckDB statement, which may use stored ones, on the tables in ``folder``."""
+    with database(folder) as connection:
+        return connection.sql(expand(statement)).fetchall()
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [(value is None, str(value)) for value in row if not isinstance(value, float)]
     return exact, [value for value in row if isinstance(value, float)]

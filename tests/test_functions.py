@@ -17,7 +17,7 @@ from tillmark.functions.payload import has_readable_payload, payload_shapes, wit
 from tillmark.plans.events import contact_adds
 
 # Fragments from which made-up, mostly broken JSON is assembled.
-_JSON_PIECES = ['{"a":"x"}', '{"a":', '"a":', '"b":', '"x\\n"', '"', "'", "{", "}", "[", "]", ",", "1", "null", " ", "\t", "\\"]
+_JSON_PIECES = ['{"a":"x"}', '{"a":', '"a":', '"b":', '"x\\n"', "null", *"\"'{}[],1 \t\\"]
 
 
 def evaluate(spark, schema: str, rows: list[tuple], expression) -> list:
@@ -55,8 +55,8 @@ def test_payload_fields_are_unescaped_top_level_text(spark):
 
 
 def test_payload_shapes_tell_types_apart_and_keep_the_last_of_a_repeated_key(spark):
-    long_text = json.dumps('"\\' * 50_000)
-    text = f'{{"a": 1, "A": "true", "b": [], "c": {{"x": 1, "x": 2}}, "": null, "a": "1", "t": false, "z": {long_text}}}'
+    escapes = json.dumps('"\\' * 50_000)
+    text = f'{{"a": 1, "A": "true", "b": [], "c": {{"x": 1, "x": 2}}, "": null, "a": "1", "t": false, "z": {escapes}}}'
     ((shape,),) = evaluate(spark, "attributes string", [(text,)], payload_shapes())
     kinds = {"": "null", "A": "string", "a": "string", "b": "array", "c": "object", "t": "boolean", "z": "string"}
     assert sorted(map(tuple, shape)) == list(kinds.items())

@@ -73,7 +73,8 @@ def test_only_days_with_arrivals_are_rebuilt(spark, tables, tmp_path):
 def test_backdated_rows_are_not_missed(spark, tables, tmp_path):
     early = [counted("08-05", 5)]
     refresh_traffic_days(Sources(spark, tables(store_daily=early)), str(tmp_path), FIRST)
-    after = refresh_traffic_days(Sources(spark, tables(store_daily=[*early, counted("08-01", 1)])), str(tmp_path), SECOND)
+    sources = Sources(spark, tables(store_daily=[*early, counted("08-01", 1)]))
+    after = refresh_traffic_days(sources, str(tmp_path), SECOND)
     assert rows_of(after.read(), "traffic") == [(1,), (5,)]
 
 
@@ -115,7 +116,8 @@ def test_updates_of_messy_tables_equal_a_full_rebuild(spark, messy_dir, tmp_path
 def test_the_calendar_backfill_applies_and_logs_its_changes(spark, tables, tmp_path):
     legacy = [in_store(name, on, on) for name, on in [("dropped", "08-01"), ("doubled", "08-02"), ("kept", "08-03")]]
     current = [*legacy[1:], legacy[1], in_store("added", "08-04", "08-04"), stand("stand", "08-01", "08-01")]
-    lines = [*(line("o", "1", f"08-0{number}") for number in range(1, 5)), line("p", "1", "08-01", brand_store_code="PX1")]
+    lines = [line("o", "1", f"08-0{number}") for number in range(1, 5)]
+    lines.append(line("p", "1", "08-01", brand_store_code="PX1"))
     sources = Sources(spark, tables(campaign_calendar=current, legacy_calendar=legacy, order_lines=lines))
     target, log = str(tmp_path / "report"), str(tmp_path / "log")
     TRANSACTIONS.publish(sources, target, FIRST)
@@ -128,7 +130,8 @@ def test_the_calendar_backfill_applies_and_logs_its_changes(spark, tables, tmp_p
         ("kept", 10, FIRST.time),
         ("stand", 10, FIRST.time),
     ]
-    assert rows_of(PublishedTable(spark, log).read(), "sub_event_name", "row_change", "before.sales", "after.sales") == [
+    logged = PublishedTable(spark, log).read()
+    assert rows_of(logged, "sub_event_name", "row_change", "before.sales", "after.sales") == [
         ("added", "insert", None, 10),
         ("doubled", "update", 10, 20),
         ("dropped", "delete", 10, None),
@@ -138,12 +141,14 @@ def test_the_calendar_backfill_applies_and_logs_its_changes(spark, tables, tmp_p
 def test_an_old_change_arriving_late_does_not_undo_a_newer_one(spark, tables, tmp_path):
     snapshot = [tagged("gone", "a"), tagged("tied", "z", "08-02"), tagged("twice", "a"), tagged("twice", "b")]
     old = [tag_change("gone", "back", "08-01"), tag_change(None, "x", "08-01")]
-    new = [tag_change("gone", None, "08-02", "delete"), tag_change("tied", "c", "08-02"), tag_change("new", None, "08-02")]
+    new = [tag_change("gone", None, "08-02", "delete"), tag_change("tied", "c", "08-02")]
+    new.append(tag_change("new", None, "08-02"))
     tags = TagTable(spark, str(tmp_path), buckets=4)
     tags.merge_snapshot(Sources(spark, tables(contact_tags=snapshot)).contact_tags)
     for changes in (new, old, old + new):
         tags.merge_changes(Sources(spark, tables(tag_changes=changes)).tag_changes)
-        assert dict(rows_of(tags.read(), "union_id", "wecom_channel_source")) == {"new": None, "tied": "c", "twice": "b"}
+        held = dict(rows_of(tags.read(), "union_id", "wecom_channel_source"))
+        assert held == {"new": None, "tied": "c", "twice": "b"}
     assert rows_of(tags.invalid_changes.read(), "wecom_channel_source") == [("x",)]
 
 

@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tests.rows import at, in_store, line
-from tests.support import assert_rows, physical_plan, rows_of, session_settings
+from tests.support import assert_rows, physical_plan, rows_of
 from tillmark import Sources
 from tillmark.operators.compare import compare_versions
 from tillmark.operators.components import connected_components
 from tillmark.operators.joins import attach_details, fan_out_join, lookup_join, with_group_totals
 from tillmark.operators.sequences import asof_join, scan_sequences, with_row_number
 from tillmark.plans.lines import credited, with_sub_campaigns
+from tillmark.session import session_settings
 
 ROWS = 6000
 
@@ -155,7 +156,8 @@ def test_a_line_is_credited_once_however_its_windows_nest_or_run_on(spark, table
     listed = with_sub_campaigns(sources.order_lines, sources.campaign_calendar)
     assert rows_of(listed, "original_order_id", "sub_campaigns") == expected
     repeated = credited(sources.order_lines, sources.campaign_calendar)
-    assert rows_of(repeated, "original_order_id", "sub_event_name") == [(on, n) for on, names in expected for n in names]
+    pairs = [(on, name) for on, names in expected for name in names]
+    assert rows_of(repeated, "original_order_id", "sub_event_name") == pairs
 
 
 def test_versions_are_compared_with_null_equal_to_null_but_not_to_zero(spark):

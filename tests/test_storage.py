@@ -88,7 +88,7 @@ def test_a_source_check_names_every_missing_and_mistyped_column(spark, tmp_path)
     spark.range(1).selectExpr("id AS member_detail_id", "'S1' AS eff_reg_store", "1 AS extra").write.parquet(
         str(tmp_path / "members.parquet")
     )
-    with pytest.raises(SchemaMismatch, match="member_detail_id is bigint, expected string; members.join_time is missing"):
+    with pytest.raises(SchemaMismatch, match="detail_id is bigint, expected string; .*join_time is missing"):
         Sources(spark, str(tmp_path)).check("members")
 
 

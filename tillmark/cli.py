@@ -19,7 +19,7 @@ from tillmark.plans.reports import REPORTS
 from tillmark.quality import queries as quality
 from tillmark.run import Run
 from tillmark.scratch import scratch_scope
-from tillmark.session import build_session
+from tillmark.session import session_builder
 from tillmark.sinks.catalog import expose_as_view
 from tillmark.sinks.published import PublishedTable
 from tillmark.sources.feeds import read_feed
@@ -53,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
             print(f"{name:32} {inspect.getdoc(query).splitlines()[0]}")
         return
     with scratch_scope():
-        options.command(build_session(), options)
+        options.command(session_builder().getOrCreate(), options)
 
 
 def queries_in(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
@@ -75,7 +75,8 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     refresh_reports(Sources(spark, options.sources), options.target, run)
     if options.database:
         for report in REPORTS:
-            expose_as_view(PublishedTable(spark, f"{options.target}/{report.name}"), f"{options.database}.{report.name}")
+            table = PublishedTable(spark, f"{options.target}/{report.name}")
+            expose_as_view(table, f"{options.database}.{report.name}")
     summarize_reports(spark, options.target, run).show(truncate=False)
 
 
@@ -89,8 +90,8 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
     query = _all_queries()[options.name]
     accepted = inspect.signature(query).parameters
     given = {name: getattr(options, name) for name in ("target", "cutoff") if getattr(options, name)}
-    for name in given.keys() - accepted.keys():
-        raise SystemExit(f"{options.name} takes no --{name}.")
+    if unknown := sorted(given.keys() - accepted.keys()):
+        raise SystemExit(f"{options.name} takes no --{unknown[0]}.")
     if "run" in accepted:
         given["run"] = Run(options.run_time, options.zone)
     result = query(spark, options.sources, **given)
@@ -102,9 +103,11 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type, feed_table, *static_tables = _STREAMS[options.name]
-    job = job_type(spark, options.target, options.period, options.every)
+    job = job_type(spark, options.target, options.period, options.every, options.state_partitions)
     static = map(Sources(spark, options.sources).table, static_tables)
-    job.start(read_feed(spark, feed_table, options.feed), *static).awaitTermination()
+    has_watermark = "max_disorder" in inspect.signature(job.start).parameters
+    settings = {"max_disorder": None} if options.unordered and has_watermark else {}
+    job.start(read_feed(spark, feed_table, options.feed), *static, **settings).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -141,5 +144,7 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--sources", help="folder of the static tables, for jobs that use any")
     stream.add_argument("--period", default="day", choices=("day", "week", "month"), help="span of a partition")
     stream.add_argument("--every", help="trigger interval such as '5 minutes' (default: catch up, then stop)")
+    stream.add_argument("--state-partitions", type=int, help="parts of the state (default: the shuffle partitions)")
+    stream.add_argument("--unordered", action="store_true", help="files are not in arrival order; never expire state")
     stream.set_defaults(command=_stream)
     return parser

@@ -18,3 +18,8 @@ def vector_of(element: str, size: int) -> Column:
     Unlike a higher-order function this takes aggregates, and stays inside generated code.
     """
     return F.expr(f"array({', '.join(element.format(i=index) for index in range(size))})")
+
+
+def vector_total(vector: str) -> Column:
+    """The sum of an array's elements."""
+    return F.aggregate(vector, F.lit(0.0), lambda so_far, element: so_far + element)

@@ -1,6 +1,7 @@
 """A forecast of each buyer's spend: expected shopping days times their usual spend per day."""
 
 from datetime import date, timedelta
+from math import log
 
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
@@ -17,6 +18,8 @@ _FEATURES = ["log_recency", "recency_years", "log_visits", "log_recent_visits",
 _RECENT_HALF_LIFE_DAYS = 60
 # With fewer returning buyers to learn from, a buyer's past pace is carried forward instead.
 _MIN_RETURNING_BUYERS = 30
+# The regression knows few very frequent buyers, so their own pace outweighs it beyond this many recent visits.
+_MODEL_VISITS = 30
 # A buyer's spend per visit is pulled towards everyone's as if by this many average visits.
 _PRIOR_VISITS = 3
 
@@ -35,16 +38,18 @@ def forecast_member_value(
     past = materialize(_buyers_at(days, joined, origin - timedelta(days=horizon_days), horizon_days), "past-buyers")
     buyers = materialize(_buyers_at(days, joined, origin, horizon_days), "buyers")
 
+    recent = F.col("recent_visits")
+    own_pace = recent * horizon_days * log(2) / _RECENT_HALF_LIFE_DAYS
+    expected_visits = own_pace
     if past.where(F.col("later_visits") > 0).count() >= _MIN_RETURNING_BUYERS:
         assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         regression = GeneralizedLinearRegression(family="poisson", labelCol="later_visits", regParam=1e-3)
         buyers = Pipeline(stages=[assembler, regression]).fit(past).transform(buyers)
-    else:
-        buyers = buyers.withColumn("prediction", horizon_days * F.col("visits") / (F.col("buyer_age") + horizon_days))
+        expected_visits = (own_pace * recent + F.col("prediction") * _MODEL_VISITS) / (recent + _MODEL_VISITS)
 
     usual = buyers.agg(ratio(F.sum(F.col("sales") / F.col("visits")), F.count("*"))).scalar()
     per_visit = F.greatest(F.col("sales") + usual * _PRIOR_VISITS, F.lit(0)) / (F.col("visits") + _PRIOR_VISITS)
-    predicted = F.round(F.least("prediction", F.lit(horizon_days)) * per_visit, 4)
+    predicted = F.round(F.least(expected_visits, F.lit(horizon_days)) * per_visit, 4)
     return buyers.select("member_number", "actual_sales", predicted.alias("predicted_sales"))
 
 

@@ -76,7 +76,7 @@ def _tracked_before_joining(sources: Sources, join_times: DataFrame) -> DataFram
     events = adds.select(*delivery, add.alias("add")).unionByName(
         browsing.select(*delivery, F.lit(1).alias("browsed")), allowMissingColumns=True
     )
-    tracked = askers.select("gio_id").distinct()
+    tracked = askers.select("gio_id")
     events = lookup_join(events, tracked, ["gio_id"], "left_semi", skew_probe=sources.event_log).distinct()
     # A recruit's row has no event id, so it sorts before events that arrived at the moment of joining.
     merged = events.unionByName(askers.withColumn("received_at", F.col("join_time")), allowMissingColumns=True)

@@ -9,7 +9,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.functions.vectors import vector_literal, vector_of
+from tillmark.functions.vectors import vector_literal, vector_of, vector_total
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import with_row_number
 from tillmark.plans.lines import member_purchases
@@ -60,13 +60,12 @@ def _fit_tastes(history: DataFrame, groups: int, passes: int) -> DataFrame:
     """Start every group from general popularity, differently shaken, and let the groups drift apart."""
     shaken = vector_of("0.5D + pmod(xxhash64({i}, sku_code), 1000) / 1000", groups)
     tastes = _tastes(history.withColumns({"odds": shaken, "all_odds": F.lit(1.0)}), groups)
-    all_odds = F.aggregate("odds", F.lit(0.0), lambda so_far, odds: so_far + odds)
     for _ in range(passes):
         memberships = (
             _group_fits(history, tastes, groups)
             .withColumn("best", F.array_max("fit"))
             .withColumn("odds", vector_of("exp((fit[{i}] - best) * weight)", groups))
-            .withColumn("all_odds", all_odds)
+            .withColumn("all_odds", vector_total("odds"))
         )
         tastes = _tastes(memberships.withColumn("sku_code", F.explode("products")), groups)
     return tastes

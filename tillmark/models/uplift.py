@@ -2,16 +2,18 @@
 
 Every member is their own control: their shopping days during campaigns are compared with their
 other days. Weekdays and seasons are taken out by weighting each date with how often members of
-stores without a campaign shopped on it. One member's few visits say little, so their lift is
-pulled towards the common one, as far as members are seen to differ (empirical Bayes).
+stores without a campaign shopped on it. One member's few visits say little, so they are weighed
+against how common each size of lift is among all members (empirical Bayes).
 """
 
 from datetime import date, timedelta
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import ratio, total
+from tillmark.functions.vectors import vector_literal, vector_of, vector_total
 from tillmark.operators.calendar import campaign_windows
 from tillmark.operators.joins import lookup_join
 from tillmark.plans.lines import member_days
@@ -20,6 +22,11 @@ from tillmark.plans.traffic import with_campaign_flag
 from tillmark.scratch import materialize
 from tillmark.vocabulary import IN_STORE
 
+# The factors by which campaigns may multiply a member's visits.
+_LIFTS = np.array([0.5, 0.75, 1, 1.25, 1.5, 2, 3, 4.5])
+_MIXTURE_PASSES = 300
+# When counting patterns, longer records are scaled to this many visits, which bounds the histogram.
+_PATTERN_VISITS = 60
 # Visits' worth of prior weight for a date's shopping rate, a member's pace and their spend per visit.
 _DATE_PRIOR, _PACE_PRIOR, _SPEND_PRIOR = 2.0, 0.5, 3.0
 
@@ -34,42 +41,80 @@ def member_uplift(
     gets the common lift.
     """
     evidence = materialize(_evidence(order_lines, members, calendar, today, settling_days), "uplift-evidence")
-    on_visits, off_visits = F.col("campaign_visits"), F.col("ordinary_visits")
     on_exposure, off_exposure = F.col("campaign_exposure"), F.col("ordinary_exposure")
-    visits, on_share = on_visits + off_visits, ratio(on_exposure, on_exposure + off_exposure)
-
-    def pooled_ratio(on: Column, off: Column) -> Column:
-        """The Mantel-Haenszel rate ratio with one stratum per member; 1 without evidence."""
-        return (total(on * (1 - on_share)) + 1) / (total(off * on_share) + 1)
-
-    # Spend is counted in the member's own average visits, so that a house card cannot outweigh the rest.
-    on_spend, off_spend = (F.greatest(F.col(name), F.lit(0.0)) for name in ("campaign_sales", "ordinary_sales"))
-    spend = on_spend + off_spend
-    visit_lift, spend_lift, usual_visit = evidence.agg(
-        pooled_ratio(on_visits, off_visits),
-        pooled_ratio(ratio(on_spend * visits, spend), ratio(off_spend * visits, spend)),
-        F.coalesce(F.avg(ratio(spend, visits)), F.lit(0.0)),
-    ).first()
-
-    expected_share = F.coalesce(ratio(on_exposure * visit_lift, on_exposure * visit_lift + off_exposure), F.lit(0.0))
-    surplus, chance_variance = on_visits - visits * expected_share, visits * expected_share * (1 - expected_share)
-    damping = 1 / (1 + chance_variance) ** 2
-    spread = ratio(F.sum(damping * (surplus**2 - chance_variance)), F.sum(damping * chance_variance**2))
-    spread = evidence.agg(F.greatest(spread, F.lit(0.0))).first()[0]
-
-    responsiveness = F.exp(spread * surplus / (1 + spread * chance_variance))
-    pace = (visits + _PACE_PRIOR) / (on_exposure * visit_lift * responsiveness + off_exposure + _PACE_PRIOR)
-    per_visit = (spend + usual_visit * _SPEND_PRIOR) / (visits + _SPEND_PRIOR)
-    return evidence.select(
+    evidence = evidence.withColumns(
+        {
+            "visits": F.col("campaign_visits") + F.col("ordinary_visits"),
+            "spend": F.col("campaign_sales") + F.col("ordinary_sales"),
+            "exposure_odds": F.when(on_exposure > 0, ratio(on_exposure, off_exposure)),
+        }
+    )
+    basket_lift, usual_visit = evidence.agg(_basket_lift(), F.avg(ratio("spend", "visits"))).fillna(0).first()
+
+    visits, visit_lift = F.col("visits"), F.col("visit_lift")
+    pace = (visits + _PACE_PRIOR) / (on_exposure * visit_lift + off_exposure + _PACE_PRIOR)
+    per_visit = (F.col("spend") + usual_visit * _SPEND_PRIOR) / (visits + _SPEND_PRIOR)
+    estimates = _with_visit_lift(evidence, _lift_mixture(evidence)).select(
         "member_number",
         "store",
         "campaign_days",
         "ordinary_days",
-        on_visits,
-        off_visits,
+        "campaign_visits",
+        "ordinary_visits",
         (pace * F.col("daily_rate") * per_visit).alias("usual_spend_per_day"),
-        (spend_lift * responsiveness).alias("lift_ratio"),
-    ).withColumn("uplift_per_day", F.col("usual_spend_per_day") * (F.col("lift_ratio") - 1))
+        (visit_lift * basket_lift).alias("lift_ratio"),
+    )
+    return estimates.withColumn("uplift_per_day", F.col("usual_spend_per_day") * (F.col("lift_ratio") - 1))
+
+
+def _basket_lift() -> Column:
+    """Spend per visit in campaigns over that outside them, in each member's own average visits."""
+
+    def relative_basket(kind: str) -> Column:
+        return (total(ratio(F.col(f"{kind}_sales") * F.col("visits"), "spend")) + 1) / (total(f"{kind}_visits") + 1)
+
+    return relative_basket("campaign") / relative_basket("ordinary")
+
+
+def _lift_mixture(evidence: DataFrame) -> np.ndarray:
+    """The share of members with each of ``_LIFTS``, by expectation-maximisation over a histogram of patterns.
+
+    Given a member's visits, the odds of one falling on a campaign day are their lift times their
+    ``exposure_odds``, however often they shop.
+    """
+    scale = F.least(F.lit(1), _PATTERN_VISITS / F.col("visits"))
+    patterns = (
+        evidence.where(F.isnotnull("exposure_odds") & (F.col("visits") > 0))
+        .groupBy(
+            F.rint(F.col("campaign_visits") * scale),
+            F.rint(F.col("visits") * scale),
+            F.rint(F.log("exposure_odds") * 10) / 10,
+        )
+        .count()
+    )
+    hits, visits, log_odds, members = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, 4).T[:, :, None]
+    odds = np.exp(log_odds) * _LIFTS
+    fits = hits * np.log(odds) - visits * np.log1p(odds)
+    likelihoods = np.exp(fits - fits.max(axis=1, keepdims=True))
+    shares = np.ones(len(_LIFTS))
+    for _ in range(_MIXTURE_PASSES):
+        weighted = likelihoods * shares
+        # One imaginary unmoved member makes "no effect" the answer when there is no evidence.
+        shares = (members * weighted / weighted.sum(axis=1, keepdims=True)).sum(axis=0) + (_LIFTS == 1)
+    return shares / shares.sum()
+
+
+def _with_visit_lift(evidence: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Add the mean of ``_LIFTS``, weighted by their shares and by how well each explains the member's visits."""
+    odds = "exposure_odds * lifts[{i}]"
+    fit = f"log_shares[{{i}}] + coalesce(campaign_visits * ln({odds}) - visits * log1p({odds}), 0)"
+    return (
+        evidence.withColumns({"lifts": vector_literal(_LIFTS), "log_shares": vector_literal(np.log(shares + 1e-12))})
+        .withColumn("fits", vector_of(fit, len(_LIFTS)))
+        .withColumn("weights", vector_of("exp(fits[{i}] - array_max(fits))", len(_LIFTS)))
+        .withColumn("weighted_lifts", vector_of("weights[{i}] * lifts[{i}]", len(_LIFTS)))
+        .withColumn("visit_lift", vector_total("weighted_lifts") / vector_total("weights"))
+    )
 
 
 def _evidence(
@@ -92,9 +137,10 @@ def _evidence(
     seen = with_campaign_flag(days.join(people, "member_number").where(F.col("date_id") >= F.col("since")), calendar)
 
     kinds = {"campaign": F.col("in_campaign"), "ordinary": ~F.col("in_campaign")}
+    sales = F.col("sales").cast("double")
     conduct = seen.groupBy("member_number").agg(
         *(F.count_if(kind & F.col("bought")).alias(f"{name}_visits") for name, kind in kinds.items()),
-        *(F.sum(F.when(kind, F.col("sales"))).cast("double").alias(f"{name}_sales") for name, kind in kinds.items()),
+        *(F.greatest(total(F.when(kind, sales)), F.lit(0)).alias(f"{name}_sales") for name, kind in kinds.items()),
     )
     grid, daily_rate = _shopping_rates(people, seen, calendar, first_day, last_day)
     onward = Window.partitionBy("store").orderBy(F.desc("date_id"))

@@ -45,6 +45,8 @@ def lookup_join(
         raise ValueError(f"Not a lookup: {how} join.")
     if estimated_bytes(lookup) <= broadcast_limit(facts):
         return _join(facts, F.broadcast(lookup), on, how, where)
+    if how in ("left_semi", "left_anti"):
+        lookup = (lookup.select(*on) if where is None else lookup).distinct()
     probe = facts if skew_probe is None else skew_probe
     if _fits_one_task(probe):
         return _join(facts, lookup, on, how, where)

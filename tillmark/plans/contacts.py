@@ -70,4 +70,4 @@ def off_site_adds(adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame)
 def in_store_adds(adds: DataFrame, at_stand: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds by people who are not at the stand in the same sub-campaign. Anonymous adds always stay."""
     person = ["unionId", "sub_event_name"]
-    return lookup_join(adds_under(adds, calendar, IN_STORE), at_stand.select(*person).distinct(), person, "left_anti")
+    return lookup_join(adds_under(adds, calendar, IN_STORE), at_stand.select(*person), person, "left_anti")

@@ -80,7 +80,7 @@ def repeat_shopper_orders(orders: DataFrame) -> DataFrame:
     """All campaign orders of members who, in some sub-campaign, also paid on a day after their first."""
     identified = materialize(orders.dropna(subset="crm_member_id"), "member-orders")
     came_back = identified.where(F.col("order_paid_time") != F.col("initial_order_paid_time"))
-    return lookup_join(identified, came_back.select("crm_member_id").distinct(), ["crm_member_id"], "left_semi")
+    return lookup_join(identified, came_back.select("crm_member_id"), ["crm_member_id"], "left_semi")
 
 
 def purchase_ranks(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:

@@ -78,10 +78,10 @@ def tags_by_person(contact_tags: DataFrame, person: str, tag: str = "latest_weco
 
 
 def stand_tags(contact_tags: DataFrame, calendar: DataFrame, person: str) -> DataFrame:
-    """Distinct pairs of union id, as ``person``, and current ``wecom_tag``, for tags that a stand gives out."""
+    """Pairs of union id, as ``person``, and current ``wecom_tag``, for tags that a stand gives out."""
     held = tags_by_person(contact_tags, person, "wecom_tag")
     given_out = campaign_windows(calendar, OFF_SITE).select("wecom_tag")
-    return lookup_join(held.dropna(), given_out, ["wecom_tag"], "left_semi").distinct()
+    return lookup_join(held.dropna(), given_out, ["wecom_tag"], "left_semi")
 
 
 def stand_tag_sets(contact_tags: DataFrame, calendar: DataFrame, person: str) -> DataFrame:

@@ -64,7 +64,8 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
     calendar, identities = sources.campaign_calendar, sources.identities
     deliveries = completed_events(sources.event_log, REGISTRATION, run).select("gio_id", "event_time")
     union_ids = identity_values(identities, UNION_LINK, "union_id")
-    tagged = lookup_join(union_ids, stand_tags(sources.contact_tags, calendar, "union_id"), ["union_id"]).distinct()
+    held = stand_tags(sources.contact_tags, calendar, "union_id").distinct()
+    tagged = lookup_join(union_ids, held, ["union_id"]).distinct()
     records = join_member_links(identities, numbered_members(sources.members).distinct(), "member_number")
     by_members = fan_out_join(
         deliveries.distinct(), records, "gio_id", skew_probe=deliveries, lookup_probe=member_links(identities)
@@ -77,13 +78,8 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:
     """Members who joined during a campaign and are not off-site registrants of any campaign."""
     joiners = as_untracked_registrations(joined_in_campaign(members, calendar))
-    return lookup_join(
-        joiners.select(*_REGISTRANT_SCHEMA, "member_number").distinct(),
-        at_stand.select("member_number").distinct(),
-        ["member_number"],
-        "left_anti",
-        skew_probe=joiners,
-    )
+    joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
+    return lookup_join(joiners, at_stand.select("member_number"), ["member_number"], "left_anti").distinct()
 
 
 def as_untracked_registrations(members: DataFrame) -> DataFrame:

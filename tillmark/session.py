@@ -1,13 +1,40 @@
 """The Spark session of the command line, and what the library reads from any session."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
+_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every column expression slows the building of plans severalfold.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One refresh or micro-batch generates more classes than the default cache of 100 holds.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+}
+
 
-def build_session() -> SparkSession:
-    """Start or join a session. Master, memory and shuffle width are left to ``spark-submit``."""
-    return SparkSession.builder.appName("tillmark").config("spark.ui.enabled", "false").getOrCreate()
+def session_builder() -> SparkSession.Builder:
+    """A builder with the settings that suit these jobs. Master, memory and shuffle width are the caller's."""
+    return SparkSession.builder.appName("tillmark").config(map=_SETTINGS)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session inside the block, and put them back after it."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

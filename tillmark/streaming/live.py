@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillmark.functions.clock import MAX_DELIVERY_DELAY
 from tillmark.scratch import materialize, scratch_scope
+from tillmark.session import session_settings, shuffle_partitions
 from tillmark.sinks.merge import by_period
 from tillmark.sinks.published import PublishedTable
 
@@ -23,13 +24,15 @@ class LiveJob(ABC):
 
     Spark may hand over the last batch again after a stop. Every job merges its batches so
     that this changes nothing, which makes its results exactly-once. With no ``trigger_interval``
-    the job works off what has arrived and then stops.
+    the job works off what has arrived and then stops. ``state_partitions`` is fixed by the first
+    start, and is by default the session's number of shuffle partitions.
     """
 
     spark: SparkSession
     target: str
     period: str = "day"
     trigger_interval: str | None = None
+    state_partitions: int | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
@@ -45,13 +48,10 @@ class LiveJob(ABC):
                 merge(materialize(batch, "batch", reader=self.spark))
 
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
-        return (
-            stream.writeStream.outputMode(mode)
-            .foreachBatch(handle)
-            .option("checkpointLocation", f"{self.target}/_checkpoint")
-            .trigger(**trigger)
-            .start()
-        )
+        writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
+        partitions = self.state_partitions or shuffle_partitions(self.spark)
+        with session_settings(self.spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return writer.start(checkpointLocation=f"{self.target}/_checkpoint")
 
 
 def without_replays(timely_events: DataFrame, max_disorder: timedelta | None) -> DataFrame:

@@ -43,7 +43,7 @@ def adds_with_stand_tag(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT)
 def adds_not_at_stand(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """In-store campaign adds of people who were not at the stand of the same sub-campaign."""
     person = ["unionId", "sub_event_name"]
-    at_stand = adds_with_stand_tag(spark, data_dir, run).select(*person).distinct()
+    at_stand = adds_with_stand_tag(spark, data_dir, run).select(*person)
     return lookup_join(adds_in_store_windows(spark, data_dir, run), at_stand, person, "left_anti")
 
 
@@ -92,7 +92,7 @@ def joiners_not_at_any_stand(spark: SparkSession, data_dir: str, run: Run = SNAP
     """Campaign joiners whose member number registered at no stand, in whichever campaign."""
     sources = Sources(spark, data_dir)
     joiners = people.joined_in_campaign(sources.members, sources.campaign_calendar)
-    at_stand = off_site_registrants(sources, run).select("member_number").distinct()
+    at_stand = off_site_registrants(sources, run).select("member_number")
     return lookup_join(joiners.select("member_detail_id", *SHOPPER), at_stand, ["member_number"], "left_anti")
 
 
