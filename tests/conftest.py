@@ -47,6 +47,6 @@ def tables(tmp_path_factory: pytest.TempPathFactory) -> Callable[..., str]:
 
 @pytest.fixture
 def no_broadcast(spark: SparkSession) -> Iterator[None]:
-    """Treat every table as too large to broadcast, so that joins take the path they take at scale."""
+    """Treat all tables but the calendars as too large to broadcast, as they are at scale."""
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield

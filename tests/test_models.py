@@ -178,9 +178,10 @@ def plain_counterfactual(folder: str) -> list[tuple]:
     observed = np.array([traffic[cell] for cell in ordinary])
     inverse = np.linalg.pinv(design.T @ design, rcond=1e-10)
     logs, estimable = inverse @ design.T @ np.log(observed), inverse @ design.T @ design
-    for _ in range(20):
+    for _ in range(80):
         fitted = np.exp(design @ logs)
-        logs += np.linalg.lstsq(design.T * fitted @ design, design.T @ (observed - fitted), rcond=1e-12)[0]
+        step = np.linalg.lstsq(design.T * fitted @ design, design.T @ (observed - fitted), rcond=1e-13)[0]
+        logs += step / max(1, np.abs(step).max())
     totals = defaultdict(lambda: np.zeros(3))
     for name, store, on in campaign_days:
         if name is not None and (store, on) in traffic:
@@ -194,6 +195,14 @@ def test_counterfactual_traffic_on_messy_tables(spark, messy_dir):
     assert_rows(queries.traffic_counterfactual(spark, messy_dir), plain_counterfactual(messy_dir))
 
 
+def test_counterfactual_traffic_settles_despite_counters_that_overflowed(spark, tables):
+    rows = [counted(f"08-{n:02}", 20 + n * store % 7, f"S{store}") for n in range(1, 13) for store in range(4)]
+    spikes = [counted("08-02", 10**7, "S1"), counted("08-09", 10**7, "S0")]
+    calendar = [in_store("early", "08-01", "08-03", store="S0"), in_store("late", "08-08", "08-10", store="S1")]
+    folder = tables(store_daily=rows + spikes, campaign_calendar=calendar)
+    assert_rows(queries.traffic_counterfactual(spark, folder), plain_counterfactual(folder))
+
+
 def test_counterfactual_traffic_follows_thin_chains_and_skips_unconnected_days(spark, tables):
     random = Random(2)
     chain = [counted(f"08-{n + step:02}", random.randint(5, 500), f"S{n}") for n in range(1, 16) for step in range(3)]

@@ -141,7 +141,11 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     assert_rows(groups.drop("component"), [(0, 500, 501), (1000, 1299, 300), (2000, 2001, 2)])
 
 
-def test_a_line_is_credited_once_however_its_windows_nest_or_run_on(spark, tables):
+@pytest.mark.usefixtures("no_broadcast")
+@pytest.mark.parametrize("calendar_fits", [True, False])
+def test_a_line_is_credited_once_however_its_windows_nest_or_run_on(spark, tables, monkeypatch, calendar_fits):
+    if not calendar_fits:
+        monkeypatch.setattr("tillmark.operators.calendar._MAX_BROADCAST_BYTES", 0)
     calendar = [
         in_store("a", "08-01", "08-10"),
         in_store("a", "08-02", "08-03", store="or1"),
@@ -158,6 +162,7 @@ def test_a_line_is_credited_once_however_its_windows_nest_or_run_on(spark, table
     repeated = credited(sources.order_lines, sources.campaign_calendar)
     pairs = [(on, name) for on, names in expected for name in names]
     assert rows_of(repeated, "original_order_id", "sub_event_name") == pairs
+    assert ("Broadcast" in physical_plan(repeated)) == calendar_fits
 
 
 def test_versions_are_compared_with_null_equal_to_null_but_not_to_zero(spark):

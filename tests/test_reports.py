@@ -1,7 +1,9 @@
 """The four reports on one small example whose results were worked out by hand."""
 
 from datetime import UTC, date, datetime, timedelta
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.rows import (
@@ -19,8 +21,10 @@ from tests.rows import (
     union_link,
 )
 from tests.support import assert_rows, physical_plan, rows_of
-from tillmark import Run, Sources
+from tillmark import PublishedTable, Run, Sources
+from tillmark.plans.queries import sort_campaign_orders
 from tillmark.plans.reports import CONTACT_ADDS, REGISTRATIONS, REPORTS, TRAFFIC, TRANSACTIONS
+from tillmark.session import session_settings
 from tillmark.vocabulary import IN_STORE, OFF_SITE
 
 RUN = Run(at("08-08 06:00"))
@@ -203,6 +207,15 @@ def test_the_run_time_defaults_to_now(spark, tables, example, tmp_path):
     assert abs(published.first().dl_load_time.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10)
 
 
+def test_the_files_of_the_order_export_are_in_sort_order_by_name(spark, data_root, tmp_path):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        sort_campaign_orders(spark, f"{data_root}/sf0.001", str(tmp_path))
+    (folder,) = PublishedTable(spark, str(tmp_path)).folders()
+    files = sorted(Path(folder).glob("*.parquet"))
+    ranks = [rank for file in files for rank in pq.read_table(file)["sort_rank"].to_pylist()]
+    assert len(files) > 1 and ranks == sorted(ranks)
+
+
 @pytest.mark.parametrize("report", REPORTS, ids=lambda report: report.name)
 def test_plans_have_only_equi_joins_and_no_python(spark, data_root, report):
     plan = physical_plan(report.rows(Sources(spark, f"{data_root}/sf0.001"), RUN))

@@ -1,12 +1,12 @@
-"""Products bought together in campaign orders."""
+"""What campaigns sell: products that they favour, and products bought together."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import is_purchase, ratio
-from tillmark.operators.calendar import campaign_windows
-from tillmark.operators.joins import lookup_join
-from tillmark.plans.lines import covered_by, sale_lines
+from tillmark.operators.calendar import campaign_windows, label_once
+from tillmark.operators.joins import lookup_join, with_group_totals
+from tillmark.plans.lines import AT_TILL, covered_by, sale_lines
 from tillmark.scratch import materialize
 from tillmark.session import shuffle_partitions
 from tillmark.vocabulary import VENUES
@@ -16,6 +16,25 @@ _BASKET = ["original_order_id", _VENUE]
 _PRODUCT = ["sku_code", _VENUE]
 
 
+def product_lift(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
+    """Each product's share of a campaign's units against its share of the units sold outside campaigns."""
+    lines = sale_lines(order_lines).where(is_purchase()).dropna(subset="sku_code")
+    units = (
+        label_once(lines, campaign_windows(calendar, named="event_name"), AT_TILL, "date_id", ["event_name"], "left")
+        .groupBy("event_name", "sku_code")
+        .agg(F.sum("sales_qty").alias("units"))
+    )
+    totalled = with_group_totals(materialize(units, "product-units"), ["event_name"], all_units=F.sum("units"))
+    shares = totalled.select(*units.columns, ratio("units", "all_units").alias("unit_share"))
+    usual = shares.where(F.isnull("event_name")).select("sku_code", F.col("unit_share").alias("usual_share"))
+    return (
+        shares.dropna(subset="event_name")
+        .join(usual, "sku_code", "left")
+        .fillna({"usual_share": 0.0})
+        .select(*shares.columns, "usual_share", ratio("unit_share", "usual_share").alias("lift_ratio"))
+    )
+
+
 def basket_pairs(order_lines: DataFrame, calendar: DataFrame, min_baskets: int = 3, chunk_size: int = 64) -> DataFrame:
     """Pairs of products that share at least ``min_baskets`` orders of a venue, with their lift.
 
@@ -45,7 +64,7 @@ def basket_pairs(order_lines: DataFrame, calendar: DataFrame, min_baskets: int =
         named = products.toDF(f"sku_{side}", _VENUE, f"baskets_{side}", f"giants_{side}")
         pairs = pairs.join(named, [_VENUE, f"sku_{side}"])
     venues = sizes.groupBy(_VENUE).agg(F.count("*").alias("all_baskets"))
-    lift = ratio(_product("baskets", "all_baskets"), _product("baskets_a", "baskets_b"))
+    lift = ratio(_times("baskets", "all_baskets"), _times("baskets_a", "baskets_b"))
     return (
         pairs.withColumn("baskets", F.col("count") + F.size(F.array_intersect("giants_a", "giants_b")))
         .where(F.col("baskets") >= min_baskets)
@@ -54,7 +73,7 @@ def basket_pairs(order_lines: DataFrame, calendar: DataFrame, min_baskets: int =
     )
 
 
-def _product(count: str, other_count: str) -> Column:
+def _times(count: str, other_count: str) -> Column:
     return F.col(count).cast("double") * F.col(other_count)
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import seconds_between
+from tillmark.functions.measures import ratio
 from tillmark.operators.calendar import campaign_windows, join_windows, label_once
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join
@@ -72,6 +73,35 @@ def _median_wait(registered: DataFrame) -> DataFrame:
     )
 
 
+def associate_results(
+    event_log: DataFrame, calendar: DataFrame, run: Run, within: timedelta = timedelta(hours=24)
+) -> DataFrame:
+    """Per sub-campaign, store and member of staff: contact adds, people, and adds that led to a registration.
+
+    A registration goes to its tracking id's latest add ``within`` the time before it, so repeated
+    scanning lowers the rate instead of raising it. Adds that name nobody share a null ``staff_no``.
+    """
+    fields = ["store_codes", "unionId", "staff_no"]
+    adds = contact_adds(event_log, run, fields).select("event_id", "gio_id", "event_time", *fields)
+    adds = materialize(adds.distinct(), "contact-adds")
+    signups = completed_events(event_log, REGISTRATION, run).select("gio_id", F.col("event_time").alias("signed_up"))
+    touches = adds.select("gio_id", "event_time", "event_id")
+    winners = asof_join(signups.distinct(), touches, ["gio_id"], "signed_up", "event_time", within=within)
+    windows = campaign_windows(calendar, named="sub_event_name")
+    return (
+        label_once(adds, windows, AT_SCANNED_STORE, "event_time", ["sub_event_name"])
+        .join(winners.select("event_id", F.lit(True).alias("won")).distinct(), "event_id", "left")
+        .withColumns({name: F.nullif(name, F.lit("")) for name in ("unionId", "staff_no")})
+        .groupBy("sub_event_name", F.upper("store_codes").alias("store"), "staff_no")
+        .agg(
+            F.count("*").alias("adds"),
+            F.count_distinct("unionId").alias("contacts"),
+            F.count("won").alias("adds_registered"),
+        )
+        .withColumn("registration_rate", ratio("adds_registered", "adds"))
+    )
+
+
 def venues_at_event(sources: Sources, run: Run) -> DataFrame:
     """Each campaign add's venue by the tag held at that moment, beside the venue by the current tag."""
     calendar = sources.campaign_calendar

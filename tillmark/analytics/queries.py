@@ -51,6 +51,18 @@ def campaign_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.basket_pairs(sources.order_lines, sources.campaign_calendar)
 
 
+def campaign_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more of each product a campaign sells than ordinary trade does, as a share of units."""
+    sources = Sources(spark, data_dir)
+    return baskets.product_lift(sources.order_lines, sources.campaign_calendar)
+
+
+def campaign_associate_results(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """The contacts that each member of staff won in a sub-campaign, and how often a registration followed."""
+    sources = Sources(spark, data_dir)
+    return funnels.associate_results(sources.event_log, sources.campaign_calendar, run)
+
+
 def campaign_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Later returns charged back to the sub-campaign that made the sale."""
     sources = Sources(spark, data_dir)

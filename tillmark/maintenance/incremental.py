@@ -82,7 +82,7 @@ def merge_late_lines(sources: Sources, target: str, run: Run | None = None, peri
             table.replace_rows(rows, bookmark=arrivals.bookmark)
         elif arrivals.bookmark != table.notes["bookmark"]:
             orders = materialize(arrivals.unseen.select("original_order_id").distinct(), "touched-orders")
-            lines = _of_orders(arrivals.rows, orders, "left_semi")
+            lines = materialize(_of_orders(arrivals.rows, orders, "left_semi"), "touched-lines")
             rebuilt = materialize(TRANSACTIONS.rows(sources.replacing(order_lines=lines), run), "rebuilt-orders")
             # Lines are only ever added, so an order's old rows lie on days that it still has rows on.
             touched = table.partitions_of(rebuilt)

@@ -23,7 +23,8 @@ def backfill_in_store_calendar(sources: Sources, target: str, change_log: str, r
 
     Inserted and updated rows get the run's stamp; unchanged and off-site rows stay as they are.
     The changes are first added to the table at ``change_log``, once even if the job is restarted.
-    Returns the numbers of changed rows and the sales before and after, per sub-campaign.
+    Returns the numbers of changed rows and the sales before and after, per sub-campaign. Later
+    refreshes keep the change if they are given the current calendar as ``legacy_calendar``.
     """
     run = run or Run()
     sources.check("order_lines", "members", "campaign_calendar")

@@ -1,88 +1,60 @@
-"""The traffic that campaign days would have had anyway, as a store factor times a date factor.
-
-The factors are fitted to the ordinary store-days by iterative proportional fitting. The only
-parameters held outside Spark are the date factors, one number per day of history.
-"""
+"""The traffic that campaign days would have had anyway, from store size and chain-wide day effects."""
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import ratio
 from tillmark.functions.vectors import vector_literal
+from tillmark.models.factors import fit_date_factors, store_factor
 from tillmark.operators.components import connected_components
 from tillmark.operators.joins import lookup_join
 from tillmark.plans.traffic import per_sub_campaign, store_day_traffic, with_campaign_flag
 from tillmark.scratch import materialize
 
-_TOLERANCE = 1e-12
-_MAX_PASSES = 1000
-_REMEMBERED_PASSES = 40
-
 
 def counterfactual_traffic(store_daily: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Real against expected traffic per sub-campaign.
+    """Real traffic per sub-campaign against that expected from factors fitted to the ordinary store-days.
 
     A campaign store-day counts only if a chain of ordinary store-days connects its store with its
     date. Otherwise the data say nothing about the product of their factors.
     """
     counted = with_campaign_flag(store_day_traffic(store_daily).where(F.col("traffic") > 0), calendar)
     counted = materialize(counted, "store-days")
-    daily = counted.where(~F.col("in_campaign")).groupBy("date_id").agg(F.sum("traffic").alias("total"))
-    dates = daily.agg(F.sort_array(F.collect_list(F.struct("date_id", "total"))).alias("dates"))
-    dates = materialize(dates.select(F.posexplode("dates").alias("day", "date")).select("day", "date.*"), "dates")
-    days = lookup_join(counted, dates.drop("total"), ["date_id"])
+    dates = _numbered_dates(counted.where(~F.col("in_campaign")))
+    store_days = lookup_join(counted, dates.drop("total"), ["date_id"])
     stores = (
-        days.where(~F.col("in_campaign"))
+        store_days.where(~F.col("in_campaign"))
         .groupBy("store")
-        .agg(F.sort_array(F.collect_list("day")).alias("ordinary_days"), F.sum("traffic").alias("ordinary_traffic"))
+        .agg(F.sort_array(F.collect_list("day")).alias("days"), F.sum("traffic").alias("total"))
     )
-    stores = materialize(stores.withColumn("first_day", F.array_min("ordinary_days")), "stores")
+    stores = materialize(stores.withColumn("first_day", F.array_min("days")), "stores")
 
-    date_totals = np.array([row.total for row in dates.orderBy("day").collect()], dtype=float)
-    date_factors = vector_literal(_fit_date_factors(stores, date_totals))
-    # Two dates are connected when a store is ordinary on both.
-    groups = connected_components(stores.select(F.col("first_day").alias("a"), F.explode("ordinary_days").alias("b")))
-    sized = stores.select("store", "first_day", _store_factor(date_factors).alias("store_factor"))
-    usable = lookup_join(per_sub_campaign(days, calendar), sized, ["store"])
-    for day in ("day", "first_day"):
-        usable = lookup_join(usable, groups.toDF(day, f"{day}_group"), [day], "left")
+    date_factors = fit_date_factors(stores, np.array([row.total for row in dates.orderBy("day").collect()], float))
+    sized = stores.select("store", "first_day", store_factor(date_factors).alias("store_factor"))
+    expected = F.col("store_factor") * F.get(vector_literal(date_factors), "day")
     return (
-        usable.where(F.coalesce("day_group", "day") == F.coalesce("first_day_group", "first_day"))
+        _connected(lookup_join(per_sub_campaign(store_days, calendar), sized, ["store"]), stores)
         .groupBy("sub_event_name")
         .agg(
             F.count("*").alias("store_days"),
             F.sum("traffic").alias("traffic"),
-            F.sum(F.col("store_factor") * F.get(date_factors, "day")).alias("expected_traffic"),
+            F.sum(expected).alias("expected_traffic"),
         )
         .withColumn("lift_ratio", ratio("traffic", "expected_traffic"))
     )
 
 
-def _fit_date_factors(stores: DataFrame, date_totals: np.ndarray) -> np.ndarray:
-    """Rescale stores and dates in turn until every date's fitted total is its real one.
-
-    Plain rescaling crawls when stores overlap on few dates, so each step is extrapolated from
-    the recent ones (Anderson acceleration).
-    """
-    logs = np.log(date_totals)
-    proposals, misfits = [], []
-    for _ in range(_MAX_PASSES):
-        weights = stores.select(_store_factor(vector_literal(np.exp(logs))).alias("weight"), "ordinary_days")
-        per_day = weights.withColumn("day", F.explode("ordinary_days")).groupBy("day").sum("weight")
-        proposal = np.log(date_totals / np.array([weight for _, weight in sorted(per_day.collect())]))
-        misfit = proposal - logs
-        if np.abs(misfit).max(initial=0) < _TOLERANCE:
-            return np.exp(proposal)
-        if len(misfits) > 1 and not np.linalg.norm(misfit) < 2 * np.linalg.norm(misfits[-1]):
-            logs, proposals, misfits = proposals[-1], [], []
-            continue
-        proposals, misfits = [*proposals[-_REMEMBERED_PASSES:], proposal], [*misfits[-_REMEMBERED_PASSES:], misfit]
-        mix = np.linalg.lstsq(np.diff(misfits, axis=0).T, misfit)[0]
-        logs = proposal - mix @ np.diff(proposals, axis=0)
-    raise RuntimeError(f"The store and date factors did not settle in {_MAX_PASSES} passes.")
+def _numbered_dates(store_days: DataFrame) -> DataFrame:
+    """One row per date, with its ``total`` traffic and its position ``day`` among the dates."""
+    daily = store_days.groupBy("date_id").agg(F.sum("traffic").alias("total"))
+    listed = daily.agg(F.sort_array(F.collect_list(F.struct("date_id", "total"))).alias("dates"))
+    return materialize(listed.select(F.posexplode("dates").alias("day", "date")).select("day", "date.*"), "dates")
 
 
-def _store_factor(date_factors: Column) -> Column:
-    exposure = F.aggregate("ordinary_days", F.lit(0.0), lambda so_far, day: so_far + F.get(date_factors, day))
-    return F.col("ordinary_traffic") / exposure
+def _connected(store_days: DataFrame, stores: DataFrame) -> DataFrame:
+    """The rows whose ``day`` and whose store's ``first_day`` are linked by stores that share dates."""
+    groups = connected_components(stores.select(F.col("first_day").alias("a"), F.explode("days").alias("b")))
+    for day in ("day", "first_day"):
+        store_days = lookup_join(store_days, groups.toDF(day, f"{day}_group"), [day], "left")
+    return store_days.where(F.coalesce("day_group", "day") == F.coalesce("first_day_group", "first_day"))

@@ -11,7 +11,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.joins import join_by_name, lookup_join
+from tillmark.operators.sizing import estimated_bytes
 
 START, END = "event_start_dt", "event_end_dt"
 
@@ -34,6 +35,9 @@ _REPORT_NAMES = {
     "distributor_name": "event_store_distributor_name",
 }
 
+# Hundreds of times a hand-kept calendar. Beyond it the facts are shuffled, with busy stores salted.
+_MAX_BROADCAST_BYTES = 8 << 20
+
 # Maps store-code columns of a fact table to the calendar columns that they must match.
 StoreCodes = Mapping[str, str]
 
@@ -61,7 +65,9 @@ def join_windows(facts: DataFrame, windows: DataFrame, codes: StoreCodes, day: s
     keys = {f"_match_{code}": code for code in codes}
     left = facts.withColumns({key: F.upper(code) for key, code in keys.items()})
     right = windows.withColumns({key: F.upper(codes[code]) for key, code in keys.items()})
-    return lookup_join(left, right, list(keys), how, where=in_window(F.col(day))).drop(*keys)
+    if estimated_bytes(windows) <= _MAX_BROADCAST_BYTES:
+        return join_by_name(left, F.broadcast(right), list(keys), how, in_window(F.col(day))).drop(*keys)
+    return lookup_join(left, right, list(keys), how, in_window(F.col(day))).drop(*keys)
 
 
 def disjoint_windows(windows: DataFrame, codes: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:

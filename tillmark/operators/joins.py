@@ -23,6 +23,21 @@ _PROBE_BYTES = 4 << 20
 _MIN_PROBE_FRACTION = 1e-6
 
 
+def join_by_name(
+    left: DataFrame,
+    right: DataFrame,
+    on: Sequence[str],
+    how: str,
+    where: Column | None = None,
+    null_safe: bool = False,
+) -> DataFrame:
+    """A plain join on equally named columns and a further condition, keeping the left side's column order."""
+    aliases = {key: f"_right_{key}" for key in on}
+    tests = [F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b) for a, b in aliases.items()]
+    condition = reduce(and_, tests if where is None else [*tests, where])
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())
+
+
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -36,7 +51,7 @@ def lookup_join(
     ``how`` is ``inner``, ``left``, ``left_semi`` or ``left_anti``, and ``where`` is a further join
     condition. Apart from ``on``, the two sides must not share column names.
 
-    A lookup within the session's broadcast limit is broadcast. Beyond it, facts with a null key or
+    Spark broadcasts a lookup within the session's limit. Beyond it, facts with a null key or
     a hot value of the first key are salted, and the lookup rows of those values are repeated once
     per salt. Hot values are found in a sample of ``facts``, or of ``skew_probe`` when a cheaper
     DataFrame has the same ones.
@@ -44,12 +59,12 @@ def lookup_join(
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"Not a lookup: {how} join.")
     if estimated_bytes(lookup) <= broadcast_limit(facts):
-        return _join(facts, F.broadcast(lookup), on, how, where)
+        return join_by_name(facts, lookup, on, how, where)
     if how in ("left_semi", "left_anti"):
         lookup = (lookup.select(*on) if where is None else lookup).distinct()
     probe = facts if skew_probe is None else skew_probe
     if _fits_one_task(probe):
-        return _join(facts, lookup, on, how, where)
+        return join_by_name(facts, lookup, on, how, where)
 
     key_hash = F.xxhash64(on[0])
     is_hot = key_hash.isin(hot_values(probe, key_hash))
@@ -57,7 +72,7 @@ def lookup_join(
     # The task's number parts even rows that are exact copies of each other.
     salt = _salt(facts, F.xxhash64(row_hash(facts), F.spark_partition_id()))
     salted = facts.withColumn(_SALT, F.when(is_hot | has_null_key, salt).otherwise(0))
-    return _join(salted, lookup.withColumn(_SALT, _every_salt(facts, is_hot)), [*on, _SALT], how, where).drop(_SALT)
+    return join_by_name(salted, lookup.withColumn(_SALT, _every_salt(facts, is_hot)), [*on, _SALT], how, where).drop(_SALT)
 
 
 def fan_out_join(
@@ -97,7 +112,7 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], **totals: Column) ->
     """Add aggregates over each row's group, as a window would, without a group meeting in one task."""
     sharded = rows.withColumn(_SHARD, _salt(rows, row_hash(rows)))
     groups = _totals_per_shard(sharded, keys, totals)
-    return _join(sharded, groups, [*keys, _SHARD], "left", null_safe=True).drop(_SHARD)
+    return join_by_name(sharded, groups, [*keys, _SHARD], "left", null_safe=True).drop(_SHARD)
 
 
 def attach_details(owners: DataFrame, details: DataFrame, on: Sequence[str], **totals: Column) -> DataFrame:
@@ -109,7 +124,7 @@ def attach_details(owners: DataFrame, details: DataFrame, on: Sequence[str], **t
     sharded = details.withColumn(_SHARD, _salt(details, row_hash(details)))
     spread = lookup_join(owners, _totals_per_shard(sharded, on, totals), on, "left")
     spread = spread.withColumn(_SHARD, F.coalesce(_SHARD, _salt(owners, row_hash(owners))))
-    return _join(spread, sharded, [*on, _SHARD], "left").drop(_SHARD)
+    return join_by_name(spread, sharded, [*on, _SHARD], "left").drop(_SHARD)
 
 
 def hot_values(rows: DataFrame, key: Column) -> list:
@@ -142,18 +157,3 @@ def _totals_per_shard(sharded: DataFrame, keys: Sequence[str], totals: dict[str,
     named = [aggregate.alias(name) for name, aggregate in totals.items()]
     groups = sharded.groupBy(*keys).agg(F.collect_set(_SHARD).alias(_SHARD), *named)
     return groups.withColumn(_SHARD, F.explode(_SHARD))
-
-
-def _join(
-    left: DataFrame,
-    right: DataFrame,
-    on: Sequence[str],
-    how: str,
-    where: Column | None = None,
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join by column names, keeping the left side's column order."""
-    aliases = {key: f"_right_{key}" for key in on}
-    tests = [F.col(a).eqNullSafe(F.col(b)) if null_safe else F.col(a) == F.col(b) for a, b in aliases.items()]
-    condition = reduce(and_, tests if where is None else [*tests, where])
-    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

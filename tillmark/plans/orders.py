@@ -58,9 +58,11 @@ def orders_in_campaigns(order_lines: DataFrame, calendar: DataFrame) -> DataFram
 
     Non-effective lines are pooled without ids, but still carry their own member's first date.
     """
-    lines = sale_lines(order_lines)
+    # Campaign lines are a fraction of all lines and are needed twice, so they are picked out once.
+    lines = covered_by(sale_lines(order_lines), campaign_windows(calendar), "left_semi")
+    lines = materialize(lines.drop("line_no", "distributor_name", "sku_code", "loaded_at"), "campaign-lines")
     pairs = without_void_ids(campaign_lines(lines, calendar))
-    dated = lookup_join(pairs, first_paid_dates(order_lines, calendar), SHOPPER, "left", skew_probe=lines)
+    dated = lookup_join(pairs, first_paid_dates(lines, calendar), SHOPPER, "left", skew_probe=lines)
     return dated.groupBy(*_ORDER_KEY, "initial_order_paid_time").agg(reported_sales().alias("sales"))
 
 

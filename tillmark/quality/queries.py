@@ -1,11 +1,11 @@
 """The data-quality checks over a folder of source tables."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans.reports import REGISTRATIONS, TRANSACTIONS
-from tillmark.quality import audits, counters, reconciliation, validation
+from tillmark.quality import audits, counters, coverage, reconciliation, validation
 from tillmark.run import SNAPSHOT, Run
 from tillmark.scratch import output_folder
 from tillmark.sources.tables import Sources
@@ -64,3 +64,14 @@ def traffic_counter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
 def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counter-days far from the usual level for their weekday."""
     return counters.counter_anomalies(Sources(spark, data_dir).store_daily)
+
+
+def source_arrival_curves(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """How many days it takes until a day's rows have arrived, from days at least sixty days old."""
+    return coverage.arrival_curves(Sources(spark, data_dir), run.day - timedelta(days=60))
+
+
+def padded_code_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales that each sub-campaign misses only because of spaces beside a store code."""
+    sources = Sources(spark, data_dir)
+    return coverage.sales_lost_to_padding(sources.order_lines, sources.campaign_calendar)
