@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date, timedelta
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -15,6 +16,7 @@ from tillmark.operators.compare import compare_versions
 from tillmark.operators.components import connected_components
 from tillmark.operators.joins import attach_details, fan_out_join, lookup_join, with_group_totals
 from tillmark.operators.sequences import asof_join, scan_sequences, with_row_number
+from tillmark.operators.sizing import hot_values, scanned_bytes
 from tillmark.plans.lines import credited, with_sub_campaigns
 from tillmark.session import session_settings
 
@@ -87,6 +89,23 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, skewed, lookup, limi
         assert ("Broadcast" in physical_plan(lookup_join(skewed, lookup, ["key"]))) == is_broadcast
 
 
+def test_hot_keys_of_a_large_table_are_found_in_a_share_of_its_files(spark, skewed, tmp_path, monkeypatch):
+    skewed.repartition(100).write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    monkeypatch.setattr("tillmark.operators.sizing._PROBED_FILE_BYTES", scanned_bytes(facts) // 4)
+    assert hot_values(facts.groupBy("id", "key").count(), F.col("key")) == [0]
+    assert hot_values(facts.join(facts.select("id"), "id"), F.col("key")) == [0]
+
+    # With this many partitions, every file in the sample counts as hot. The others are then made unreadable.
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "200"}):
+        opened = {Path(uri).name for uri in hot_values(facts, F.input_file_name())}
+    assert 0 < len(opened) < 50
+    for file in (tmp_path / "facts").glob("*.parquet"):
+        if file.name not in opened:
+            file.write_bytes(b"")
+    assert hot_values(facts, F.col("key")) == [0]
+
+
 @pytest.mark.usefixtures("at_scale")
 class TestSequences:
     @pytest.mark.parametrize("every", [1, 1999])

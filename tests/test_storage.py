@@ -66,6 +66,14 @@ def test_partitions_are_replaced_emptied_and_pruned_one_by_one(spark, tmp_path):
     assert "PartitionFilters: [isnotnull(part" in physical_plan(table.read().where("part = 0"))
 
 
+def test_many_appends_leave_few_files(spark, tmp_path):
+    table = PublishedTable(spark, str(tmp_path), {"hundred": "id div 100"})
+    for start in range(0, 70, 2):
+        table.append(numbers(spark, start, start + 2))
+    assert sorted(rows_of(table.read(), "id")) == [(number,) for number in range(70)]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, tmp_path):
     table = PublishedTable(spark, str(tmp_path), {"part": "part"})
     with pytest.raises(FileNotFoundError):

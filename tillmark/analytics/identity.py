@@ -14,13 +14,11 @@ from tillmark.vocabulary import MEMBER_LINK, UNION_LINK
 def tracking_id_clusters(identities: DataFrame) -> DataFrame:
     """Each tracking id with its cluster's smallest id and its numbers of tracking ids and members."""
     ties = _ties(identities)
-    components = _components(ties)
     # A member number is counted at its anchor only, so the counts of a cluster's ids add up.
-    anchored = F.isnotnull("member_number") & (F.col("gio_id") == F.col("anchor"))
-    ids = identities.select("gio_id").dropna().unionByName(ties.where(anchored).select("gio_id", "member_number"), True)
+    ids = identities.select("gio_id").dropna().unionByName(_member_anchors(ties), allowMissingColumns=True)
     counted = ids.groupBy("gio_id").agg(F.count("member_number").alias("members"))
     clusters = with_group_totals(
-        _with_component(counted, "gio_id", components),
+        _with_component(counted, ties),
         ["component"],
         cluster_id=F.min("gio_id"),
         tracking_ids=F.count("*"),
@@ -32,8 +30,7 @@ def tracking_id_clusters(identities: DataFrame) -> DataFrame:
 def already_known_recruits(members: DataFrame, identities: DataFrame, calendar: DataFrame) -> DataFrame:
     """Per sub-campaign, the recruits whose household held another membership before they joined."""
     ties = _ties(identities)
-    anchors = ties.where(F.isnotnull("member_number") & (F.col("gio_id") == F.col("anchor")))
-    tied = _with_component(anchors, "gio_id", _components(ties)).select("member_number", "component")
+    tied = _with_component(_member_anchors(ties), ties).drop("gio_id")
     household = F.struct("component", F.when(F.isnull("component"), F.col("member_number")).alias("lone_member"))
     memberships = (
         numbered_members(members)
@@ -78,10 +75,13 @@ def _ties(identities: DataFrame) -> DataFrame:
     return materialize(with_group_totals(ties, shared, anchor=F.min("gio_id")).drop("union_id"), "ties")
 
 
-def _components(ties: DataFrame) -> DataFrame:
-    return connected_components(ties.select(F.col("gio_id").alias("a"), F.col("anchor").alias("b")))
+def _member_anchors(ties: DataFrame) -> DataFrame:
+    """Each tied member number once, with the smallest of its tracking ids."""
+    return ties.where(F.col("gio_id") == F.col("anchor")).select("gio_id", "member_number").dropna()
 
 
-def _with_component(rows: DataFrame, node: str, components: DataFrame) -> DataFrame:
-    joined = lookup_join(rows, components.withColumnRenamed("node", node), [node], "left")
-    return joined.withColumn("component", F.coalesce("component", node))
+def _with_component(rows: DataFrame, ties: DataFrame) -> DataFrame:
+    """Add the ``component`` of each row's ``gio_id``. An id that is tied to no other is its own."""
+    components = connected_components(ties.select(F.col("gio_id").alias("a"), F.col("anchor").alias("b")))
+    joined = lookup_join(rows, components.withColumnRenamed("node", "gio_id"), ["gio_id"], "left")
+    return joined.withColumn("component", F.coalesce("component", "gio_id"))

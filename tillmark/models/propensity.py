@@ -3,7 +3,7 @@
 from datetime import date, timedelta
 
 from pyspark.ml import PipelineModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import flag
@@ -24,7 +24,7 @@ BUYING_DAYS = 14
 FEATURES = ("store", "weekday", "weeks_left", "browsing", "has_browsed", "spot", "add_way", "channel", "earlier_lines")
 
 
-def recruit_features(sources: Sources, within_days: int = BUYING_DAYS) -> DataFrame:
+def recruit_features(sources: Sources) -> DataFrame:
     """One row per recruit, at their first joining, with ``FEATURES`` and whether they ``bought`` in time.
 
     Features use only events, tag changes and order lines that had arrived before ``join_time``.
@@ -38,25 +38,34 @@ def recruit_features(sources: Sources, within_days: int = BUYING_DAYS) -> DataFr
     joiners = materialize(joiners, "recruits")
     join_times = joiners.select("member_number", "join_time")
 
-    in_time = F.datediff("date_id", F.col("join_time").cast("date")).between(0, within_days - 1)
+    in_time = F.datediff("date_id", F.col("join_time").cast("date")).between(0, BUYING_DAYS - 1)
     buying = (
         lookup_join(sale_lines(sources.order_lines), join_times, ["member_number"])
         .groupBy("member_number")
         .agg(
-            F.max(flag(is_purchase() & in_time)).alias("bought"),
+            F.min(F.when(is_purchase() & in_time, F.col("loaded_at"))).alias("purchase_known_at"),
             F.log1p(F.count_if(F.col("loaded_at") < F.col("join_time"))).alias("earlier_lines"),
         )
     )
     tracked = _with_channel(_tracked_before_joining(sources, join_times), sources.tag_changes, calendar)
     features = joiners.join(buying, "member_number", "left").join(tracked.drop("join_time"), "member_number", "left")
-    weekday = F.weekday(F.col("join_time").cast("date")).cast("string")
-    derived = {"weekday": weekday, "has_browsed": F.col("browsing") > 0}
+    derived = {
+        "weekday": F.weekday(F.col("join_time").cast("date")).cast("string"),
+        "has_browsed": F.col("browsing") > 0,
+        "bought": flag(F.isnotnull("purchase_known_at")),
+    }
     return materialize(features.fillna(0).withColumns(derived), "recruit-features")
 
 
-def fit_propensity(features: DataFrame, joined_before: date, model_path: str) -> None:
-    """Learn from the recruits who joined before a day, and save the model to a new folder."""
-    examples = features.where(F.col("join_time").cast("date") < joined_before)
+def observed_by(day: date) -> Column:
+    """The recruit's days for buying were over before ``day``."""
+    return F.date_add(F.col("join_time").cast("date"), BUYING_DAYS) <= day
+
+
+def fit_propensity(features: DataFrame, cutoff: date, model_path: str) -> None:
+    """Learn from outcomes as they were known when ``cutoff`` began, and save the model to a new folder."""
+    known_to_have_bought = flag(F.col("purchase_known_at").cast("date") < cutoff)
+    examples = features.where(observed_by(cutoff)).withColumn("bought", known_to_have_bought)
     fit_classifier(examples, FEATURES, "bought").save(model_path)
 
 

@@ -1,6 +1,6 @@
 """The models over a folder of source tables. The default dates hold recent history back for evaluation."""
 
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,11 +30,9 @@ def conversion_propensity(
 
     The model learns from the recruits whose two weeks were over by then, and is saved to ``target``.
     """
-    last_day_offset, model_path = timedelta(days=propensity.BUYING_DAYS - 1), output_folder(spark, target)
-    features = propensity.recruit_features(Sources(spark, data_dir))
-    propensity.fit_propensity(features, cutoff - last_day_offset, model_path)
-    join_date = F.col("join_time").cast("date")
-    observed = features.where((join_date >= cutoff) & (join_date < run.day - last_day_offset))
+    features, model_path = propensity.recruit_features(Sources(spark, data_dir)), output_folder(spark, target)
+    propensity.fit_propensity(features, cutoff, model_path)
+    observed = features.where((F.col("join_time").cast("date") >= cutoff) & propensity.observed_by(run.day))
     return propensity.score_recruits(observed, model_path)
 
 

@@ -12,15 +12,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import holds, row_hash
-from tillmark.operators.sizing import broadcast_limit, estimated_bytes, scanned_bytes
+from tillmark.operators.sizing import broadcast_limit, estimated_bytes, fits_one_task, hot_values
 from tillmark.session import shuffle_partitions
 
 _SALT, _SHARD = "_salt", "_shard"
 _MAX_SALTS = 4096
-# Keys beyond the hottest thousand hold under 0.1% of the rows each, and are joined unsalted.
-_MAX_HOT_KEYS = 1000
-_PROBE_BYTES = 4 << 20
-_MIN_PROBE_FRACTION = 1e-6
 
 
 def join_by_name(
@@ -63,16 +59,17 @@ def lookup_join(
     if how in ("left_semi", "left_anti"):
         lookup = (lookup.select(*on) if where is None else lookup).distinct()
     probe = facts if skew_probe is None else skew_probe
-    if _fits_one_task(probe):
+    if fits_one_task(probe):
         return join_by_name(facts, lookup, on, how, where)
 
     key_hash = F.xxhash64(on[0])
     is_hot = key_hash.isin(hot_values(probe, key_hash))
     has_null_key = reduce(or_, (F.isnull(key) for key in on))
-    # The task's number parts even rows that are exact copies of each other.
+    # Mixing in the task's number also spreads rows that are exact copies of each other.
     salt = _salt(facts, F.xxhash64(row_hash(facts), F.spark_partition_id()))
     salted = facts.withColumn(_SALT, F.when(is_hot | has_null_key, salt).otherwise(0))
-    return join_by_name(salted, lookup.withColumn(_SALT, _every_salt(facts, is_hot)), [*on, _SALT], how, where).drop(_SALT)
+    repeated = lookup.withColumn(_SALT, _every_salt(facts, is_hot))
+    return join_by_name(salted, repeated, [*on, _SALT], how, where).drop(_SALT)
 
 
 def fan_out_join(
@@ -92,7 +89,7 @@ def fan_out_join(
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join does not fan out.")
     probe = lookup if lookup_probe is None else lookup_probe
-    crowded = [] if _fits_one_task(probe) else hot_values(probe, F.col(key))
+    crowded = [] if fits_one_task(probe) else hot_values(probe, F.col(key))
     if not crowded:
         return lookup_join(facts, lookup, [key], how, skew_probe=skew_probe)
 
@@ -127,20 +124,6 @@ def attach_details(owners: DataFrame, details: DataFrame, on: Sequence[str], **t
     return join_by_name(spread, sharded, [*on, _SHARD], "left").drop(_SHARD)
 
 
-def hot_values(rows: DataFrame, key: Column) -> list:
-    """The non-null values of ``key`` that would alone fill half of an average shuffle partition."""
-    fraction = min(1.0, max(_MIN_PROBE_FRACTION, _PROBE_BYTES / max(scanned_bytes(rows), 1)))
-    sample = rows.select(key.alias("key")).sample(fraction, seed=0).dropna()
-    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-    return [value for value, count in counts.items() if count > max(threshold, 1)]
-
-
-def _fits_one_task(rows: DataFrame) -> bool:
-    """Small inputs cannot overload a task, and the batches of a stream are limited by its trigger."""
-    return rows.isStreaming or scanned_bytes(rows) <= broadcast_limit(rows)
-
-
 def _salt_count(rows: DataFrame) -> int:
     return min(4 * shuffle_partitions(rows.sparkSession), _MAX_SALTS)
 

@@ -1,6 +1,21 @@
-"""How large a DataFrame is, as far as Spark can tell from file sizes without running anything."""
+"""How large a DataFrame is, and which of its keys are hot."""
 
-from pyspark.sql import DataFrame
+from contextlib import suppress
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillmark.session import shuffle_partitions
+
+# Keys beyond the hottest thousand hold under 0.1% of the rows each.
+_MAX_HOT_KEYS = 1000
+# Hot keys are looked for in about this many bytes of files, and in this many bytes' worth of their rows.
+_PROBED_FILE_BYTES = 128 << 30
+_PROBED_ROW_BYTES = 4 << 20
+# Floors for tables whose size is overstated or unknown.
+_MIN_FILE_SHARE = 0.01
+_MIN_ROW_SHARE = 1e-5
 
 
 def broadcast_limit(rows: DataFrame) -> int:
@@ -9,11 +24,40 @@ def broadcast_limit(rows: DataFrame) -> int:
 
 
 def estimated_bytes(rows: DataFrame) -> int:
-    """The size of the result. A join counts as the product of its sides, an unknown size as huge."""
+    """The size of the result, from file sizes. A join counts as the product of its sides, an unknown size as huge."""
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def scanned_bytes(rows: DataFrame) -> int:
     """The total size of the tables that the result is computed from."""
+    return sum(_table_sizes(rows))
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Small inputs cannot overload a task, and the batches of a stream are limited by its trigger."""
+    return rows.isStreaming or scanned_bytes(rows) <= broadcast_limit(rows)
+
+
+def hot_values(rows: DataFrame, key: Column) -> list:
+    """The non-null values of ``key`` that, going by a sample, would fill half of an average shuffle partition."""
+    sample = _sample(rows).select(key.alias("key")).dropna()
+    counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
+    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
+    return [value for value, count in counts.items() if count > max(threshold, 1)]
+
+
+def _table_sizes(rows: DataFrame) -> list[int]:
     tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size()))
+    return [int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size())]
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    """Sampling rows still reads every file, so of a large table that is read from files, few are opened."""
+    tables = _table_sizes(rows)
+    size = max(sum(tables), 1)
+    if len(tables) == 1 and size > _PROBED_FILE_BYTES:
+        share = max(_PROBED_FILE_BYTES / size, _MIN_FILE_SHARE)
+        with suppress(AnalysisException):
+            lot = F.hash(rows.metadataColumn("_metadata")["file_path"]) / 2**32 + 0.5
+            rows, size = rows.where(lot < share), size * share
+    return rows.sample(min(1.0, max(_PROBED_ROW_BYTES / size, _MIN_ROW_SHARE)), seed=0)

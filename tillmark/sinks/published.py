@@ -7,6 +7,7 @@ A table has one writer at a time. Folders of earlier loads are left for readers
 """
 
 import json
+from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
@@ -19,6 +20,7 @@ from tillmark.session import shuffle_partitions
 from tillmark.sources.schemas import SchemaMismatch, ddl
 
 _LOAD_PREFIX = "load="
+_MAX_LOADS_PER_PARTITION = 32
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -80,7 +82,7 @@ class PublishedTable:
         ]
 
     def unused_folders(self) -> list[str]:
-        """Loads that the table no longer refers to, for the storage's retention policy to expire."""
+        """Loads that the table does not refer to. They may be expired once no running job is as old as they are."""
         used = {folder.partition("/")[0] for folder in self._current.folders}
         loads = Folder(self.spark, self.path).names(_LOAD_PREFIX)
         return [f"{self.path}/{load}" for load in loads if load not in used]
@@ -104,7 +106,7 @@ class PublishedTable:
 
     def create_or_replace(self, rows: DataFrame, **notes) -> None:
         """Replace both the columns and the rows, whatever the table held before."""
-        self._write(rows, self._partition_by, [], notes)
+        self._write(rows, self._partition_by, None, notes)
 
     def replace_rows(self, rows: DataFrame, **notes) -> None:
         """Replace all rows. Column names, order and types must be those of the table, if it exists."""
@@ -118,7 +120,11 @@ class PublishedTable:
         self._write(rows, self._partial_layout(), kept, notes)
 
     def append(self, rows: DataFrame, **notes) -> None:
-        self.replace_partitions(rows, (), **notes)
+        """Add rows. A partition that has piled up many loads is rewritten with them as one."""
+        loads = Counter(map(_partition_of, self._current.folders))
+        scattered = {partition for partition, count in loads.items() if count >= _MAX_LOADS_PER_PARTITION}
+        self._check_columns(rows)
+        self.replace_partitions(rows.union(self.read(scattered)) if scattered else rows, scattered, **notes)
 
     def _partial_layout(self) -> dict[str, str]:
         layout = self._current.partition_by if self.version else self._partition_by
@@ -132,10 +138,11 @@ class PublishedTable:
                 f"{self.path} has columns ({ddl(self._current.columns)}), not ({ddl(dict(rows.dtypes))})."
             )
 
-    def _write(self, rows: DataFrame, layout: dict[str, str], kept: list[str], notes: dict) -> None:
+    def _write(self, rows: DataFrame, layout: dict[str, str], kept: list[str] | None, notes: dict) -> None:
+        """Commit ``rows`` together with the folders ``kept``, which is None when all rows are written."""
         load = OwnFolder(self.spark, self.path, _LOAD_PREFIX)
         try:
-            _clustered(rows, layout).write.partitionBy(*layout).parquet(load.path)
+            _clustered(rows, layout, is_whole=kept is None).write.partitionBy(*layout).parquet(load.path)
         except Exception:
             load.remove()
             raise
@@ -143,7 +150,7 @@ class PublishedTable:
             written = [f"{load.name}/{name}" for name in load.names(f"{next(iter(layout))}=")]
         else:
             written = [load.name]
-        commit = _Commit(self.version + 1, dict(rows.dtypes), layout, kept + written, notes)
+        commit = _Commit(self.version + 1, dict(rows.dtypes), layout, (kept or []) + written, notes)
         self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
         self._current = commit
 
@@ -158,9 +165,14 @@ class PublishedTable:
         return _Commit(**json.loads(self._commits.read_text(_commit_name(known)))) if known else _Commit()
 
 
-def _clustered(rows: DataFrame, layout: Mapping[str, str]) -> DataFrame:
-    """Arrange rows so that a small partition gets one file and a large one is shared by many tasks."""
+def _clustered(rows: DataFrame, layout: Mapping[str, str], is_whole: bool) -> DataFrame:
+    """Arrange rows so that a small partition gets one file and a large one is shared by many tasks.
+
+    A whole table is cut into even ranges. An update may be tiny, so Spark sizes its tasks at run time.
+    """
     if not layout:
         return rows
     labelled = rows.withColumns({name: F.expr(expression) for name, expression in layout.items()})
-    return labelled.repartitionByRange(shuffle_partitions(rows.sparkSession), *layout, row_hash(rows))
+    if is_whole:
+        return labelled.repartitionByRange(shuffle_partitions(rows.sparkSession), *layout, row_hash(rows))
+    return labelled.hint("rebalance", *layout)

@@ -75,5 +75,7 @@ def not_yet_in(table: PublishedTable, events: DataFrame) -> DataFrame:
     """
     if not table.version:
         return events.distinct()
-    known = table.read(table.partitions_of(events)).select("event_id")
+    stored = table.read(table.partitions_of(events)).select("event_id")
+    # Narrowing first lets a small batch be broadcast, so that the stored days are not shuffled.
+    known = stored.join(events.select("event_id").distinct(), "event_id", "left_semi")
     return events.distinct().join(known, "event_id", "left_anti").select(*events.columns)
