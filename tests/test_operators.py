@@ -71,6 +71,11 @@ class TestJoins:
         assert_rows(joined, lookup.join(skewed, "key", how))
         assert largest_task_share(joined) < 0.3
 
+    def test_a_distinct_fan_out_join_does_not_mistake_copies_for_a_crowd(self, skewed, lookup):
+        joined = fan_out_join(lookup, skewed.select("key"), "key", "left", distinct=True)
+        assert_rows(joined, lookup)
+        assert "_shard" not in physical_plan(joined)
+
     def test_attach_details(self, skewed, lookup):
         attached = attach_details(lookup, skewed, ["key"], first=F.min("id"))
         details = skewed.withColumn("first", F.min("id").over(Window.partitionBy("key")))

@@ -56,7 +56,7 @@ def test_a_reader_keeps_its_version_while_the_table_is_replaced(spark, tmp_path)
 
 
 def test_partitions_are_replaced_emptied_and_pruned_one_by_one(spark, tmp_path):
-    table = PublishedTable(spark, str(tmp_path), {"part": "part"})
+    table = PublishedTable(spark, str(tmp_path / "odd [name] *"), {"part": "part"})
     table.replace_rows(numbers(spark, 6))
     untouched = table.folders({"0"})
     incoming = numbers(spark, 8, 9)

@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.analytics import adjustments, baskets, campaigns, funnels, identity, members, stores, touches
-from tillmark.plans.registrations import campaign_registrants
-from tillmark.plans.reports import CONTACT_ADDS, REGISTRATIONS, TRAFFIC, TRANSACTIONS
+from tillmark.plans.registrations import campaign_registrants, registrant_outcomes
+from tillmark.plans.reports import CONTACT_ADDS, TRAFFIC, TRANSACTIONS
 from tillmark.run import SNAPSHOT, Run
 from tillmark.sources.tables import Sources
 
@@ -17,7 +17,7 @@ def campaign_scorecard(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT)
         traffic=TRAFFIC.rows(sources, run),
         transactions=TRANSACTIONS.rows(sources, run),
         contacts=CONTACT_ADDS.rows(sources, run),
-        registrations=REGISTRATIONS.rows(sources, run),
+        registrations=registrant_outcomes(sources, run),
     )
 
 

@@ -71,7 +71,7 @@ def _all_queries() -> dict[str, Callable[..., DataFrame]]:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run = Run(options.run_time, options.zone)
-    print(f"Refreshing as of {run}. To resume after a stop, pass --run-time '{run.time}'.")
+    print(f"Refreshing as of {run}. To resume after a stop, pass --run-time '{run.time}'.", flush=True)
     refresh_reports(Sources(spark, options.sources), options.target, run)
     if options.database:
         for report in REPORTS:

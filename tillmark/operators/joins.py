@@ -79,17 +79,20 @@ def fan_out_join(
     how: str = "inner",
     skew_probe: DataFrame | None = None,
     lookup_probe: DataFrame | None = None,
+    distinct: bool = False,
 ) -> DataFrame:
     """An inner or left :func:`lookup_join` in which the lookup, too, may crowd onto few keys.
 
     The lookup rows of such a key are dealt into shards, and its facts visit every shard.
-    ``lookup_probe`` is a cheaper place to find those keys. It should have no more rows per key
-    than the lookup and, for a left join, must have no other keys.
+    ``lookup_probe`` is a cheaper place to find those keys; for a left join it must have no key that
+    the lookup lacks. With ``distinct``, copies of a lookup row match only once.
     """
     if how not in ("inner", "left"):
         raise ValueError(f"A {how} join does not fan out.")
     probe = lookup if lookup_probe is None else lookup_probe
-    crowded = [] if fits_one_task(probe) else hot_values(probe, F.col(key))
+    crowded = [] if fits_one_task(probe) else hot_values(probe, F.col(key), distinct)
+    if distinct:
+        lookup = lookup.distinct()
     if not crowded:
         return lookup_join(facts, lookup, [key], how, skew_probe=skew_probe)
 

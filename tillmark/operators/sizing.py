@@ -38,9 +38,13 @@ def fits_one_task(rows: DataFrame) -> bool:
     return rows.isStreaming or scanned_bytes(rows) <= broadcast_limit(rows)
 
 
-def hot_values(rows: DataFrame, key: Column) -> list:
-    """The non-null values of ``key`` that, going by a sample, would fill half of an average shuffle partition."""
-    sample = _sample(rows).select(key.alias("key")).dropna()
+def hot_values(rows: DataFrame, key: Column, distinct: bool = False) -> list:
+    """The non-null values of ``key`` that, going by a sample, would fill half of an average shuffle partition.
+
+    With ``distinct``, copies of a row count once.
+    """
+    sample = _sample(rows)
+    sample = (sample.distinct() if distinct else sample).select(key.alias("key")).dropna()
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
     threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
     return [value for value, count in counts.items() if count > max(threshold, 1)]

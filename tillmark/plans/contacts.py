@@ -39,8 +39,8 @@ def adds_in_campaigns(event_log: DataFrame, identities: DataFrame, calendar: Dat
     adds = with_payload_fields(deliveries, ["store_codes", "unionId"])
     adds = join_windows(adds, campaign_windows(calendar, *VENUES), AT_SCANNED_STORE, "event_time", "left_semi")
     adds = adds.select("gio_id", "unionId", "event_epoch", "event_time", "store_codes")
-    member_ids = identity_values(identities, MEMBER_LINK, "crm_member_id").distinct()
-    resolved = fan_out_join(adds, member_ids, "gio_id", "left", skew_probe=deliveries)
+    member_ids = identity_values(identities, MEMBER_LINK, "crm_member_id")
+    resolved = fan_out_join(adds, member_ids, "gio_id", "left", skew_probe=deliveries, distinct=True)
     return materialize(resolved.drop("gio_id").distinct(), "contact-adds")
 
 

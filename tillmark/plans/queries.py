@@ -98,7 +98,7 @@ def agg_member_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def agg_registrant_count(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Distinct registrants per venue and overall, to compare with other systems' figures."""
-    return registrations.registrant_counts(registrations.registrations_report(Sources(spark, data_dir), run))
+    return registrations.registrant_counts(registrations.registrant_outcomes(Sources(spark, data_dir), run))
 
 
 def new_shopper_offsite_only(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:

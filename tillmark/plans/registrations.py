@@ -12,9 +12,8 @@ from tillmark.plans.orders import SHOPPER, member_campaign_orders
 from tillmark.plans.people import (
     AT_REGISTRATION_STORE,
     identity_values,
-    join_member_links,
     joined_in_campaign,
-    member_links,
+    linked_numbers,
     numbered_members,
     stand_tags,
 )
@@ -61,18 +60,31 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
 
     They are dated by the event, so a member of long standing who registers again is included.
     """
-    calendar, identities = sources.campaign_calendar, sources.identities
     deliveries = completed_events(sources.event_log, REGISTRATION, run).select("gio_id", "event_time")
-    union_ids = identity_values(identities, UNION_LINK, "union_id")
-    held = stand_tags(sources.contact_tags, calendar, "union_id").distinct()
-    tagged = lookup_join(union_ids, held, ["union_id"]).distinct()
-    records = join_member_links(identities, numbered_members(sources.members).distinct(), "member_number")
-    by_members = fan_out_join(
-        deliveries.distinct(), records, "gio_id", skew_probe=deliveries, lookup_probe=member_links(identities)
+    by_tagged_members = fan_out_join(
+        deliveries.distinct(),
+        _members_with_stand_tags(sources),
+        "gio_id",
+        skew_probe=deliveries,
+        lookup_probe=linked_numbers(sources.identities),
+        distinct=True,
     )
-    stand_open = join_windows(by_members, campaign_windows(calendar, OFF_SITE), AT_REGISTRATION_STORE, "event_time")
-    at_stand = lookup_join(stand_open, tagged, ["gio_id", "wecom_tag"], skew_probe=deliveries)
-    return at_stand.select(*_REGISTRANT_SCHEMA, "member_number").distinct()
+    stands = campaign_windows(sources.campaign_calendar, OFF_SITE)
+    return (
+        join_windows(by_tagged_members, stands, AT_REGISTRATION_STORE, "event_time")
+        .where(F.col("tag_held") == F.col("wecom_tag"))
+        .select(*_REGISTRANT_SCHEMA, "member_number")
+        .distinct()
+    )
+
+
+def _members_with_stand_tags(sources: Sources) -> DataFrame:
+    """The member records of each tracking id that holds a stand's tag. Few do, so tags are joined first."""
+    held = stand_tags(sources.contact_tags, sources.campaign_calendar, "union_id").distinct()
+    tagged = lookup_join(identity_values(sources.identities, UNION_LINK, "union_id"), held, ["union_id"])
+    numbers = linked_numbers(sources.identities)
+    linked = lookup_join(numbers, tagged.withColumnRenamed("wecom_tag", "tag_held").distinct(), ["gio_id"])
+    return lookup_join(linked, numbered_members(sources.members).distinct(), ["member_number"], skew_probe=numbers)
 
 
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:
@@ -113,16 +125,38 @@ def with_conversions(registrants: DataFrame, order_lines: DataFrame, calendar: D
     return rows.withColumns({**membership_flags(), "is_0_1_shopper": converted}).select(*REGISTRATIONS_SCHEMA)
 
 
-def registrant_counts(registrations: DataFrame) -> DataFrame:
-    """Rows, distinct registrants and distinct converted registrants for each venue and for ``all``."""
-    scopes = {venue: F.col("event_store_type") == venue for venue in VENUES} | {"all": F.lit(True)}
-    converted = F.col("is_0_1_shopper") == 1
-    per_member = registrations.groupBy("member_detail_id").agg(
-        *(
-            F.struct(F.count_if(scope).alias("rows"), F.count_if(scope & converted).alias("conversions")).alias(name)
-            for name, scope in scopes.items()
+def registrant_outcomes(sources: Sources, run: Run) -> DataFrame:
+    """The report folded to one row per registrant: their ``report_rows``, summed ``sales`` and best conversion flag.
+
+    Totals of the report are taken from here, so that a card that registers often and buys often
+    is never expanded into every pair of a registration and an order.
+    """
+    orders = (
+        member_campaign_orders(sources.order_lines, sources.campaign_calendar)
+        .groupBy(*SHOPPER)
+        .agg(
+            F.count("*").alias("report_rows"),
+            F.sum("sales").alias("sales"),
+            F.collect_set("order_paid_time").alias("paid_days"),
         )
     )
+    return (
+        lookup_join(campaign_registrants(sources, run), orders, SHOPPER, "left")
+        .fillna({"report_rows": 1})
+        .withColumn("is_0_1_shopper", flag(F.exists("paid_days", in_window)))
+        .drop("paid_days")
+    )
+
+
+def registrant_counts(outcomes: DataFrame) -> DataFrame:
+    """Report rows, distinct registrants and distinct converted registrants for each venue and for ``all``."""
+    scopes = {venue: F.col("event_store_type") == venue for venue in VENUES} | {"all": F.lit(True)}
+
+    def within(scope: Column) -> Column:
+        rows, conversions = (F.sum(F.when(scope, F.col(name))) for name in ("report_rows", "is_0_1_shopper"))
+        return F.struct(rows.alias("rows"), conversions.alias("conversions"))
+
+    per_member = outcomes.groupBy("member_detail_id").agg(*(within(scopes[name]).alias(name) for name in scopes))
     identified = F.col("member_detail_id").isNotNull()
     figures = [
         F.struct(

@@ -4,7 +4,8 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillmark.plans.reports import REGISTRATIONS, TRANSACTIONS
+from tillmark.plans.registrations import registrant_outcomes
+from tillmark.plans.reports import TRANSACTIONS
 from tillmark.quality import audits, counters, coverage, reconciliation, validation
 from tillmark.run import SNAPSHOT, Run
 from tillmark.scratch import output_folder
@@ -19,7 +20,7 @@ def validate_sources(spark: SparkSession, data_dir: str, target: str | None = No
 def report_sales_reconciliation(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Why the sales of the order lines and of the two reports differ, per sub-campaign."""
     sources = Sources(spark, data_dir)
-    return reconciliation.reconcile_sales(sources, TRANSACTIONS.rows(sources, run), REGISTRATIONS.rows(sources, run))
+    return reconciliation.reconcile_sales(sources, TRANSACTIONS.rows(sources, run), registrant_outcomes(sources, run))
 
 
 def registration_reconciliation(

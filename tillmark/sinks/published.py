@@ -7,6 +7,7 @@ A table has one writer at a time. Folders of earlier loads are left for readers
 """
 
 import json
+import re
 from collections import Counter
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
@@ -41,6 +42,11 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
+def _without_wildcards(path: str) -> str:
+    """Spark reads paths as glob patterns, although it writes them literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class PublishedTable:
     """The table at ``path``, as of when it was opened or last written through this object.
 
@@ -102,7 +108,7 @@ class PublishedTable:
             raise FileNotFoundError(f"No table has been published at {self.path}.")
         columns = self._current.columns
         reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*self.folders(partitions)).select(*columns)
+        return reader.parquet(*map(_without_wildcards, self.folders(partitions))).select(*columns)
 
     def create_or_replace(self, rows: DataFrame, **notes) -> None:
         """Replace both the columns and the rows, whatever the table held before."""
