@@ -32,8 +32,8 @@ def test_a_failed_write_keeps_the_previous_rows_and_leaves_nothing_behind(spark,
 
 @pytest.mark.parametrize("columns", [["part", "id"], ["id"], ["id", "cast(part AS int) AS part"]])
 def test_rows_of_another_shape_are_refused_unless_the_table_is_recreated(spark, tmp_path, columns):
+    PublishedTable(spark, str(tmp_path), {"part": "part"}).replace_rows(numbers(spark, 3))
     table = PublishedTable(spark, str(tmp_path))
-    table.replace_rows(numbers(spark, 3))
     reshaped = numbers(spark, 5).selectExpr(*columns)
     with pytest.raises(SchemaMismatch):
         table.replace_rows(reshaped)

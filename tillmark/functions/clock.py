@@ -34,11 +34,6 @@ def to_epoch_micros(timestamp: Column) -> Column:
     return ((timestamp - wall_clock(_EPOCH)).cast("decimal(19,6)") * MICROS_PER_SECOND).cast("bigint")
 
 
-def to_epoch_seconds(timestamp: Column) -> Column:
-    """A zoneless UTC timestamp as whole epoch seconds."""
-    return seconds_between(wall_clock(_EPOCH), timestamp)
-
-
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Whole seconds from one zoneless timestamp to another."""
     return (later - earlier).cast("bigint")

@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.operators.joins import lookup_join
+from tillmark.plans.lines import covered_by, sale_lines
 from tillmark.plans.reports import TRAFFIC, TRANSACTIONS
+from tillmark.plans.transactions import selling_windows
 from tillmark.run import Run
 from tillmark.scratch import materialize, scratch_scope
 from tillmark.sinks.merge import by_period
@@ -58,11 +60,9 @@ def refresh_traffic_days(sources: Sources, target: str, run: Run | None = None)
     if arrivals.unseen is None:
         table.replace_rows(TRAFFIC.rows(sources.replacing(store_daily=arrivals.rows), run), bookmark=arrivals.bookmark)
     elif arrivals.bookmark != table.notes["bookmark"]:
-        days = arrivals.unseen.select("date_id").distinct()
-        touched = table.partitions_of(days)
-        counted = arrivals.rows.where(F.col("date_id").isin([F.lit(day).try_cast("date") for day in touched]))
+        counted = _on_days_of(arrivals.rows, arrivals.unseen)
         rebuilt = TRAFFIC.rows(sources.replacing(store_daily=counted), run)
-        table.replace_partitions(rebuilt, touched, bookmark=arrivals.bookmark)
+        table.replace_partitions(rebuilt, table.partitions_of(arrivals.unseen), bookmark=arrivals.bookmark)
     return table
 
 
@@ -81,16 +81,32 @@ def merge_late_lines(sources: Sources, target: str, run: Run | None = None, peri
             rows = TRANSACTIONS.rows(sources.replacing(order_lines=arrivals.rows), run)
             table.replace_rows(rows, bookmark=arrivals.bookmark)
         elif arrivals.bookmark != table.notes["bookmark"]:
-            orders = materialize(arrivals.unseen.select("original_order_id").distinct(), "touched-orders")
-            lines = materialize(_of_orders(arrivals.rows, orders, "left_semi"), "touched-lines")
-            rebuilt = materialize(TRANSACTIONS.rows(sources.replacing(order_lines=lines), run), "rebuilt-orders")
-            # Lines are only ever added, so an order's old rows lie on days that it still has rows on.
-            touched = table.partitions_of(rebuilt)
-            kept = _of_orders(table.read(touched), orders, "left_anti")
-            table.replace_partitions(kept.unionByName(rebuilt), touched, bookmark=arrivals.bookmark)
+            _replace_orders(table, sources, arrivals, run)
     return table
 
 
+def _replace_orders(table: PublishedTable, sources: Sources, arrivals: _Arrivals, run: Run) -> None:
+    orders = materialize(arrivals.unseen.select("original_order_id").distinct(), "touched-orders")
+    # The report tells on which other days these orders have lines, so the rest of history is not read.
+    published = _of_orders(table.read().select("original_order_id", "date_id"), orders, "left_semi")
+    lines = _on_days_of(arrivals.rows, published.unionByName(arrivals.unseen.select(*published.columns)))
+    windows = selling_windows(sources.campaign_calendar, sources.legacy_calendar)
+    lines = _of_orders(covered_by(sale_lines(lines), windows, "left_semi"), orders, "left_semi")
+
+    rebuilt = TRANSACTIONS.rows(sources.replacing(order_lines=materialize(lines, "touched-lines")), run)
+    rebuilt = materialize(rebuilt, "rebuilt-orders")
+    # Lines are only ever added, so an order's old rows lie on days that it still has rows on.
+    touched = table.partitions_of(rebuilt)
+    kept = _of_orders(table.read(touched), orders, "left_anti")
+    table.replace_partitions(kept.unionByName(rebuilt), touched, bookmark=arrivals.bookmark)
+
+
+def _on_days_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+    """The rows on any ``date_id`` of ``others``. As literals, the days let the scan skip files."""
+    days = [row.date_id for row in others.select("date_id").dropna().distinct().collect()]
+    return rows.where(F.col("date_id").isin(days))
+
+
 def _of_orders(rows: DataFrame, orders: DataFrame, how: str) -> DataFrame:
     """Semi- or anti-join on the order id. Wrapped in a struct, a null id equals itself."""
     order = F.struct("original_order_id").alias("order")

@@ -22,6 +22,9 @@ from tillmark.plans.traffic import with_campaign_flag
 from tillmark.scratch import materialize
 from tillmark.vocabulary import IN_STORE
 
+# Habits older than this say little about a member today.
+_HISTORY = timedelta(days=730)
+_SETTLING_DAYS = 28
 # The factors by which campaigns may multiply a member's visits.
 _LIFTS = np.array([0.5, 0.75, 1, 1.25, 1.5, 2, 3, 4.5])
 _MIXTURE_PASSES = 300
@@ -32,15 +35,15 @@ _DATE_PRIOR, _PACE_PRIOR, _SPEND_PRIOR = 2.0, 0.5, 3.0
 
 
 def member_uplift(
-    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, settling_days: int = 28
+    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, history: timedelta = _HISTORY
 ) -> DataFrame:
     """One row per member, with ``uplift_per_day``: the extra spend expected on each campaign day.
 
-    The first ``settling_days`` after joining are ignored, because people tend to join while
+    The first four weeks after joining are ignored, because people tend to join while
     buying during a campaign, which would pass for its effect. A member whose store never ran one
     gets the common lift.
     """
-    evidence = materialize(_evidence(order_lines, members, calendar, today, settling_days), "uplift-evidence")
+    evidence = materialize(_evidence(order_lines, members, calendar, today, history), "uplift-evidence")
     on_exposure, off_exposure = F.col("campaign_exposure"), F.col("ordinary_exposure")
     evidence = evidence.withColumns(
         {
@@ -118,11 +121,12 @@ def _with_visit_lift(evidence: DataFrame, shares: np.ndarray) -> DataFrame:
 
 
 def _evidence(
-    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, settling_days: int
+    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, history: timedelta
 ) -> DataFrame:
     """Per member and kind of day: days observed, visits, sales, and the visits of an average member."""
-    days = materialize(member_days(order_lines).where(F.col("date_id") < today), "member-days")
     last_day = today - timedelta(days=1)
+    days = member_days(order_lines).where(F.col("date_id").between(today - history, last_day))
+    days = materialize(days, "member-days")
     first_day = days.agg(F.min("date_id")).first()[0] or last_day
 
     # Stores that never host a campaign share the empty name, which keeps the grid calendar-sized.
@@ -130,7 +134,7 @@ def _evidence(
     people = first_records(members).select(
         "member_number",
         F.upper("eff_reg_store").alias("home"),
-        F.greatest(F.date_add(F.col("join_time").cast("date"), settling_days), F.lit(first_day)).alias("since"),
+        F.greatest(F.date_add(F.col("join_time").cast("date"), _SETTLING_DAYS), F.lit(first_day)).alias("since"),
     )
     people = lookup_join(people, hosts.withColumn("store", F.col("home")), ["home"], "left").fillna({"store": ""})
     people = materialize(people, "members")

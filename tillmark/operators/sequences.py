@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.ids import row_hash
 from tillmark.scratch import materialize
+from tillmark.session import shuffle_partitions
 
 _SLICE, _KEY_HASH = "_slice", "_key_hash"
 
@@ -45,8 +46,9 @@ def scan_sequences(
         }
 
     # Slice bounds come from a sample, so they are fixed by writing the slices down.
+    slices = shuffle_partitions(rows.sparkSession)
     prepared = rows.withColumns({**outputs, _KEY_HASH: F.xxhash64(F.lit(0), *keys)})
-    ranged = prepared.repartitionByRange(_KEY_HASH, *keys, *order)
+    ranged = prepared.repartitionByRange(slices, _KEY_HASH, *keys, *order)
     sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
 
     # Only a key that ends a slice can span several, so `carried` has at most two rows per slice.
@@ -65,7 +67,8 @@ def scan_sequences(
     carried = carried.select(F.struct("*").alias("_carried"))
 
     piece = [_SLICE, _KEY_HASH, *keys]
-    local = sliced.withColumns(scanned(Window.partitionBy(*piece).orderBy(*order)))
+    one_slice_each = sliced.repartitionById(slices, _SLICE)
+    local = one_slice_each.withColumns(scanned(Window.partitionBy(*piece).orderBy(*order)))
     carry = F.col("_carried")
     joined = local.join(F.broadcast(carried), [F.col(name).eqNullSafe(carry[name]) for name in piece], "left")
     return joined.withColumns(

@@ -81,10 +81,10 @@ def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
 def _members_with_stand_tags(sources: Sources) -> DataFrame:
     """The member records of each tracking id that holds a stand's tag. Few do, so tags are joined first."""
     held = stand_tags(sources.contact_tags, sources.campaign_calendar, "union_id").distinct()
-    tagged = lookup_join(identity_values(sources.identities, UNION_LINK, "union_id"), held, ["union_id"])
-    numbers = linked_numbers(sources.identities)
-    linked = lookup_join(numbers, tagged.withColumnRenamed("wecom_tag", "tag_held").distinct(), ["gio_id"])
-    return lookup_join(linked, numbered_members(sources.members).distinct(), ["member_number"], skew_probe=numbers)
+    union_ids, numbers = identity_values(sources.identities, UNION_LINK, "union_id"), linked_numbers(sources.identities)
+    tagged = lookup_join(union_ids, held.withColumnRenamed("wecom_tag", "tag_held"), ["union_id"])
+    linked = fan_out_join(numbers, tagged, "gio_id", lookup_probe=union_ids, distinct=True)
+    return fan_out_join(linked, numbered_members(sources.members), "member_number", skew_probe=numbers, distinct=True)
 
 
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:

@@ -64,7 +64,7 @@ class PublishedTable:
         self.path = path.rstrip("/")
         self._commits = Folder(spark, f"{self.path}/_commits")
         self._current = self._latest_commit()
-        self._partition_by = dict(partition_by or self._current.partition_by)
+        self._partition_by = dict(partition_by or {})
 
     @property
     def version(self) -> int:
@@ -88,7 +88,7 @@ class PublishedTable:
         ]
 
     def unused_folders(self) -> list[str]:
-        """Loads that the table does not refer to. They may be expired once no running job is as old as they are."""
+        """Loads that the table does not refer to. Jobs that are running now may still be using them."""
         used = {folder.partition("/")[0] for folder in self._current.folders}
         loads = Folder(self.spark, self.path).names(_LOAD_PREFIX)
         return [f"{self.path}/{load}" for load in loads if load not in used]
@@ -111,13 +111,13 @@ class PublishedTable:
         return reader.parquet(*map(_without_wildcards, self.folders(partitions))).select(*columns)
 
     def create_or_replace(self, rows: DataFrame, **notes) -> None:
-        """Replace both the columns and the rows, whatever the table held before."""
+        """Replace the columns, the layout and the rows, whatever the table held before."""
         self._write(rows, self._partition_by, None, notes)
 
     def replace_rows(self, rows: DataFrame, **notes) -> None:
         """Replace all rows. Column names, order and types must be those of the table, if it exists."""
         self._check_columns(rows)
-        self.create_or_replace(rows, **notes)
+        self._write(rows, self._partition_by or self._current.partition_by, None, notes)
 
     def replace_partitions(self, rows: DataFrame, partitions: Collection[str], **notes) -> None:
         """Drop the given partitions and add ``rows``. Files of other partitions are not touched."""

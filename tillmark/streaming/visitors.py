@@ -4,21 +4,24 @@ Both results are complete after every batch, with open visits and unmatched regi
 and are corrected when a late event arrives. Events may come in any order.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import timedelta
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.clock import from_epoch, is_timely, seconds_between, to_epoch_seconds
+from tillmark.functions.clock import from_epoch, is_timely, seconds_between
 from tillmark.functions.ids import flag
 from tillmark.functions.payload import with_payload_fields
+from tillmark.operators.sequences import asof_join
 from tillmark.scratch import materialize
 from tillmark.sinks.merge import keep_greatest, merge_into
 from tillmark.sinks.published import PublishedTable
 from tillmark.streaming.live import LiveJob, not_yet_in
 from tillmark.vocabulary import CONTACT_ADD, REGISTRATION
 
-SESSION_GAP_SECONDS = 1800
-MATCH_WINDOW_SECONDS = 3600
+SESSION_GAP = timedelta(minutes=30)
+MATCH_WINDOW = timedelta(hours=1)
 
 _SESSION_COUNTS = ("events", "contact_adds", "registrations")
 
@@ -39,7 +42,7 @@ class VisitorSessions(LiveJob):
         # The note shows whether an earlier attempt stopped between the two writes.
         if sessions.notes.get("seen_version") != seen.version + 1:
             pieces = _session_pieces(fresh)
-            earliest_end = _shifted(F.min("session_start"), -SESSION_GAP_SECONDS).alias("session_end")
+            earliest_end = (F.min("session_start") - SESSION_GAP).alias("session_end")
             (reachable,) = sessions.partitions_of(pieces.agg(earliest_end))
             touched = {partition for partition in sessions.partitions() if partition >= reachable}
             nearby = sessions.read(touched).unionByName(pieces) if touched else pieces
@@ -51,7 +54,7 @@ def _session_pieces(events: DataFrame) -> DataFrame:
     """Events within one gap-long slot always share a session, so even a kiosk leaves only 48 rows a day."""
     key = F.col("event_key")
     return (
-        events.groupBy("gio_id", F.floor(F.col("event_time") / SESSION_GAP_SECONDS).alias("slot"))
+        events.groupBy("gio_id", F.floor(F.col("event_time") / SESSION_GAP.total_seconds()).alias("slot"))
         .agg(
             from_epoch(F.min("event_time")).alias("session_start"),
             from_epoch(F.max("event_time")).alias("session_end"),
@@ -67,7 +70,7 @@ def _united(pieces: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("gio_id").orderBy("session_start")
     ended = F.max("session_end").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        pieces.withColumn("opens", flag(seconds_between(ended, F.col("session_start")) > SESSION_GAP_SECONDS))
+        pieces.withColumn("opens", flag(F.col("session_start") > ended + SESSION_GAP))
         .withColumn("session", F.sum("opens").over(in_time))
         .groupBy("gio_id", "session")
         .agg(
@@ -96,46 +99,24 @@ class RegistrationMatches(LiveJob):
         new_adds = new_adds.select("gio_id", "event_time", "event_id", "code_name")
         merge_into(adds, new_adds, keep_greatest("gio_id", "event_time"))
 
-        touched = _partitions_within(matches, batch, MATCH_WINDOW_SECONDS)
+        touched = _partitions_within(matches, batch, MATCH_WINDOW)
         registrations = batch.where(F.col("event_key") == REGISTRATION).select("event_id", "gio_id", "event_time")
         if matches.version:
             registrations = registrations.unionByName(matches.read(touched).select(*registrations.columns))
-        candidates = adds.read(_partitions_within(adds, registrations, -MATCH_WINDOW_SECONDS))
+        candidates = adds.read(_partitions_within(adds, registrations, -MATCH_WINDOW))
         matches.replace_partitions(_matched(registrations.distinct(), candidates), touched)
 
 
-def _partitions_within(table: PublishedTable, events: DataFrame, seconds: int) -> set[str]:
-    """The partitions of the events' own times and of the times that many seconds on."""
-    times = F.array("event_time", _shifted(F.col("event_time"), seconds))
+def _partitions_within(table: PublishedTable, events: DataFrame, shift: timedelta) -> set[str]:
+    """The partitions of the events' own times and of those times shifted."""
+    times = F.array("event_time", F.col("event_time") + shift)
     return table.partitions_of(events.select(F.explode(times).alias("event_time")))
 
 
 def _matched(registrations: DataFrame, adds: DataFrame) -> DataFrame:
-    """Match within one tracking id and hour, after copying each add into the following hour as well."""
-    hour = F.floor(to_epoch_seconds(F.col("event_time")) / MATCH_WINDOW_SECONDS)
-    offers = adds.select(
-        "gio_id",
-        "event_time",
-        F.struct("event_id", "event_time", "code_name").alias("add"),
-        F.explode(F.array(hour, hour + 1)).alias("hour"),
-    )
-    # An offer has no event id of its own, so it sorts before registrations of the same second.
-    in_time = Window.partitionBy("gio_id", "hour").orderBy("event_time", "event_id")
-    wait = seconds_between(F.col("add.event_time"), F.col("event_time"))
+    offers = adds.withColumnsRenamed({"event_time": "added_at", "event_id": "add_event_id"})
     return (
-        registrations.withColumn("hour", hour)
-        .unionByName(offers, allowMissingColumns=True)
-        .withColumn("add", F.last("add", ignorenulls=True).over(in_time))
-        .dropna(subset="event_id")
-        .withColumn("add", F.when(wait <= MATCH_WINDOW_SECONDS, F.col("add")))
-        .select(
-            *registrations.columns,
-            F.col("add.event_id").alias("add_event_id"),
-            "add.code_name",
-            wait.alias("seconds_to_register"),
-        )
+        asof_join(registrations, offers, ["gio_id"], "event_time", "added_at", within=MATCH_WINDOW)
+        .withColumn("seconds_to_register", seconds_between(F.col("added_at"), F.col("event_time")))
+        .drop("added_at")
     )
-
-
-def _shifted(time: Column, seconds: int) -> Column:
-    return time + F.lit(seconds).cast("interval second")
