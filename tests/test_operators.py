@@ -157,6 +157,26 @@ class TestSequences:
         assert_rows(joined, [(key, time, n, *nearest(key, time)) for key, time, n in left])
 
 
+@pytest.mark.usefixtures("at_scale")
+def test_results_are_the_same_after_part_of_every_shuffle_is_lost(spark, skewed, lookup):
+    numbered = with_row_number(skewed, ["key"], ["id"], "number")
+    result = with_group_totals(lookup_join(numbered, lookup, ["key"], "left"), ["key"], last=F.max("number"))
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    undisturbed = result.collect()
+
+    # This is how Spark forgets the output of a lost executor.
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
+    shuffles = [shuffle for shuffle in range(first_shuffle, context.newShuffleId()) if tracker.containsShuffle(shuffle)]
+    for shuffle in shuffles:
+        tasks = tracker.getNumAvailableOutputs(shuffle)
+        for task in range(0, tasks, 2):
+            tracker.unregisterMapOutput(shuffle, task, executor)
+        assert tracker.getNumAvailableOutputs(shuffle) == tasks // 2
+    assert shuffles
+    assert_rows(result.collect(), undisturbed)
+
+
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     chain = [(node, node + 1) for node in range(500)]
     star = [(1000, leaf) for leaf in range(1001, 1300)]

@@ -51,7 +51,7 @@ def hot_values(rows: DataFrame, key: Column, distinct: bool = False) -> list:
 
 
 def _table_sizes(rows: DataFrame) -> list[int]:
-    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
     return [int(tables.apply(index).stats().sizeInBytes()) for index in range(tables.size())]
 
 
