@@ -18,7 +18,7 @@ from tillmark.estimates import queries as estimates
 from tillmark.models import queries
 from tillmark.models.journeys import journey_steps, removal_effects
 from tillmark.models.member_value import forecast_member_value
-from tillmark.models.propensity import recruit_features
+from tillmark.models.propensity import FEATURES, fit_propensity, recruit_features, score_recruits
 from tillmark.models.traffic_forecast import forecast_traffic
 from tillmark.models.uplift import member_uplift
 from tillmark.run import SNAPSHOT
@@ -68,6 +68,18 @@ def test_propensity_features_ignore_whatever_arrives_at_or_after_joining(spark,
     assert rows_of(features, "spot", "channel", "browsing", "earlier_lines", "bought") == [("door", "known", 0, 0, 1)]
 
 
+def test_propensity_does_not_learn_from_purchases_that_arrived_after_the_cut_off(spark, tmp_path):
+    recruits = spark.range(200).selectExpr(
+        "id AS member_number",
+        "TIMESTAMP_NTZ '2023-08-01' AS join_time",
+        "if(id < 50, TIMESTAMP_NTZ '2023-08-31 23:59:59', TIMESTAMP_NTZ '2023-09-01') AS purchase_known_at",
+        "1 AS bought",
+        *(f"'alike' AS {feature}" for feature in FEATURES),
+    )
+    fit_propensity(recruits, day("09-01"), str(tmp_path / "model"))
+    assert score_recruits(recruits, str(tmp_path / "model")).first().probability == pytest.approx(0.25, abs=0.01)
+
+
 def test_venue_inference_ranks_later_adds(spark, data_root):
     folder = f"{data_root}/sf0.01"
     scored = queries.contact_venue_inference(spark, folder)

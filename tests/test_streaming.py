@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from tests.messy import messy_tables
 from tests.rows import (
     at,
     contact_add,
@@ -186,3 +187,29 @@ def test_audiences_follow_each_persons_latest_change(spark, deliver, target):
     job = TagAudiences(spark, target)
     deliver(job.start, "tag_changes", [first, first + second], buckets=2)
     assert rows_of(job.read()) == [("green", 1, at("08-04")), ("red", 1, at("08-01"))]
+
+
+@pytest.mark.parametrize(
+    ("job_type", "reads", "options"),
+    [
+        (EventIngest, ["event_log"], {}),
+        (VisitorSessions, ["event_log"], {}),
+        (RegistrationMatches, ["event_log"], {}),
+        (ScanBursts, ["event_log"], {"max_disorder": None, "min_adds": 1}),
+        (HourlyContactAdds, ["event_log", "campaign_calendar", "contact_tags"], {"max_disorder": None}),
+        (DailyCampaignSales, ["order_lines", "campaign_calendar"], {}),
+        (MemberConversions, ["order_lines", "members", "campaign_calendar"], {}),
+        (TagAudiences, ["tag_changes"], {"buckets": 4}),
+    ],
+)
+def test_shuffled_deliveries_give_what_a_single_batch_gives(spark, tables, deliver, tmp_path, job_type, reads, options):
+    messy, (table, *static_tables) = messy_tables(seed=2), reads
+    static = [Sources(spark, tables(**messy)).table(name) for name in static_tables]
+    (tmp_path / "whole").mkdir()
+    write_table(tmp_path / "whole" / "all.parquet", table, messy[table])
+    at_once, in_parts = (job_type(spark, str(tmp_path / name), "week") for name in ("at-once", "in-parts"))
+
+    at_once.start(read_feed(spark, table, str(tmp_path / "whole")), *static, **options).awaitTermination()
+    deliver(in_parts.start, table, [messy[table][part::2] for part in range(2)], *static, **options)
+    assert not at_once.read().isEmpty()
+    assert_rows(in_parts.read(), at_once.read())

@@ -93,6 +93,12 @@ def campaign_sales_vs_control(spark: SparkSession, data_dir: str, run: Run = SNA
     return stores.sales_vs_control(sources.order_lines, sources.campaign_calendar, run.day)
 
 
+def campaign_pull_forward(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+    """Each sub-campaign's extra sales at a store, net of any dip in the equally long period after it."""
+    sources = Sources(spark, data_dir)
+    return stores.pull_forward(sources.order_lines, sources.campaign_calendar, run.day)
+
+
 def contact_adds_tag_at_event(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
     """Each campaign contact add's venue by the tag held then and by the tag held now."""
     return funnels.venues_at_event(Sources(spark, data_dir), run)

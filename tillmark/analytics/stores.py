@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import is_purchase, money_total, net_sales, ratio
@@ -48,43 +48,63 @@ def traffic_lift(store_daily: DataFrame, calendar: DataFrame, weeks: int = 8) ->
 
 
 def sales_vs_control(order_lines: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
-    """A store's sales during each finished campaign, against the trend of the stores that ran none.
+    """A store's sales during each finished campaign, against its sales just before and the control stores' trend."""
+    return (
+        _sales_by_phase(order_lines, calendar, today, ["before", "during"])
+        .withColumn("expected_sales", _expected_sales("during"))
+        .withColumn("lift_ratio", ratio("store_during", "expected_sales"))
+    )
+
+
+def pull_forward(order_lines: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
+    """A store's extra sales during each campaign and just after it. A dip after means that sales only moved.
+
+    Campaigns at the same store in the periods before or after blur the comparison.
+    """
+    sales = _sales_by_phase(order_lines, calendar, today, ["before", "during", "after"])
+    during, after = (F.col(f"store_{phase}") - _expected_sales(phase) for phase in ("during", "after"))
+    return sales.withColumns({"extra_during": during, "extra_after": after, "net_extra_sales": during + after})
+
+
+def _expected_sales(phase: str) -> Column:
+    """The store's sales before, grown as the control stores' did; null unless all three amounts are positive."""
+    control = F.col(f"control_{phase}")
+    grown = ratio(F.col("store_before").cast("double") * control, "control_before")
+    return F.when(F.least("store_before", "control_before", control) > 0, grown)
 
-    Sales are compared with the equally long period just before. The control group's sales are
-    the whole chain's less those of the few stores with a campaign in either period, so the many
-    control stores are never paired with the campaigns.
+
+def _sales_by_phase(order_lines: DataFrame, calendar: DataFrame, today: date, phases: list[str]) -> DataFrame:
+    """``store_<phase>`` and ``control_<phase>`` sales for each in-store campaign whose phases are all over.
+
+    The phases are consecutive periods as long as the campaign, which is the second of them. The
+    control group's sales are the whole chain's less those of the few stores with a campaign in
+    any phase, so the many control stores are never paired with the campaigns.
     """
     windows = campaign_windows(calendar, IN_STORE).withColumn("store", F.upper("event_original_store_code"))
     windows = windows.dropna(subset="store")
-    trials = windows.where(F.col(END) < today).select("sub_event_name", "store", *_PERIOD).dropna().distinct()
-    both_periods = F.sequence(F.date_sub(START, F.datediff(END, START) + 1), END)
-    period_days = trials.select(*_PERIOD).distinct().withColumn("date_id", F.explode(both_periods))
+    length = F.datediff(END, START) + 1
+    first_day, last_day = F.date_sub(START, length), F.date_add(END, length * (len(phases) - 2))
+    trials = windows.where(last_day < today).select("sub_event_name", "store", *_PERIOD).dropna().distinct()
+    period_days = trials.select(*_PERIOD).distinct().withColumn("date_id", F.explode(F.sequence(first_day, last_day)))
     busy_stores = period_days.join(window_days(windows, ["store"], today), "date_id").select(*_PERIOD, "store")
 
-    during = F.col("date_id") >= F.col(START)
+    phase_no, sales = F.floor(F.datediff("date_id", first_day) / length), F.col("sales")
     per_store = (
         _daily_sales(order_lines, windows)
         .join(period_days, "date_id")
         .groupBy(*_PERIOD, "store")
-        .agg(
-            money_total(F.when(~during, F.col("sales"))).alias("store_before"),
-            money_total(F.when(during, F.col("sales"))).alias("store_during"),
-        )
+        .agg(*(money_total(F.when(phase_no == no, sales)).alias(f"store_{phase}") for no, phase in enumerate(phases)))
     )
     control = (
         per_store.join(busy_stores.distinct(), [*_PERIOD, "store"], "left_anti")
         .groupBy(*_PERIOD)
-        .agg(money_total("store_before").alias("control_before"), money_total("store_during").alias("control_during"))
+        .agg(*(money_total(f"store_{phase}").alias(f"control_{phase}") for phase in phases))
     )
-    amounts = ["store_before", "store_during", "control_before", "control_during"]
-    comparable = F.least("store_before", "control_before", "control_during") > 0
-    scaled = ratio(F.col("store_before").cast("double") * F.col("control_during"), "control_before")
     return (
         trials.join(per_store, [*_PERIOD, "store"], "left")
         .join(control, _PERIOD, "left")
         .fillna(0)
-        .select(*trials.columns, *amounts, F.when(comparable, scaled).alias("expected_sales"))
-        .withColumn("lift_ratio", ratio("store_during", "expected_sales"))
+        .select(*trials.columns, *(f"{group}_{phase}" for group in ("store", "control") for phase in phases))
     )
 
 
