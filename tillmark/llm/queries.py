@@ -1,13 +1,21 @@
 """Each operator applied to a whole table of a data folder, with digests in place of bulky results."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.llm.bpe import BytePairCodec
+from tillmark.llm.decontamination import benchmark_overlaps
 from tillmark.llm.documents import read_table, utf8
 from tillmark.llm.exact_dedup import exact_copies
+from tillmark.llm.main_text import extract_main_text
+from tillmark.llm.quality import MIN_SCORE, fit_on_folder, is_held_out
+from tillmark.llm.repeats import remove_repeats
+from tillmark.llm.sharding import assign_shards, links_between_copies, text_size
+from tillmark.llm.simhash import near_duplicate_groups
 from tillmark.llm.token_counts import token_count
 from tillmark.llm.tokenizer_files import vocabulary_path
+from tillmark.llm.warc.pages import archive_pages, restore_pages
+from tillmark.scratch import output_folder
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
@@ -25,6 +33,75 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None
     )
 
 
+def warc_round_trip(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Archive every page into the new folder ``target`` and read it back: its record, and its payload's digest."""
+    archives = output_folder(spark, target)
+    archive_pages(read_table(spark, data_dir, "pages"), archives)
+
+    def measured(payload: Column) -> Column:
+        size = F.length(payload).cast("long")
+        return F.struct(size.alias("payload_bytes"), F.sha2(payload, 256).alias("payload_digest"))
+
+    return restore_pages(spark, archives, measured).select("page_id", "payload.*", "record_type", "refers_to")
+
+
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how many of its words repeat ten words of a benchmark item, and of which items."""
+    found = benchmark_overlaps(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    items = F.sort_array(F.array_distinct(F.array_compact(F.col("matches.item_id").cast("array<string>"))))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size(items).cast("long").alias("n_items"),
+        F.sha2(F.array_join(items, ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 8) -> DataFrame:
+    """Every document's place in shards of nearly equal bytes that keep equal texts together.
+
+    ``grown_shard`` is null: the placement follows the sizes, so adding a shard means placing anew.
+    """
+    docs = read_table(spark, data_dir, "documents")
+    sized = docs.select(
+        "doc_id", text_size().alias("size"), F.crc32(utf8("text")).alias("text_crc32"), F.lit("bytes").alias("law")
+    )
+    return assign_shards(sized, links_between_copies(docs), shards).withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's quality score and verdict, by a model that has not seen the held-out fifth."""
+    score = fit_on_folder(spark, data_dir).score("text").alias("score")
+    scored = read_table(spark, data_dir, "documents").select("doc_id", is_held_out().alias("held_out"), score)
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's fingerprint, in hexadecimal, and the smallest id among its near duplicates."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
+
+
+def page_main_text(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page, and its length in code points."""
+    extracted = extract_main_text(read_table(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return extracted.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every document, how much of it lies in repeated 400-byte strings, and a digest of the rest."""
+    removed_bytes = F.aggregate("removed", F.lit(0).cast("long"), lambda total, run: total + run["end"] - run["start"])
+    return remove_repeats(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        removed_bytes.alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, how many have the same text and which of them stays."""
     docs = read_table(spark, data_dir, "documents")
