@@ -13,7 +13,7 @@ from tests.rows import epoch
 from tillmark.sources.schemas import SOURCE_SCHEMAS
 from tillmark.vocabulary import CONTACT_ADD, IN_STORE, MEMBER_LINK, OFF_SITE, REGISTRATION, UNION_LINK
 
-_ALWAYS_FILLED = {"counter_id", "loaded_at", "line_no", "event_id", "received_at", "change_id"}
+_ALWAYS_FILLED = {"counter_id", "loaded_at", "line_no", "event_id", "received_at", "change_id", "invitation_id"}
 _LAST_DAY = datetime(2024, 1, 30)
 _STORES = ["S1", "S1", "S1", "s1", "S2", "S2", "S3", "S1 "]
 _TILLS = ["T", "T", "t", "P"]
@@ -88,6 +88,10 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
     def change(change_id: int) -> tuple:
         return change_id, pick(_UNIONS), pick(["set"] * 6 + ["delete", "SET"]), pick(_TAGS), moment(8), moment()
 
+    def invitation(invitation_id: int) -> tuple:
+        names, arm = (pick(["Fair", "Ägg", "Zest", "unknown"]), "a"), pick(["invited", "holdout"] * 4 + ["Invited"])
+        return invitation_id, *names, pick(_MEMBERS), moment(35).date(), arm, pick(["chat", "sms"])
+
     def table(name: str, rows: list[tuple]) -> list[dict]:
         holed = [
             {
@@ -110,5 +114,6 @@ def messy_tables(seed: int) -> dict[str, list[dict]]:
         "identities": [identity() for _ in range(90)],
         "contact_tags": [(pick(_UNIONS), pick(_TAGS), moment(8)) for _ in range(40)],
         "tag_changes": [change(change_id) for change_id in range(150)],
+        "campaign_invitations": [invitation(invitation_id) for invitation_id in range(200)],
     }
     return {name: table(name, made) for name, made in rows.items()}

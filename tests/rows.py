@@ -144,3 +144,15 @@ def tag_change(union_id: str | None, tag: str | None, moment: str, kind: str | N
         "changed_at": at(moment),
         "received_at": at(moment) + timedelta(seconds=5),
     }
+
+
+def invitation(member_id: str, arm: str, drawn_on: str) -> dict:
+    return {
+        "invitation_id": next(_ids),
+        "event_name": "Fair",
+        "sub_event_name": "SUB1",
+        "crm_member_id": member_id,
+        "drawn_on": day(drawn_on),
+        "arm": arm,
+        "contact_route": "chat",
+    }

@@ -15,7 +15,7 @@ def test_list_describes_every_query(capsys):
     assert all(entry.endswith(".") for entry in lines)
 
 
-def test_refresh_publishes_the_reports_as_views(spark, tables, tmp_path):
+def test_refresh_publishes_the_reports_as_catalog_tables(spark, tables, tmp_path):
     places = ["--sources", tables(store_daily=[counted("08-01", 5)]), "--target", str(tmp_path)]
     main(["refresh", *places, "--database", "default", "--run-time", "2023-08-08 06:00", "--zone", "Asia/Shanghai"])
     assert rows_of(spark.table("campaign_traffic_daily"), "traffic", "dl_load_time") == [(5, at("08-08 06:00"))]
@@ -23,9 +23,10 @@ def test_refresh_publishes_the_reports_as_views(spark, tables, tmp_path):
 
 
 def test_update_reports_how_far_it_has_read(spark, tables, tmp_path, capsys):
-    main(["update", "traffic", "--sources", tables(store_daily=[counted("08-01", 5)]), "--target", str(tmp_path)])
+    places = ["--sources", tables(store_daily=[counted("08-01", 5)]), "--target", str(tmp_path)]
+    main(["update", "traffic", *places, "--table", "default.live_traffic", "--day-zone", "UTC"])
     assert "through 2023-08-02" in capsys.readouterr().out
-    assert PublishedTable(spark, str(tmp_path)).read().count() == 1
+    assert PublishedTable(spark, str(tmp_path)).read().count() == spark.table("live_traffic").count() == 1
 
 
 def test_query_writes_its_result_and_refuses_options_that_it_lacks(spark, tables, tmp_path):

@@ -7,11 +7,11 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.rows import member
+from tests.rows import counted, day, member
 from tests.support import physical_plan, rows_of
 from tillmark import PublishedTable, Sources
 from tillmark.scratch import materialize, scratch_scope, shared_root
-from tillmark.sinks.catalog import expose_as_view
+from tillmark.sinks.keyed import KeyedTable
 from tillmark.sources.schemas import SchemaMismatch
 
 
@@ -82,16 +82,60 @@ def test_an_empty_table_keeps_its_columns_and_a_missing_one_is_an_error(spark, t
     assert (table.read().columns, table.read().count()) == (["id", "part"], 0)
 
 
-def test_catalog_tables_serve_as_sources_and_views_as_targets(spark, tables, tmp_path):
+def test_catalog_tables_serve_as_sources_and_as_targets(spark, tables, tmp_path):
     table = PublishedTable(spark, str(tmp_path))
     for size in (1, 2):
         table.replace_rows(Sources(spark, tables(members=[member("1", "08-01")] * size)).members)
-        expose_as_view(table, "default.crm_members")
+        table.expose_as("default.crm_members")
         sources = Sources.from_catalog(spark, members="default.crm_members")
         sources.check("members")
         assert sources.members.count() == size
 
 
+@pytest.mark.parametrize("layout", [{}, {"part": "part"}, {"derived": "part + 0"}])
+def test_a_catalog_table_follows_every_write_that_succeeds(spark, tmp_path, layout):
+    name, path = f"default.numbers_{''.join(layout)}", str(tmp_path / "it's here")
+    PublishedTable(spark, path, layout).replace_rows(numbers(spark, 6).select("part", "id"))
+    PublishedTable(spark, path).expose_as(name)
+    table, later = PublishedTable(spark, path), numbers(spark, 8, 10).select("part", "id").replace(0, 5, "part")
+    with pytest.raises(Exception, match="disk on fire"):
+        table.replace_rows(later.withColumn("id", F.raise_error("disk on fire").cast("long")))
+    with pytest.raises(SchemaMismatch):
+        table.create_or_replace(later.select("id", "part"))
+    assert rows_of(spark.table(name)) == [(0, 0), (0, 3), (1, 1), (1, 4), (None, 2), (None, 5)]
+
+    if layout:
+        table.replace_partitions(later, table.partitions_of(later) | {"1"})
+    else:
+        table.replace_rows(later.union(table.read().where("part = 0")))
+    assert rows_of(spark.sql(f"SELECT * FROM {name}")) == [(0, 0), (0, 3), (5, 9), (None, 8)]
+
+
+def test_a_keyed_table_merges_small_loads_and_leaves_a_large_one_alone(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillmark.sinks.published._MAX_LOADS_PER_PARTITION", 4)
+    table = KeyedTable(PublishedTable(spark, str(tmp_path), {"million": "id div 1000000"}), ["id"])
+    table.upsert(spark.range(5000).withColumn("value", F.lit(0)))
+    (large,) = table.log.folders()
+    for value in range(1, 6):
+        table.upsert(spark.range(1).withColumn("value", F.lit(value)), deleted=spark.range(value, value + 1))
+    assert rows_of(table.read(among=spark.range(7))) == [(0, 5), (6, 0)]
+    assert large in table.log.folders() and len(table.log.folders()) < 4
+
+
+@pytest.mark.parametrize(
+    ("stored", "expected"),
+    [("TIMESTAMP_NTZ '2023-08-01 23:30:00'", "08-01"), ("TIMESTAMP '2023-08-01 16:00:00Z'", "08-02")],
+)
+def test_days_stored_as_timestamps_are_accepted_only_on_request(spark, tables, tmp_path, stored, expected):
+    rows = Sources(spark, tables(store_daily=[counted("01-01", 5)])).store_daily
+    rows.withColumn("date_id", F.expr(stored)).write.parquet(str(tmp_path / "store_daily.parquet"))
+    with pytest.raises(SchemaMismatch, match="date_id is timestamp"):
+        Sources(spark, str(tmp_path)).check("store_daily")
+    lenient = Sources(spark, str(tmp_path), day_zone="Asia/Shanghai")
+    lenient.check("store_daily")
+    assert rows_of(lenient.store_daily, "date_id") == [(day(expected),)]
+
+
 def test_a_source_check_names_every_missing_and_mistyped_column(spark, tmp_path):
     spark.range(1).selectExpr("id AS member_detail_id", "'S1' AS eff_reg_store", "1 AS extra").write.parquet(
         str(tmp_path / "members.parquet")

@@ -1,7 +1,9 @@
 """Each streaming job is stopped between deliveries, and is handed its last batch a second time."""
 
+from datetime import timedelta
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -23,6 +25,7 @@ from tests.rows import (
 from tests.support import assert_rows, rows_of
 from tillmark import PublishedTable, Sources
 from tillmark.session import session_settings
+from tillmark.sinks.retention import Retention
 from tillmark.sources.feeds import read_feed
 from tillmark.streaming.audiences import TagAudiences
 from tillmark.streaming.contacts import HourlyContactAdds, ScanBursts
@@ -36,14 +39,16 @@ CALENDAR = [in_store("SUB1", "08-01", "08-05"), in_store("SUB1", "08-02", "08-05
 
 @pytest.fixture
 def deliver(spark, tmp_path: Path, monkeypatch):
-    """Runs a job once per delivery. On the last, it crashes right after its first write and is restarted."""
+    """Runs a job once per delivery. On the last, it crashes right after its first write of rows and is restarted."""
     landing = tmp_path / "landing"
     landing.mkdir()
-    write = PublishedTable.replace_partitions
+    write = PublishedTable._write
 
-    def write_then_crash(*arguments, **notes) -> None:
-        write(*arguments, **notes)
-        raise OSError("power cut")
+    def write_then_crash(table: PublishedTable, *arguments) -> None:
+        before = table.folders()
+        write(table, *arguments)
+        if table.folders() != before:
+            raise OSError("power cut")
 
     def run(start, table: str, deliveries: list[list[dict]], *static, **options) -> None:
         def catch_up() -> None:
@@ -53,7 +58,7 @@ def deliver(spark, tmp_path: Path, monkeypatch):
             write_table(landing / f"{number}.parquet", table, rows)
             if number == len(deliveries):
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
-                    patch.setattr(PublishedTable, "replace_partitions", write_then_crash)
+                    patch.setattr(PublishedTable, "_write", write_then_crash)
                     catch_up()
             catch_up()
 
@@ -112,7 +117,7 @@ def test_a_burst_is_found_across_deliveries_in_any_order(spark, deliver, target)
     anonymous = [contact_add("g", "08-01 10:00", unionId="") for _ in range(5)]
     much_later = contact_add("g", "12-01", unionId="u")
     job = ScanBursts(spark, target)
-    deliver(job.start, "event_log", [[much_later, *scans[2:], *anonymous], scans[:4]], max_disorder=None)
+    deliver(job.start, "event_log", [[much_later, *scans[2:], *anonymous], scans[:4]])
     assert rows_of(job.read()) == [("u", "OR1", at("08-01 10:00"), 5, at("08-01 10:00"), at("08-01 10:09:59"))]
 
 
@@ -195,8 +200,8 @@ def test_audiences_follow_each_persons_latest_change(spark, deliver, target):
         (EventIngest, ["event_log"], {}),
         (VisitorSessions, ["event_log"], {}),
         (RegistrationMatches, ["event_log"], {}),
-        (ScanBursts, ["event_log"], {"max_disorder": None, "min_adds": 1}),
-        (HourlyContactAdds, ["event_log", "campaign_calendar", "contact_tags"], {"max_disorder": None}),
+        (ScanBursts, ["event_log"], {"min_adds": 1}),
+        (HourlyContactAdds, ["event_log", "campaign_calendar", "contact_tags"], {}),
         (DailyCampaignSales, ["order_lines", "campaign_calendar"], {}),
         (MemberConversions, ["order_lines", "members", "campaign_calendar"], {}),
         (TagAudiences, ["tag_changes"], {"buckets": 4}),
@@ -213,3 +218,37 @@ def test_shuffled_deliveries_give_what_a_single_batch_gives(spark, tables, deliv
     deliver(in_parts.start, table, [messy[table][part::2] for part in range(2)], *static, **options)
     assert not at_once.read().isEmpty()
     assert_rows(in_parts.read(), at_once.read())
+
+
+@pytest.mark.parametrize(
+    ("job_type", "table", "stored", "arriving"),
+    [
+        (TagAudiences, "tag_changes", lambda n: tag_change(n, "red", "08-01"), lambda n: tag_change(n, "tan", "08-02")),
+        (VisitorSessions, "event_log", lambda n: event("view", n, "08-01"), lambda n: event("view", n, "08-01 00:10")),
+        (RegistrationMatches, "event_log", lambda n: registration(n, "08-01 00:10"), lambda n: contact_add(n, "08-01")),
+    ],
+)
+def test_a_small_batch_writes_few_rows_however_many_are_stored(spark, tmp_path, job_type, table, stored, arriving):
+    landing, job = tmp_path / "landing", job_type(spark, str(tmp_path / "target"))
+    landing.mkdir()
+
+    def rows_on_disk_after(name: str, rows: list[dict]) -> int:
+        write_table(landing / name, table, rows)
+        job.start(read_feed(spark, table, str(landing))).awaitTermination()
+        return sum(pq.read_metadata(file).num_rows for file in Path(job.target).rglob("*.parquet"))
+
+    before = rows_on_disk_after("1.parquet", [stored(f"p{number}") for number in range(20_000)])
+    after = rows_on_disk_after("2.parquet", [arriving(f"p{number}") for number in range(100)])
+    assert 100 <= after - before <= 300
+
+
+def test_retention_removes_replaced_loads_of_this_run_only(spark, tmp_path, target):
+    (tmp_path / "landing").mkdir()
+    tidy = TagAudiences(spark, target, retention=Retention(timedelta()))
+    for number, job in enumerate([TagAudiences(spark, target), tidy, tidy]):
+        write_table(tmp_path / "landing" / f"{number}.parquet", "tag_changes", [tag_change(str(number), "a", "08-01")])
+        job.start(read_feed(spark, "tag_changes", str(tmp_path / "landing"))).awaitTermination()
+        if number == 0:
+            of_earlier_run = PublishedTable(spark, f"{target}/audiences").folders()
+    assert PublishedTable(spark, f"{target}/audiences").unused_folders() == of_earlier_run
+    assert rows_of(tidy.read()) == [("a", 3, at("08-01"))]

@@ -3,7 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import date, datetime
+from datetime import date, datetime, timedelta
 from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.analytics import queries as analytics
 from tillmark.estimates import queries as estimates
 from tillmark.maintenance import queries as maintenance
+from tillmark.maintenance.compaction import read_compacted_log
 from tillmark.maintenance.incremental import merge_late_lines, refresh_traffic_days
 from tillmark.maintenance.nightly import refresh_reports, summarize_reports
 from tillmark.models import queries as models
@@ -20,8 +21,8 @@ from tillmark.quality import queries as quality
 from tillmark.run import Run
 from tillmark.scratch import scratch_scope
 from tillmark.session import session_builder
-from tillmark.sinks.catalog import expose_as_view
 from tillmark.sinks.published import PublishedTable
+from tillmark.sinks.retention import Retention
 from tillmark.sources.feeds import read_feed
 from tillmark.sources.tables import Sources
 from tillmark.streaming.audiences import TagAudiences
@@ -72,17 +73,21 @@ def _all_queries() -> dict[str, Callable[..., DataFrame]]:
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     run = Run(options.run_time, options.zone)
     print(f"Refreshing as of {run}. To resume after a stop, pass --run-time '{run.time}'.", flush=True)
-    refresh_reports(Sources(spark, options.sources), options.target, run)
+    sources = Sources(spark, options.sources, options.day_zone)
+    if options.compacted_log:
+        sources = sources.replacing(event_log=read_compacted_log(spark, options.compacted_log))
+    refresh_reports(sources, options.target, run)
     if options.database:
         for report in REPORTS:
-            table = PublishedTable(spark, f"{options.target}/{report.name}")
-            expose_as_view(table, f"{options.database}.{report.name}")
+            PublishedTable(spark, f"{options.target}/{report.name}").expose_as(f"{options.database}.{report.name}")
     summarize_reports(spark, options.target, run).show(truncate=False)
 
 
 def _update(spark: SparkSession, options: argparse.Namespace) -> None:
     run = Run(options.run_time, options.zone)
-    table = _UPDATES[options.report](Sources(spark, options.sources), options.target, run)
+    table = _UPDATES[options.report](Sources(spark, options.sources, options.day_zone), options.target, run)
+    if options.table:
+        table.expose_as(options.table)
     print(f"{table.path} holds the rows loaded through {table.notes['bookmark']['loaded_at']}.")
 
 
@@ -103,11 +108,10 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     job_type, feed_table, *static_tables = _STREAMS[options.name]
-    job = job_type(spark, options.target, options.period, options.every, options.state_partitions)
+    retention = None if options.keep_hours is None else Retention(timedelta(hours=options.keep_hours))
+    job = job_type(spark, options.target, options.period, options.every, options.state_partitions, retention)
     static = map(Sources(spark, options.sources).table, static_tables)
-    has_watermark = "max_disorder" in inspect.signature(job.start).parameters
-    settings = {"max_disorder": None} if options.unordered and has_watermark else {}
-    job.start(read_feed(spark, feed_table, options.feed), *static, **settings).awaitTermination()
+    job.start(read_feed(spark, feed_table, options.feed), *static).awaitTermination()
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -115,19 +119,23 @@ def _parser() -> argparse.ArgumentParser:
     batch.add_argument("--sources", required=True, help="folder holding <table>.parquet")
     batch.add_argument("--run-time", type=datetime.fromisoformat, help="wall-clock time of the run (default: now)")
     batch.add_argument("--zone", default="UTC", help="time zone that event days are reckoned in (default: UTC)")
+    reports = argparse.ArgumentParser(add_help=False, parents=[batch])
+    reports.add_argument("--day-zone", help="accept days stored as timestamps, and date instants in this zone")
 
     parser = argparse.ArgumentParser(prog="tillmark", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help="list the queries").set_defaults(command=None)
 
-    refresh = commands.add_parser("refresh", parents=[batch], help="rebuild and publish all four reports")
+    refresh = commands.add_parser("refresh", parents=[reports], help="rebuild and publish all four reports")
     refresh.add_argument("--target", required=True, help="folder of the published reports")
-    refresh.add_argument("--database", help="also point a view per report in this catalog database at them")
+    refresh.add_argument("--database", help="catalog database in which the reports can be read by name from now on")
+    refresh.add_argument("--compacted-log", help="read events from this target of event_log_compaction")
     refresh.set_defaults(command=_refresh)
 
-    update = commands.add_parser("update", parents=[batch], help="merge newly arrived rows into one report")
+    update = commands.add_parser("update", parents=[reports], help="merge newly arrived rows into one report")
     update.add_argument("report", choices=_UPDATES)
     update.add_argument("--target", required=True, help="folder of the published report")
+    update.add_argument("--table", help="catalog name under which the report can be read from now on")
     update.set_defaults(command=_update)
 
     query = commands.add_parser("query", parents=[batch], help="run one query")
@@ -145,6 +153,6 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--period", default="day", choices=("day", "week", "month"), help="span of a partition")
     stream.add_argument("--every", help="trigger interval such as '5 minutes' (default: catch up, then stop)")
     stream.add_argument("--state-partitions", type=int, help="parts of the state (default: the shuffle partitions)")
-    stream.add_argument("--unordered", action="store_true", help="files are not in arrival order; never expire state")
+    stream.add_argument("--keep-hours", type=float, help="remove files this long after replacing them (default: never)")
     stream.set_defaults(command=_stream)
     return parser

@@ -1,10 +1,16 @@
 """Small file operations on any storage that the Spark session can reach."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def without_wildcards(path: str) -> str:
+    """Spark reads paths as glob patterns, although it writes them literally."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
@@ -22,6 +28,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._system.exists(self._child(name))
 
+    def size_of(self, name: str) -> int:
+        """The bytes of a file, or of all files below a folder."""
+        return self._system.getContentSummary(self._child(name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
         try:

@@ -1,15 +1,18 @@
 """A copy of the event log without replays, laid out so that a job reads only the days and events it needs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import from_epoch, has_plausible_time
 from tillmark.sinks.published import PublishedTable
 
-# The key also stays in the files, because a folder name cannot hold every text unchanged.
+# A key's folder is the key itself where that is safe, and otherwise a tilde and its bytes in hexadecimal.
+# Keys too long for a file name share one folder.
+_KEY_FOLDER, _LONG_KEYS = "key_folder", "-long"
 _LAYOUT = {
     "event_date": "event_date",
-    "key_folder": r"CASE WHEN event_key RLIKE r'\A[\w.-]{1,100}\z' THEN event_key END",
+    _KEY_FOLDER: rf"""CASE WHEN octet_length(event_key) > 120 THEN '{_LONG_KEYS}'
+        WHEN event_key RLIKE r'\A[A-Za-z0-9][\w.-]*\z' THEN event_key ELSE concat('~', hex(event_key)) END""",
 }
 
 
@@ -27,6 +30,18 @@ def compact_event_log(event_log: DataFrame, target: str) -> PublishedTable:
     return table
 
 
+def read_compacted_log(spark: SparkSession, path: str) -> DataFrame:
+    """The compacted log, to pass to ``Sources`` as ``event_log``.
+
+    ``event_key`` is taken from the folder names, so any condition on it skips the other keys' files.
+    """
+    rows, folder = PublishedTable(spark, path).read(folder_names=[_KEY_FOLDER]), F.col(_KEY_FOLDER)
+    key = F.when(folder.startswith("~"), F.unhex(F.substr(folder, F.lit(2))).cast("string")).otherwise(folder)
+    has_long_key = folder.eqNullSafe(_LONG_KEYS)
+    named = rows.where(~has_long_key).withColumn("event_key", key)
+    return named.unionByName(rows.where(has_long_key)).drop(_KEY_FOLDER)
+
+
 def compaction_summary(compacted: DataFrame) -> DataFrame:
     """Events kept, replays dropped and the span of arrivals, per event date and key."""
     return compacted.groupBy("event_date", "event_key").agg(

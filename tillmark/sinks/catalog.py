@@ -1,11 +1,78 @@
-"""Catalog views over published tables, for those who read the reports with SQL."""
+"""External tables in the session's catalog that point at the current folders of a published table.
 
-from tillmark.sinks.published import PublishedTable
+Only catalog entries are changed here, after the rows have been written and committed. No file is
+moved or removed. A whole table switches to its new rows in one step, a partitioned one partition
+by partition.
+"""
 
+from collections.abc import Callable, Collection
 
-def expose_as_view(table: PublishedTable, view: str) -> None:
-    """Point a view at the current rows of an unpartitioned table, in one step. Repeat it after each write."""
-    if table.is_partitioned:
-        raise ValueError(f"{table.path} is spread over partitions; read it through PublishedTable.")
-    (folder,) = table.folders()
-    table.spark.sql(f"CREATE OR REPLACE VIEW {view} AS SELECT * FROM parquet.`{folder.replace('`', '``')}`")
+from pyspark.sql import SparkSession
+
+from tillmark.sources.schemas import Schema, SchemaMismatch, ddl
+
+# What Spark names the folder of a null partition.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
+_VERSION_PROPERTY = "tillmark.version"
+
+
+def check_catalog_columns(spark: SparkSession, name: str, columns: Schema) -> None:
+    """Refuse an existing table whose column names, order or types differ."""
+    if spark.catalog.tableExists(name) and (found := spark.table(name).dtypes) != list(columns.items()):
+        raise SchemaMismatch(f"{name} has columns ({ddl(dict(found))}), not ({ddl(columns)}).")
+
+
+def point_table(spark: SparkSession, name: str, columns: Schema, folder: str) -> None:
+    """Let the Parquet table ``name``, which is created if it is absent, read ``folder``."""
+    if not spark.catalog.tableExists(name):
+        spark.sql(f"CREATE TABLE {name} ({ddl(columns)}) USING parquet LOCATION {_quoted(folder)}")
+        return
+    details = {row.col_name: row.data_type for row in spark.sql(f"DESCRIBE EXTENDED {name}").collect()}
+    if details.get("Provider", "").lower() != "parquet" or "# Partition Information" in details:
+        raise SchemaMismatch(f"{name} exists, but is not an unpartitioned Parquet table.")
+    spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(folder)}")
+
+
+def point_partitions(
+    spark: SparkSession,
+    name: str,
+    columns: Schema,
+    partition: Schema,
+    root: str,
+    version: int,
+    folders_at: Callable[[int], Collection[str]],
+) -> None:
+    """Let ``name`` read the ``<column>=<value>`` folders of a version. Only partitions that changed are touched.
+
+    Spark puts a partition column last, so the table is ``<name>_partitions``, and ``name`` a view of
+    it with the declared columns. The table records its version last, so a stopped call can be repeated.
+    """
+    (column,), table = partition, f"{name}_partitions"
+    folders = {folder.rpartition("=")[2]: folder for folder in folders_at(version)}
+    if len(folders) < len(folders_at(version)):
+        raise ValueError(f"{name} cannot be a catalog table, because rows are appended to its partitions.")
+
+    def spec(value: str) -> str:
+        return f"PARTITION (`{column}` = {'null' if value == NULL_PARTITION else _quoted(value)})"
+
+    definition = f"({ddl(columns | partition)}) USING parquet PARTITIONED BY (`{column}`) LOCATION {_quoted(root)}"
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {definition}")
+    if spark.catalog.getTable(table).tableType != "EXTERNAL":
+        raise SchemaMismatch(f"{table} exists, but is not an external table.")
+    known = {row[0].partition("=")[2] for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {table}").collect())
+    unchanged = set(folders_at(int(properties.get(_VERSION_PROPERTY, 0))))
+    for value, folder in folders.items():
+        if value in known and folder not in unchanged:
+            spark.sql(f"ALTER TABLE {table} {spec(value)} SET LOCATION {_quoted(folder)}")
+    if added := [f"{spec(value)} LOCATION {_quoted(folders[value])}" for value in folders.keys() - known]:
+        spark.sql(f"ALTER TABLE {table} ADD {' '.join(added)}")
+    if emptied := known - folders.keys():
+        spark.sql(f"ALTER TABLE {table} DROP {', '.join(map(spec, emptied))}")
+    spark.sql(f"ALTER TABLE {table} SET TBLPROPERTIES ('{_VERSION_PROPERTY}' = '{version}')")
+    spark.sql(f"CREATE OR REPLACE VIEW {name} AS SELECT {', '.join(f'`{shown}`' for shown in columns)} FROM {table}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -7,22 +7,24 @@ A table has one writer at a time. Folders of earlier loads are left for readers
 """
 
 import json
-import re
-from collections import Counter
-from collections.abc import Collection, Mapping
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillmark.files import Folder, OwnFolder
+from tillmark.files import Folder, OwnFolder, without_wildcards
 from tillmark.functions.ids import row_hash
 from tillmark.session import shuffle_partitions
+from tillmark.sinks.catalog import NULL_PARTITION, check_catalog_columns, point_partitions, point_table
+from tillmark.sinks.retention import Retention
 from tillmark.sources.schemas import SchemaMismatch, ddl
 
 _LOAD_PREFIX = "load="
 _MAX_LOADS_PER_PARTITION = 32
-_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_NAME_PREFIX = "table-"
 
 
 @dataclass(frozen=True)
@@ -42,11 +44,6 @@ def _partition_of(folder: str) -> str:
     return folder.rpartition("=")[2]
 
 
-def _without_wildcards(path: str) -> str:
-    """Spark reads paths as glob patterns, although it writes them literally."""
-    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
-
-
 class PublishedTable:
     """The table at ``path``, as of when it was opened or last written through this object.
 
@@ -59,10 +56,18 @@ class PublishedTable:
     there, so that the rows and the record of having written them cannot disagree.
     """
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Mapping[str, str] | None = None) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: Mapping[str, str] | None = None,
+        retention: Retention | None = None,
+    ) -> None:
         self.spark = spark
         self.path = path.rstrip("/")
         self._commits = Folder(spark, f"{self.path}/_commits")
+        self._names = Folder(spark, f"{self.path}/_catalog")
+        self._retention = retention
         self._current = self._latest_commit()
         self._partition_by = dict(partition_by or {})
 
@@ -75,10 +80,6 @@ class PublishedTable:
     def notes(self) -> dict:
         return dict(self._current.notes)
 
-    @property
-    def is_partitioned(self) -> bool:
-        return bool(self._current.partition_by)
-
     def folders(self, partitions: Collection[str] | None = None) -> list[str]:
         """The Parquet folders that hold the current rows, of all partitions or only some."""
         return [
@@ -89,8 +90,7 @@ class PublishedTable:
 
     def unused_folders(self) -> list[str]:
         """Loads that the table does not refer to. Jobs that are running now may still be using them."""
-        used = {folder.partition("/")[0] for folder in self._current.folders}
-        loads = Folder(self.spark, self.path).names(_LOAD_PREFIX)
+        used, loads = self._used_loads(), Folder(self.spark, self.path).names(_LOAD_PREFIX)
         return [f"{self.path}/{load}" for load in loads if load not in used]
 
     def partitions(self) -> set[str]:
@@ -100,15 +100,18 @@ class PublishedTable:
         """The partitions that ``rows`` belong in: one short text per day or bucket."""
         expression = next(iter(self._partial_layout().values()))
         values = rows.select(F.expr(expression).cast("string").alias("value")).distinct()
-        return {row.value or _NULL_PARTITION for row in values.collect()}
+        return {row.value or NULL_PARTITION for row in values.collect()}
 
-    def read(self, partitions: Collection[str] | None = None) -> DataFrame:
-        """The current rows, of all partitions or only some."""
-        if not self.version:
-            raise FileNotFoundError(f"No table has been published at {self.path}.")
-        columns = self._current.columns
-        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
-        return reader.parquet(*map(_without_wildcards, self.folders(partitions))).select(*columns)
+    def read(self, partitions: Collection[str] | None = None, folder_names: Collection[str] = ()) -> DataFrame:
+        """The current rows, of all partitions or only some. ``folder_names`` adds those of the layout as text."""
+        return self._read(self.folders(partitions), self._published().columns | dict.fromkeys(folder_names, "string"))
+
+    def expose_as(self, name: str) -> None:
+        """Make the rows readable as a table of the session's catalog. Every later write, once committed, updates it."""
+        check_catalog_columns(self.spark, name, self._published().columns)
+        self._update_catalog(name)
+        if name not in self._catalog_names():
+            self._names.create_text(_NAME_PREFIX + quote(name, safe=""), "")
 
     def create_or_replace(self, rows: DataFrame, **notes) -> None:
         """Replace the columns, the layout and the rows, whatever the table held before."""
@@ -125,12 +128,14 @@ class PublishedTable:
         kept = [folder for folder in self._current.folders if _partition_of(folder) not in partitions]
         self._write(rows, self._partial_layout(), kept, notes)
 
-    def append(self, rows: DataFrame, **notes) -> None:
-        """Add rows. A partition that has piled up many loads is rewritten with them as one."""
-        loads = Counter(map(_partition_of, self._current.folders))
-        scattered = {partition for partition, count in loads.items() if count >= _MAX_LOADS_PER_PARTITION}
+    def append(self, rows: DataFrame, compact: Callable[[DataFrame], DataFrame] | None = None, **notes) -> None:
+        """Add rows. Small loads that have piled up in a partition are rewritten with them, reduced by ``compact``."""
         self._check_columns(rows)
-        self.replace_partitions(rows.union(self.read(scattered)) if scattered else rows, scattered, **notes)
+        if scattered := set(self._scattered_folders()):
+            piled = self._read([f"{self.path}/{folder}" for folder in scattered], self._current.columns)
+            rows = rows.union(compact(piled) if compact else piled)
+        kept = [folder for folder in self._current.folders if folder not in scattered]
+        self._write(rows, self._partial_layout(), kept, notes)
 
     def _partial_layout(self) -> dict[str, str]:
         layout = self._current.partition_by if self.version else self._partition_by
@@ -146,6 +151,9 @@ class PublishedTable:
 
     def _write(self, rows: DataFrame, layout: dict[str, str], kept: list[str] | None, notes: dict) -> None:
         """Commit ``rows`` together with the folders ``kept``, which is None when all rows are written."""
+        catalog_names = self._catalog_names()
+        for name in catalog_names:
+            check_catalog_columns(self.spark, name, dict(rows.dtypes))
         load = OwnFolder(self.spark, self.path, _LOAD_PREFIX)
         try:
             _clustered(rows, layout, is_whole=kept is None).write.partitionBy(*layout).parquet(load.path)
@@ -159,6 +167,51 @@ class PublishedTable:
         commit = _Commit(self.version + 1, dict(rows.dtypes), layout, (kept or []) + written, notes)
         self._commits.create_text(_commit_name(commit.version), json.dumps(asdict(commit), indent=1))
         self._current = commit
+        for name in catalog_names:
+            self._update_catalog(name)
+        if self._retention:
+            self._retention.record(self.path, load, self._used_loads())
+
+    def _used_loads(self) -> set[str]:
+        return {folder.partition("/")[0] for folder in self._current.folders}
+
+    def _read(self, folders: list[str], columns: Mapping[str, str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(columns)).option("basePath", self.path)
+        return reader.parquet(*map(without_wildcards, folders)).select(*columns)
+
+    def _catalog_names(self) -> list[str]:
+        return [unquote(marker.removeprefix(_NAME_PREFIX)) for marker in self._names.names(_NAME_PREFIX)]
+
+    def _update_catalog(self, name: str) -> None:
+        columns, layout = self._current.columns, self._current.partition_by
+        if not layout:
+            point_table(self.spark, name, columns, *self.folders())
+            return
+        if len(layout) > 1:
+            raise ValueError(f"{self.path} cannot be a catalog table, because its folders are nested.")
+
+        def folders_at(version: int) -> list[str]:
+            return [f"{self.path}/{folder}" for folder in self._commit(version).folders]
+
+        partition = dict(self.read(()).selectExpr(*(f"{value} AS `{key}`" for key, value in layout.items())).dtypes)
+        point_partitions(self.spark, name, columns, partition, self.path, self.version, folders_at)
+
+    def _published(self) -> _Commit:
+        if not self.version:
+            raise FileNotFoundError(f"No table has been published at {self.path}.")
+        return self._current
+
+    def _scattered_folders(self) -> list[str]:
+        """The small loads of partitions that have many. One that outweighs all later ones together stays as it is."""
+        by_partition, scattered = defaultdict(list), []
+        for folder in self._current.folders:
+            by_partition[_partition_of(folder)].append(folder)
+        for folders in by_partition.values():
+            if len(folders) >= _MAX_LOADS_PER_PARTITION:
+                sizes = list(map(Folder(self.spark, self.path).size_of, folders))
+                first = next((index for index, size in enumerate(sizes) if size <= sum(sizes[index + 1 :])), 0)
+                scattered += folders[first:]
+        return scattered
 
     def _latest_commit(self) -> _Commit:
         """Commits are numbered without gaps, so the newest is found by bisection, without a listing."""
@@ -168,7 +221,10 @@ class PublishedTable:
         while beyond - known > 1:
             middle = (known + beyond) // 2
             known, beyond = (middle, beyond) if self._commits.has(_commit_name(middle)) else (known, middle)
-        return _Commit(**json.loads(self._commits.read_text(_commit_name(known)))) if known else _Commit()
+        return self._commit(known)
+
+    def _commit(self, version: int) -> _Commit:
+        return _Commit(**json.loads(self._commits.read_text(_commit_name(version)))) if version else _Commit()
 
 
 def _clustered(rows: DataFrame, layout: Mapping[str, str], is_whole: bool) -> DataFrame:

@@ -79,6 +79,15 @@ SOURCE_SCHEMAS: dict[str, Schema] = {
         "changed_at": "timestamp_ntz",
         "received_at": "timestamp_ntz",
     },
+    "campaign_invitations": {
+        "invitation_id": "bigint",
+        "event_name": "string",
+        "sub_event_name": "string",
+        "crm_member_id": "string",
+        "drawn_on": "date",
+        "arm": "string",
+        "contact_route": "string",
+    },
 }
 
 

@@ -2,8 +2,10 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tillmark.functions.clock import from_epoch
 from tillmark.sources.schemas import SOURCE_SCHEMAS, SchemaMismatch, ddl, unmet_columns
 
 
@@ -16,6 +18,9 @@ class Sources:
 
     A table's files are listed on first use, so all steps of a job see the same rows. Make a new
     object to see files that arrived since.
+
+    Days must be stored as dates, unless ``day_zone`` is given. Days stored as timestamps are then cut
+    to their date: wall-clock times as they stand, and instants as seen in that zone.
     """
 
     campaign_calendar = _table("campaign_calendar")
@@ -27,31 +32,36 @@ class Sources:
     identities = _table("identities")
     contact_tags = _table("contact_tags")
     tag_changes = _table("tag_changes")
+    campaign_invitations = _table("campaign_invitations")
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, **frames: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, day_zone: str | None = None, **frames: DataFrame
+    ) -> None:
         unknown = sorted(set(frames) - set(SOURCE_SCHEMAS))
         if unknown:
             raise LookupError(f"Not a source table: {', '.join(unknown)}.")
         self.spark = spark
         self._folder = folder
+        self._day_zone = day_zone
         self._given = frames
         self._opened: dict[str, DataFrame] = {}
 
     @classmethod
-    def from_catalog(cls, spark: SparkSession, **table_names: str) -> "Sources":
+    def from_catalog(cls, spark: SparkSession, day_zone: str | None = None, **table_names: str) -> "Sources":
         """Read catalog tables, as in ``Sources.from_catalog(spark, members="crm.members")``."""
-        return cls(spark, **{source: spark.table(name) for source, name in table_names.items()})
+        return cls(spark, None, day_zone, **{source: spark.table(name) for source, name in table_names.items()})
 
     def replacing(self, **frames: DataFrame) -> "Sources":
         """The same sources with some tables swapped for DataFrames."""
-        return Sources(self.spark, self._folder, **{**self._given, **frames})
+        return Sources(self.spark, self._folder, self._day_zone, **{**self._given, **frames})
 
     def table(self, name: str) -> DataFrame:
-        """The declared columns of one table. Nothing is inferred from the files."""
-        if name in self._given:
-            return self._given[name].select(*SOURCE_SCHEMAS[name])
+        """The declared columns of one table."""
         if name not in self._opened:
-            self._opened[name] = self.spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(self._path(name))
+            if name in self._given or self._day_zone:
+                self._opened[name] = self._as_stored(name).select(*SOURCE_SCHEMAS[name])
+            else:
+                self._opened[name] = self.spark.read.schema(ddl(SOURCE_SCHEMAS[name])).parquet(self._path(name))
         return self._opened[name]
 
     def check(self, *names: str) -> None:
@@ -66,8 +76,20 @@ class Sources:
             raise SchemaMismatch("; ".join(problems))
 
     def _problems(self, name: str) -> list[str]:
+        found = dict(self._as_stored(name).dtypes)
+        return [f"{name}.{unmet}" for unmet in unmet_columns(SOURCE_SCHEMAS[name], found)]
+
+    def _as_stored(self, name: str) -> DataFrame:
         stored = self._given[name] if name in self._given else self.spark.read.parquet(self._path(name))
-        return [f"{name}.{unmet}" for unmet in unmet_columns(SOURCE_SCHEMAS[name], dict(stored.dtypes))]
+        if not self._day_zone:
+            return stored
+        days = [(column, kind) for column, kind in stored.dtypes if SOURCE_SCHEMAS[name].get(column) == "date"]
+        return stored.withColumns({column: self._day_of(column, kind) for column, kind in days})
+
+    def _day_of(self, column: str, kind: str) -> Column:
+        if kind == "timestamp":
+            return from_epoch(F.unix_seconds(column), self._day_zone).cast("date")
+        return F.col(column).cast("date") if kind == "timestamp_ntz" else F.col(column)
 
     def _path(self, name: str) -> str:
         if self._folder is None:

@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.maintenance.tag_table import DEFAULT_BUCKETS, TagTable
-from tillmark.plans.tags import TAG
+from tillmark.functions.ids import holds
+from tillmark.maintenance.tag_table import DEFAULT_BUCKETS
+from tillmark.operators.joins import lookup_join
+from tillmark.plans.tags import TAG, is_valid_change, latest_states, living, states_from_changes
+from tillmark.scratch import materialize
+from tillmark.sinks.keyed import KeyedTable
+from tillmark.sinks.merge import by_bucket, merge_into
 from tillmark.sinks.published import PublishedTable
-from tillmark.streaming.live import LiveJob
+from tillmark.streaming.live import LiveJob, first_write_notes
 
 
 class TagAudiences(LiveJob):
     """Keeps each person's latest change, whatever the order of arrival, and counts the holders of each tag.
 
-    The tags are recounted after every batch, because the latest change among a tag's holders
-    cannot be corrected from the batch alone when that holder leaves.
+    A batch appends the states that it changes and corrects the counts by the difference. A tag's
+    holders are gone through only when the one with its latest change leaves and no later one joins.
+    Invalid changes are set aside in ``invalid_changes``.
     """
 
     def start(self, tag_changes: DataFrame, buckets: int = DEFAULT_BUCKETS) -> StreamingQuery:
         def merge(batch: DataFrame) -> None:
-            people = TagTable(self.spark, self.target, buckets)
-            people.merge_changes(batch)
-            holders = people.read().dropna(subset=TAG).groupBy(TAG)
-            self._audiences().replace_rows(
-                holders.agg(F.count("*").alias("people"), F.max("updated_at").alias("latest_change"))
-            )
+            invalid = batch.where(~is_valid_change())
+            merge_into(self._table("invalid_changes", "received_at"), invalid, DataFrame.distinct)
+            log = PublishedTable(self.spark, f"{self.target}/people", by_bucket("union_id", buckets), self.retention)
+            self._apply(states_from_changes(batch), KeyedTable(log, ["union_id"]))
 
         return self._start(tag_changes, merge)
 
@@ -32,4 +36,48 @@ class TagAudiences(LiveJob):
         return self._audiences().read()
 
     def _audiences(self) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.target}/audiences")
+        return PublishedTable(self.spark, f"{self.target}/audiences", retention=self.retention)
+
+    def _apply(self, states: DataFrame, people: KeyedTable) -> None:
+        before = states.limit(0)
+        if people.log.version:
+            before = materialize(people.read(people.log.partitions_of(states), states.select("union_id")), "states")
+        changed = materialize(latest_states(before.unionByName(states)).subtract(before), "states")
+        audiences = self._audiences()
+        if notes := first_write_notes(audiences, people.log):
+            counted = _audiences_of(changed)
+            if audiences.version:
+                left = _audiences_of(before.join(changed, "union_id", "left_semi"))
+                counted = _corrected(audiences.read(), counted, left, people, changed)
+            audiences.replace_rows(counted, **notes)
+        people.upsert(changed)
+
+
+def _audiences_of(states: DataFrame) -> DataFrame:
+    holders = living(states).dropna(subset=TAG).groupBy(TAG)
+    return holders.agg(F.count("*").alias("people"), F.max("updated_at").alias("latest_change"))
+
+
+def _corrected(
+    stored: DataFrame, joined: DataFrame, left: DataFrame, people: KeyedTable, changed: DataFrame
+) -> DataFrame:
+    """The stored audiences with those who ``joined`` and without those who ``left``."""
+    sides = stored.join(joined.toDF(TAG, "joiners", "last_joined"), TAG, "full")
+    sides = sides.join(left.toDF(TAG, "leavers", "last_left"), TAG, "left").fillna(0)
+    is_overtaken = holds(F.col("last_joined") >= F.col("latest_change"))
+    is_unknown = holds(F.col("last_left") == F.col("latest_change")) & ~is_overtaken
+    counted = sides.select(
+        TAG,
+        (F.col("people") + F.col("joiners") - F.col("leavers")).alias("people"),
+        F.when(is_unknown, F.col("last_joined")).otherwise(F.greatest("latest_change", "last_joined")).alias("latest"),
+        is_unknown.alias("is_unknown"),
+    )
+    counted = materialize(counted.where(F.col("people") > 0), "audiences")
+
+    unknown = counted.where("is_unknown").select(TAG)
+    if not unknown.isEmpty():
+        ever_held = lookup_join(people.log.read(), unknown, [TAG], "left_semi").select("union_id")
+        unchanged = materialize(ever_held.distinct().join(changed, "union_id", "left_anti"), "holders")
+        staying = _audiences_of(people.read(among=unchanged)).drop("people")
+        counted = counted.join(staying, TAG, "left").withColumn("latest", F.greatest("latest", "latest_change"))
+    return counted.select(TAG, "people", F.col("latest").alias("latest_change"))

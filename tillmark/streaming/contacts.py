@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.clock import from_epoch, is_timely
+from tillmark.functions.clock import from_epoch, is_timely, seconds_between
 from tillmark.functions.payload import with_payload_fields
 from tillmark.operators.calendar import campaign_windows, with_label_set
 from tillmark.operators.joins import lookup_join
@@ -14,9 +14,12 @@ from tillmark.plans.events import AT_SCANNED_STORE
 from tillmark.plans.people import stand_tag_sets
 from tillmark.scratch import materialize
 from tillmark.sinks.merge import keep_greatest, merge_into
-from tillmark.streaming.live import DEFAULT_DISORDER, LiveJob, without_replays
+from tillmark.streaming.live import LiveJob, first_write_notes, not_yet_in, partitions_around
 from tillmark.vocabulary import CONTACT_ADD, IN_STORE, OFF_SITE, VENUES
 
+_BURST = ("unionId", "store", "window_start")
+_BURST_STEP = timedelta(minutes=5)
+
 
 class HourlyContactAdds(LiveJob):
     """Timely contact adds per sub-campaign, venue and UTC hour.
@@ -25,69 +28,73 @@ class HourlyContactAdds(LiveJob):
     the store. Unlike in the nightly report, the person's other adds play no part.
     """
 
-    def start(
-        self,
-        event_log: DataFrame,
-        calendar: DataFrame,
-        contact_tags: DataFrame,
-        max_disorder: timedelta | None = DEFAULT_DISORDER,
-    ) -> StreamingQuery:
-        windows = campaign_windows(calendar, *VENUES, named="sub_event_name")
-        windows = windows.withColumn("venue", F.struct("sub_event_name", "event_store_type", "wecom_tag"))
-        adds = _distinct_adds(event_log, max_disorder).withColumn("utc_time", from_epoch(F.col("event_time")))
-        adds = with_label_set(adds, windows, AT_SCANNED_STORE, "utc_time", "venue", "venues")
-        adds = adds.withColumn("sub_event_name", F.explode(F.array_distinct("venues.sub_event_name")))
-        tags = materialize(stand_tag_sets(contact_tags, calendar, "unionId"), "tags")
-        counts = (
-            lookup_join(adds, tags, ["unionId"], "left")
-            .withColumn("event_store_type", _credited_venue())
-            .dropna(subset="event_store_type")
-            .groupBy("sub_event_name", "event_store_type", F.window("happened_at", "1 hour"))
-            .agg(F.count("*").alias("adds"))
-            .select("sub_event_name", "event_store_type", _window_start().alias("hour_start"), "adds")
-        )
-        return self._start(counts, self._merge, "update")
+    def start(self, event_log: DataFrame, calendar: DataFrame, contact_tags: DataFrame) -> StreamingQuery:
+        tags = materialize(stand_tag_sets(contact_tags, calendar, "unionId").where(F.size("tags_held") > 0), "tags")
+
+        def merge(batch: DataFrame) -> None:
+            counts, seen = self._table("counts", "hour_start"), self._table("seen", "event_time")
+            fresh = materialize(not_yet_in(seen, batch), "fresh-adds")
+            if notes := first_write_notes(counts, seen):
+                merge_into(counts, materialize(_hourly_counts(fresh, calendar, tags), "counts"), _summed, **notes)
+            seen.append(fresh.select("event_id", "event_time"))
+
+        return self._start(_timely_adds(event_log), merge)
 
     def read(self) -> DataFrame:
         return self._table("counts", "hour_start").read()
 
-    def _merge(self, counts: DataFrame) -> None:
-        latest = keep_greatest("sub_event_name", "event_store_type", "hour_start")
-        merge_into(self._table("counts", "hour_start"), counts, latest)
-
 
 class ScanBursts(LiveJob):
-    """Ten-minute windows, one starting every five, in which one person scanned again and again at one store."""
-
-    def start(
-        self, event_log: DataFrame, min_adds: int = 5, max_disorder: timedelta | None = DEFAULT_DISORDER
-    ) -> StreamingQuery:
-        bursts = (
-            _distinct_adds(event_log, max_disorder)
-            .where((F.col("unionId") != "") & (F.col("store_codes") != ""))
-            .withColumn("store", F.upper("store_codes"))
-            .groupBy("unionId", "store", F.window("happened_at", "10 minutes", "5 minutes"))
-            .agg(
-                F.count("*").alias("adds"),
-                from_epoch(F.min("event_time")).alias("first_time"),
-                from_epoch(F.max("event_time")).alias("last_time"),
+    """Ten-minute windows, one starting every five, in which one person scanned again and again at one store.
+
+    Scans are stored once each, and the windows that a batch touches are counted again from them.
+    """
+
+    def start(self, event_log: DataFrame, min_adds: int = 5) -> StreamingQuery:
+        def merge(batch: DataFrame) -> None:
+            scans, alerts = self._table("scans", "event_time"), self._table("alerts", "window_start")
+            scans.append(not_yet_in(scans, batch))
+            nearby = scans.read(partitions_around(scans, batch, "event_time", -2 * _BURST_STEP, 2 * _BURST_STEP))
+            touched = _in_burst_windows(batch).select(*_BURST)
+            bursts = (
+                lookup_join(_in_burst_windows(nearby), touched, _BURST, "left_semi", skew_probe=nearby)
+                .groupBy(*_BURST)
+                .agg(
+                    F.count("*").alias("adds"),
+                    F.min("event_time").alias("first_time"),
+                    F.max("event_time").alias("last_time"),
+                )
             )
-            .where(F.col("adds") >= min_adds)
-            .select("unionId", "store", _window_start().alias("window_start"), "adds", "first_time", "last_time")
-        )
-        return self._start(bursts, self._merge, "update")
+            merge_into(alerts, materialize(bursts.where(F.col("adds") >= min_adds), "bursts"), keep_greatest(*_BURST))
+
+        adds = _timely_adds(event_log).where((F.col("unionId") != "") & (F.col("store_codes") != ""))
+        return self._start(adds.withColumn("store", F.upper("store_codes")).drop("store_codes"), merge)
 
     def read(self) -> DataFrame:
         return self._table("alerts", "window_start").read()
 
-    def _merge(self, bursts: DataFrame) -> None:
-        merge_into(self._table("alerts", "window_start"), bursts, keep_greatest("unionId", "store", "window_start"))
 
-
-def _distinct_adds(event_log: DataFrame, max_disorder: timedelta | None) -> DataFrame:
+def _timely_adds(event_log: DataFrame) -> DataFrame:
     timely = event_log.where((F.col("event_key") == CONTACT_ADD) & is_timely())
-    adds = with_payload_fields(timely.select("event_id", "event_time", "attributes"), ["store_codes", "unionId"])
-    return without_replays(adds, max_disorder)
+    timed = timely.select("event_id", from_epoch(F.col("event_time")).alias("event_time"), "attributes")
+    return with_payload_fields(timed, ["store_codes", "unionId"])
+
+
+def _hourly_counts(adds: DataFrame, calendar: DataFrame, tags: DataFrame) -> DataFrame:
+    windows = campaign_windows(calendar, *VENUES, named="sub_event_name")
+    windows = windows.withColumn("venue", F.struct("sub_event_name", "event_store_type", "wecom_tag"))
+    placed = with_label_set(adds, windows, AT_SCANNED_STORE, "event_time", "venue", "venues")
+    placed = placed.withColumn("sub_event_name", F.explode(F.array_distinct("venues.sub_event_name")))
+    return _summed(
+        lookup_join(placed, tags, ["unionId"], "left", skew_probe=adds)
+        .withColumn("event_store_type", _credited_venue())
+        .dropna(subset="event_store_type")
+        .withColumns({"hour_start": _floor(timedelta(hours=1)), "adds": F.lit(1)})
+    )
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("sub_event_name", "event_store_type", "hour_start").agg(F.sum("adds").alias("adds"))
 
 
 def _credited_venue() -> Column:
@@ -98,5 +105,11 @@ def _credited_venue() -> Column:
     return F.when(F.arrays_overlap(stand_tags, "tags_held"), OFF_SITE).when(store_is_open, IN_STORE)
 
 
-def _window_start() -> Column:
-    return from_epoch(F.unix_seconds("window.start"))
+def _in_burst_windows(scans: DataFrame) -> DataFrame:
+    return scans.withColumn("window_start", F.explode(F.array(_floor(_BURST_STEP), _floor(_BURST_STEP) - _BURST_STEP)))
+
+
+def _floor(step: timedelta) -> Column:
+    """``event_time`` rounded down to a whole number of steps."""
+    seconds = seconds_between(from_epoch(F.lit(0)), F.col("event_time"))
+    return from_epoch(seconds - F.pmod(seconds, F.lit(int(step.total_seconds()))))

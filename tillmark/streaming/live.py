@@ -9,13 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillmark.functions.clock import MAX_DELIVERY_DELAY
 from tillmark.scratch import materialize, scratch_scope
 from tillmark.session import session_settings, shuffle_partitions
 from tillmark.sinks.merge import by_period
 from tillmark.sinks.published import PublishedTable
-
-DEFAULT_DISORDER = timedelta(hours=24)
+from tillmark.sinks.retention import Retention
 
 
 @dataclass(frozen=True)
@@ -25,7 +23,11 @@ class LiveJob(ABC):
     Spark may hand over the last batch again after a stop. Every job merges its batches so
     that this changes nothing, which makes its results exactly-once. With no ``trigger_interval``
     the job works off what has arrived and then stops. ``state_partitions`` is fixed by the first
-    start, and is by default the session's number of shuffle partitions.
+    start, and is by default the session's number of shuffle partitions. With a ``retention``, the
+    job removes the files that it has written and replaced again.
+
+    Rows may come in any order and however late. There is no watermark: what a job must remember of
+    past events is in its tables, of which a batch reads only the partitions that it concerns.
     """
 
     spark: SparkSession
@@ -33,19 +35,22 @@ class LiveJob(ABC):
     period: str = "day"
     trigger_interval: str | None = None
     state_partitions: int | None = None
+    retention: Retention | None = None
 
     @abstractmethod
     def read(self) -> DataFrame:
         """The result so far."""
 
     def _table(self, name: str, time: str) -> PublishedTable:
-        return PublishedTable(self.spark, f"{self.target}/{name}", by_period(time, self.period))
+        return PublishedTable(self.spark, f"{self.target}/{name}", by_period(time, self.period), self.retention)
 
     def _start(self, stream: DataFrame, merge: Callable[[DataFrame], None], mode: str = "append") -> StreamingQuery:
         def handle(batch: DataFrame, _: int) -> None:
             # A batch is used several times, and would otherwise be recomputed for each.
             with scratch_scope():
                 merge(materialize(batch, "batch", reader=self.spark))
+            if self.retention:
+                self.retention.sweep()
 
         trigger = {"processingTime": self.trigger_interval} if self.trigger_interval else {"availableNow": True}
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle).trigger(**trigger)
@@ -54,24 +59,10 @@ class LiveJob(ABC):
             return writer.start(checkpointLocation=f"{self.target}/_checkpoint")
 
 
-def without_replays(timely_events: DataFrame, max_disorder: timedelta | None) -> DataFrame:
-    """Pass each timely event once, with its time as the watermarked instant ``happened_at``.
-
-    A timely event is at most 72 hours behind its arrival, so none is dropped as long as the feed
-    departs from arrival order by less than ``max_disorder``. For a backlog in arbitrary order pass
-    None: no state is then ever given up.
-    """
-    events = timely_events.withColumn("happened_at", F.timestamp_seconds("event_time"))
-    if max_disorder is not None:
-        patience = int((MAX_DELIVERY_DELAY + max_disorder).total_seconds()) + 1
-        events = events.withWatermark("happened_at", f"{patience} seconds")
-    return events.dropDuplicates(["event_id", "happened_at"])
-
-
 def not_yet_in(table: PublishedTable, events: DataFrame) -> DataFrame:
-    """The distinct ``events`` that a table partitioned by ``received_at`` does not hold yet.
+    """The distinct ``events`` that a table partitioned by one of their times does not hold yet.
 
-    A replay carries its first arrival time, so however late it comes, only that partition is read.
+    A replay carries the times of the first delivery, so however late it comes, only that partition is read.
     """
     if not table.version:
         return events.distinct()
@@ -79,3 +70,18 @@ def not_yet_in(table: PublishedTable, events: DataFrame) -> DataFrame:
     # Narrowing first lets a small batch be broadcast, so that the stored days are not shuffled.
     known = stored.join(events.select("event_id").distinct(), "event_id", "left_semi")
     return events.distinct().join(known, "event_id", "left_anti").select(*events.columns)
+
+
+def first_write_notes(first: PublishedTable, second: PublishedTable) -> dict | None:
+    """For a batch that is written to two tables in turn, the notes to commit with the first.
+
+    None means that an earlier attempt stopped between the two writes, so that only the second is left.
+    """
+    notes = {"precedes_version": second.version + 1}
+    return None if first.notes == notes else notes
+
+
+def partitions_around(table: PublishedTable, rows: DataFrame, time: str, *shifts: timedelta) -> set[str]:
+    """The partitions of the rows' ``time``, and of that time moved by each of some shifts shorter than a day."""
+    times = F.array(time, *(F.col(time) + shift for shift in shifts))
+    return table.partitions_of(rows.select(F.explode(times).alias(time)))

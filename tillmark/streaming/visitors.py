@@ -1,7 +1,7 @@
 """Live visits, and the contact add behind each registration.
 
 Both results are complete after every batch, with open visits and unmatched registrations in them,
-and are corrected when a late event arrives. Events may come in any order.
+and are corrected when a late event arrives. A batch recomputes only its own tracking ids.
 """
 
 from datetime import timedelta
@@ -13,16 +13,17 @@ from pyspark.sql.streaming import StreamingQuery
 from tillmark.functions.clock import from_epoch, is_timely, seconds_between
 from tillmark.functions.ids import flag
 from tillmark.functions.payload import with_payload_fields
+from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join
 from tillmark.scratch import materialize
-from tillmark.sinks.merge import keep_greatest, merge_into
-from tillmark.sinks.published import PublishedTable
-from tillmark.streaming.live import LiveJob, not_yet_in
+from tillmark.sinks.keyed import KeyedTable
+from tillmark.streaming.live import LiveJob, first_write_notes, not_yet_in, partitions_around
 from tillmark.vocabulary import CONTACT_ADD, REGISTRATION
 
 SESSION_GAP = timedelta(minutes=30)
 MATCH_WINDOW = timedelta(hours=1)
 
+_SESSION_KEY = ("gio_id", "session_end")
 _SESSION_COUNTS = ("events", "contact_adds", "registrations")
 
 
@@ -34,22 +35,32 @@ class VisitorSessions(LiveJob):
         return self._start(events, self._merge)
 
     def read(self) -> DataFrame:
-        return self._table("sessions", "session_end").read()
+        return self._sessions().read()
+
+    def _sessions(self) -> KeyedTable:
+        return KeyedTable(self._table("sessions", "session_end"), _SESSION_KEY)
 
     def _merge(self, batch: DataFrame) -> None:
-        sessions, seen = self._table("sessions", "session_end"), self._table("seen", "received_at")
+        sessions, seen = self._sessions(), self._table("seen", "received_at")
         fresh = materialize(not_yet_in(seen, batch), "fresh-events")
-        # The note shows whether an earlier attempt stopped between the two writes.
-        if sessions.notes.get("seen_version") != seen.version + 1:
-            pieces = _session_pieces(fresh)
-            earliest_end = (F.min("session_start") - SESSION_GAP).alias("session_end")
-            (reachable,) = sessions.partitions_of(pieces.agg(earliest_end))
-            touched = {partition for partition in sessions.partitions() if partition >= reachable}
-            nearby = sessions.read(touched).unionByName(pieces) if touched else pieces
-            sessions.replace_partitions(_united(nearby), touched, seen_version=seen.version + 1)
+        if notes := first_write_notes(sessions.log, seen):
+            pieces = materialize(_session_pieces(fresh), "pieces")
+            nearby = materialize(_sessions_near(pieces, sessions), "sessions")
+            united = materialize(_united(nearby.unionByName(pieces)), "sessions")
+            ended_elsewhere = nearby.select(*_SESSION_KEY).subtract(united.select(*_SESSION_KEY))
+            sessions.upsert(united.subtract(nearby), ended_elsewhere, **notes)
         seen.append(fresh.select("event_id", "received_at"))
 
 
+def _sessions_near(pieces: DataFrame, sessions: KeyedTable) -> DataFrame:
+    """The stored sessions of the pieces' tracking ids that end late enough to be continued by one."""
+    if not sessions.log.version:
+        return pieces.limit(0)
+    (reachable,) = sessions.log.partitions_of(pieces.agg((F.min("session_start") - SESSION_GAP).alias("session_end")))
+    partitions = {partition for partition in sessions.log.partitions() if partition >= reachable}
+    return sessions.read(partitions, among=pieces.select("gio_id"))
+
+
 def _session_pieces(events: DataFrame) -> DataFrame:
     """Events within one gap-long slot always share a session, so even a kiosk leaves only 48 rows a day."""
     key = F.col("event_key")
@@ -91,26 +102,25 @@ class RegistrationMatches(LiveJob):
         return self._start(events.drop("received_at"), self._merge)
 
     def read(self) -> DataFrame:
-        return self._table("matches", "event_time").read()
+        return self._matches().read()
+
+    def _matches(self) -> KeyedTable:
+        return KeyedTable(self._table("matches", "event_time"), ["event_id", "gio_id"])
 
     def _merge(self, batch: DataFrame) -> None:
-        adds, matches = self._table("adds", "event_time"), self._table("matches", "event_time")
+        adds, matches = self._table("adds", "event_time"), self._matches()
         new_adds = batch.where((F.col("event_key") == CONTACT_ADD) & F.isnotnull("gio_id"))
-        new_adds = new_adds.select("gio_id", "event_time", "event_id", "code_name")
-        merge_into(adds, new_adds, keep_greatest("gio_id", "event_time"))
+        adds.append(not_yet_in(adds, new_adds.select("gio_id", "event_time", "event_id", "code_name")))
 
-        touched = _partitions_within(matches, batch, MATCH_WINDOW)
         registrations = batch.where(F.col("event_key") == REGISTRATION).select("event_id", "gio_id", "event_time")
-        if matches.version:
-            registrations = registrations.unionByName(matches.read(touched).select(*registrations.columns))
-        candidates = adds.read(_partitions_within(adds, registrations, -MATCH_WINDOW))
-        matches.replace_partitions(_matched(registrations.distinct(), candidates), touched)
-
-
-def _partitions_within(table: PublishedTable, events: DataFrame, shift: timedelta) -> set[str]:
-    """The partitions of the events' own times and of those times shifted."""
-    times = F.array("event_time", F.col("event_time") + shift)
-    return table.partitions_of(events.select(F.explode(times).alias("event_time")))
+        if matches.log.version:
+            partitions = partitions_around(matches.log, new_adds, "event_time", MATCH_WINDOW)
+            affected = matches.read(partitions, among=new_adds.select("gio_id"))
+            registrations = registrations.unionByName(affected.select(*registrations.columns))
+        registrations = materialize(registrations.distinct(), "registrations")
+        earlier = adds.read(partitions_around(adds, registrations, "event_time", -MATCH_WINDOW))
+        candidates = lookup_join(earlier, registrations.select("gio_id"), ["gio_id"], "left_semi")
+        matches.upsert(_matched(registrations, candidates))
 
 
 def _matched(registrations: DataFrame, adds: DataFrame) -> DataFrame:
