@@ -111,8 +111,23 @@ def test_hot_keys_of_a_large_table_are_found_in_a_share_of_its_files(spark, skew
     assert hot_values(facts, F.col("key")) == [0]
 
 
+def test_a_table_is_probed_once_for_each_key(spark, skewed, tmp_path):
+    skewed.write.parquet(str(tmp_path / "facts"))
+    facts = spark.read.parquet(str(tmp_path / "facts"))
+    assert hot_values(facts.where("id >= 0"), F.col("key")) == [0]
+    assert hot_values(facts.where("id % 2 = 1"), F.col("key")) == []
+    assert hot_values(facts.where("id >= 0"), F.col("key") + 1) == [1]
+    for file in (tmp_path / "facts").glob("*.parquet"):
+        file.write_bytes(b"")
+    assert hot_values(facts.where("id >= 0"), F.col("key")) == [0]
+
+
 @pytest.mark.usefixtures("at_scale")
 class TestSequences:
+    def test_keys_that_are_not_hot_take_one_shuffle(self, skewed):
+        numbered = with_row_number(skewed.where("key > 0"), ["key"], ["id"], "number")
+        assert physical_plan(numbered).count(") Exchange") == 1
+
     @pytest.mark.parametrize("every", [1, 1999])
     def test_scans_carry_values_across_slices_even_where_few_rows_have_one(self, skewed, every):
         value = F.when(F.col("id") % every == 0, F.col("id"))

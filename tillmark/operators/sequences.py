@@ -1,17 +1,19 @@
 """Order-dependent operators for sequences too long for one task.
 
 A window function sends all rows of a key to one task, which stalls on a house card or a kiosk.
-Here the rows are cut into even, ordered slices instead. Windows run inside a slice, and the few
-keys that span several slices get what they miss from a small summary of the others.
+The rows of such hot keys are cut into even, ordered slices instead. Windows run inside a slice, and
+get what they miss from a small summary of the other slices. All other keys take one plain window.
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import row_hash
+from tillmark.operators.sizing import fits_one_task, hot_values
 from tillmark.scratch import materialize
 from tillmark.session import shuffle_partitions
 
@@ -34,49 +36,74 @@ def scan_sequences(
     first non-null value among the later rows. With no ``keys``, the table is one sequence. Rows
     that tie on ``order`` come in any order and stay in one slice, so break ties where they abound.
     """
-    sums, lasts, firsts = dict(sum_before or {}), dict(last_before or {}), dict(first_after or {})
-    outputs = {**sums, **lasts, **firsts}
+    scan = _Scan(keys, order, list(sum_before or ()), list(last_before or ()), list(first_after or ()))
+    inputs = {**(sum_before or {}), **(last_before or {}), **(first_after or {})}
+    prepared = rows.withColumns({**inputs, _KEY_HASH: F.xxhash64(F.lit(0), *keys)})
+    if not keys:
+        scanned = scan.in_slices(prepared)
+    elif fits_one_task(prepared):
+        scanned = scan.by_key(prepared)
+    else:
+        stored = materialize(prepared, "sequences")
+        hot = hot_values(stored, F.col(_KEY_HASH))
+        scanned = scan.by_key(stored.where(~F.col(_KEY_HASH).isin(hot)))
+        if hot:
+            scanned = scanned.unionByName(scan.in_slices(stored.where(F.col(_KEY_HASH).isin(hot))))
+    return scanned.withColumns({name: F.coalesce(name, F.lit(0)) for name in scan.sums}).drop(_KEY_HASH)
+
+
+@dataclass(frozen=True)
+class _Scan:
+    keys: Sequence[str]
+    order: Sequence[str]
+    sums: list[str]
+    lasts: list[str]
+    firsts: list[str]
+
+    def by_key(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumns(self._over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+
+    def in_slices(self, rows: DataFrame) -> DataFrame:
+        # Slice bounds come from a sample, so they are fixed by writing the slices down.
+        slices, piece = shuffle_partitions(rows.sparkSession), [_SLICE, _KEY_HASH, *self.keys]
+        ranged = rows.repartitionByRange(slices, _KEY_HASH, *self.keys, *self.order)
+        sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
+
+        one_slice_each = sliced.repartitionById(slices, _SLICE)
+        local = one_slice_each.withColumns(self._over(Window.partitionBy(*piece).orderBy(*self.order)))
+        carried, carry = F.broadcast(self._carried(sliced)), F.col("_carried")
+        joined = local.join(carried, [F.col(name).eqNullSafe(carry[name]) for name in piece], "left")
+        sums = {name: F.coalesce(F.col(name) + carry[name], name, carry[name]) for name in self.sums}
+        return joined.withColumns(
+            {
+                **{name: value.cast(local.schema[name].dataType) for name, value in sums.items()},
+                **{name: F.coalesce(name, carry[name]) for name in (*self.lasts, *self.firsts)},
+            }
+        ).drop(_SLICE, "_carried")
+
+    def _carried(self, sliced: DataFrame) -> DataFrame:
+        """What each slice of a key misses. Only a key that ends a slice can span several: two rows a slice at most."""
+        last_keys = sliced.groupBy(_SLICE).agg(F.max(_KEY_HASH).alias(_KEY_HASH)).select(_KEY_HASH)
+        position = {name: F.when(F.isnotnull(name), F.struct(*self.order)) for name in (*self.lasts, *self.firsts)}
+        summaries = (
+            sliced.join(F.broadcast(last_keys), _KEY_HASH, "left_semi")
+            .groupBy(_SLICE, _KEY_HASH, *self.keys)
+            .agg(
+                *(F.sum(name).alias(name) for name in self.sums),
+                *(F.max_by(name, position[name]).alias(name) for name in self.lasts),
+                *(F.min_by(name, position[name]).alias(name) for name in self.firsts),
+            )
+        )
+        carried = summaries.withColumns(self._over(Window.partitionBy(_KEY_HASH, *self.keys).orderBy(_SLICE)))
+        return carried.select(F.struct("*").alias("_carried"))
 
-    def scanned(window: WindowSpec) -> dict[str, Column]:
+    def _over(self, window: WindowSpec) -> dict[str, Column]:
         before = window.rowsBetween(Window.unboundedPreceding, -1)
         return {
-            **{name: F.sum(name).over(before) for name in sums},
-            **{name: F.last(name, ignorenulls=True).over(before) for name in lasts},
-            **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in firsts},
-        }
-
-    # Slice bounds come from a sample, so they are fixed by writing the slices down.
-    slices = shuffle_partitions(rows.sparkSession)
-    prepared = rows.withColumns({**outputs, _KEY_HASH: F.xxhash64(F.lit(0), *keys)})
-    ranged = prepared.repartitionByRange(slices, _KEY_HASH, *keys, *order)
-    sliced = materialize(ranged.withColumn(_SLICE, F.spark_partition_id()), "slices")
-
-    # Only a key that ends a slice can span several, so `carried` has at most two rows per slice.
-    last_keys = sliced.groupBy(_SLICE).agg(F.max(_KEY_HASH).alias(_KEY_HASH)).select(_KEY_HASH)
-    position = {name: F.when(F.col(name).isNotNull(), F.struct(*order)) for name in outputs}
-    summaries = (
-        sliced.join(F.broadcast(last_keys), _KEY_HASH, "left_semi")
-        .groupBy(_SLICE, _KEY_HASH, *keys)
-        .agg(
-            *(F.sum(name).alias(name) for name in sums),
-            *(F.max_by(name, position[name]).alias(name) for name in lasts),
-            *(F.min_by(name, position[name]).alias(name) for name in firsts),
-        )
-    )
-    carried = summaries.withColumns(scanned(Window.partitionBy(_KEY_HASH, *keys).orderBy(_SLICE)))
-    carried = carried.select(F.struct("*").alias("_carried"))
-
-    piece = [_SLICE, _KEY_HASH, *keys]
-    one_slice_each = sliced.repartitionById(slices, _SLICE)
-    local = one_slice_each.withColumns(scanned(Window.partitionBy(*piece).orderBy(*order)))
-    carry = F.col("_carried")
-    joined = local.join(F.broadcast(carried), [F.col(name).eqNullSafe(carry[name]) for name in piece], "left")
-    return joined.withColumns(
-        {
-            **{name: F.coalesce(name, F.lit(0)) + F.coalesce(carry[name], F.lit(0)) for name in sums},
-            **{name: F.coalesce(name, carry[name]) for name in (*lasts, *firsts)},
+            **{name: F.sum(name).over(before) for name in self.sums},
+            **{name: F.last(name, ignorenulls=True).over(before) for name in self.lasts},
+            **{name: F.expr(f"lead(`{name}`) IGNORE NULLS").over(window) for name in self.firsts},
         }
-    ).drop(_SLICE, _KEY_HASH, "_carried")
 
 
 def with_row_number(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:

@@ -1,6 +1,8 @@
 """How large a DataFrame is, and which of its keys are hot."""
 
 from contextlib import suppress
+from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
@@ -34,20 +36,37 @@ def scanned_bytes(rows: DataFrame) -> int:
 
 
 def fits_one_task(rows: DataFrame) -> bool:
-    """Small inputs cannot overload a task, and the batches of a stream are limited by its trigger."""
-    return rows.isStreaming or scanned_bytes(rows) <= broadcast_limit(rows)
+    """Small inputs cannot overload a task."""
+    return scanned_bytes(rows) <= broadcast_limit(rows)
 
 
 def hot_values(rows: DataFrame, key: Column, distinct: bool = False) -> list:
     """The non-null values of ``key`` that, going by a sample, would fill half of an average shuffle partition.
 
-    With ``distinct``, copies of a row count once.
+    With ``distinct``, copies of a row count once. A table, as opened once, is probed once for each key.
     """
-    sample = _sample(rows)
-    sample = (sample.distinct() if distinct else sample).select(key.alias("key")).dropna()
+    asked = rows.select(key, "*") if distinct else rows.select(key)
+    tables = rows._jdf.queryExecution().analyzed().collectLeaves()
+    openings = tuple(tables.apply(index).output().toString() for index in range(tables.size()))
+    question = (openings, asked.semanticHash(), shuffle_partitions(rows.sparkSession))
+    return list(_answer(_Probe(question, distinct, rows, key)))
+
+
+@dataclass(frozen=True)
+class _Probe:
+    question: tuple
+    distinct: bool
+    rows: DataFrame = field(compare=False)
+    key: Column = field(compare=False)
+
+
+@lru_cache(maxsize=32)
+def _answer(probe: _Probe) -> tuple:
+    sample = _sample(probe.rows)
+    sample = (sample.distinct() if probe.distinct else sample).select(probe.key.alias("key")).dropna()
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(_MAX_HOT_KEYS + 1))
-    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(rows.sparkSession))
-    return [value for value, count in counts.items() if count > max(threshold, 1)]
+    threshold = counts.pop(None, 0) / (2 * shuffle_partitions(sample.sparkSession))
+    return tuple(value for value, count in counts.items() if count > max(threshold, 1))
 
 
 def _table_sizes(rows: DataFrame) -> list[int]:

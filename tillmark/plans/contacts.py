@@ -49,7 +49,7 @@ def assign_venues(adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame)
 
     The tag is the current one, so a later run can move past adds between venues.
     """
-    at_stand = off_site_adds(adds, contact_tags, calendar)
+    at_stand = materialize(off_site_adds(adds, contact_tags, calendar), "stand-adds")
     return in_store_adds(adds, at_stand, calendar).unionByName(at_stand)
 
 
@@ -64,10 +64,12 @@ def adds_under(adds: DataFrame, calendar: DataFrame, venue: str) -> DataFrame:
 def off_site_adds(adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds by people who hold the stand's tag. Tags match exactly, unlike store codes."""
     held = stand_tags(contact_tags, calendar, "unionId")
-    return lookup_join(adds_under(adds, calendar, OFF_SITE), held, ["unionId", "wecom_tag"], "left_semi")
+    near_stand = adds_under(adds, calendar, OFF_SITE)
+    return lookup_join(near_stand, held, ["unionId", "wecom_tag"], "left_semi", skew_probe=adds)
 
 
 def in_store_adds(adds: DataFrame, at_stand: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds by people who are not at the stand in the same sub-campaign. Anonymous adds always stay."""
     person = ["unionId", "sub_event_name"]
-    return lookup_join(adds_under(adds, calendar, IN_STORE), at_stand.select(*person), person, "left_anti")
+    in_store = adds_under(adds, calendar, IN_STORE)
+    return lookup_join(in_store, at_stand.select(*person), person, "left_anti", skew_probe=adds)

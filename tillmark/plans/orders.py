@@ -43,13 +43,17 @@ def without_void_ids(lines: DataFrame) -> DataFrame:
     return lines.withColumns({name: F.when(is_effective(), F.col(name)) for name in ids})
 
 
-def first_paid_dates(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """Each member's earliest paid date within a sub-campaign, over effective lines at any venue."""
+def first_paid_dates(order_lines: DataFrame, calendar: DataFrame, per_spelling: bool = False) -> DataFrame:
+    """Each member's earliest paid date within a sub-campaign, over effective lines at any venue.
+
+    With ``per_spelling``, a member number has one date for each way in which its id is stored.
+    """
     return (
         campaign_lines(member_lines(order_lines), calendar)
         .dropna(subset="sub_event_name")
-        .groupBy(*SHOPPER)
+        .groupBy(*SHOPPER, *["crm_member_id"] * per_spelling)
         .agg(F.min("order_paid_time").alias("initial_order_paid_time"))
+        .drop("crm_member_id")
     )
 
 
@@ -57,20 +61,22 @@ def orders_in_campaigns(order_lines: DataFrame, calendar: DataFrame) -> DataFram
     """Reported sales per calendar row, order and paid date, with the buyer's first paid date.
 
     Non-effective lines are pooled without ids, but still carry their own member's first date.
+    A member whose id is spelt in several ways has a first date for each, and their lines count once for each.
     """
     # Campaign lines are a fraction of all lines and are needed twice, so they are picked out once.
     lines = covered_by(sale_lines(order_lines), campaign_windows(calendar), "left_semi")
     lines = materialize(lines.drop("line_no", "distributor_name", "sku_code", "loaded_at"), "campaign-lines")
     pairs = without_void_ids(campaign_lines(lines, calendar))
-    dated = lookup_join(pairs, first_paid_dates(lines, calendar), SHOPPER, "left", skew_probe=lines)
+    first_dates = first_paid_dates(lines, calendar, per_spelling=True)
+    dated = lookup_join(pairs, first_dates, SHOPPER, "left", skew_probe=lines)
     return dated.groupBy(*_ORDER_KEY, "initial_order_paid_time").agg(reported_sales().alias("sales"))
 
 
-def member_campaign_orders(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
-    """The distinct combinations of order id, paid date and sales that each member has in a sub-campaign."""
+def member_campaign_orders(order_lines: DataFrame, calendar: DataFrame, shoppers: DataFrame) -> DataFrame:
+    """The distinct combinations of order id, paid date and sales that ``shoppers`` have in their sub-campaigns."""
+    lines = member_lines(order_lines)
     return (
-        campaign_lines(member_lines(order_lines), calendar)
-        .dropna(subset="sub_event_name")
+        lookup_join(campaign_lines(lines, calendar), shoppers.select(*SHOPPER), SHOPPER, "left_semi", skew_probe=lines)
         .groupBy(*_ORDER_KEY, "member_number")
         .agg(reported_sales().alias("sales"))
         .select(*SHOPPER, "original_order_id", "order_paid_time", "sales")

@@ -91,7 +91,8 @@ def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: Data
     """Members who joined during a campaign and are not off-site registrants of any campaign."""
     joiners = as_untracked_registrations(joined_in_campaign(members, calendar))
     joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
-    return lookup_join(joiners, at_stand.select("member_number"), ["member_number"], "left_anti").distinct()
+    taken = at_stand.select("member_number")
+    return lookup_join(joiners, taken, ["member_number"], "left_anti", skew_probe=numbered_members(members)).distinct()
 
 
 def as_untracked_registrations(members: DataFrame) -> DataFrame:
@@ -119,7 +120,8 @@ def with_conversions(registrants: DataFrame, order_lines: DataFrame, calendar: D
     ``is_0_1_shopper`` marks an order paid within the registrant's own window. Orders repeat for
     every registration of the member, so ``sales`` must not be summed across registrations.
     """
-    orders = member_campaign_orders(order_lines, calendar)
+    registrants = materialize(registrants, "registrants")
+    orders = member_campaign_orders(order_lines, calendar, registrants)
     rows = attach_details(registrants, orders, SHOPPER, initial_order_paid_time=F.min("order_paid_time"))
     converted = flag(in_window(F.col("order_paid_time")))
     return rows.withColumns({**membership_flags(), "is_0_1_shopper": converted}).select(*REGISTRATIONS_SCHEMA)
@@ -131,8 +133,9 @@ def registrant_outcomes(sources: Sources, run: Run) -> DataFrame:
     Totals of the report are taken from here, so that a card that registers often and buys often
     is never expanded into every pair of a registration and an order.
     """
+    registrants = materialize(campaign_registrants(sources, run), "registrants")
     orders = (
-        member_campaign_orders(sources.order_lines, sources.campaign_calendar)
+        member_campaign_orders(sources.order_lines, sources.campaign_calendar, registrants)
         .groupBy(*SHOPPER)
         .agg(
             F.count("*").alias("report_rows"),
@@ -141,7 +144,7 @@ def registrant_outcomes(sources: Sources, run: Run) -> DataFrame:
         )
     )
     return (
-        lookup_join(campaign_registrants(sources, run), orders, SHOPPER, "left")
+        lookup_join(registrants, orders, SHOPPER, "left")
         .fillna({"report_rows": 1})
         .withColumn("is_0_1_shopper", flag(F.exists("paid_days", in_window)))
         .drop("paid_days")

@@ -4,5 +4,5 @@ SELECT event_name, sub_event_name, event_store_type, wecom_tag, event_start_dt,
        original_store_code, brand_store_code, order_paid_time::DATE AS order_paid_time, initial_order_paid_time,
        CASE WHEN abs(sum(unpriced_sign)) < count(*) THEN sum(net) END::DECIMAL(29, 2) AS sales
 FROM ${covered_lines}
-LEFT JOIN ${first_paid_dates} USING (member_number, sub_event_name)
+LEFT JOIN ${first_paid_dates_per_spelling} USING (member_number, sub_event_name)
 GROUP BY ALL
