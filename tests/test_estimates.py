@@ -62,8 +62,7 @@ def test_shared_ids(spark, folder):
     assert_matches_sql(queries.approx_shared_ids(spark, folder), plain_sql("exact_shared_ids"), folder)
 
 
-@pytest.mark.parametrize("max_units", [2048, 256])
-def test_intervals_agree_with_a_long_plain_bootstrap(spark, folder, max_units):
+def test_intervals_agree_with_a_long_plain_bootstrap(spark, folder):
     sources = Sources(spark, folder)
     buyers = recruit_buyers(sources.members, sources.order_lines, sources.campaign_calendar)
     assert_matches_sql(buyers, plain_sql("recruit_buyers"), folder)
@@ -71,8 +70,8 @@ def test_intervals_agree_with_a_long_plain_bootstrap(spark, folder, max_units):
     for name, sales, orders in rows_of(buyers, "event_name", "sales", "orders"):
         campaigns[name].append((float(sales), orders))
 
-    intervals = rows_of(order_value_intervals(buyers, max_units=max_units))
-    assert intervals == rows_of(order_value_intervals(buyers.repartition(5), max_units=max_units))
+    intervals = rows_of(order_value_intervals(buyers))
+    assert intervals == rows_of(order_value_intervals(buyers.repartition(5)))
     assert {row[0]: row[1] for row in intervals} == {name: len(rows) for name, rows in campaigns.items()}
     for name, size, order_value, low, high in intervals:
         sales, orders = np.array(campaigns[name]).T
@@ -85,6 +84,13 @@ def test_intervals_agree_with_a_long_plain_bootstrap(spark, folder, max_units):
         assert limits[0] <= low <= limits[1] and limits[2] <= high <= limits[3]
 
 
+def test_the_interval_of_a_large_campaign_is_that_of_the_normal_limit(spark):
+    buyers = spark.sql("SELECT 'Fair' event_name, id member_number, id % 2 sales, 1 orders FROM range(6000)")
+    ((_, size, value, low, high),) = rows_of(order_value_intervals(buyers))
+    assert (size, value) == (6000, 0.5)
+    assert (0.5 - low, high - 0.5) == pytest.approx([1.96 * 0.5 / sqrt(6000)] * 2, rel=0.1)
+
+
 def test_the_holdout_is_an_exact_tenth_of_each_store_and_ignores_row_order_and_repeats(spark, folder):
     drawn = rows_of(queries.member_holdout_sample(spark, folder))
     strata = "SELECT member_number, min(upper(eff_reg_store)) FROM ${member_records} GROUP BY 1"

@@ -1,8 +1,12 @@
 """Bootstrap intervals and control groups. All draws are hashes, so reruns and retries repeat them."""
 
+from itertools import accumulate
+from math import exp, factorial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.ids import flag
 from tillmark.functions.measures import net_sales, ratio
 from tillmark.operators.joins import with_group_totals
 from tillmark.operators.sequences import with_row_number
@@ -11,7 +15,8 @@ from tillmark.plans.people import numbered_members, recruits
 from tillmark.scratch import materialize
 from tillmark.session import shuffle_partitions
 
-_RESAMPLES_PER_TASK = 100
+# The distribution function of a Poisson variable with mean 1.
+_POISSON_BOUNDS = list(accumulate(exp(-1) / factorial(count) for count in range(16)))
 
 
 def recruit_buyers(members: DataFrame, order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
@@ -24,46 +29,31 @@ def recruit_buyers(members: DataFrame, order_lines: DataFrame, calendar: DataFra
     return spending.join(recruits(members, calendar, "event_name"), ["event_name", "member_number"], "left_semi")
 
 
-def order_value_intervals(
-    buyers: DataFrame, resamples: int = 2000, min_buyers: int = 10, max_units: int = 2048
-) -> DataFrame:
+def order_value_intervals(buyers: DataFrame, resamples: int = 2000, min_buyers: int = 10) -> DataFrame:
     """Sales per order for each campaign, with a 95% bootstrap interval that redraws whole buyers.
 
-    A campaign with more than ``max_units`` buyers has them all summed into that many random units,
-    which are then redrawn. Totals of such units vary as totals of buyers do, so the interval
-    holds while the cost of resampling stops growing with the data.
+    In the Poisson bootstrap, how often a buyer is drawn into a resample does not depend on the other
+    buyers. Each task therefore sums its own buyers, and only totals per resample are shuffled.
     """
-    member = F.col("member_number")
-    unit = F.when(F.col("buyers") <= max_units, member).otherwise(F.pmod(F.xxhash64(member), F.lit(max_units)))
-    campaigns = (
-        with_group_totals(buyers, ["event_name"], buyers=F.count("*"))
-        .groupBy("event_name", "buyers", unit.alias("unit"))
-        .agg(F.sum("sales").alias("sales"), F.sum("orders").alias("orders"))
-        .withColumn("cents", (F.col("sales") * 100).cast("double"))
-        .groupBy("event_name", "buyers")
-        .agg(
-            ratio(F.sum("sales"), F.sum("orders")).alias("order_value"),
-            F.sort_array(F.collect_list(F.struct("unit", "cents", "orders"))).alias("units"),
-        )
+    buyers = materialize(buyers, "buyers")
+    campaigns = buyers.groupBy("event_name").agg(
+        F.count("*").alias("buyers"), ratio(F.sum("sales"), F.sum("orders")).alias("order_value")
     )
-    campaigns = materialize(campaigns, "bootstrap-units")
-
-    size, first = F.size("units"), F.col("first_resample")
-    last = F.least(first + _RESAMPLES_PER_TASK - 1, F.lit(resamples))
-    drawn = F.get("units", F.pmod(F.xxhash64("resample", "draw"), size).cast("int"))
+    # Sums of whole cents are exact, and so the same in any order of rows.
+    cents, times = (F.col("sales") * 100).cast("double"), F.col("times")
     intervals = (
-        campaigns.where(F.col("buyers") >= min_buyers)
-        .withColumn("first_resample", F.explode(F.sequence(F.lit(1), F.lit(resamples), F.lit(_RESAMPLES_PER_TASK))))
-        .repartition(shuffle_partitions(buyers.sparkSession), "event_name", "first_resample")
-        .withColumn("resample", F.explode(F.sequence(first, last)))
-        .withColumn("draw", F.explode(F.sequence(F.lit(1), size)))
-        .select("event_name", "resample", drawn.alias("drawn"))
+        buyers.select("event_name", "orders", cents.alias("cents"), F.xxhash64("member_number").alias("buyer"))
+        .repartition(shuffle_partitions(buyers.sparkSession), "buyer")
+        .withColumn("resample", F.explode(F.sequence(F.lit(1), F.lit(resamples))))
+        .withColumn("draw", F.xxhash64("buyer", "resample") / 2.0**64 + 0.5)
+        .withColumn("times", sum(flag(F.col("draw") > bound) for bound in _POISSON_BOUNDS))
         .groupBy("event_name", "resample")
-        .agg(ratio(F.sum("drawn.cents") / 100, F.sum("drawn.orders")).alias("value"))
+        .agg(ratio(F.sum(times * F.col("cents")) / 100, F.sum(times * F.col("orders"))).alias("value"))
         .groupBy("event_name")
         .agg(F.percentile("value", 0.025).alias("low"), F.percentile("value", 0.975).alias("high"))
     )
-    return campaigns.drop("units").join(intervals, "event_name", "left")
+    shown = {bound: F.when(F.col("buyers") >= min_buyers, F.col(bound)) for bound in ("low", "high")}
+    return campaigns.join(intervals, "event_name", "left").withColumns(shown)
 
 
 def holdout_sample(members: DataFrame, one_in: int = 10, seed: int = 0) -> DataFrame:

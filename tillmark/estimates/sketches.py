@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.measures import is_effective, net_sales
 from tillmark.plans.lines import credited, member_purchases, sale_lines
+from tillmark.session import shuffle_partitions
 
 # Binary logarithms of the sketch sizes, for standard errors of about 0.8% and 0.4%.
 _REACH_PRECISION = 14
@@ -49,6 +50,7 @@ def audience_overlap(order_lines: DataFrame, calendar: DataFrame) -> DataFrame:
         .withColumn("event_name_a", F.explode("names"))
         .select("event_name_a", F.explode("names").alias("event_name_b"))
         .where(F.col("event_name_a") < F.col("event_name_b"))
+        .repartition(shuffle_partitions(calendar.sparkSession), "event_name_a", "event_name_b")
     )
     for side in "ab":
         pairs = pairs.join(audiences.toDF(f"event_name_{side}", f"sketch_{side}"), f"event_name_{side}")

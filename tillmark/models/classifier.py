@@ -6,9 +6,11 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.files import Folder, OwnFolder
+
 _HASHED_FEATURES = 1 << 14
 # Precision of the normal prior on each coefficient. It matters for rare values and fades with data.
 _PRIOR_PRECISION = 10.0
@@ -29,6 +31,21 @@ def fit_classifier(examples: DataFrame, features: Sequence[str], label: str) ->
     return Pipeline(stages=[hasher, regression]).fit(training)
 
 
+def publish_model(spark: SparkSession, model: PipelineModel, path: str) -> None:
+    """Save a model to a new folder below ``path``, and make it the current one only when that has succeeded."""
+    saved, pointers = OwnFolder(spark, path, "fit-"), Folder(spark, f"{path}/_current")
+    model.save(saved.path)
+    pointers.create_text(f"version-{len(pointers.names('version-')) + 1:010d}", saved.name)
+
+
+def current_model(spark: SparkSession, path: str) -> PipelineModel:
+    """The model that was last published below ``path``."""
+    pointers = Folder(spark, f"{path}/_current")
+    if not (versions := pointers.names("version-")):
+        raise FileNotFoundError(f"No model has been published at {path}.")
+    return PipelineModel.load(f"{path}/{pointers.read_text(versions[-1])}")
+
+
 def with_probability(model: PipelineModel, rows: DataFrame) -> DataFrame:
     """Add ``probability``, the model's chance that the label is 1."""
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))

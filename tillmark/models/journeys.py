@@ -3,14 +3,13 @@
 Visitors' journeys are summarised as a first-order Markov chain whose states are event keys.
 """
 
-import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import is_completed
 from tillmark.functions.ids import flag
 from tillmark.functions.measures import ratio, total
-from tillmark.operators.joins import lookup_join
+from tillmark.operators.elimination import selected_inverse
 from tillmark.operators.sequences import scan_sequences
 from tillmark.run import Run
 from tillmark.scratch import materialize
@@ -37,68 +36,39 @@ def journey_steps(event_log: DataFrame, run: Run) -> DataFrame:
     return in_journey.groupBy("source", F.col("event_key").alias("target")).agg(F.count("*").alias("steps"))
 
 
-def removal_effects(steps: DataFrame, max_local_states: int = 200) -> DataFrame:
+def removal_effects(steps: DataFrame) -> DataFrame:
     """For each state, the chance of registering when entering it ends the journey, beside the usual chance.
 
     What is lost is the chance of ever reaching the state times the chance of registering from it.
-    Both follow from the chain's expected visits, so no removal needs a solution of its own. A chain
-    of at most ``max_local_states`` states is inverted directly, and a larger one by Spark joins.
+    With Z the inverse of (visits on the diagonal, minus steps), that is Z[state, registration] over
+    Z[state, state] and the number of journeys. Only these entries are needed, and sparse elimination
+    finds them without forming the rest of Z.
     """
     steps = materialize(steps, "journey-steps")
     source, target = F.col("source"), F.col("target")
-    states = steps.where(target != REGISTRATION).groupBy(target.alias("source")).agg(F.sum("steps").alias("visits"))
-    moves = steps.join(states, "source").select("source", "target", ratio("steps", "visits").alias("p"))
-    first_steps = steps.where(source.isNull())
-    journeys = first_steps.agg(F.sum("steps")).scalar()
-    openings = first_steps.select(target.alias("source"), ratio("steps", journeys).alias("opening"))
-    closings = moves.where(target == REGISTRATION).select(source.alias("target"), F.col("p").alias("closing"))
-
-    solve = _visits_by_inversion if states.count() <= max_local_states else _visits_by_doubling
-    expected = solve(states.select("source"), moves.where(target != REGISTRATION))
-    expected = materialize(expected.join(openings, "source", "left").join(closings, "target", "left"), "visits")
-    p, opening, closing = F.col("p"), F.col("opening"), F.col("closing")
-    onward = expected.groupBy("source").agg(
-        total(p * closing).alias("success_from"), F.sum(F.when(source == target, p)).alias("visits_once_there")
+    journeys, registrations = steps.agg(
+        *(total(F.when(kind, F.col("steps"))) for kind in (source.isNull(), target == REGISTRATION))
+    ).first()
+    states = steps.where(target != REGISTRATION).groupBy(target.alias("row")).agg(F.sum("steps").alias("visits"))
+
+    matrix = (
+        steps.dropna()
+        .select(source.alias("row"), target.alias("column"), (-F.col("steps")).alias("value"))
+        .union(states.select("row", "row", "visits"))
+        .union(states.select(F.lit(REGISTRATION), "row", F.lit(0.0)))
     )
-    inward = expected.groupBy(target.alias("source")).agg(total(opening * p).alias("visits_from_start"))
-    direct = openings.where(source == REGISTRATION).select(opening)
-    routes = expected.select((opening * p * closing).alias("p")).union(direct)
+    column, value = F.col("column"), F.col("value")
+    entries = selected_inverse(matrix, last=REGISTRATION).groupBy("row")
+    shares = entries.agg(ratio(*(total(F.when(column == key, value)) for key in (REGISTRATION, F.col("row")))))
 
-    base = F.col("base_probability")
-    without = base - ratio("visits_from_start", "visits_once_there") * F.col("success_from")
+    without = (registrations - F.col("lost")) / max(journeys, 1)
     return (
-        states.join(onward, "source")
-        .join(inward, "source")
-        .withColumn("base_probability", routes.agg(total(p)).scalar())
-        .withColumn("probability_without", F.when(without > _NEGLIGIBLE, without).otherwise(0.0))
-        .select(source.alias("event_key"), "visits", base, "probability_without")
-        .withColumn("share_kept", ratio("probability_without", base))
+        states.join(shares.toDF("row", "lost"), "row")
+        .select(
+            F.col("row").alias("event_key"),
+            "visits",
+            F.lit(registrations / max(journeys, 1)).alias("base_probability"),
+            F.when(without > _NEGLIGIBLE, without).otherwise(0.0).alias("probability_without"),
+        )
+        .withColumn("share_kept", ratio("probability_without", "base_probability"))
     )
-
-
-def _visits_by_inversion(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """Expected visits ``p`` to each ``target`` from each ``source``: the inverse of I - Q."""
-    index = {row.source: position for position, row in enumerate(states.orderBy("source").collect())}
-    matrix = np.eye(len(index))
-    for source, target, p in moves.collect():
-        matrix[index[source], index[target]] -= p
-    visits = np.linalg.inv(matrix).tolist()
-    rows = [(source, target, visits[row][column]) for source, row in index.items() for target, column in index.items()]
-    return states.sparkSession.createDataFrame(rows, "source string, target string, p double")
-
-
-def _visits_by_doubling(states: DataFrame, moves: DataFrame) -> DataFrame:
-    """The same as I + Q + Q² + ..., doubling the length of the paths covered in every pass."""
-
-    def product(left: DataFrame, right: DataFrame) -> DataFrame:
-        paths = lookup_join(left.toDF("source", "via", "p"), right.toDF("via", "target", "q"), ["via"])
-        return paths.select("source", "target", (F.col("p") * F.col("q")).alias("p"))
-
-    def summed(terms: DataFrame) -> DataFrame:
-        return materialize(terms.groupBy("source", "target").agg(F.sum("p").alias("p")), "paths")
-
-    visits = states.select("source", F.col("source").alias("target"), F.lit(1.0).alias("p"))
-    power = summed(moves)
-    while not power.where(F.col("p") > _NEGLIGIBLE**2).isEmpty():
-        visits, power = summed(visits.union(product(visits, power))), summed(product(power, power))
-    return visits

@@ -6,7 +6,7 @@ from math import log
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.measures import money_total, ratio
@@ -16,8 +16,6 @@ from tillmark.scratch import materialize
 
 _FEATURES = ["log_recency", "recency_years", "log_visits", "log_recent_visits", "log_buyer_age", "log_member_age"]
 _RECENT_HALF_LIFE_DAYS = 60
-# With fewer returning buyers to learn from, a buyer's past pace is carried forward instead.
-_MIN_RETURNING_BUYERS = 30
 # The regression knows few very frequent buyers, so their own pace outweighs it beyond this many recent visits.
 _MODEL_VISITS = 30
 # A buyer's spend per visit is pulled towards everyone's as if by this many average visits.
@@ -30,8 +28,9 @@ def forecast_member_value(
     """Predict, from what happened before ``origin``, each buyer's net sales in the days from it on.
 
     A Poisson regression learns shopping days by standing one horizon further back. Counting days
-    and not money keeps house cards and bulk orders from dominating the fit. ``actual_sales`` is
-    given for comparison and has no influence on the prediction.
+    and not money keeps house cards and bulk orders from dominating the fit. A few imaginary buyers
+    who keep up their pace act as a prior, so the shortest history still gives a usable model.
+    ``actual_sales`` is given for comparison and has no influence on the prediction.
     """
     days = materialize(member_days(order_lines), "member-days")
     joined = first_records(members).select("member_number", F.col("join_time").cast("date").alias("join_date"))
@@ -40,17 +39,17 @@ def forecast_member_value(
 
     recent = F.col("recent_visits")
     own_pace = recent * horizon_days * log(2) / _RECENT_HALF_LIFE_DAYS
-    expected_visits = own_pace
-    if past.where(F.col("later_visits") > 0).count() >= _MIN_RETURNING_BUYERS:
-        assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
-        regression = GeneralizedLinearRegression(family="poisson", labelCol="later_visits", regParam=1e-3)
-        buyers = Pipeline(stages=[assembler, regression]).fit(past).transform(buyers)
-        expected_visits = (own_pace * recent + F.col("prediction") * _MODEL_VISITS) / (recent + _MODEL_VISITS)
+    prior = _imaginary_buyers(days.sparkSession).withColumn("later_visits", own_pace)
+    assembler = VectorAssembler(inputCols=_FEATURES, outputCol="features")
+    regression = GeneralizedLinearRegression(family="poisson", labelCol="later_visits", regParam=1e-3)
+    model = Pipeline(stages=[assembler, regression]).fit(_with_features(past.select(*prior.columns).union(prior)))
+    expected_visits = (own_pace * recent + F.col("prediction") * _MODEL_VISITS) / (recent + _MODEL_VISITS)
 
     usual = buyers.agg(ratio(F.sum(F.col("sales") / F.col("visits")), F.count("*"))).scalar()
     per_visit = F.greatest(F.col("sales") + usual * _PRIOR_VISITS, F.lit(0)) / (F.col("visits") + _PRIOR_VISITS)
     predicted = F.round(F.least(expected_visits, F.lit(horizon_days)) * per_visit, 4)
-    return buyers.select("member_number", "actual_sales", predicted.alias("predicted_sales"))
+    scored = model.transform(_with_features(buyers))
+    return scored.select("member_number", "actual_sales", predicted.alias("predicted_sales"))
 
 
 def _buyers_at(days: DataFrame, joined: DataFrame, origin: date, horizon_days: int) -> DataFrame:
@@ -70,14 +69,29 @@ def _buyers_at(days: DataFrame, joined: DataFrame, origin: date, horizon_days: i
     return (
         buyers.where(F.col("visits") > 0)
         .join(joined.where(F.col("join_date") < origin), "member_number", "left")
-        .withColumns(
-            {
-                "log_recency": F.log1p("recency"),
-                "recency_years": F.col("recency") / 365,
-                "log_visits": F.log("visits"),
-                "log_recent_visits": F.log(F.col("recent_visits") + 0.1),
-                "log_buyer_age": F.log1p("buyer_age"),
-                "log_member_age": F.log1p(F.greatest(F.datediff(F.lit(origin), "join_date"), "buyer_age")),
-            }
-        )
+        .withColumn("member_age", F.greatest(F.datediff(F.lit(origin), "join_date"), "buyer_age"))
+    )
+
+
+def _imaginary_buyers(spark: SparkSession) -> DataFrame:
+    """A small grid of habits: 1 to 8 visits, one or four weeks apart, the last of them 5 to 135 days ago."""
+    habits = spark.range(32, numPartitions=1).selectExpr(
+        "pow(2, id % 4) AS visits", "5 * pow(3, id div 4 % 4) AS recency", "7 * pow(4, id div 16) AS gap"
+    )
+    buyer_age = F.col("recency") + (F.col("visits") - 1) * F.col("gap")
+    recent_visits = F.col("visits") * F.pow(0.5, (F.col("recency") + buyer_age) / 2 / _RECENT_HALF_LIFE_DAYS)
+    ages = {"buyer_age": buyer_age, "member_age": buyer_age + F.col("gap"), "recent_visits": recent_visits}
+    return habits.withColumns(ages).drop("gap")
+
+
+def _with_features(buyers: DataFrame) -> DataFrame:
+    return buyers.withColumns(
+        {
+            "log_recency": F.log1p("recency"),
+            "recency_years": F.col("recency") / 365,
+            "log_visits": F.log("visits"),
+            "log_recent_visits": F.log(F.col("recent_visits") + 0.1),
+            "log_buyer_age": F.log1p("buyer_age"),
+            "log_member_age": F.log1p("member_age"),
+        }
     )

@@ -2,14 +2,13 @@
 
 from datetime import date, timedelta
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.functions.ids import flag
 from tillmark.functions.measures import is_purchase
 from tillmark.functions.payload import with_payload_fields
-from tillmark.models.classifier import fit_classifier, scan_spot, with_probability
+from tillmark.models.classifier import current_model, fit_classifier, publish_model, scan_spot, with_probability
 from tillmark.operators.calendar import END, campaign_windows
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import asof_join, scan_sequences
@@ -63,15 +62,15 @@ def observed_by(day: date) -> Column:
 
 
 def fit_propensity(features: DataFrame, cutoff: date, model_path: str) -> None:
-    """Learn from outcomes as they were known when ``cutoff`` began, and save the model to a new folder."""
+    """Learn from outcomes as they were known when ``cutoff`` began, and publish the model at ``model_path``."""
     known_to_have_bought = flag(F.col("purchase_known_at").cast("date") < cutoff)
     examples = features.where(observed_by(cutoff)).withColumn("bought", known_to_have_bought)
-    fit_classifier(examples, FEATURES, "bought").save(model_path)
+    publish_model(features.sparkSession, fit_classifier(examples, FEATURES, "bought"), model_path)
 
 
 def score_recruits(features: DataFrame, model_path: str) -> DataFrame:
-    """Give recruits the saved model's ``probability`` of buying."""
-    scored = with_probability(PipelineModel.load(model_path), features)
+    """Give recruits the current model's ``probability`` of buying."""
+    scored = with_probability(current_model(features.sparkSession, model_path), features)
     return scored.select("member_number", "join_time", "bought", "probability")
 
 

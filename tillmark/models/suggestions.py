@@ -5,36 +5,41 @@ member's history lists each product once, which bounds even a house card's by th
 """
 
 from datetime import date
+from math import inf
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.measures import total
 from tillmark.functions.vectors import vector_literal, vector_of, vector_total
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import with_row_number
 from tillmark.plans.lines import member_purchases
 from tillmark.scratch import materialize
+from tillmark.session import shuffle_partitions
 
-# Longer histories are scaled down to weigh as much as this many products, so that none owns a group.
+# A history's weight levels off smoothly towards that of this many products, so that none owns a group.
 _FULL_HISTORY = 50
 # The part of every group's taste that follows general popularity, which smooths rare products.
 _POPULARITY_SHARE = 0.3
 
 
 def suggest_products(
-    order_lines: DataFrame, before: date, count: int = 10, groups: int = 24, passes: int = 7
+    order_lines: DataFrame, before: date, count: int = 10, groups: int = 24, tolerance: float = 0.01
 ) -> DataFrame:
-    """For each buyer before a day, the products most liked in their taste group that they have not bought."""
+    """For each buyer before a day, the products most liked in their taste group that they have not bought.
+
+    The fit ends when a pass raises the log likelihood per purchase by no more than ``tolerance``.
+    """
     history = _purchase_history(order_lines, before)
-    tastes = _fit_tastes(history, groups, passes)
+    tastes = _fit_tastes(history, groups, tolerance)
     likings = tastes.select("sku_code", F.posexplode("log_taste").alias("group", "liking"))
     charts = with_row_number(likings.withColumn("liking", -F.col("liking")), ["group"], ["liking", "sku_code"], "place")
     charts = materialize(charts.drop("liking"), "charts")
 
     best_group = (F.array_position("fit", F.array_max("fit")) - 1).cast("int")
-    bought = _group_fits(history, tastes, groups).select(
-        "member_number", best_group.alias("group"), F.explode("products").alias("sku_code")
-    )
+    grouped = _group_fits(history, tastes, groups).select("member_number", best_group.alias("group"))
+    bought = history.select("member_number", "sku_code").join(grouped, "member_number")
     # However much a member has bought, the best products that they have not lie within that many more places.
     free_places = F.array_except(F.sequence(F.lit(1).cast("bigint"), F.size("taken") + count), "taken")
     picks = (
@@ -49,48 +54,67 @@ def suggest_products(
 
 
 def _purchase_history(order_lines: DataFrame, before: date) -> DataFrame:
+    """The distinct products of each member, with the member's number of ``products`` and their ``weight``."""
     purchases = member_purchases(order_lines).where(F.col("date_id") < before).dropna(subset="sku_code")
-    buyers = purchases.groupBy("member_number").agg(F.collect_set("sku_code").alias("products"))
-    weight = F.least(F.lit(1.0), _FULL_HISTORY / F.size("products"))
-    history = buyers.select("member_number", weight.alias("weight"), F.explode("products").alias("sku_code"))
+    buyers = purchases.groupBy("member_number").agg(F.collect_set("sku_code").alias("bought"))
+    length = F.size("bought") / _FULL_HISTORY
+    history = buyers.select(
+        "member_number",
+        F.size("bought").alias("products"),
+        (F.tanh(length) / length).alias("weight"),
+        F.explode("bought").alias("sku_code"),
+    )
     return materialize(history, "history")
 
 
-def _fit_tastes(history: DataFrame, groups: int, passes: int) -> DataFrame:
-    """Start every group from general popularity, differently shaken, and let the groups drift apart."""
+def _fit_tastes(history: DataFrame, groups: int, tolerance: float) -> DataFrame:
+    """Start every group from general popularity, differently shaken, and let the groups drift apart.
+
+    The likelihood is bounded, so its gains must fall below any positive ``tolerance``.
+    The history stays partitioned by member, so a pass shuffles it only if the tastes outgrow a broadcast.
+    """
     shaken = vector_of("0.5D + pmod(xxhash64({i}, sku_code), 1000) / 1000", groups)
-    tastes = _tastes(history.withColumns({"odds": shaken, "all_odds": F.lit(1.0)}), groups)
-    for _ in range(passes):
-        memberships = (
-            _group_fits(history, tastes, groups)
-            .withColumn("best", F.array_max("fit"))
-            .withColumn("odds", vector_of("exp((fit[{i}] - best) * weight)", groups))
-            .withColumn("all_odds", vector_total("odds"))
-        )
-        tastes = _tastes(memberships.withColumn("sku_code", F.explode("products")), groups)
+    tastes, _ = _tastes(history.withColumns({"odds": shaken, "all_odds": F.lit(1.0), "best": F.lit(0.0)}), groups)
+    by_member = history.repartition(shuffle_partitions(history.sparkSession), "member_number").persist()
+    try:
+        likelihood, gain = -inf, inf
+        while gain > tolerance:
+            memberships = (
+                _group_fits(by_member, tastes, groups)
+                .withColumn("best", F.array_max("fit"))
+                .withColumn("odds", vector_of("exp(fit[{i}] - best)", groups))
+                .select("member_number", "best", "odds", vector_total("odds").alias("all_odds"))
+            )
+            tastes, reached = _tastes(by_member.join(memberships, "member_number"), groups)
+            likelihood, gain = reached, reached - likelihood
+    finally:
+        by_member.unpersist()
     return tastes
 
 
-def _tastes(purchases: DataFrame, groups: int) -> DataFrame:
-    """Each product's ``log_taste`` per group, from purchases with their buyer's ``odds`` of being in each."""
+def _tastes(purchases: DataFrame, groups: int) -> tuple[DataFrame, float]:
+    """Each product's ``log_taste`` per group, from purchases with their buyer's ``odds`` of being in each.
+
+    Also returns the log likelihood per purchase that those odds came with.
+    """
     counts = purchases.groupBy("sku_code").agg(
-        F.sum("weight").alias("popularity"), vector_of("sum(weight * odds[{i}] / all_odds)", groups).alias("counts")
+        F.sum("weight").alias("popularity"),
+        vector_of("sum(weight * odds[{i}] / all_odds)", groups).alias("counts"),
+        F.sum((F.col("best") + F.log("all_odds")) / F.col("products")).alias("fit"),
     )
     counts = materialize(counts, "tastes")
-    everyone, sizes = counts.agg(F.sum("popularity"), vector_of("sum(counts[{i}])", groups)).first()
+    everyone, fit, sizes = counts.agg(total("popularity"), total("fit"), vector_of("sum(counts[{i}])", groups)).first()
     scaled = counts.withColumns(
         {
             "common": F.col("popularity") * _POPULARITY_SHARE / (everyone or 1),
             "scales": vector_literal((1 - _POPULARITY_SHARE) / (size or 1) for size in sizes),
         }
     )
-    return scaled.select("sku_code", vector_of("ln(common + counts[{i}] * scales[{i}])", groups).alias("log_taste"))
+    log_taste = vector_of("ln(common + counts[{i}] * scales[{i}])", groups)
+    return scaled.select("sku_code", log_taste.alias("log_taste")), fit / (everyone or 1)
 
 
 def _group_fits(history: DataFrame, tastes: DataFrame, groups: int) -> DataFrame:
-    """Each member's ``products``, and as ``fit`` their log likelihood under every group."""
-    return (
-        lookup_join(history, tastes, ["sku_code"])
-        .groupBy("member_number", "weight")
-        .agg(F.collect_list("sku_code").alias("products"), vector_of("sum(log_taste[{i}])", groups).alias("fit"))
-    )
+    """Each member's ``fit``: the weighted log likelihood of their products under every group."""
+    fit = vector_of("sum(weight * log_taste[{i}])", groups)
+    return lookup_join(history, tastes, ["sku_code"]).groupBy("member_number").agg(fit.alias("fit"))

@@ -7,6 +7,7 @@ against how common each size of lift is among all members (empirical Bayes).
 """
 
 from datetime import date, timedelta
+from itertools import accumulate
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tillmark.functions.measures import ratio, total
 from tillmark.functions.vectors import vector_literal, vector_of, vector_total
+from tillmark.models.mixture import mixture_shares
 from tillmark.operators.calendar import campaign_windows
 from tillmark.operators.joins import lookup_join
 from tillmark.plans.lines import member_days
@@ -22,52 +24,52 @@ from tillmark.plans.traffic import with_campaign_flag
 from tillmark.scratch import materialize
 from tillmark.vocabulary import IN_STORE
 
-# Habits older than this say little about a member today.
-_HISTORY = timedelta(days=730)
 _SETTLING_DAYS = 28
 # The factors by which campaigns may multiply a member's visits.
-_LIFTS = np.array([0.5, 0.75, 1, 1.25, 1.5, 2, 3, 4.5])
-_MIXTURE_PASSES = 300
-# When counting patterns, longer records are scaled to this many visits, which bounds the histogram.
-_PATTERN_VISITS = 60
+_LIFTS = (0.5, 0.75, 1, 1.25, 1.5, 2, 3, 4.5)
+# Imaginary members with each lift. They make "no effect" the answer when there is no evidence.
+_PRIOR_MEMBERS = [1 if lift == 1 else 0.001 for lift in _LIFTS]
 # Visits' worth of prior weight for a date's shopping rate, a member's pace and their spend per visit.
 _DATE_PRIOR, _PACE_PRIOR, _SPEND_PRIOR = 2.0, 0.5, 3.0
+_INTERVAL = {"lift_low": 0.05, "lift_high": 0.95}
+_RECORD = ("campaign_visits", "ordinary_visits", "campaign_exposure", "ordinary_exposure")
 
 
-def member_uplift(
-    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, history: timedelta = _HISTORY
-) -> DataFrame:
+def member_uplift(order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """One row per member, with ``uplift_per_day``: the extra spend expected on each campaign day.
 
-    The first four weeks after joining are ignored, because people tend to join while
-    buying during a campaign, which would pass for its effect. A member whose store never ran one
-    gets the common lift.
+    All history before ``today`` is used, except the first four weeks after joining: people tend to
+    join while buying during a campaign, which would pass for its effect. A member whose store never
+    ran one gets the common lift.
+
+    ``lift_low`` and ``lift_high`` bound a 90% credible interval of the member's ``lift_ratio``.
+    ``ranking_z``, the same on all rows, tells whether lifts estimated from the earlier half of
+    history foretell the response in the later half, in standard errors. Below about 2, members
+    cannot be told apart, and ``uplift_per_day`` merely ranks them by their usual spend.
     """
-    evidence = materialize(_evidence(order_lines, members, calendar, today, history), "uplift-evidence")
-    on_exposure, off_exposure = F.col("campaign_exposure"), F.col("ordinary_exposure")
-    evidence = evidence.withColumns(
-        {
-            "visits": F.col("campaign_visits") + F.col("ordinary_visits"),
-            "spend": F.col("campaign_sales") + F.col("ordinary_sales"),
-            "exposure_odds": F.when(on_exposure > 0, ratio(on_exposure, off_exposure)),
-        }
-    )
-    basket_lift, usual_visit = evidence.agg(_basket_lift(), F.avg(ratio("spend", "visits"))).fillna(0).first()
+    evidence = materialize(_evidence(order_lines, members, calendar, today), "uplift-evidence")
+    records = _with_likelihoods(evidence).withColumn("spend", F.col("campaign_sales") + F.col("ordinary_sales"))
+    basket_lift, usual_visit = records.agg(_basket_lift(), F.avg(ratio("spend", "visits"))).fillna(0).first()
+    informative = records.where(F.isnotnull("exposure_odds") & (F.col("visits") > 0))
+    shares = mixture_shares(informative, "likelihoods", _PRIOR_MEMBERS)
 
     visits, visit_lift = F.col("visits"), F.col("visit_lift")
-    pace = (visits + _PACE_PRIOR) / (on_exposure * visit_lift + off_exposure + _PACE_PRIOR)
+    pace = (visits + _PACE_PRIOR) / (F.col("campaign_exposure") * visit_lift + F.col("ordinary_exposure") + _PACE_PRIOR)
     per_visit = (F.col("spend") + usual_visit * _SPEND_PRIOR) / (visits + _SPEND_PRIOR)
-    estimates = _with_visit_lift(evidence, _lift_mixture(evidence)).select(
+    usual_spend, lift = pace * F.col("daily_rate") * per_visit, visit_lift * basket_lift
+    return _with_visit_lift(records, shares).select(
         "member_number",
         "store",
         "campaign_days",
         "ordinary_days",
         "campaign_visits",
         "ordinary_visits",
-        (pace * F.col("daily_rate") * per_visit).alias("usual_spend_per_day"),
-        (visit_lift * basket_lift).alias("lift_ratio"),
+        usual_spend.alias("usual_spend_per_day"),
+        lift.alias("lift_ratio"),
+        (usual_spend * (lift - 1)).alias("uplift_per_day"),
+        *((_lift_quantile(share) * basket_lift).alias(name) for name, share in _INTERVAL.items()),
+        F.lit(_ranking_z(evidence, shares)).alias("ranking_z"),
     )
-    return estimates.withColumn("uplift_per_day", F.col("usual_spend_per_day") * (F.col("lift_ratio") - 1))
 
 
 def _basket_lift() -> Column:
@@ -79,55 +81,70 @@ def _basket_lift() -> Column:
     return relative_basket("campaign") / relative_basket("ordinary")
 
 
-def _lift_mixture(evidence: DataFrame) -> np.ndarray:
-    """The share of members with each of ``_LIFTS``, by expectation-maximisation over a histogram of patterns.
+def _with_exposure_odds(evidence: DataFrame) -> DataFrame:
+    on_exposure = F.col("campaign_exposure")
+    odds = F.when(on_exposure > 0, ratio(on_exposure, "ordinary_exposure"))
+    return evidence.withColumns({"visits": F.col("campaign_visits") + F.col("ordinary_visits"), "exposure_odds": odds})
+
+
+def _with_likelihoods(evidence: DataFrame) -> DataFrame:
+    """Add how well each of ``_LIFTS`` explains a member's visits, relative to the best.
 
-    Given a member's visits, the odds of one falling on a campaign day are their lift times their
+    Given their number, the odds of one falling on a campaign day are the lift times the member's
     ``exposure_odds``, however often they shop.
     """
-    scale = F.least(F.lit(1), _PATTERN_VISITS / F.col("visits"))
-    patterns = (
-        evidence.where(F.isnotnull("exposure_odds") & (F.col("visits") > 0))
-        .groupBy(
-            F.rint(F.col("campaign_visits") * scale),
-            F.rint(F.col("visits") * scale),
-            F.rint(F.log("exposure_odds") * 10) / 10,
-        )
-        .count()
-    )
-    hits, visits, log_odds, members = np.array(sorted(patterns.collect()), dtype=float).reshape(-1, 4).T[:, :, None]
-    odds = np.exp(log_odds) * _LIFTS
-    fits = hits * np.log(odds) - visits * np.log1p(odds)
-    likelihoods = np.exp(fits - fits.max(axis=1, keepdims=True))
-    shares = np.ones(len(_LIFTS))
-    for _ in range(_MIXTURE_PASSES):
-        weighted = likelihoods * shares
-        # One imaginary unmoved member makes "no effect" the answer when there is no evidence.
-        shares = (members * weighted / weighted.sum(axis=1, keepdims=True)).sum(axis=0) + (_LIFTS == 1)
-    return shares / shares.sum()
-
-
-def _with_visit_lift(evidence: DataFrame, shares: np.ndarray) -> DataFrame:
-    """Add the mean of ``_LIFTS``, weighted by their shares and by how well each explains the member's visits."""
     odds = "exposure_odds * lifts[{i}]"
-    fit = f"log_shares[{{i}}] + coalesce(campaign_visits * ln({odds}) - visits * log1p({odds}), 0)"
+    fit = f"coalesce(campaign_visits * ln({odds}) - visits * log1p({odds}), 0)"
     return (
-        evidence.withColumns({"lifts": vector_literal(_LIFTS), "log_shares": vector_literal(np.log(shares + 1e-12))})
+        _with_exposure_odds(evidence)
+        .withColumn("lifts", vector_literal(_LIFTS))
         .withColumn("fits", vector_of(fit, len(_LIFTS)))
-        .withColumn("weights", vector_of("exp(fits[{i}] - array_max(fits))", len(_LIFTS)))
-        .withColumn("weighted_lifts", vector_of("weights[{i}] * lifts[{i}]", len(_LIFTS)))
-        .withColumn("visit_lift", vector_total("weighted_lifts") / vector_total("weights"))
+        .withColumn("likelihoods", vector_of("exp(fits[{i}] - array_max(fits))", len(_LIFTS)))
+    )
+
+
+def _with_visit_lift(records: DataFrame, shares: np.ndarray) -> DataFrame:
+    """Add the member's ``chances`` of having each lift, and their mean lift."""
+    return (
+        records.withColumn("shares", vector_literal(shares))
+        .withColumn("weights", vector_of("likelihoods[{i}] * shares[{i}]", len(_LIFTS)))
+        .withColumn("all_weights", vector_total("weights"))
+        .withColumn("chances", vector_of("weights[{i}] / all_weights", len(_LIFTS)))
+        .withColumn("visit_lift", sum(F.col("chances")[index] * lift for index, lift in enumerate(_LIFTS)))
+    )
+
+
+def _lift_quantile(share: float) -> Column:
+    so_far = accumulate(F.col("chances")[index] for index in range(len(_LIFTS)))
+    return F.coalesce(*(F.when(reached >= share, float(lift)) for reached, lift in zip(so_far, _LIFTS)))
+
+
+def _ranking_z(evidence: DataFrame, shares: np.ndarray) -> float:
+    """A score test of whether members with a higher lift in the earlier half exceed the common one in the later."""
+
+    def half(rows: DataFrame, name: str) -> DataFrame:
+        return rows.withColumns({measure: F.col(f"{name}_{measure}") for measure in _RECORD})
+
+    judged = _with_visit_lift(_with_likelihoods(half(evidence, "earlier")), shares)
+    chance = 1 - 1 / (1 + F.col("exposure_odds") * float(shares @ _LIFTS))
+    tested = _with_exposure_odds(half(judged, "later")).select(
+        F.log("visit_lift").alias("claim"),
+        (F.col("campaign_visits") - F.col("visits") * chance).alias("excess"),
+        (F.col("visits") * chance * (1 - chance)).alias("variance"),
     )
+    tested = materialize(tested.where(F.col("variance") > 0), "held-out")
+    usual_claim = tested.agg(ratio(F.sum(F.col("claim") * F.col("variance")), F.sum("variance"))).scalar()
+    scores = tested.select(((F.col("claim") - usual_claim) * F.col("excess")).alias("score"))
+    # The small constant keeps claims that differ only by rounding from counting as evidence.
+    return scores.agg(total("score") / F.sqrt(total(F.pow("score", 2)) + 1e-6)).first()[0]
 
 
-def _evidence(
-    order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date, history: timedelta
-) -> DataFrame:
+def _evidence(order_lines: DataFrame, members: DataFrame, calendar: DataFrame, today: date) -> DataFrame:
     """Per member and kind of day: days observed, visits, sales, and the visits of an average member."""
     last_day = today - timedelta(days=1)
-    days = member_days(order_lines).where(F.col("date_id").between(today - history, last_day))
-    days = materialize(days, "member-days")
-    first_day = days.agg(F.min("date_id")).first()[0] or last_day
+    days = materialize(member_days(order_lines).where(F.col("date_id") <= last_day), "member-days")
+    mean_day = F.date_from_unix_date(F.avg(F.unix_date("date_id")).cast("int"))
+    first_day, halfway = (day or last_day for day in days.agg(F.min("date_id"), mean_day).first())
 
     # Stores that never host a campaign share the empty name, which keeps the grid calendar-sized.
     hosts = campaign_windows(calendar, IN_STORE).select(F.upper("event_original_store_code").alias("home")).distinct()
@@ -141,6 +158,8 @@ def _evidence(
     seen = with_campaign_flag(days.join(people, "member_number").where(F.col("date_id") >= F.col("since")), calendar)
 
     kinds = {"campaign": F.col("in_campaign"), "ordinary": ~F.col("in_campaign")}
+    halves = {"earlier": F.col("date_id") < halfway, "later": F.col("date_id") >= halfway}
+    kinds |= {f"{half}_{name}": kind & halves[half] for name, kind in kinds.items() for half in halves}
     sales = F.col("sales").cast("double")
     conduct = seen.groupBy("member_number").agg(
         *(F.count_if(kind & F.col("bought")).alias(f"{name}_visits") for name, kind in kinds.items()),
