@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 
 from tests.messy import messy_tables
 from tests.rows import write_tables
+from tillmark.run import RUN_TIME_VARIABLE
 from tillmark.session import session_builder, session_settings
 
 
@@ -29,6 +30,14 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     session.stop()
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_run_time() -> Iterator[None]:
+    """Let "now" be the morning on which the sample tables were taken."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_TIME_VARIABLE, "2024-01-29 08:00:00")
+        yield
+
+
 @pytest.fixture(scope="session")
 def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]

@@ -1,7 +1,7 @@
 """Column expressions on awkward values."""
 
 import json
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 import pytest
 from hypothesis import given, settings
@@ -15,6 +15,7 @@ from tillmark.functions import clock
 from tillmark.functions.ids import member_number
 from tillmark.functions.payload import has_readable_payload, payload_shapes, with_payload_fields
 from tillmark.plans.events import contact_adds
+from tillmark.run import RUN_TIME_VARIABLE
 
 # Fragments from which made-up, mostly broken JSON is assembled.
 _JSON_PIECES = ['{"a":"x"}', '{"a":', '"a":', '"b":', '"x\\n"', "null", *"\"'{}[],1 \t\\"]
@@ -48,6 +49,12 @@ def test_payloads_are_readable_exactly_when_a_strict_parser_finds_an_object(spar
     assert {row.text: (row.readable, row.a is not None) for row in decoded.collect()} == {t: expected(t) for t in texts}
 
 
+def test_a_payload_cannot_close_its_own_frame(spark):
+    # Made up to imitate the item that the parser appends.
+    forged = '{"a":"x"},{"end_of_payload":"end_of_payload"}] junk'
+    assert evaluate(spark, "attributes string", [(forged,)], has_readable_payload()) == [False]
+
+
 def test_payload_fields_are_unescaped_top_level_text(spark):
     text = '{"a": "\\u821e \\"x\\"", "b": 3, "c": "", "D": "other case", "e": null, "n": {"f": "deep"}}'
     decoded = with_payload_fields(spark.createDataFrame([(text,)], "attributes string"), list("abcdef"))
@@ -92,3 +99,11 @@ def test_a_run_reckons_its_day_in_its_own_zone():
     assert run.day_start_epoch == epoch(at("08-01 16:00"))
     with pytest.raises(LookupError):
         Run(zone="Nowhere/Land")
+
+
+def test_a_run_is_now_unless_a_scheduler_says_otherwise(monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
+    assert abs(Run().time.replace(tzinfo=UTC) - datetime.now(UTC)).total_seconds() < 60
+    monkeypatch.setenv(RUN_TIME_VARIABLE, "2023-02-28T20:00:00+00:00")
+    assert Run(zone="+08:00").time == at("03-01 04:00")
+    assert Run().month_start(2) == date(2022, 12, 1)

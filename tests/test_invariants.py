@@ -10,14 +10,14 @@ from tests.rows import write_tables
 from tillmark import Sources
 from tillmark.plans.reports import CONTACT_ADDS, REGISTRATIONS, TRANSACTIONS
 from tillmark.plans.transactions import TRANSACTIONS_KEY
-from tillmark.run import SNAPSHOT
+from tillmark.run import Run
 
 few_draws = settings(max_examples=3, deadline=None, derandomize=True, database=None, phases=[Phase.generate])
 
 
 def report_on(spark, tmp_path_factory, report, seed: int) -> list:
     folder = write_tables(tmp_path_factory.mktemp("drawn"), **messy_tables(seed))
-    rows = report.rows(Sources(spark, folder), SNAPSHOT).collect()
+    rows = report.rows(Sources(spark, folder), Run()).collect()
     assert rows and len(set(rows)) == len(rows)
     return rows
 

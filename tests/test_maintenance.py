@@ -6,11 +6,28 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.rows import at, counted, day, event, in_store, line, stand, tag_change, tagged
-from tests.support import assert_rows, rows_of
+from tests.rows import (
+    at,
+    contact_add,
+    counted,
+    day,
+    event,
+    in_store,
+    invitation,
+    line,
+    member,
+    member_link,
+    stand,
+    tag_change,
+    tagged,
+    union_link,
+)
+from tests.support import assert_rows, physical_plan, rows_of
 from tillmark import PublishedTable, Run, Sources
 from tillmark.functions.clock import STAMP_SCHEMA, wall_clock
-from tillmark.maintenance.compaction import compact_event_log
+from tillmark.maintenance import queries
+from tillmark.maintenance.catalog_reports import refresh_catalog_reports
+from tillmark.maintenance.compaction import compact_event_log, read_compacted_log
 from tillmark.maintenance.incremental import merge_late_lines, refresh_traffic_days
 from tillmark.maintenance.nightly import refresh_reports, summarize_reports
 from tillmark.maintenance.restatements import backfill_in_store_calendar
@@ -37,11 +54,53 @@ def test_a_restart_rebuilds_only_the_report_that_failed(spark, tables, tmp_path)
     assert rows_of(PublishedTable(spark, f"{target}/{TRAFFIC.name}").read(), "dl_load_time") == [(FIRST.time,)]
 
     assert refresh_reports(sources, target, SECOND) == [TRAFFIC.name]
-    assert refresh_reports(sources, target, SECOND) == []
     counts = dict(rows_of(summarize_reports(spark, target, SECOND), "report", "row_count"))
     assert counts == {TRAFFIC.name: 1, TRANSACTIONS.name: 0, CONTACT_ADDS.name: 0, REGISTRATIONS.name: 0}
 
 
+def test_a_finished_run_is_redone_from_changed_sources_and_can_be_resumed_again(spark, tables, tmp_path):
+    queries.refresh_all_reports(spark, tables(), FIRST, str(tmp_path))
+    changed = Sources(spark, tables(store_daily=[counted("08-01", 5)]))
+    for expected in (TRAFFIC, TRANSACTIONS):
+        assert refresh_reports(changed, str(tmp_path), FIRST, stop_after=1) == [expected.name]
+    assert rows_of(PublishedTable(spark, f"{tmp_path}/{TRAFFIC.name}").read(), "traffic") == [(5,)]
+
+
+def test_a_catalog_table_of_another_shape_is_refused_before_anything_is_written(spark, tables, tmp_path):
+    spark.sql(f"CREATE DATABASE occupied LOCATION '{tmp_path}'")
+    spark.sql(f"CREATE TABLE occupied.{REGISTRATIONS.name} (other int) USING parquet")
+    with pytest.raises(SchemaMismatch, match=REGISTRATIONS.name):
+        refresh_catalog_reports(Sources(spark, tables()), "occupied")
+    assert [path.name for path in tmp_path.iterdir()] == [REGISTRATIONS.name]
+
+
+def test_erasure_follows_two_links_and_keeps_the_sales(spark, tables, tmp_path):
+    kept_links = [union_link("other phone", "friend"), member_link("other phone", "8")]
+    kept_event = contact_add("other phone", "08-01", unionId="friend")
+    folder = tables(
+        tag_changes=[tag_change("u", None, "08-02", "delete"), tag_change("friend", "a", "08-02")],
+        contact_tags=[tagged("u", "a"), tagged("friend", "a")],
+        identities=[union_link("g", "u"), member_link("g", "007"), member_link("other phone", "7"), *kept_links],
+        event_log=[event("view", "g", "08-01"), contact_add(None, "08-01", unionId="u"), kept_event, kept_event],
+        members=[member("07", "08-01"), member("8", "08-01")],
+        campaign_invitations=[invitation("7", "invited", "08-01")],
+        order_lines=[line("A", "7", "08-01"), line("B", "8", "08-01"), line("C", None, "08-01")],
+    )
+    assert rows_of(queries.person_erasure(spark, folder, str(tmp_path))) == [
+        ("campaign_invitations", 0, 1, 0),
+        ("contact_tags", 1, 1, 0),
+        ("event_log", 2, 2, 0),
+        ("identities", 2, 3, 0),
+        ("members", 1, 1, 0),
+        ("order_lines", 3, 0, 1),
+        ("tag_changes", 1, 1, 0),
+    ]
+    copies = Sources(spark, str(tmp_path))
+    assert [row.asDict() for row in copies.event_log.collect()] == [kept_event] * 2
+    sales = rows_of(copies.order_lines, "original_order_id", "crm_member_id", "order_rrp_amt")
+    assert sales == [("A", None, 10), ("B", "8", 10), ("C", None, 10)]
+
+
 def test_a_mistyped_source_is_refused_before_anything_is_written(spark, tables, tmp_path):
     sources = Sources(spark, tables())
     mistyped = sources.replacing(contact_tags=sources.contact_tags.withColumn("union_id", F.lit(1)))
@@ -153,11 +212,32 @@ def test_an_old_change_arriving_late_does_not_undo_a_newer_one(spark, tables, tm
 
 
 def test_compaction_keeps_every_event_unchanged_whatever_its_key(spark, tables, tmp_path):
-    events = [event(key, "g", "08-01 23:59") for key in ("view", "VIEW", "", None, "a/b=c", "k" * 400)]
+    events = [event(key, "g", "08-01 23:59") for key in ("view", "VIEW", "", None, "a/b=c", "007", "-long", "k" * 400)]
     events.append(event("view", "g", "08-01", event_time=0))
     event_log = Sources(spark, tables(event_log=events + events[:2])).event_log
     for _ in range(2):
         compacted = compact_event_log(event_log, str(tmp_path))
-    assert_rows(compacted.read().select(*event_log.columns), event_log.distinct())
+    for copy in (compacted.read(), read_compacted_log(spark, str(tmp_path))):
+        assert_rows(copy.select(*event_log.columns), event_log.distinct())
     (first_of_august,) = compacted.folders({"2023-08-01"})
     assert (Path(first_of_august) / "key_folder=view").is_dir()
+
+
+def test_a_filter_on_the_event_key_opens_only_its_folders(spark, tables, tmp_path):
+    events = [event(key, "g", "08-01") for key in ("view", "浏览", "注册", None)]
+    compact_event_log(Sources(spark, tables(event_log=events)).event_log, str(tmp_path))
+    assert len(list(tmp_path.rglob("key_folder=*"))) == 4
+    for file in tmp_path.rglob("*.parquet"):
+        if "浏览".encode().hex().upper() not in file.parent.name:
+            file.write_bytes(b"made unreadable for the test")
+    browsing = read_compacted_log(spark, str(tmp_path)).where(F.col("event_key") == "浏览")
+    assert rows_of(browsing, "event_id") == [(events[1]["event_id"],)]
+    assert any("PartitionFilters" in entry and "浏览" in entry for entry in physical_plan(browsing).splitlines())
+
+
+def test_the_contact_add_report_is_the_same_from_the_compacted_log(spark, messy_dir, tmp_path):
+    sources = Sources(spark, messy_dir)
+    compact_event_log(sources.event_log, str(tmp_path))
+    from_copy = CONTACT_ADDS.rows(sources.replacing(event_log=read_compacted_log(spark, str(tmp_path))), Run())
+    assert not from_copy.isEmpty()
+    assert_rows(from_copy, CONTACT_ADDS.rows(sources, Run()))

@@ -21,7 +21,7 @@ from tillmark.models.member_value import forecast_member_value
 from tillmark.models.propensity import FEATURES, fit_propensity, recruit_features, score_recruits
 from tillmark.models.traffic_forecast import forecast_traffic
 from tillmark.models.uplift import member_uplift
-from tillmark.run import SNAPSHOT
+from tillmark.run import Run
 from tillmark.vocabulary import REGISTRATION
 
 
@@ -47,7 +47,7 @@ def test_propensity_ranks_and_calibrates_later_recruits(spark, data_root, tmp_pa
     assert scores.probability.between(0, 1).all()
     assert area_under_roc(scores.bought, scores.probability) >= 0.6
     assert scores.probability.mean() == pytest.approx(scores.bought.mean(), abs=0.05)
-    assert (tmp_path / "model" / "metadata").is_dir()
+    assert len(list(tmp_path.glob("model/fit-*/metadata"))) == 1
 
 
 def test_propensity_features_ignore_whatever_arrives_at_or_after_joining(spark, tables):
@@ -68,7 +68,7 @@ def test_propensity_features_ignore_whatever_arrives_at_or_after_joining(spark,
     assert rows_of(features, "spot", "channel", "browsing", "earlier_lines", "bought") == [("door", "known", 0, 0, 1)]
 
 
-def test_propensity_does_not_learn_from_purchases_that_arrived_after_the_cut_off(spark, tmp_path):
+def test_propensity_ignores_purchases_that_arrived_after_the_cut_off_until_it_is_refitted(spark, tmp_path):
     recruits = spark.range(200).selectExpr(
         "id AS member_number",
         "TIMESTAMP_NTZ '2023-08-01' AS join_time",
@@ -78,6 +78,8 @@ def test_propensity_does_not_learn_from_purchases_that_arrived_after_the_cut_off
     )
     fit_propensity(recruits, day("09-01"), str(tmp_path / "model"))
     assert score_recruits(recruits, str(tmp_path / "model")).first().probability == pytest.approx(0.25, abs=0.01)
+    fit_propensity(recruits, day("09-02"), str(tmp_path / "model"))
+    assert score_recruits(recruits, str(tmp_path / "model")).first().probability > 0.95
 
 
 def test_venue_inference_ranks_later_adds(spark, data_root):
@@ -104,6 +106,15 @@ def test_member_value_follows_later_sales_without_seeing_them(spark, data_root):
     assert_rows(forecast_member_value(*past, origin).drop("actual_sales"), forecast.drop("actual_sales"))
 
 
+@pytest.mark.parametrize("came_back", [[], ["07-20"]])
+def test_member_value_ranks_a_handful_of_buyers_by_their_habits(spark, tables, came_back):
+    visits = {"1": ["01-05"], "2": ["02-01", "05-01", *came_back], "3": ["08-01", "08-10", "08-20", "08-30"]}
+    sources = Sources(spark, tables(order_lines=[line("o", buyer, on) for buyer in visits for on in visits[buyer]]))
+    forecast = forecast_member_value(sources.order_lines, sources.members, day("09-01"))
+    lapsed, occasional, regular = (row[-1] for row in rows_of(forecast))
+    assert 0 < lapsed < occasional < regular < 100
+
+
 def test_segments_are_tight_and_settled(spark, data_root):
     folder = f"{data_root}/sf0.01"
     segmented = queries.member_segments(spark, folder)
@@ -157,6 +168,29 @@ def test_suggestions_are_unbought_and_beat_best_sellers(spark, data_root, messy_
     assert hits >= baseline_hits * (1.3 if is_sample else 1)
 
 
+@pytest.mark.parametrize(("lifts", "differ"), [((3, 1), True), ((2, 2), False)])
+def test_uplift_says_whether_members_really_differ_and_uses_all_history(spark, tables, lifts, differ):
+    random, dates = Random(11), [date(2020, 1, 1) + timedelta(days=offset) for offset in range(1000)]
+    periods = [dates[start : start + 50] for start in range(100, 1000, 200)]
+    calendar = [in_store("s", "01-01", "01-01", event_start_dt=days[0], event_end_dt=days[-1]) for days in periods]
+    campaign_days = {when for days in periods for when in days}
+    truth = pd.Series([lifts[number % 2] if number < 120 else 1 for number in range(240)])
+    lines = [
+        line("o", str(number), "01-01", date_id=when)
+        for number, lift in truth.items()
+        for when in dates
+        if random.random() < 0.08 * (lift if when in campaign_days else 1)
+    ]
+    members = [member(str(n), "01-01", "OR1" if n < 120 else "OR2") | {"join_time": None} for n in range(240)]
+    sources = Sources(spark, tables(campaign_calendar=calendar, order_lines=lines, members=members))
+
+    uplift = member_uplift(sources.order_lines, sources.members, sources.campaign_calendar, date(2022, 9, 27))
+    rows = table_of(uplift).set_index("member_number").sort_index()
+    assert (rows.campaign_visits + rows.ordinary_visits).sum() == len(lines)
+    assert truth.between(rows.lift_low * 0.999, rows.lift_high * 1.001)[:120].mean() >= 0.85
+    assert rows.ranking_z[0] > 4 if differ else abs(rows.ranking_z[0]) < 2
+
+
 def test_uplift_finds_the_members_whom_campaigns_sway_and_is_not_fooled_by_seasons(spark, tables):
     random, dates = Random(7), [day("01-01") + timedelta(days=offset) for offset in range(240)]
     campaign = in_store("SUB1", "05-01", "07-19")
@@ -229,8 +263,7 @@ def test_counterfactual_traffic_follows_thin_chains_and_skips_unconnected_days(s
     assert_rows(queries.traffic_counterfactual(spark, folder), expected)
 
 
-@pytest.mark.parametrize("max_local_states", [200, 0])
-def test_removal_effects_equal_one_solved_chain_per_removal(spark, messy_dir, max_local_states):
+def test_removal_effects_equal_one_solved_chain_per_removal(spark, messy_dir):
     steps, visits = Counter(), Counter()
     for (keys,) in fetch(messy_dir, "FROM ${visitor_event_keys}"):
         journey = ["<start>", *(keys[: keys.index(REGISTRATION) + 1] if REGISTRATION in keys else [*keys, "<loss>"])]
@@ -247,5 +280,24 @@ def test_removal_effects_equal_one_solved_chain_per_removal(spark, messy_dir, ma
 
     base = success(None)
     expected = [(key, visits[key], base, success(key), success(key) / base) for key in visits.keys() - {"<start>"}]
-    chain = journey_steps(Sources(spark, messy_dir).event_log, SNAPSHOT)
-    assert_rows(removal_effects(chain, max_local_states), expected)
+    chain = journey_steps(Sources(spark, messy_dir).event_log, Run())
+    assert_rows(removal_effects(chain), expected)
+
+
+def test_removal_effects_of_hundreds_of_rare_kinds_of_event(spark):
+    random, steps = Random(5), Counter()
+    for visitor in range(600):
+        pages = [f"page {(visitor + offset) % 250}" for offset in range(random.randrange(3))]
+        steps.update(pairwise([None, "home", *pages, *random.choice([[], ["home"], [REGISTRATION]])]))
+    states = sorted({target for _, target in steps} - {REGISTRATION})
+    flows = np.array([[steps[source, target] for target in [*states, REGISTRATION]] for source in states])
+    visits = flows[:, :-1].sum(axis=0) + [steps[None, state] for state in states]
+
+    def success(removed: str | None) -> float:
+        moves = flows / visits[:, None] * (np.array(states) != removed)[:, None]
+        return np.linalg.solve(np.eye(len(states)) - moves[:, :-1], moves[:, -1])[states.index("home")]
+
+    chain = spark.createDataFrame([(*step, n) for step, n in steps.items()], "source string, target string, steps long")
+    found = rows_of(removal_effects(chain), "event_key", "probability_without")
+    assert len(states) > 200
+    assert_rows(found, [(state, success(state)) for state in states])

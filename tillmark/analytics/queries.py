@@ -1,16 +1,18 @@
 """The analyses over a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillmark.analytics import adjustments, baskets, campaigns, funnels, identity, members, stores, touches
+from tillmark.analytics import adjustments, baskets, campaigns, funnels, identity, invitations, members, stores, touches
 from tillmark.plans.registrations import campaign_registrants, registrant_outcomes
 from tillmark.plans.reports import CONTACT_ADDS, TRAFFIC, TRANSACTIONS
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.sources.tables import Sources
 
 
-def campaign_scorecard(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_scorecard(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Visitors, contacts, registrants, conversions, orders and sales of each sub-campaign."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return campaigns.scorecard(
         sources.campaign_calendar,
@@ -27,22 +29,24 @@ def campaign_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return campaigns.sales_rollup(sources.order_lines, sources.campaign_calendar)
 
 
-def campaign_daily_pacing(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_daily_pacing(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Day-by-day sales and newly reached shoppers of each sub-campaign, quiet days included."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return campaigns.daily_pacing(sources.order_lines, sources.campaign_calendar, run.day)
 
 
-def venue_cross_shopping(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def venue_cross_shopping(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Where the registrants of each venue went on to buy."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return campaigns.cross_shopping(campaign_registrants(sources, run), sources.order_lines, sources.campaign_calendar)
 
 
-def campaign_top_scan_codes(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_top_scan_codes(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The ten scan codes that won the most contacts in each campaign."""
     sources = Sources(spark, data_dir)
-    return campaigns.top_scan_codes(sources.event_log, sources.campaign_calendar, run)
+    return campaigns.top_scan_codes(sources.event_log, sources.campaign_calendar, run or Run())
 
 
 def campaign_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,10 +61,10 @@ def campaign_product_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return baskets.product_lift(sources.order_lines, sources.campaign_calendar)
 
 
-def campaign_associate_results(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_associate_results(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The contacts that each member of staff won in a sub-campaign, and how often a registration followed."""
     sources = Sources(spark, data_dir)
-    return funnels.associate_results(sources.event_log, sources.campaign_calendar, run)
+    return funnels.associate_results(sources.event_log, sources.campaign_calendar, run or Run())
 
 
 def campaign_returned_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,39 +91,41 @@ def campaign_traffic_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.traffic_lift(sources.store_daily, sources.campaign_calendar)
 
 
-def campaign_sales_vs_control(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_sales_vs_control(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each sub-campaign's effect on a store's sales, against the stores without a campaign."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return stores.sales_vs_control(sources.order_lines, sources.campaign_calendar, run.day)
 
 
-def campaign_pull_forward(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_pull_forward(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each sub-campaign's extra sales at a store, net of any dip in the equally long period after it."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return stores.pull_forward(sources.order_lines, sources.campaign_calendar, run.day)
 
 
-def contact_adds_tag_at_event(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_adds_tag_at_event(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each campaign contact add's venue by the tag held then and by the tag held now."""
-    return funnels.venues_at_event(Sources(spark, data_dir), run)
+    return funnels.venues_at_event(Sources(spark, data_dir), run or Run())
 
 
-def contact_to_purchase_funnel(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_to_purchase_funnel(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """How many people in each sub-campaign added a contact, then registered, then bought."""
-    return funnels.purchase_funnel(Sources(spark, data_dir), run)
+    return funnels.purchase_funnel(Sources(spark, data_dir), run or Run())
 
 
-def last_touch_attribution(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def last_touch_attribution(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each member order with the buyer's last contact add in the thirty days before payment."""
     sources = Sources(spark, data_dir)
-    orders, adds = touches.member_orders(sources.order_lines), touches.contact_touches(sources.event_log, run)
+    orders, adds = touches.member_orders(sources.order_lines), touches.contact_touches(sources.event_log, run or Run())
     return touches.last_touch(orders, adds, sources.identities)
 
 
-def multi_touch_attribution(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def multi_touch_attribution(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Orders and sales per scan code, each order shared among the buyer's recent contact adds."""
     sources = Sources(spark, data_dir)
-    orders, adds = touches.member_orders(sources.order_lines), touches.contact_touches(sources.event_log, run)
+    orders, adds = touches.member_orders(sources.order_lines), touches.contact_touches(sources.event_log, run or Run())
     return touches.time_decay_credit(orders, adds, sources.identities)
 
 
@@ -129,25 +135,28 @@ def campaign_shopper_lifecycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return members.shopper_lifecycle(sources.order_lines, sources.campaign_calendar)
 
 
-def days_to_first_purchase(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def days_to_first_purchase(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """How quickly each campaign's recruits first buy, allowing for those who have not yet."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return members.first_purchase_curve(sources.members, sources.order_lines, sources.campaign_calendar, run.day)
 
 
-def campaign_cohort_retention(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def campaign_cohort_retention(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Activity and sales of each campaign's recruits by thirty-day period since joining."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return members.cohort_retention(sources.members, sources.order_lines, sources.campaign_calendar, run.day)
 
 
-def member_profile(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def member_profile(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """One record per member across all sources."""
-    return members.member_profiles(Sources(spark, data_dir), run)
+    return members.member_profiles(Sources(spark, data_dir), run or Run())
 
 
-def member_rfm_scores(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def member_rfm_scores(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Every buying member's scores from 1 to 5 on recency, frequency and spend."""
+    run = run or Run()
     return members.rfm_scores(Sources(spark, data_dir).order_lines, run.day)
 
 
@@ -160,3 +169,18 @@ def recruits_already_known(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each sub-campaign's new members came from a household that already had a membership."""
     sources = Sources(spark, data_dir)
     return identity.already_known_recruits(sources.members, sources.identities, sources.campaign_calendar)
+
+
+def invitation_test_results(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Each campaign's extra spend per invited member over those held out, with its standard error."""
+    sources, run = Sources(spark, data_dir), run or Run()
+    outcomes = invitations.trial_outcomes(sources.campaign_invitations, sources.order_lines, run.day)
+    return invitations.invitation_effects(outcomes, "event_name")
+
+
+def invitation_effects_by_audience(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Whom invitations sway: the tests of all campaigns, by contact route and by whether the member had just bought."""
+    sources, run = Sources(spark, data_dir), run or Run()
+    outcomes = invitations.trial_outcomes(sources.campaign_invitations, sources.order_lines, run.day)
+    audiences = outcomes.withColumn("bought_before", F.col("earlier_spend") > 0)
+    return invitations.invitation_effects(audiences, "contact_route", "bought_before")

@@ -6,6 +6,7 @@ the closing item is reached only if the payload ends exactly where it should.
 """
 
 from collections.abc import Sequence
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,16 +15,18 @@ from tillmark.functions.ids import holds
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _END = "end_of_payload"
+# Unknown to any sender, so a payload cannot bring a closing item of its own.
+_END_MARK = uuid4().hex
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
 
 def _parse(text: Column, item_type: str) -> Column:
     """An array holding the parsed object, or nothing if ``text`` is not exactly one JSON object."""
-    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END}"}}]'))
+    framed = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":"{_END_MARK}"}}]'))
     attempts = F.array(F.from_json(framed, f"array<{item_type}>", _STRICT))
 
     def is_whole(items: Column) -> Column:
-        return (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)[_END] == _END)
+        return (F.size(items) == 2) & F.get(items, 0).isNotNull() & (F.get(items, 1)[_END] == _END_MARK)
 
     return F.transform(F.filter(attempts, is_whole), lambda items: F.get(items, 0))
 
@@ -37,6 +40,11 @@ def has_readable_payload() -> Column:
     return holds(F.size(_parse(F.col("attributes"), _text_struct(()))) == 1)
 
 
+def payload_field(field: str) -> Column:
+    """One top-level field of ``attributes`` as text. For several, :func:`with_payload_fields` parses only once."""
+    return F.get(_parse(F.col("attributes"), _text_struct([field])), 0)[field]
+
+
 def with_payload_fields(events: DataFrame, fields: Sequence[str]) -> DataFrame:
     """Replace ``attributes`` by its top-level ``fields`` as text, parsing each payload once.
 

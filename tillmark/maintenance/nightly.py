@@ -17,21 +17,25 @@ def refresh_reports(sources: Sources, target: str, run: Run | None = None, stop_
     """Publish each report to ``<target>/<report name>`` and return the names of those rebuilt.
 
     All sources are checked before anything is written. Every table records the run that wrote it,
-    so calling this again with the same ``run`` rebuilds only what a stopped call left unfinished.
-    A report that fails keeps its previous rows and does not hold up the others; the failures are
-    raised together at the end. ``stop_after`` ends the call once that many reports are rebuilt.
+    so after a stop, a call with the same ``run`` rebuilds only what was left unfinished. Once a run
+    is finished, calling it again rebuilds everything from the sources as they are then. A report
+    that fails keeps its previous rows and does not hold up the others; the failures are raised
+    together at the end. ``stop_after`` ends the call once that many reports are rebuilt.
     """
     run = run or Run()
     sources.check(*(name for report in REPORTS for name in report.reads))
+    tables = [PublishedTable(sources.spark, f"{target}/{report.name}") for report in REPORTS]
+    editions = [table.notes.get("edition", 0) if table.notes.get("run") == str(run) else 0 for table in tables]
+    is_unfinished = min(editions) < max(editions)
+    edition = max(editions) if is_unfinished else max(editions) + 1
     rebuilt, failures = [], []
-    for report in REPORTS:
+    for report, table, published in zip(REPORTS, tables, editions):
         if len(rebuilt) == stop_after:
             break
-        table = PublishedTable(sources.spark, f"{target}/{report.name}")
-        if table.notes.get("run") == str(run):
+        if published == edition:
             continue
         try:
-            report.write(sources, table, run)
+            report.write(sources, table, run, edition=edition)
             rebuilt.append(report.name)
         except Exception as failure:
             failure.add_note(f"while refreshing {report.name}")

@@ -3,31 +3,32 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.maintenance.compaction import compact_event_log, compaction_summary
+from tillmark.maintenance.erasure import departed_people, erase_people, erasure_summary
 from tillmark.maintenance.nightly import refresh_reports, summarize_reports
 from tillmark.maintenance.restatements import backfill_in_store_calendar, contact_add_changes
 from tillmark.maintenance.tag_table import TagTable
 from tillmark.plans.reports import CONTACT_ADDS, TRANSACTIONS
 from tillmark.plans.tags import current_tags, tag_periods
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.scratch import output_folder, scratch_scope
 from tillmark.sinks.published import PublishedTable
 from tillmark.sources.tables import Sources
 
 
 def refresh_all_reports(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
-    """Publish all four reports as a recovery drill: stop after two, start again, and total the tables."""
-    sources, target = Sources(spark, data_dir), output_folder(spark, target)
-    refresh_reports(sources, target, run, stop_after=2)
-    refresh_reports(sources, target, run)
+    """Publish all four reports, or finish a stopped run of them, and total the tables."""
+    run, target = run or Run(), output_folder(spark, target)
+    refresh_reports(Sources(spark, data_dir), target, run)
     return summarize_reports(spark, target, run)
 
 
 def transactions_calendar_backfill(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the transactions report, move it off the legacy calendar, and show what that restates."""
+    run = run or Run()
     sources, target = Sources(spark, data_dir), output_folder(spark, target)
     report = TRANSACTIONS.publish(sources, f"{target}/{TRANSACTIONS.name}", run)
     return backfill_in_store_calendar(sources, report.path, f"{target}/change_log", run)
@@ -54,9 +55,10 @@ def contact_tag_history(spark: SparkSession, data_dir: str, target: str | None =
 
 
 def contact_adds_restatement(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish the rows that leave and enter the contact-add report once tags are up to date."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     sources.check(*CONTACT_ADDS.reads, "tag_changes")
     changes = PublishedTable(spark, output_folder(spark, target))
@@ -70,3 +72,10 @@ def event_log_compaction(spark: SparkSession, data_dir: str, target: str | None
     sources = Sources(spark, data_dir)
     sources.check("event_log")
     return compaction_summary(compact_event_log(sources.event_log, output_folder(spark, target)).read())
+
+
+def person_erasure(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+    """Copy the sources without the people whom the tag feed last reports as deleted, and count what went."""
+    sources = Sources(spark, data_dir)
+    copies = erase_people(sources, departed_people(sources.tag_changes), output_folder(spark, target))
+    return erasure_summary(sources, copies)

@@ -1,6 +1,6 @@
-"""The models over a folder of source tables. The default dates hold recent history back for evaluation."""
+"""The models over a folder of source tables. The default cut-offs hold recent history back for evaluation."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,22 +14,21 @@ from tillmark.models.suggestions import suggest_products
 from tillmark.models.traffic_forecast import forecast_traffic
 from tillmark.models.uplift import member_uplift
 from tillmark.models.venues import infer_venues
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.scratch import output_folder
 from tillmark.sources.tables import Sources
 
 
 def conversion_propensity(
-    spark: SparkSession,
-    data_dir: str,
-    run: Run = SNAPSHOT,
-    target: str | None = None,
-    cutoff: date = date(2023, 9, 1),
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None, cutoff: date | None = None
 ) -> DataFrame:
     """The chance that each recruit since ``cutoff`` buys within two weeks, beside whether they did.
 
-    The model learns from the recruits whose two weeks were over by then, and is saved to ``target``.
+    The model learns from the recruits whose two weeks were over by then, by default four whole
+    months ago, and becomes the current one at ``target``.
     """
+    run = run or Run()
+    cutoff = cutoff or run.month_start(4)
     features, model_path = propensity.recruit_features(Sources(spark, data_dir)), output_folder(spark, target)
     propensity.fit_propensity(features, cutoff, model_path)
     observed = features.where((F.col("join_time").cast("date") >= cutoff) & propensity.observed_by(run.day))
@@ -37,39 +36,49 @@ def conversion_propensity(
 
 
 def contact_venue_inference(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, cutoff: date = date(2023, 9, 1)
+    spark: SparkSession, data_dir: str, run: Run | None = None, cutoff: date | None = None
 ) -> DataFrame:
-    """The chance that a contact add came from the stand, also for people without a tag."""
-    sources = Sources(spark, data_dir)
+    """The chance that a contact add came from the stand, also for people without a tag.
+
+    The model learns from the adds before ``cutoff``, by default four whole months ago.
+    """
+    sources, run = Sources(spark, data_dir), run or Run()
+    cutoff = cutoff or run.month_start(4)
     return infer_venues(sources.event_log, sources.contact_tags, sources.campaign_calendar, cutoff, run)
 
 
-def member_value_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 31)) -> DataFrame:
-    """Each buying member's predicted and actual net sales in the ninety days from ``cutoff``."""
-    sources = Sources(spark, data_dir)
+def member_value_forecast(
+    spark: SparkSession, data_dir: str, run: Run | None = None, cutoff: date | None = None
+) -> DataFrame:
+    """Each buying member's predicted and actual net sales in the ninety days from ``cutoff``, by default the last."""
+    sources, cutoff = Sources(spark, data_dir), cutoff or (run or Run()).day - timedelta(days=90)
     return forecast_member_value(sources.order_lines, sources.members, cutoff)
 
 
-def member_segments(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def member_segments(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Buying members in six segments by recency, frequency, volume and reliance on campaigns."""
-    sources = Sources(spark, data_dir)
+    sources, run = Sources(spark, data_dir), run or Run()
     return segment_buyers(buyer_habits(sources.order_lines, sources.campaign_calendar, run.day))
 
 
-def member_product_suggestions(spark: SparkSession, data_dir: str, cutoff: date = date(2023, 11, 1)) -> DataFrame:
-    """Ten products to suggest to each member, learnt from purchases before ``cutoff``."""
-    return suggest_products(Sources(spark, data_dir).order_lines, cutoff)
+def member_product_suggestions(
+    spark: SparkSession, data_dir: str, run: Run | None = None, cutoff: date | None = None
+) -> DataFrame:
+    """Ten products to suggest to each member, from purchases before ``cutoff``, by default two whole months ago."""
+    return suggest_products(Sources(spark, data_dir).order_lines, cutoff or (run or Run()).month_start(2))
 
 
-def member_campaign_uplift(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
-    """How much a campaign at their store raises each member's daily spend."""
-    sources = Sources(spark, data_dir)
+def member_campaign_uplift(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """How much a campaign at their store raises each member's daily spend, and how sure that is."""
+    sources, run = Sources(spark, data_dir), run or Run()
     return member_uplift(sources.order_lines, sources.members, sources.campaign_calendar, run.day)
 
 
-def traffic_forecast(spark: SparkSession, data_dir: str, cutoff: date = date(2024, 1, 1)) -> DataFrame:
-    """Four weeks of daily visitors for every store from ``cutoff``, given the planned campaigns."""
-    sources = Sources(spark, data_dir)
+def traffic_forecast(
+    spark: SparkSession, data_dir: str, run: Run | None = None, cutoff: date | None = None
+) -> DataFrame:
+    """Four weeks of daily visitors for every store from ``cutoff``, by default the last four, given the campaigns."""
+    sources, cutoff = Sources(spark, data_dir), cutoff or (run or Run()).day - timedelta(weeks=4)
     return forecast_traffic(sources.store_daily, sources.campaign_calendar, cutoff)
 
 
@@ -79,6 +88,6 @@ def traffic_counterfactual(spark: SparkSession, data_dir: str) -> DataFrame:
     return counterfactual_traffic(sources.store_daily, sources.campaign_calendar)
 
 
-def journey_removal_effects(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def journey_removal_effects(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The share of registrations that would remain without each kind of event."""
-    return removal_effects(journey_steps(Sources(spark, data_dir).event_log, run))
+    return removal_effects(journey_steps(Sources(spark, data_dir).event_log, run or Run()))

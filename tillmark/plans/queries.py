@@ -7,38 +7,38 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillmark.plans import events, orders, people, registrations, reports, transactions
 from tillmark.plans.transactions import NewMemberRule
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.scratch import output_folder, scratch_scope
 from tillmark.sinks.published import PublishedTable
 from tillmark.sources.tables import Sources
 
 
 def campaign_traffic_daily(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish visitors per store and day, labelled with each in-store campaign, and read them back."""
-    return reports.TRAFFIC.publish(Sources(spark, data_dir), output_folder(spark, target), run).read()
+    return reports.TRAFFIC.publish(Sources(spark, data_dir), output_folder(spark, target), run or Run()).read()
 
 
 def campaign_transactions(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish sales and units of every campaign order, for new and existing members, and read them back."""
-    return reports.TRANSACTIONS.publish(Sources(spark, data_dir), output_folder(spark, target), run).read()
+    return reports.TRANSACTIONS.publish(Sources(spark, data_dir), output_folder(spark, target), run or Run()).read()
 
 
 def campaign_contact_adds(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish who added a store contact during a campaign, by venue, and read it back."""
-    return reports.CONTACT_ADDS.publish(Sources(spark, data_dir), output_folder(spark, target), run).read()
+    return reports.CONTACT_ADDS.publish(Sources(spark, data_dir), output_folder(spark, target), run or Run()).read()
 
 
 def campaign_registrations(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Publish who registered during a campaign, with their orders and conversion, and read it back."""
-    return reports.REGISTRATIONS.publish(Sources(spark, data_dir), output_folder(spark, target), run).read()
+    return reports.REGISTRATIONS.publish(Sources(spark, data_dir), output_folder(spark, target), run or Run()).read()
 
 
 def publish_new_member_cohort(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -50,17 +50,17 @@ def publish_new_member_cohort(spark: SparkSession, data_dir: str, target: str |
     return cohort.read()
 
 
-def contact_add_events(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_add_events(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """All contact adds, in a campaign or not, with payload fields, member id and current tag."""
     sources = Sources(spark, data_dir)
-    return events.resolved_contact_adds(sources.event_log, sources.identities, sources.contact_tags, run)
+    return events.resolved_contact_adds(sources.event_log, sources.identities, sources.contact_tags, run or Run())
 
 
-def registration_events(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def registration_events(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """All registrations, in a campaign or not, with union id, current tag and member record."""
     sources = Sources(spark, data_dir)
     return events.resolved_registrations(
-        sources.event_log, sources.identities, sources.contact_tags, sources.members, run
+        sources.event_log, sources.identities, sources.contact_tags, sources.members, run or Run()
     )
 
 
@@ -96,15 +96,15 @@ def agg_member_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return transactions.member_order_counts(sources.order_lines, windows)
 
 
-def agg_registrant_count(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def agg_registrant_count(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Distinct registrants per venue and overall, to compare with other systems' figures."""
-    return registrations.registrant_counts(registrations.registrant_outcomes(Sources(spark, data_dir), run))
+    return registrations.registrant_counts(registrations.registrant_outcomes(Sources(spark, data_dir), run or Run()))
 
 
-def new_shopper_offsite_only(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def new_shopper_offsite_only(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """New against existing members at the stands, when only off-site registrants are new."""
     sources = Sources(spark, data_dir)
-    registrants = registrations.off_site_registrants(sources, run)
+    registrants = registrations.off_site_registrants(sources, run or Run())
     return transactions.off_site_member_split(sources.order_lines, sources.campaign_calendar, registrants)
 
 

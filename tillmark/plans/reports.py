@@ -42,10 +42,10 @@ class Report:
         self.write(sources, table, run or Run())
         return table
 
-    def write(self, sources: Sources, table: PublishedTable, run: Run) -> None:
+    def write(self, sources: Sources, table: PublishedTable, run: Run, **notes) -> None:
         """Replace all rows of ``table`` from sources that have been checked, and note the run in it."""
         with scratch_scope():
-            table.replace_rows(self.rows(sources, run), run=str(run))
+            table.replace_rows(self.rows(sources, run), run=str(run), **notes)
 
 
 def _traffic(sources: Sources, _: Run) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillmark.plans.registrations import registrant_outcomes
 from tillmark.plans.reports import TRANSACTIONS
 from tillmark.quality import audits, counters, coverage, reconciliation, validation
-from tillmark.run import SNAPSHOT, Run
+from tillmark.quality.calendar_review import review_calendar
+from tillmark.run import Run
 from tillmark.scratch import output_folder
 from tillmark.sources.tables import Sources
+from tillmark.vocabulary import TRACKING_START
 
 
 def validate_sources(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -17,27 +19,28 @@ def validate_sources(spark: SparkSession, data_dir: str, target: str | None = No
     return validation.quarantine_sources(Sources(spark, data_dir), output_folder(spark, target))
 
 
-def report_sales_reconciliation(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def report_sales_reconciliation(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Why the sales of the order lines and of the two reports differ, per sub-campaign."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     return reconciliation.reconcile_sales(sources, TRANSACTIONS.rows(sources, run), registrant_outcomes(sources, run))
 
 
 def registration_reconciliation(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, tracked_since: date = date(2022, 11, 1)
+    spark: SparkSession, data_dir: str, run: Run | None = None, tracked_since: date = TRACKING_START
 ) -> DataFrame:
     """The members on whom the member table and the tracked registrations disagree."""
     sources = Sources(spark, data_dir)
     return reconciliation.reconcile_registrations(
-        sources.members, sources.event_log, sources.identities, tracked_since, run
+        sources.members, sources.event_log, sources.identities, tracked_since, run or Run()
     )
 
 
 def time_zone_attribution_shift(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, store_zone: str = "+08:00"
+    spark: SparkSession, data_dir: str, run: Run | None = None, store_zone: str = "+08:00"
 ) -> DataFrame:
     """How the contact-add report changes when days are reckoned in the stores' zone instead of UTC."""
-    return reconciliation.zone_shift(Sources(spark, data_dir), run, store_zone)
+    return reconciliation.zone_shift(Sources(spark, data_dir), run or Run(), store_zone)
 
 
 def lookup_fanout_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,8 +70,9 @@ def traffic_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return counters.counter_anomalies(Sources(spark, data_dir).store_daily)
 
 
-def source_arrival_curves(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def source_arrival_curves(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """How many days it takes until a day's rows have arrived, from days at least sixty days old."""
+    run = run or Run()
     return coverage.arrival_curves(Sources(spark, data_dir), run.day - timedelta(days=60))
 
 
@@ -76,3 +80,8 @@ def padded_code_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sales that each sub-campaign misses only because of spaces beside a store code."""
     sources = Sources(spark, data_dir)
     return coverage.sales_lost_to_padding(sources.order_lines, sources.campaign_calendar)
+
+
+def campaign_calendar_review(spark: SparkSession, data_dir: str, venue: str | None = None) -> DataFrame:
+    """The calendar, whole or for one venue, with the clashes and repeats of each row."""
+    return review_calendar(Sources(spark, data_dir).campaign_calendar, venue)

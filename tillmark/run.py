@@ -1,9 +1,12 @@
 """The moment and time zone that one run of a job is reckoned in."""
 
+import os
 from dataclasses import dataclass
 from datetime import date, datetime, tzinfo
 from zoneinfo import ZoneInfo
 
+RUN_TIME_VARIABLE = "TILLMARK_RUN_TIME"
+
 
 def _parse_zone(zone: str) -> tzinfo:
     if zone.startswith(("+", "-")):
@@ -16,7 +19,8 @@ class Run:
     """A wall-clock time, by default now, in a zone such as ``Asia/Shanghai`` or ``+08:00``.
 
     Jobs take "today", event dates and load stamps from here and never from the Spark session,
-    so that a rerun with the same value gives the same rows.
+    so that a rerun with the same value gives the same rows. A scheduler can set the environment variable
+    ``TILLMARK_RUN_TIME``, in ISO format, to the time that stands for now.
     """
 
     time: datetime | None = None
@@ -24,9 +28,9 @@ class Run:
 
     def __post_init__(self) -> None:
         zone = _parse_zone(self.zone)
-        moment = self.time or datetime.now(zone)
-        if moment.tzinfo is not None:
-            object.__setattr__(self, "time", moment.astimezone(zone).replace(tzinfo=None))
+        scheduled = os.environ.get(RUN_TIME_VARIABLE)
+        moment = self.time or (datetime.fromisoformat(scheduled) if scheduled else datetime.now(zone))
+        object.__setattr__(self, "time", moment.astimezone(zone).replace(tzinfo=None) if moment.tzinfo else moment)
 
     def __str__(self) -> str:
         return f"{self.time} {self.zone}"
@@ -40,6 +44,7 @@ class Run:
         """Epoch seconds of the midnight that began the run's day."""
         return int(datetime.combine(self.day, datetime.min.time(), _parse_zone(self.zone)).timestamp())
 
-
-# Default of the ready-made queries, fixed so that their results can be compared over time.
-SNAPSHOT = Run(datetime(2024, 1, 29, 8))
+    def month_start(self, months_back: int) -> date:
+        """The first day of the month that lies that many months before the run's."""
+        year, month = divmod(self.day.year * 12 + self.day.month - 1 - months_back, 12)
+        return date(year, month + 1, 1)

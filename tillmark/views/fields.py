@@ -13,7 +13,7 @@ from tillmark.plans.orders import without_void_ids
 from tillmark.plans.people import tags_by_person
 from tillmark.plans.registrations import as_untracked_registrations
 from tillmark.plans.traffic import store_day_traffic
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import CONTACT_ADD_FIELDS, IN_STORE
 
@@ -52,10 +52,10 @@ def lines_without_void_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_conversion_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each campaign line, 1 if a member paid for it within the window and 0 otherwise."""
+    """For each campaign line, 1 if it is effective and a member paid for it within the window, and 0 otherwise."""
     sources = Sources(spark, data_dir)
     lines = covered_by(sale_lines(sources.order_lines), campaign_windows(sources.campaign_calendar))
-    converts = flag(in_window(F.col("order_paid_time")) & F.isnotnull("member_number"))
+    converts = flag(is_effective() & in_window(F.col("order_paid_time")) & F.isnotnull("member_number"))
     return lines.select("sub_event_name", *_LINE, converts.alias("converts"))
 
 
@@ -70,20 +70,23 @@ def member_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).members.withColumn("join_date", F.col("join_time").cast("date"))
 
 
-def event_clock_times(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def event_clock_times(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each delivery's epoch seconds as a time in the run's zone; null where the sender's clock is not believed."""
+    run = run or Run()
     happened_at = F.when(has_plausible_time(), from_epoch(F.col("event_time"), run.zone))
     return Sources(spark, data_dir).event_log.select("event_id", "event_time", happened_at.alias("happened_at"))
 
 
-def membership_ages(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def membership_ages(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """How many days each member record is old on the run's day."""
+    run = run or Run()
     dated = member_join_dates(spark, data_dir).withColumn("today", F.lit(run.day))
     return dated.select("member_detail_id", "today", F.datediff("today", "join_date").alias("days_as_member"))
 
 
-def counter_freshness(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def counter_freshness(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Each door counter's last delivery before the run, and how many seconds earlier it came."""
+    run = run or Run()
     load_time, last_loaded = wall_clock(run.time), F.max("loaded_at")
     return (
         Sources(spark, data_dir)

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillmark.functions.clock import is_completed, load_stamp
-from tillmark.operators.calendar import CAMPAIGN_COLUMNS, campaign_windows, in_window
-from tillmark.plans.lines import covered_by, sale_lines
+from tillmark.functions.measures import is_effective
+from tillmark.operators.calendar import END, START, campaign_windows, in_window
+from tillmark.plans.lines import AT_TILL, covered_by, sale_lines
 from tillmark.plans.people import identity_values
 from tillmark.plans.traffic import counted_rows, store_day_traffic, traffic_rows
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.scratch import output_folder
 from tillmark.sinks.published import PublishedTable
 from tillmark.sources.tables import Sources
@@ -27,12 +28,15 @@ def events_of_kind(spark: SparkSession, data_dir: str, event_key: str = REGISTRA
     return Sources(spark, data_dir).event_log.where(F.col("event_key") == event_key)
 
 
-def venue_calendar_usage(spark: SparkSession, data_dir: str, venue: str = OFF_SITE) -> DataFrame:
-    """The calendar rows of one venue under which anything was sold, with the lines that each covers."""
+def venue_calendar_usage(spark: SparkSession, data_dir: str, venue: str | None = OFF_SITE) -> DataFrame:
+    """Every calendar row of one venue, or with None of all, and the number of sale lines that it covers."""
     sources = Sources(spark, data_dir)
-    windows = campaign_windows(sources.campaign_calendar, venue).select(*CAMPAIGN_COLUMNS).distinct()
-    lines = covered_by(sale_lines(sources.order_lines), windows)
-    return lines.groupBy(*CAMPAIGN_COLUMNS).agg(F.count("*").alias("lines"))
+    calendar = sources.campaign_calendar
+    rows = calendar if venue is None else calendar.where(F.col("event_store_type") == venue)
+    rows = rows.withColumn("coverage", F.struct(*AT_TILL, START, END))
+    windows = campaign_windows(rows).select("coverage", *AT_TILL.values(), START, END).distinct()
+    counts = covered_by(sale_lines(sources.order_lines), windows).groupBy("coverage").agg(F.count("*").alias("lines"))
+    return rows.join(counts, "coverage", "left").drop("coverage").fillna({"lines": 0})
 
 
 def linked_member_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,15 +65,16 @@ def complete_traffic_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_paid_in_window(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign lines that were also paid within the window, and so can convert a registrant."""
+    """Effective campaign lines that were also paid within the window, and so can convert a registrant."""
     sources = Sources(spark, data_dir)
     lines = covered_by(sale_lines(sources.order_lines), campaign_windows(sources.campaign_calendar))
-    paid = lines.where(in_window(F.col("order_paid_time")))
+    paid = lines.where(is_effective() & in_window(F.col("order_paid_time")))
     return paid.select("sub_event_name", "original_order_id", "line_no", "date_id", "order_paid_time")
 
 
-def events_of_completed_days(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def events_of_completed_days(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The deliveries of events from before the run's day."""
+    run = run or Run()
     return Sources(spark, data_dir).event_log.where(is_completed(run)).select("event_id", "event_key", "event_time")
 
 
@@ -78,15 +83,15 @@ def members_without_join_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return Sources(spark, data_dir).members.where(F.isnotnull("member_detail_id") & F.isnull("join_time"))
 
 
-def stamped_store_traffic(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def stamped_store_traffic(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Traffic per store and day, with the audit columns of the run."""
-    return store_day_traffic(Sources(spark, data_dir).store_daily).withColumns(load_stamp(run))
+    return store_day_traffic(Sources(spark, data_dir).store_daily).withColumns(load_stamp(run or Run()))
 
 
 def published_store_traffic(
-    spark: SparkSession, data_dir: str, run: Run = SNAPSHOT, target: str | None = None
+    spark: SparkSession, data_dir: str, run: Run | None = None, target: str | None = None
 ) -> DataFrame:
     """Replace all rows of a table by the stamped traffic per store and day, and read them back."""
     table = PublishedTable(spark, output_folder(spark, target))
-    table.replace_rows(stamped_store_traffic(spark, data_dir, run))
+    table.replace_rows(stamped_store_traffic(spark, data_dir, run or Run()))
     return table.read()

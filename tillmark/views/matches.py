@@ -11,7 +11,7 @@ from tillmark.plans.lines import covered_by, sale_lines
 from tillmark.plans.orders import SHOPPER, first_paid_dates
 from tillmark.plans.registrations import as_untracked_registrations, off_site_registrants
 from tillmark.plans.traffic import AT_COUNTED_STORE, counted_rows
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import IN_STORE, MEMBER_LINK, OFF_SITE, REGISTRATION, UNION_LINK
 
@@ -26,37 +26,39 @@ def counter_rows_with_campaigns(spark: SparkSession, data_dir: str) -> DataFrame
     return labelled.select("counter_id", "date_id", "traffic_amt", "sub_event_name")
 
 
-def adds_in_store_windows(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def adds_in_store_windows(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Contact adds with each in-store campaign of their store and day."""
     sources = Sources(spark, data_dir)
-    return _adds_under(sources, IN_STORE, run).select(*_CAMPAIGN_ADD)
+    return _adds_under(sources, IN_STORE, run or Run()).select(*_CAMPAIGN_ADD)
 
 
-def adds_with_stand_tag(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def adds_with_stand_tag(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Contact adds with each stand of their store and day whose tag the person holds."""
     sources = Sources(spark, data_dir)
     held = people.stand_tags(sources.contact_tags, sources.campaign_calendar, "unionId")
-    adds = _adds_under(sources, OFF_SITE, run).select(*_CAMPAIGN_ADD, "wecom_tag")
+    adds = _adds_under(sources, OFF_SITE, run or Run()).select(*_CAMPAIGN_ADD, "wecom_tag")
     return lookup_join(adds, held, ["unionId", "wecom_tag"], "left_semi")
 
 
-def adds_not_at_stand(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def adds_not_at_stand(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """In-store campaign adds of people who were not at the stand of the same sub-campaign."""
+    run = run or Run()
     person = ["unionId", "sub_event_name"]
     at_stand = adds_with_stand_tag(spark, data_dir, run).select(*person)
     return lookup_join(adds_in_store_windows(spark, data_dir, run), at_stand, person, "left_anti")
 
 
-def adds_at_either_venue(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def adds_at_either_venue(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The distinct contact adds of each sub-campaign, from the store's and the stand's matches together."""
+    run = run or Run()
     at_stand = adds_with_stand_tag(spark, data_dir, run).select(*_CAMPAIGN_ADD)
     return adds_in_store_windows(spark, data_dir, run).unionByName(at_stand).distinct()
 
 
-def adds_with_tags(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def adds_with_tags(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Contact adds with every tag held by the person named in their payload."""
     sources = Sources(spark, data_dir)
-    adds = contact_adds(sources.event_log, run, ["unionId"]).select("event_id", "unionId")
+    adds = contact_adds(sources.event_log, run or Run(), ["unionId"]).select("event_id", "unionId")
     return fan_out_join(adds, people.tags_by_person(sources.contact_tags, "unionId"), "unionId", "left")
 
 
@@ -68,16 +70,17 @@ def lines_in_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lines_with_join_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign lines with the day on which their buyer joined in that sub-campaign, if they did."""
+    """Campaign lines with the join date of each entry that their buyer has in its new-member cohort, if any."""
     sources = Sources(spark, data_dir)
-    joiners = people.recruits(sources.members, sources.campaign_calendar, "sub_event_name").drop("join_time")
+    cohort = people.new_member_cohort(sources.members, sources.campaign_calendar)
+    joiners = cohort.select(member_number("member_detail_id").alias("member_number"), "sub_event_name", "join_date")
     return lookup_join(lines_in_windows(spark, data_dir), joiners, SHOPPER, "left")
 
 
 def lines_with_first_paid_dates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Campaign lines, effective or not, with their buyer's first paid date in the sub-campaign."""
+    """Campaign lines, effective or not, with the buyer's first paid date in the sub-campaign, per spelling of id."""
     sources = Sources(spark, data_dir)
-    first_dates = first_paid_dates(sources.order_lines, sources.campaign_calendar)
+    first_dates = first_paid_dates(sources.order_lines, sources.campaign_calendar, per_spelling=True)
     return lookup_join(lines_in_windows(spark, data_dir), first_dates, SHOPPER, "left")
 
 
@@ -88,18 +91,18 @@ def joiners_of_selling_stores(spark: SparkSession, data_dir: str) -> DataFrame:
     return joiners.dropna(subset="event_original_store_code").select("member_detail_id", "join_date", "sub_event_name")
 
 
-def joiners_not_at_any_stand(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def joiners_not_at_any_stand(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Campaign joiners whose member number registered at no stand, in whichever campaign."""
     sources = Sources(spark, data_dir)
     joiners = people.joined_in_campaign(sources.members, sources.campaign_calendar)
-    at_stand = off_site_registrants(sources, run).select("member_number")
+    at_stand = off_site_registrants(sources, run or Run()).select("member_number")
     return lookup_join(joiners.select("member_detail_id", *SHOPPER), at_stand, ["member_number"], "left_anti")
 
 
-def registrations_with_union_ids(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def registrations_with_union_ids(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Registrations with every union id of their tracking id, or with none."""
     sources = Sources(spark, data_dir)
-    events = completed_events(sources.event_log, REGISTRATION, run).select("event_id", "gio_id")
+    events = completed_events(sources.event_log, REGISTRATION, run or Run()).select("event_id", "gio_id")
     return fan_out_join(events, people.identity_values(sources.identities, UNION_LINK, "union_id"), "gio_id", "left")
 
 
@@ -111,12 +114,12 @@ def links_with_member_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return fan_out_join(numbered, people.numbered_members(sources.members), "member_number", "left")
 
 
-def joins_and_registrations(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def joins_and_registrations(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Campaign joiners, known by date, and stand registrations, known to the second, in one layout."""
     sources = Sources(spark, data_dir)
     columns = ["sub_event_name", "union_id", "member_detail_id", "join_time", "event_time"]
     joiners = as_untracked_registrations(people.joined_in_campaign(sources.members, sources.campaign_calendar))
-    return joiners.select(*columns).unionByName(off_site_registrants(sources, run).select(*columns)).distinct()
+    return joiners.select(*columns).unionByName(off_site_registrants(sources, run or Run()).select(*columns)).distinct()
 
 
 def _adds_under(sources: Sources, venue: str, run: Run) -> DataFrame:

@@ -1,8 +1,6 @@
-SELECT c.*, count(*) AS lines
-FROM (SELECT DISTINCT event_name, sub_event_name, wecom_tag, event_start_dt, event_end_dt,
-                      event_brand_store_code, event_original_store_code
-      FROM ${calendar_rows} WHERE event_store_type = '外场') c
-JOIN ${sale_lines}
-  ON till = upper(event_brand_store_code) AND store = upper(event_original_store_code)
- AND date_id BETWEEN event_start_dt AND event_end_dt
-GROUP BY ALL
+SELECT c.*,
+       (SELECT count(*) FROM ${sale_lines}
+        WHERE till = upper(c.brand_store_code) AND store = upper(c.original_store_code)
+          AND date_id BETWEEN c.event_start_dt AND c.event_end_dt) AS lines
+FROM campaign_calendar c
+WHERE event_store_type = '外场'

@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillmark.functions.ids import member_number
 from tillmark.operators.calendar import CAMPAIGN_COLUMNS, campaign_windows, join_windows
 from tillmark.plans import contacts, orders, people, registrations
 from tillmark.plans.events import resolved_registrations
 from tillmark.plans.lines import sale_lines
 from tillmark.plans.transactions import order_metrics
-from tillmark.run import SNAPSHOT, Run
+from tillmark.run import Run
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import IN_STORE, OFF_SITE
 
@@ -35,30 +36,32 @@ def order_metrics_instore(spark: SparkSession, data_dir: str) -> DataFrame:
     return order_metrics(sources.order_lines, windows, new_member_cohort(spark, data_dir))
 
 
-def contact_adds_all(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_adds_all(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Contact adds during in-store campaigns before they are split by venue, labelled ``all``."""
     sources = Sources(spark, data_dir)
-    adds = contacts.adds_under(_campaign_adds(sources, run), sources.campaign_calendar, IN_STORE)
+    adds = contacts.adds_under(_campaign_adds(sources, run or Run()), sources.campaign_calendar, IN_STORE)
     return adds.withColumn("event_store_type", F.lit("all")).select(*contacts.CONTACT_ADDS_SCHEMA)
 
 
-def contact_adds_offsite(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_adds_offsite(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The contact adds credited to a stand."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     at_stand = contacts.off_site_adds(_campaign_adds(sources, run), sources.contact_tags, sources.campaign_calendar)
     return at_stand.select(*contacts.CONTACT_ADDS_SCHEMA)
 
 
-def contact_adds_instore(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def contact_adds_instore(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The contact adds left to the store once the stand's people are taken out."""
     sources = Sources(spark, data_dir)
-    adds, calendar = _campaign_adds(sources, run), sources.campaign_calendar
+    adds, calendar = _campaign_adds(sources, run or Run()), sources.campaign_calendar
     in_store = contacts.in_store_adds(adds, contacts.off_site_adds(adds, sources.contact_tags, calendar), calendar)
     return in_store.select(*contacts.CONTACT_ADDS_SCHEMA)
 
 
-def registrations_offsite(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def registrations_offsite(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Registrations credited to a stand, with every repeat that replays and lookups cause."""
+    run = run or Run()
     sources = Sources(spark, data_dir)
     events = resolved_registrations(sources.event_log, sources.identities, sources.contact_tags, sources.members, run)
     stands = campaign_windows(sources.campaign_calendar, OFF_SITE)
@@ -78,10 +81,10 @@ def campaign_window_members(spark: SparkSession, data_dir: str) -> DataFrame:
     return joiners.select(*CAMPAIGN_COLUMNS, "event_reg_store_code", *member).distinct()
 
 
-def registrations_instore(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def registrations_instore(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """The campaign joiners who did not register at any stand."""
     return (
-        _in_store_registrants(Sources(spark, data_dir), run)
+        _in_store_registrants(Sources(spark, data_dir), run or Run())
         .withColumn("latest_wecom_channel_source", F.lit(None).cast("string"))
         .select("event_store_type", *CAMPAIGN_COLUMNS, *_PERSON)
         .withColumns(registrations.membership_flags())
@@ -96,17 +99,18 @@ def first_campaign_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     return lines.groupBy("sub_event_name", "crm_member_id").agg(first_date)
 
 
-def conversion_instore(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
+def conversion_instore(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """In-store registrants with their campaign orders at either venue."""
     sources = Sources(spark, data_dir)
-    registrants = _in_store_registrants(sources, run)
+    registrants = _in_store_registrants(sources, run or Run())
     return registrations.with_conversions(registrants, sources.order_lines, sources.campaign_calendar)
 
 
-def conversion_offsite(spark: SparkSession, data_dir: str, run: Run = SNAPSHOT) -> DataFrame:
-    """Off-site registrants with their campaign orders at either venue."""
+def conversion_offsite(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
+    """Off-site registrations, repeats included, with their member's campaign orders at either venue."""
     sources = Sources(spark, data_dir)
-    registrants = registrations.off_site_registrants(sources, run)
+    registered = registrations_offsite(spark, data_dir, run)
+    registrants = registered.withColumn("member_number", member_number("member_detail_id"))
     return registrations.with_conversions(registrants, sources.order_lines, sources.campaign_calendar)
 
 

@@ -10,6 +10,8 @@ VENUES = (IN_STORE, OFF_SITE)
 # Event keys: a shopper added a store contact, or registered as a member.
 CONTACT_ADD = "external_user_add"
 REGISTRATION = "registerSuccess"
+# The first day on which events were tracked.
+TRACKING_START = date(2022, 11, 1)
 
 # Fields in the payload of a contact add.
 CONTACT_ADD_FIELDS = ("store_codes", "unionId", "external_userId", "add_way", "code_name")
@@ -22,6 +24,10 @@ UNION_LINK = "id_WMP_unionid"
 TAG_SET = "set"
 TAG_DELETE = "delete"
 
+# The arms of an invitation test.
+INVITED = "invited"
+HOLDOUT = "holdout"
+
 # Door-counter rows that count as traffic, and the first day of the traffic report.
 TRAFFIC_AGG_TYPE = "BRAND"
 UNREPORTED_DISTRIBUTOR = "LBR"
