@@ -72,8 +72,11 @@ def test_markup_references_and_white_space(spark, classifier):
 
 def test_blocks_carry_their_measures(spark):
     page = documents(spark, [(1, '<nav><a href="/">Home</a></nav><h2>Two words</h2><p>abc <a href="/">d</a>')])
-    expected = [("Home", 1, 1, "furniture", False), ("Two words", 2, 0, "plain", True), ("abc d", 2, 0.25, "plain", False)]
-    assert list(map(tuple, page.select(text_blocks("text")).first()[0])) == expected
+    assert list(map(tuple, page.select(text_blocks("text")).first()[0])) == [
+        ("Home", 1, 1, "furniture", False),
+        ("Two words", 2, 0, "plain", True),
+        ("abc d", 2, 0.25, "plain", False),
+    ]
 
 
 def test_very_long_and_hostile_pages_take_linear_time(spark, classifier):

@@ -50,7 +50,8 @@ def test_scores_are_the_posterior_of_two_shrunk_normals(spark):
     docs = documents(spark, JUNK + CLEAN)
     ignored = [*LABELS[:5], (None, 0), (300, None), (301, 7), (999, 0)]
     model = QualityModel.fit(docs, as_labels(spark, LABELS + ignored), pooling=1, ridge=3)
-    _, points, scores = map(np.array, zip(*rows_of(docs.select("doc_id", text_statistics("text"), model.score("text")))))
+    described = docs.select("doc_id", text_statistics("text"), model.score("text"))
+    _, points, scores = map(np.array, zip(*rows_of(described)))
     classes = points[: len(JUNK)], points[len(JUNK) :]
     pooled = sum(np.cov(members.T, bias=True) * len(members) for members in classes) / len(points)
     precision = np.linalg.inv(pooled + 3 * np.eye(len(pooled)))

@@ -7,9 +7,9 @@ from collections import Counter, defaultdict
 import pytest
 
 from tests.llm.support import documents, odd_documents, stored, with_clashing_columns
-from tests.support import assert_rows
+from tests.support import assert_rows, rows_of
 from tillmark.llm import queries
-from tillmark.llm.sharding import assign_shards, links_between_copies, text_size
+from tillmark.llm.sharding import assign_shards, links_between_copies, text_size, write_shards
 
 
 def loads_of(rows):
@@ -28,7 +28,8 @@ def assign(spark, nodes, links, shards, **options):
 
 
 def test_query_balances_bytes_and_keeps_equal_texts_together(spark, corpus_dir):
-    texts, rows = stored(corpus_dir, "documents", "doc_id", "text"), queries.balanced_shards(spark, corpus_dir).collect()
+    texts = stored(corpus_dir, "documents", "doc_id", "text")
+    rows = queries.balanced_shards(spark, corpus_dir).collect()
     expected = [(n, len(text.encode()) + 1, zlib.crc32(text.encode()), "bytes", None) for n, text in texts]
     assert_rows([(*row[:4], row.grown_shard) for row in rows], expected)
     loads, shard_of = loads_of(rows), {row.doc_id: row.shard for row in rows}
@@ -64,5 +65,14 @@ def test_odd_rows_and_links(spark):
         assert len({row.shard for row in rows if row.doc_id in together}) == 1
 
 
+def test_written_shards_hold_every_row_once(spark, tmp_path):
+    docs = with_clashing_columns(documents(spark, odd_documents()))
+    write_shards(docs, spark.createDataFrame([(1, 2)], "a long, b long"), 3, f"{tmp_path}/shards")
+    written = spark.read.parquet(f"{tmp_path}/shards")
+    assert_rows(rows_of(written, "doc_id", "text"), odd_documents())
+    shard_of = dict(rows_of(written, "doc_id", "shard"))
+    assert set(shard_of.values()) == {0, 1, 2} and shard_of[1] == shard_of[2]
+
+
 def test_empty_table(spark):
     assert assign(spark, [], [], 8) == []

@@ -19,7 +19,8 @@ PAGES = "page_id long, url string, html string"
 
 
 def record(kind, block, extra=""):
-    return f"WARC/1.0\r\nwarc-type: {kind}\r\n{extra}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    head = f"WARC/1.0\r\nwarc-type: {kind}\r\n{extra}Content-Length: {len(block)}"
+    return b"\r\n\r\n".join([head.encode(), block, b""])
 
 
 def response(uri, head, body):

@@ -12,7 +12,7 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def utf8(text: Column | str) -> Column:
     """The bytes of a text, none for a null."""
     column = F.col(text) if isinstance(text, str) else text
-    return F.coalesce(column.cast("binary"), F.lit(b""))
+    return F.coalesce(column.cast("string").cast("binary"), F.lit(b""))
 
 
 def document_key(doc_id: str = "doc_id", text: str = "text") -> Column:

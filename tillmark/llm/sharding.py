@@ -12,13 +12,16 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.documents import packed, utf8
+from tillmark.llm.documents import document_key, packed, utf8
 from tillmark.llm.exact_dedup import exact_copies
+from tillmark.llm.sieve import with_findings
 from tillmark.operators.joins import lookup_join
 from tillmark.operators.sequences import with_row_number
 from tillmark.scratch import materialize
 
 MAX_SHARDS = 256
+SLACK = 0.02
+MAX_PASSES = 10
 
 _LOTS = 1 << 15
 _GAIN_CLASSES = 4
@@ -35,7 +38,7 @@ def links_between_copies(docs: DataFrame) -> DataFrame:
 
 
 def assign_shards(
-    docs: DataFrame, links: DataFrame, shards: int, slack: float = 0.02, max_passes: int = 10
+    docs: DataFrame, links: DataFrame, shards: int, slack: float = SLACK, max_passes: int = MAX_PASSES
 ) -> DataFrame:
     """Add ``shard``, from 0, and ``slot``, the gapless position in it by id, to rows with ``doc_id`` and ``size``.
 
@@ -46,6 +49,28 @@ def assign_shards(
     null size is 0. Repeated links count once, and those to null, unknown or the same ids not at all.
     Other columns are carried along through the shuffles, so leave out the texts. No rows give no rows.
     """
+    placed = _place(docs, links, shards, slack, max_passes).withColumn("tie", F.xxhash64(F.to_json("row")))
+    numbered = with_row_number(placed, ["shard"], ["node", "tie"], "slot")
+    result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
+    return numbered.select(result.alias("row")).select("row.*")
+
+
+def write_shards(
+    docs: DataFrame, links: DataFrame, shards: int, path: str, slack: float = SLACK, max_passes: int = MAX_PASSES
+) -> None:
+    """Write whole documents to a new Parquet table with a folder per ``shard``, placed as by :func:`assign_shards`.
+
+    Only ids and the sizes of the texts take part in the passes. The texts are joined to the result once.
+    """
+    sized = docs.select("doc_id", text_size().alias("size"), document_key().alias("key"))
+    places = _place(sized, links, shards, slack, max_passes).select("row.key", "shard").distinct()
+    placed = with_findings(packed(docs), materialize(places, "places"))
+    sharded = placed.select(F.col("row").withField("shard", F.col("shard")).alias("row")).select("row.*")
+    sharded.write.partitionBy("shard").parquet(path)
+
+
+def _place(docs: DataFrame, links: DataFrame, shards: int, slack: float, max_passes: int) -> DataFrame:
+    """Each packed ``row`` with its ``node``, ``size`` and ``shard``."""
     if not 1 <= shards <= MAX_SHARDS:
         raise ValueError(f"shards must be from 1 to {MAX_SHARDS}; split the shards again for more.")
     size = F.coalesce("row.size", F.lit(0)).cast("long").alias("size")
@@ -70,10 +95,7 @@ def assign_shards(
     placed = materialize(lookup_join(rows, labels.drop("size"), ["node"], "left"), "placed")
     identity = F.coalesce(F.col("node").cast("string"), F.to_json("row"))
     filled, _ = _deal(placed.where(F.isnull("shard")).drop("shard"), identity, loads)
-    everything = placed.where(F.isnotnull("shard")).unionByName(filled).withColumn("tie", F.xxhash64(F.to_json("row")))
-    numbered = with_row_number(everything, ["shard"], ["node", "tie"], "slot")
-    result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
-    return numbered.select(result.alias("row")).select("row.*")
+    return placed.where(F.isnotnull("shard")).unionByName(filled)
 
 
 def _requests(labels: DataFrame, edges: DataFrame, seed: int, shards: int) -> DataFrame:

@@ -39,12 +39,18 @@ def single_out(docs: DataFrame, findings: DataFrame) -> tuple[DataFrame, DataFra
 
     The first part has no finding and is not shuffled. The second is left-joined to the findings.
     """
+    rows = packed(docs)
+    clear, suspects = Sieve(findings, F.col("key.doc_id")).split(rows, F.col("row.doc_id"))
+    return clear, with_findings(suspects, findings, among=rows)
+
+
+def with_findings(rows: DataFrame, findings: DataFrame, among: DataFrame | None = None) -> DataFrame:
+    """Left-join packed documents to findings by ``key``. Hot ids are looked for in ``among``, without reading texts."""
     id_hash = F.xxhash64("row.doc_id").alias("id_hash")
+    keyed = rows.select("row", id_hash, document_key("row.doc_id", "row.text").alias("key"))
     findings = findings.withColumn("id_hash", F.xxhash64("key.doc_id"))
-    clear, suspects = Sieve(findings, F.col("key.doc_id")).split(packed(docs), F.col("row.doc_id"))
-    keyed = suspects.select("row", id_hash, document_key("row.doc_id", "row.text").alias("key"))
-    joined = lookup_join(keyed, findings, ["id_hash", "key"], "left", skew_probe=packed(docs).select(id_hash))
-    return clear, joined.drop("id_hash")
+    probe = (rows if among is None else among).select(id_hash)
+    return lookup_join(keyed, findings, ["id_hash", "key"], "left", skew_probe=probe).drop("id_hash")
 
 
 def _position(key: Column) -> tuple[Column, Column]:

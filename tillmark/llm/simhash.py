@@ -27,6 +27,7 @@ from tillmark.llm.sieve import single_out
 from tillmark.operators.components import connected_components
 from tillmark.operators.joins import lookup_join
 from tillmark.scratch import materialize
+from tillmark.session import shuffle_partitions
 
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
@@ -88,26 +89,37 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int = MAX_DISTANCE)
     if not 0 <= max_distance < 64:
         raise ValueError("max_distance must be from 0 to 63.")
     segments = max_distance // 2 + 1
-    blocks = _blocks(fingerprints.select("fingerprint").dropna().distinct(), segments)
-
+    blocks = materialize(_blocks(fingerprints.select("fingerprint").dropna().distinct(), segments), "blocks")
+    candidates = _candidate_blocks(blocks, segments, max_distance)
+    # Members are attached block by block, which spreads the pairs of a crowded signature over all tasks.
+    for side in "ab":
+        spread = candidates.repartition(shuffle_partitions(blocks.sparkSession), f"block_{side}")
+        candidates = spread.join(blocks.select("block", "members").toDF(f"block_{side}", side), f"block_{side}")
+    return candidates.select("a", "b").mapInArrow(partial(_verified_links, max_distance=max_distance), "a long, b long")
+
+
+def _candidate_blocks(blocks: DataFrame, segments: int, max_distance: int) -> DataFrame:
+    """Pairs of blocks that share a signature, unless the bits common to all their members already rule out a link."""
+    variants = blocks.select("block", "block.segment", "block.value", "ones", "zeros").withColumn(
+        "wildcard", F.explode(_per_segment(segments, lambda bits: [0, *bits]))
+    )
     # Under a wildcard, only blocks that differ in that bit need to meet: the others meet without one.
-    wildcard = F.explode(_per_segment(segments, lambda bits: [0, *bits])).alias("wildcard")
-    variants = blocks.select("segment", "value", "part", "ones", "zeros", "members", wildcard)
-    has_bit = F.col("value").bitwiseAND(F.col("wildcard")) != 0
-    signature = ["segment", "wildcard", F.col("value").bitwiseOR(F.col("wildcard")).alias("variant")]
-    block = F.struct("part", "ones", "zeros", "members")
-    left = variants.where(~has_bit).select(*signature, block.alias("a"))
-    right = variants.where(has_bit | (F.col("wildcard") == 0)).select(*signature, block.alias("b"))
+    value, wildcard = F.col("value"), F.col("wildcard")
+    has_bit = value.bitwiseAND(wildcard) != 0
+    signature = ["segment", "wildcard", value.bitwiseOR(wildcard).alias("variant")]
+    outline = F.struct("block", "ones", "zeros")
+    left = variants.where(~has_bit).select(*signature, outline.alias("a"))
+    right = variants.where(has_bit | (wildcard == 0)).select(*signature, outline.alias("b"))
 
     a, b = F.col("a"), F.col("b")
     sure_to_differ = a["ones"].bitwiseAND(b["zeros"]).bitwiseOR(a["zeros"].bitwiseAND(b["ones"]))
-    pairs = left.join(right, ["segment", "wildcard", "variant"]).where(
-        (F.bit_count(sure_to_differ) <= max_distance)
-        & ((F.col("wildcard") != 0) | (a["part"] < b["part"]) | (a["part"] == b["part"]) & (F.size(a["members"]) > 1))
+    has_several = a["ones"].bitwiseOR(a["zeros"]) != -1
+    is_needed = (wildcard != 0) | (a["block"] < b["block"]) | (a["block"] == b["block"]) & has_several
+    return (
+        left.join(right, ["segment", "wildcard", "variant"])
+        .where((F.bit_count(sure_to_differ) <= max_distance) & is_needed)
+        .select(a["block"].alias("block_a"), b["block"].alias("block_b"))
     )
-    candidates = pairs.select(a["members"].alias("a"), b["members"].alias("b"))
-    spread = candidates.repartition(F.xxhash64(a[0], b[0]))
-    return spread.mapInArrow(partial(_verified_links, max_distance=max_distance), "a long, b long")
 
 
 def _grouped(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
@@ -139,7 +151,7 @@ def _blocks(distinct: DataFrame, segments: int) -> DataFrame:
     crowded = materialize(sizes.where(F.col("parts") > 1), "crowded")
     dealt = lookup_join(cut, crowded, ["value", "segment"], "left")
     part = F.pmod(F.xxhash64("fingerprint"), F.coalesce("parts", F.lit(1))).alias("part")
-    return dealt.groupBy("segment", "value", part).agg(
+    return dealt.groupBy(F.struct("segment", "value", part).alias("block")).agg(
         F.bit_and("fingerprint").alias("ones"),
         F.bitwise_not(F.bit_or("fingerprint")).alias("zeros"),
         F.sort_array(F.collect_list("fingerprint")).alias("members"),

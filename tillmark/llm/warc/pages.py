@@ -35,7 +35,7 @@ def archive_pages(pages: DataFrame, path: str, min_revisit_bytes: int = 100, cap
     originals = materialize(counted.where(F.col("count") > 1), "originals")
 
     single, suspects = Sieve(originals, F.col("hash")).split(rows, F.xxhash64("payload"))
-    matched = lookup_join(suspects, originals.select("digest", "original"), ["digest"], "left")
+    matched = lookup_join(suspects, originals.select("digest", "original"), ["digest"], "left", skew_probe=rows)
 
     revisits = F.isnotnull("original") & ~F.col("page_id").eqNullSafe(F.col("original.page_id"))
     head = F.format_string(_HTTP_HEAD, F.length("payload")).cast("binary")

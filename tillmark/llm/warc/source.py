@@ -238,7 +238,8 @@ def _member(row: dict) -> bytes:
 
 
 def _open_store(path: str) -> tuple[fs.FileSystem, str]:
-    store, inner = fs.FileSystem.from_uri(path if ":/" in path else os.path.abspath(path))
+    uri = path.replace("s3a://", "s3://", 1) if ":/" in path else os.path.abspath(path)
+    store, inner = fs.FileSystem.from_uri(uri)
     return store, inner.rstrip("/")
 
 
