@@ -6,6 +6,8 @@ rows unchanged, with whatever columns they have. A null text counts as empty, id
 repeated, and no rows give no rows.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,8 @@ from tillmark.llm.quality import drop_poor_documents, fit_on_folder
 from tillmark.llm.queries import RANK_FILE
 from tillmark.llm.simhash import drop_near_duplicates
 from tillmark.llm.tokenizer_files import vocabulary_path
-from tillmark.scratch import materialize
+from tillmark.scratch import output_folder, scratch_scope
+from tillmark.session import session_builder
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,9 +60,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents. Each result is written to shared storage and read back."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and return the result of the last.
+
+    Each result is written to ``<target>/<stage name>``, by default in a new shared folder, and read
+    back by the next stage. A stage's working files are removed as soon as it has ended.
+    """
+    docs, target = read_table(spark, sf_dir, "documents"), output_folder(spark, target)
     for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir), name)
+        with scratch_scope():
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(f"{target}/{name}")
+        docs = spark.read.schema(result.schema).parquet(f"{target}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("sources", help="folder holding documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("target", help="new folder for the result of each stage")
+    options = parser.parse_args()
+    run(session_builder().getOrCreate(), options.sources, options.target)
