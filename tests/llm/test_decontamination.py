@@ -102,6 +102,13 @@ def test_longest_matches_over_all_shards(spark):
         assert item[item_start : item_start + length] == doc[doc_start : doc_start + length]
 
 
+def test_a_very_long_repetitive_item_and_very_many_matches(spark):
+    docs = documents(spark, [(1, "a " * 30_000), (2, "b x " * 100_000)], 1)
+    benchmark = as_benchmark(spark, [(1, "a " * 40_000), (2, "b")])
+    assert rows_of(benchmark_overlaps(docs, benchmark), "doc_id", "n_hit") == [(1, 30_000), (2, 100_000)]
+    assert rows_of(longest_matches(docs, benchmark), "item_id", "n_words") == [(1, 30_000), (2, 1)]
+
+
 def test_empty_tables(spark):
     assert benchmark_overlaps(documents(spark, []), as_benchmark(spark, ODD_ITEMS)).collect() == []
     found = benchmark_overlaps(documents(spark, [(1, "two words"), (2, None)]), as_benchmark(spark, []))

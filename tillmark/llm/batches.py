@@ -8,6 +8,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# The usual odd multiplier for mixing 64-bit hashes: 2**64 divided by the golden ratio.
+GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
+
 
 def ranges_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges that each weigh at most ``limit``, or hold a single heavier item."""

@@ -10,28 +10,18 @@ the corpus for each. A task's memory follows the block, the shard and its longes
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from functools import reduce
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import (
-    as_lists,
-    binary_array,
-    concatenated,
-    expand_ranges,
-    merge_spans,
-    ranges_of_weight,
-    slices_by_bytes,
-)
+from tillmark.llm.batches import ranges_of_weight, slices_by_bytes
 from tillmark.llm.documents import document_key, utf8
 from tillmark.llm.sieve import single_out
-from tillmark.llm.suffix_arrays import suffix_array
+from tillmark.llm.word_search import ShardSearch, Words
 from tillmark.operators.joins import lookup_join
 from tillmark.scratch import materialize
 
@@ -39,12 +29,6 @@ WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
 _SHARD_BYTES = 4 << 20
-# How many words are compared, or places listed, in one step.
-_STEP_SIZE = 1 << 20
-_IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
-_LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
-# Words are numbered from 1. These two stand after a document and after an item, or for a word that a shard lacks.
-_DOCUMENT_END, _NO_MATCH = 0, -1
 
 
 def benchmark_overlaps(
@@ -67,7 +51,7 @@ def benchmark_overlaps(
         later = materialize(later.groupBy("key").agg(F.collect_set("match").alias("later")), "matches")
         first = lookup_join(materialize(first, "matches"), later, ["key"], "left")
         matches = F.coalesce(F.concat("matches", "later"), "matches")
-    ordered = first.select("key.doc_id", "n_words", F.sort_array(F.array_distinct(matches)).alias("matches"))
+    ordered = first.select("key.doc_id", "n_words", F.sort_array(matches).alias("matches"))
     return ordered.select("doc_id", "n_words", _covered_words("matches").alias("n_hit"), "matches")
 
 
@@ -93,10 +77,10 @@ def longest_matches(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BL
 
     def per_shard(block: Broadcast) -> DataFrame:
         def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            item_ids, items = block.value[0], _Words.of(block.value[1])
+            item_ids, items = block.value[0], Words.of(block.value[1])
             for batch in batches:
                 for rows in ranges_of_weight(pc.binary_length(batch["text"]).to_numpy() + 1, _SHARD_BYTES):
-                    yield _Search(batch["text"][rows], item_ids, items).longest_per_item(batch["doc_id"][rows])
+                    yield ShardSearch(batch["text"][rows], item_ids, items).longest_per_item(batch["doc_id"][rows])
 
         return texts.mapInArrow(search, schema)
 
@@ -110,7 +94,7 @@ def _type_of(rows: DataFrame, column: str) -> str:
 
 
 def _blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[Broadcast]:
-    """The ids and words of the items, dealt by hash into as many blocks as their measured size needs."""
+    """The ids and texts of the items, dealt by hash into as many blocks as their measured size needs."""
     items = benchmark.select("item_id", utf8("text").alias("text")).distinct()
     size = items.agg(F.sum(F.length("text") + 8)).first()[0] or 0
     count = size // block_bytes + 1
@@ -129,9 +113,9 @@ def _passes(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     def one_pass(block: Broadcast) -> DataFrame:
         @F.arrow_udf(schema)
         def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            item_ids, items = block.value[0], _Words.of(block.value[1])
+            item_ids, items = block.value[0], Words.of(block.value[1])
             for shard in slices_by_bytes(batches, _SHARD_BYTES):
-                yield _Search(shard, item_ids, items).matches_per_document(window)
+                yield ShardSearch(shard, item_ids, items).matches_per_document(window)
 
         found = search_shards.asNondeterministic()(utf8("text"))
         return docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
@@ -147,109 +131,3 @@ def _covered_words(ordered_matches: str) -> Column:
 
     nothing = F.struct(*(F.lit(0).cast("long").alias(name) for name in ("words", "end")))
     return F.aggregate(ordered_matches, nothing, add)["words"]
-
-
-@dataclass(frozen=True)
-class _Words:
-    """Texts as one sequence of word numbers, each text followed by an end mark."""
-
-    symbols: np.ndarray
-    vocabulary: pa.Array
-    starts: np.ndarray
-    counts: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Words":
-        data, offsets = concatenated(texts)
-        in_word = _IS_WORD_BYTE[data]
-        follows_word = np.concatenate([[False], in_word])
-        follows_word[offsets] = False
-        begins = in_word & ~follows_word[:-1]
-        letters = _LOWER_CASE[data[in_word]]
-        words = pc.dictionary_encode(binary_array(letters, np.append(np.flatnonzero(begins[in_word]), len(letters))))
-        firsts = np.searchsorted(np.flatnonzero(begins), offsets)
-        symbols = np.insert(words.indices.to_numpy() + 1, firsts[1:], _DOCUMENT_END)
-        return cls(symbols, words.dictionary, firsts[:-1] + np.arange(len(texts)), np.diff(firsts))
-
-    def locate(self, positions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The text that each position lies in, and its offset there."""
-        texts = np.searchsorted(self.starts, positions, side="right") - 1
-        return texts, positions - self.starts[texts]
-
-
-class _Search:
-    """The suffix array of a shard of documents, and the longest match in it of every suffix of the items."""
-
-    def __init__(self, shard: pa.Array, item_ids: pa.Array, items: _Words) -> None:
-        self._corpus, self._item_ids, self._items = _Words.of(shard), item_ids, items
-        self._suffixes = suffix_array(self._corpus.symbols)
-        numbers = pc.add(pc.index_in(items.vocabulary, self._corpus.vocabulary), 1).fill_null(_NO_MATCH)
-        self._asked = np.concatenate([[_NO_MATCH], numbers.to_numpy()]).astype(np.int32)[items.symbols]
-        self._starts = np.flatnonzero(self._asked != _NO_MATCH)
-        _, self._lengths, self._rows = self._bisect(self._starts, np.full(len(self._starts), len(self._asked)))
-
-    def longest_per_item(self, doc_ids: pa.Array) -> pa.RecordBatch:
-        items, item_starts = self._items.locate(self._starts)
-        order = np.lexsort((-self._lengths, items))
-        best = order[np.unique(items[order], return_index=True)[1]]
-        docs, doc_starts = self._corpus.locate(self._suffixes[self._rows[best]])
-        columns = [self._item_ids.take(items[best]), self._lengths[best], item_starts[best], doc_ids.take(docs)]
-        return pa.record_batch([*columns, doc_starts], ["item_id", "n_words", "item_start", "doc_id", "doc_start"])
-
-    def matches_per_document(self, window: int) -> pa.StructArray:
-        items, starts, lengths = self._covered_runs(window)
-        order = np.argsort(starts, kind="stable")
-        docs, offsets = self._corpus.locate(starts[order])
-        fields = [offsets, offsets + lengths[order], self._item_ids.take(items[order])]
-        matches = pa.StructArray.from_arrays(fields, ["start", "end", "item_id"])
-        per_document = as_lists(matches, np.bincount(docs, minlength=len(self._corpus.counts)))
-        return pa.StructArray.from_arrays([self._corpus.counts, per_document], ["n_words", "matches"])
-
-    def _covered_runs(self, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The item, start and length of each maximal run of the shard's words that windows of that item cover."""
-        items, _ = self._items.locate(self._starts)
-        widths = np.minimum(self._items.counts[items], window)
-        occurs = self._lengths >= widths
-        asked, items, widths = self._starts[occurs], items[occurs], widths[occurs]
-        ranges = [self._bisect(asked, widths, after_equal)[0] for after_equal in (False, True)]
-        items, widths, lows, highs = np.unique(np.stack([items, widths, *ranges]), axis=1)
-
-        # Each item has its own stretch of the number line, so that only runs of one item are merged.
-        stretch = len(self._suffixes) + 1
-        starts = ends = np.zeros(0, np.int64)
-        for part in ranges_of_weight(highs - lows, _STEP_SIZE):
-            counts = highs[part] - lows[part]
-            places = self._suffixes[expand_ranges(lows[part], counts)] + (items[part] * stretch).repeat(counts)
-            starts, ends = merge_spans(np.append(starts, places), np.append(ends, places + widths[part].repeat(counts)))
-        return *np.divmod(starts, stretch), ends - starts
-
-    def _bisect(self, asked: np.ndarray, widths: np.ndarray, after_equal: bool = False) -> tuple[np.ndarray, ...]:
-        """Binary-search many strings of item words at once.
-
-        Returns the row where each belongs, the most words that it shares with any suffix, and that
-        suffix's row. Words known to match at both bounds are not compared again.
-        """
-        low, high = np.zeros(len(asked), np.int64), np.full(len(asked), len(self._suffixes))
-        shared_low, shared_high = np.zeros_like(low), np.zeros_like(low)
-        while len(open_ := np.flatnonzero(low < high)):
-            middle = (low[open_] + high[open_]) // 2
-            ours, theirs, limits = asked[open_], self._suffixes[middle], widths[open_]
-            shared = self._extend(ours, theirs, np.minimum(shared_low[open_], shared_high[open_]), limits)
-            is_greater = self._asked[ours + shared] > self._corpus.symbols[theirs + shared]
-            above = np.where(shared == limits, after_equal, is_greater)
-            low[open_[above]], shared_low[open_[above]] = middle[above] + 1, shared[above]
-            high[open_[~above]], shared_high[open_[~above]] = middle[~above], shared[~above]
-        return low, np.maximum(shared_low, shared_high), low - (shared_low > shared_high)
-
-    def _extend(self, ours: np.ndarray, theirs: np.ndarray, shared: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """Lengthen matches, in growing strides, until a word differs or the limit is reached."""
-        going, stride = np.arange(len(ours)), 1
-        while len(going):
-            ahead = shared[going, None] + np.arange(stride)
-            asked = self._asked.take(ours[going, None] + ahead, mode="clip")
-            differs = asked != self._corpus.symbols.take(theirs[going, None] + ahead, mode="clip")
-            stops = differs.any(axis=1)
-            shared[going] += np.where(stops, differs.argmax(axis=1), stride)
-            going = going[~stops & (shared[going] < limits[going])]
-            stride = min(2 * stride, _STEP_SIZE // (len(going) + 1) + 1)
-        return np.minimum(shared, limits)

@@ -49,8 +49,10 @@ def assign_shards(
     null size is 0. Repeated links count once, and those to null, unknown or the same ids not at all.
     Other columns are carried along through the shuffles, so leave out the texts. No rows give no rows.
     """
-    placed = _place(docs, links, shards, slack, max_passes).withColumn("tie", F.xxhash64(F.to_json("row")))
-    numbered = with_row_number(placed, ["shard"], ["node", "tie"], "slot")
+    # Rows that are equal in everything are interchangeable, so any number serves to part them.
+    ties = {"tie": F.xxhash64(F.to_json("row")), "copy": F.monotonically_increasing_id()}
+    placed = _place(docs, links, shards, slack, max_passes).withColumns(ties)
+    numbered = with_row_number(placed, ["shard"], ["node", *ties], "slot")
     result = F.col("row").withField("shard", F.col("shard")).withField("slot", F.col("slot") - 1)
     return numbered.select(result.alias("row")).select("row.*")
 

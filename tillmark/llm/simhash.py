@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillmark.llm.batches import cut_at, expand_ranges, ranges_of_weight
+from tillmark.llm.batches import GOLDEN_RATIO, cut_at, expand_ranges, ranges_of_weight
 from tillmark.llm.documents import document_key, one_row_per, utf8
 from tillmark.llm.sieve import single_out
 from tillmark.operators.components import connected_components
@@ -193,8 +193,7 @@ def _close_pairs(
     ours, theirs = (np.searchsorted(values, side.flatten()) for side in (left, right))
     # Mixed into the keys, so that members of unrelated blocks rarely meet.
     our_pair, their_pair = (
-        side.value_parent_indices().to_numpy().astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-        for side in (left, right)
+        side.value_parent_indices().to_numpy().astype(np.uint64) * GOLDEN_RATIO for side in (left, right)
     )
     bits = values.view(np.uint64)
     for part in range(max_distance + 1):
