@@ -9,11 +9,10 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import as_lists, ranges_of_weight, slices_by_bytes
+from tillmark.llm.batches import slices_by_bytes
 
 _BATCH_BYTES = 1 << 20
 # Few enough for the working arrays to stay in the processor's cache.
@@ -33,24 +32,16 @@ def anchored_passages(text: str, window: int, anchor_bytes: int) -> Column:
     return passages.asNondeterministic()(text)
 
 
-def cut_out(text: str, wanted: str) -> Column:
-    """Replace ``start`` and ``length`` by the bytes themselves in a list of passages. A null list is empty.
+def cut_out(text: Column, ranges: Column) -> Column:
+    """The bytes of each ``start`` and ``length`` in a binary text.
 
-    Spark's own ``substring`` would copy the whole of a binary text for every passage.
+    The text is bound to a lambda variable first, because a column would be copied for every range.
     """
 
-    @F.arrow_udf("array<struct<anchor: long, digest: binary, copies: long, text: binary>>")
-    def passage_texts(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        carried = ["anchor", "digest", "copies"]
-        for texts, lists in batches:
-            for rows in ranges_of_weight(pc.binary_length(texts).to_numpy(), _BATCH_BYTES):
-                counts, flat = lists[rows].value_lengths().fill_null(0).to_numpy(), lists[rows].flatten()
-                owners = np.array(texts[rows].to_pylist(), object).repeat(counts)
-                bounds = zip(owners, flat.field("start").to_pylist(), flat.field("length").to_pylist())
-                cut = pa.array([owner[start : start + length] for owner, start, length in bounds], pa.binary())
-                yield as_lists(pa.StructArray.from_arrays([*map(flat.field, carried), cut], [*carried, "text"]), counts)
-
-    return passage_texts.asNondeterministic()(text, wanted)
+    def pieces(whole: Column) -> Column:
+        return F.transform(ranges, lambda wanted: F.substring(whole, wanted["start"] + 1, wanted["length"]))
+
+    return F.transform(F.array(text), pieces)[0]
 
 
 def _cut_by_anchor(text: bytes, window: int, anchor_bytes: int) -> Iterator[tuple]:

@@ -21,7 +21,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillmark.llm.batches import as_lists, merge_spans
@@ -31,12 +31,14 @@ from tillmark.llm.sieve import Sieve, single_out
 from tillmark.llm.suffix_arrays import bounded_common_prefixes, suffix_array
 from tillmark.operators.joins import lookup_join
 from tillmark.scratch import materialize
+from tillmark.session import session_settings
 
 _SPANS = "array<struct<start: int, end: int>>"
-_ARROW_SPANS = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
 
 # Small enough for the working arrays to stay in the processor's cache.
 _SHARD_BYTES = 1 << 19
+# Arrow batches lie outside the heap, on both sides, in addition to all that the joins need.
+_SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 400, passages_per_anchor: int = 1000) -> DataFrame:
@@ -59,15 +61,15 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 400, passages_per_anchor: i
     def fetch(wanted: DataFrame) -> DataFrame:
         return single_out(docs, wanted.withColumnRenamed("owner", "key"))[1].select("row.text", "wanted")
 
-    spans = _repeated_spans(texts, fetch, min_bytes, max(min_bytes // 6, 1), passages_per_anchor)
-    whole, suspects = single_out(docs, spans.withColumnRenamed("owner", "key"))
+    with session_settings(docs.sparkSession, _SMALL_BATCHES):
+        spans = _repeated_spans(texts, fetch, min_bytes, max(min_bytes // 6, 1), passages_per_anchor)
+    whole, suspects = single_out(docs, spans.select(F.col("owner").alias("key"), _runs("spans").alias("removed")))
 
-    none = F.array().cast(_SPANS)
-    sized = [F.col("row.doc_id"), F.length("row.text").cast("long").alias("n_bytes")]
-    excise = F.arrow_udf(_excise, f"removed {_SPANS}, kept binary").asNondeterministic()
-    cut = suspects.select(*sized, excise("row.text", F.coalesce("spans", none)).alias("cut"))
-    untouched = whole.select(*sized, none.alias("removed"), F.col("row.text").alias("kept"))
-    return untouched.unionByName(cut.select("doc_id", "n_bytes", "cut.*"))
+    none, text = F.array().cast(_SPANS), F.col("row.text")
+    sized = [F.col("row.doc_id"), F.length(text).cast("long").alias("n_bytes")]
+    removed = F.coalesce("removed", none)
+    cut = suspects.select(*sized, removed.alias("removed"), _without(text, removed).alias("kept"))
+    return whole.select(*sized, none.alias("removed"), text.alias("kept")).unionByName(cut)
 
 
 def _repeated_spans(
@@ -83,8 +85,10 @@ def _repeated_spans(
     wanted = distinct.groupBy("first.owner").agg(
         F.collect_list(F.struct("anchor", "digest", "copies", "first.start", "length")).alias("wanted")
     )
-    fetched = fetch(materialize(wanted, "wanted")).select(cut_out("text", "wanted").alias("passages"))
-    passages = materialize(fetched.select(F.inline("passages")).withColumnRenamed("digest", "owner"), "passages")
+    with_bytes = F.arrays_zip("wanted", cut_out(F.col("text"), F.col("wanted")).alias("text"))
+    fetched = fetch(materialize(wanted, "wanted")).select(F.inline(with_bytes))
+    passages = fetched.select("wanted.anchor", F.col("wanted.digest").alias("owner"), "wanted.copies", "text")
+    passages = materialize(passages, "passages")
 
     found = _spans_in_passages(passages, window, anchor_bytes, crowd).withColumnRenamed("owner", "digest")
     located = lookup_join(places, found, ["digest"]).select("owner", "start", F.explode("spans").alias("span"))
@@ -154,12 +158,17 @@ def _search_shard(passages: list[tuple], window: int) -> pa.RecordBatch:
     return pa.record_batch([pa.array(owners, pa.binary()).take(hit), spans], ["owner", "spans"])
 
 
-def _excise(texts: pa.Array, spans: pa.Array) -> pa.Array:
-    removed, kept = [], []
-    for text, found in zip(texts, spans):
-        starts, ends = (bound.tolist() for bound in merge_spans(*(part.to_numpy() for part in found.values.flatten())))
-        data = text.as_py()
-        removed.append(list(zip(starts, ends)))
-        kept.append(b"".join(data[start:end] for start, end in zip([0, *ends], [*starts, len(data)])))
-    fields = [pa.array(removed, _ARROW_SPANS), pa.array(kept, pa.binary())]
-    return pa.StructArray.from_arrays(fields, ["removed", "kept"])
+def _runs(spans: str) -> Column:
+    """The maximal runs that a non-empty list of spans covers. One ends wherever the next start lies beyond an end."""
+    starts, ends = (F.sort_array(F.col(spans)[bound]) for bound in ("start", "end"))
+    steps = F.arrays_zip(ends.alias("end"), F.slice(starts, 2, F.size(spans)).alias("next"))
+    gaps = F.filter(steps, lambda step: step["next"] > step["end"])
+    firsts, lasts = F.concat(F.slice(starts, 1, 1), gaps["next"]), F.concat(gaps["end"], F.slice(ends, -1, 1))
+    return F.arrays_zip(firsts.alias("start"), lasts.alias("end"))
+
+
+def _without(text: Column, runs: Column) -> Column:
+    starts, ends = F.array_prepend(runs["end"], 0), F.array_append(runs["start"], F.length(text))
+    gaps = F.zip_with(starts, ends, lambda start, end: F.struct(start.alias("start"), (end - start).alias("length")))
+    # Casts between binary and string leave the bytes as they are, valid UTF-8 or not.
+    return F.array_join(cut_out(text, gaps).cast("array<string>"), "").cast("binary")
