@@ -26,6 +26,7 @@ LAYOUTS = [
     f'<article>{STORY}<div class="ad">{OTHER}</div><p hidden>{OTHER}</p><button>Like</button></article><p>{OTHER}',
     f"<div><ul>{MENU}</ul></div><div>{STORY}</div><div><ul>{MENU}</ul></div><div>Made in 2020</div>",
     f'<div class="menu">{MENU}</div><div id="content">{STORY}</div><div class="sidebar"><p>{OTHER}</div>',
+    f'<div class="layout sidebar-left"><div>{OTHER}</div><div class="entry-content">{STORY}</div></div>',
 ]
 
 

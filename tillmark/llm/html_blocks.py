@@ -37,6 +37,8 @@ _FURNITURE_WORDS = frozenset(
 )
 _ARTICLE_WORDS = frozenset("article entry post story".split())
 _MAIN_WORDS = frozenset("content main".split())
+# Beside an article word, as in "entry-content", these mark the article even inside a wrapper named after a sidebar.
+_BODY_WORDS = frozenset("body content text".split())
 
 _MARKUP = re.compile(
     r"""<!--(?:-?>|.*?(?:--!?>|\Z))|<(/?)([a-zA-Z][^\s/>]*+)((?:=\s*+(?:"[^"]*+"|'[^']*+')|[^>])*+)>?|<[!?/][^>]*+>?""",
@@ -93,22 +95,22 @@ class _Scope(NamedTuple):
         hidden = name in _UNREAD or "hidden" in attributes or bool(_NOT_DISPLAYED.search(attributes.get("style", "")))
         return _Scope(
             name,
-            FURNITURE if sidelined else self._region_of(name, words),
+            FURNITURE if sidelined else self._region_of(name, attributes.get("role"), words),
             sidelined,
             self.hidden or hidden,
             self.in_link or name == "a" and "href" in attributes,
             self.in_heading or name in _HEADINGS,
         )
 
-    def _region_of(self, name: str, words: set[str]) -> str:
-        if name == "article":
+    def _region_of(self, name: str, role: str | None, words: set[str]) -> str:
+        if "article" in (name, role):
             return ARTICLE
-        if name == "main":
+        if "main" in (name, role):
             return ARTICLE if self.region == ARTICLE else MAIN
         is_page_header = "header" in (name, *words) and self.region != ARTICLE
         if name == "form" or is_page_header or words & _FURNITURE_WORDS:
             return FURNITURE
-        if words & _ARTICLE_WORDS and self.region != FURNITURE:
+        if words & _ARTICLE_WORDS and (self.region != FURNITURE or words & _BODY_WORDS):
             return ARTICLE
         return MAIN if words & _MAIN_WORDS and self.region == PLAIN else self.region
 

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import slices_by_bytes
+from tillmark.llm.batches import GOLDEN_RATIO, slices_by_bytes
 
 _BATCH_BYTES = 1 << 20
 # Few enough for the working arrays to stay in the processor's cache.
@@ -76,7 +76,7 @@ def _fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarr
 
 
 def _mix(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    mixed = (left + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (left + np.uint64(1)) * GOLDEN_RATIO
     mixed ^= mixed >> np.uint64(29)
     mixed += right
     return mixed
