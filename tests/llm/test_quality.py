@@ -65,7 +65,7 @@ def test_odd_rows_get_scores_and_junk_is_dropped(spark):
     model = QualityModel.fit(docs, as_labels(spark, LABELS))
     scores = dict(docs.select("text", model.score("text")).collect())
     assert all(0 <= score <= 1 for score in scores.values()) and scores[None] == scores[""]
-    assert max(scores[text] for _, text in JUNK) < 0.3 < min(scores[text] for _, text in CLEAN)
+    assert max(scores[text] for _, text in JUNK) < 0.3 < min(scores[text] for _, text in [*CLEAN, odd_documents()[-1]])
     kept = drop_poor_documents(docs, model)
     assert kept.dtypes == docs.dtypes
     assert_rows(rows_of(kept, "doc_id", "text"), [row for row in CLEAN + odd_documents() if scores[row[1]] >= 0.3])

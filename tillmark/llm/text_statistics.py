@@ -3,7 +3,7 @@
 import re
 import unicodedata
 from collections import Counter
-from math import log, log1p
+from math import log
 from operator import eq
 
 import numpy as np
@@ -27,6 +27,8 @@ _SHARES = (
 )
 # Every text is counted as if this much ordinary prose came with it, so that a few words are weak evidence.
 _PRIOR_AMOUNTS = {"characters": 200, "words": 30, "lines": 20}
+# It grows by this share of the text, so that all statistics level off and mere length never makes an outlier.
+_PRIOR_SHARE = 0.05
 
 STATISTICS = ("length", "word_length", *(part for part, _, _ in _SHARES))
 
@@ -78,9 +80,10 @@ def _count(text: str, classes: np.ndarray) -> Counter:
 
 
 def _transformed(counts: Counter) -> list[float]:
-    word_length = (counts["characters"] + _PRIOR_AMOUNTS["characters"]) / (counts["words"] + _PRIOR_AMOUNTS["words"])
-    values = [log1p(counts["words"]), log(word_length)]
+    priors = {whole: amount + _PRIOR_SHARE * counts[whole] for whole, amount in _PRIOR_AMOUNTS.items()}
+    totals = {whole: counts[whole] + prior for whole, prior in priors.items()}
+    values = [log(totals["words"] / priors["words"]), log(totals["characters"] / totals["words"])]
     for part, whole, usual in _SHARES:
-        share = (counts[part] + usual * _PRIOR_AMOUNTS[whole]) / (counts[whole] + _PRIOR_AMOUNTS[whole])
+        share = (counts[part] + usual * priors[whole]) / totals[whole]
         values.append(log(share / (1 - share)))
     return values
