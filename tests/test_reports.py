@@ -25,6 +25,7 @@ from tillmark import PublishedTable, Run, Sources
 from tillmark.plans.queries import sort_campaign_orders
 from tillmark.plans.reports import CONTACT_ADDS, REGISTRATIONS, REPORTS, TRAFFIC, TRANSACTIONS
 from tillmark.session import session_settings
+from tillmark.run import RUN_TIME_VARIABLE
 from tillmark.vocabulary import IN_STORE, OFF_SITE
 
 RUN = Run(at("08-08 06:00"))
@@ -202,7 +203,8 @@ def test_a_link_without_a_member_number_matches_nobody(example, report_rows):
     assert venues[:2] == [("1", "SUB1", IN_STORE), ("1", "SUB2", IN_STORE)]
 
 
-def test_the_run_time_defaults_to_now(spark, tables, example, tmp_path):
+def test_the_run_time_defaults_to_now(spark, tables, example, tmp_path, monkeypatch):
+    monkeypatch.delenv(RUN_TIME_VARIABLE)
     published = TRAFFIC.publish(Sources(spark, tables(**example)), str(tmp_path)).read()
     assert abs(published.first().dl_load_time.replace(tzinfo=UTC) - datetime.now(UTC)) < timedelta(minutes=10)
 

@@ -50,9 +50,10 @@ def registrations_report(sources: Sources, run: Run) -> DataFrame:
 
 
 def campaign_registrants(sources: Sources, run: Run) -> DataFrame:
-    """The distinct registrants of both venues, with their ``member_number``."""
-    at_stand = materialize(off_site_registrants(sources, run), "registrants")
-    return in_store_registrants(sources.members, sources.campaign_calendar, at_stand).unionByName(at_stand)
+    """The distinct registrants of both venues, with their ``member_number``. They are stored, and cheap to reuse."""
+    joiners = _joiners(sources.members, sources.campaign_calendar)
+    stored = materialize(joiners.unionByName(off_site_registrants(sources, run)), "registrants")
+    return _not_also_at_stand(stored, stored.where(F.col("event_store_type") == OFF_SITE), skew_probe=stored)
 
 
 def off_site_registrants(sources: Sources, run: Run) -> DataFrame:
@@ -89,10 +90,17 @@ def _members_with_stand_tags(sources: Sources) -> DataFrame:
 
 def in_store_registrants(members: DataFrame, calendar: DataFrame, at_stand: DataFrame) -> DataFrame:
     """Members who joined during a campaign and are not off-site registrants of any campaign."""
+    return _not_also_at_stand(_joiners(members, calendar), at_stand, skew_probe=numbered_members(members))
+
+
+def _joiners(members: DataFrame, calendar: DataFrame) -> DataFrame:
     joiners = as_untracked_registrations(joined_in_campaign(members, calendar))
-    joiners = joiners.select(*_REGISTRANT_SCHEMA, "member_number")
-    taken = at_stand.select("member_number")
-    return lookup_join(joiners, taken, ["member_number"], "left_anti", skew_probe=numbered_members(members)).distinct()
+    return joiners.select(*_REGISTRANT_SCHEMA, "member_number").distinct()
+
+
+def _not_also_at_stand(registrants: DataFrame, at_stand: DataFrame, skew_probe: DataFrame) -> DataFrame:
+    taken, is_in_store = at_stand.select("member_number"), F.col("event_store_type") != OFF_SITE
+    return lookup_join(registrants, taken, ["member_number"], "left_anti", is_in_store, skew_probe)
 
 
 def as_untracked_registrations(members: DataFrame) -> DataFrame:
@@ -119,8 +127,8 @@ def with_conversions(registrants: DataFrame, order_lines: DataFrame, calendar: D
 
     ``is_0_1_shopper`` marks an order paid within the registrant's own window. Orders repeat for
     every registration of the member, so ``sales`` must not be summed across registrations.
+    ``registrants`` are read twice, because only their orders are summed.
     """
-    registrants = materialize(registrants, "registrants")
     orders = member_campaign_orders(order_lines, calendar, registrants)
     rows = attach_details(registrants, orders, SHOPPER, initial_order_paid_time=F.min("order_paid_time"))
     converted = flag(in_window(F.col("order_paid_time")))
@@ -133,7 +141,7 @@ def registrant_outcomes(sources: Sources, run: Run) -> DataFrame:
     Totals of the report are taken from here, so that a card that registers often and buys often
     is never expanded into every pair of a registration and an order.
     """
-    registrants = materialize(campaign_registrants(sources, run), "registrants")
+    registrants = campaign_registrants(sources, run)
     orders = (
         member_campaign_orders(sources.order_lines, sources.campaign_calendar, registrants)
         .groupBy(*SHOPPER)

@@ -11,6 +11,10 @@ _SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # One refresh or micro-batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # Spark describes the whole plan again after every adaptive stage, although no page shows it.
+    "spark.sql.ui.explainMode": "simple",
+    # With a class loader per session, generated code is slow to compile and is not shared with streams.
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,6 +10,7 @@ from tillmark.plans.events import resolved_registrations
 from tillmark.plans.lines import sale_lines
 from tillmark.plans.transactions import order_metrics
 from tillmark.run import Run
+from tillmark.scratch import materialize
 from tillmark.sources.tables import Sources
 from tillmark.vocabulary import IN_STORE, OFF_SITE
 
@@ -102,14 +103,14 @@ def first_campaign_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
 def conversion_instore(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """In-store registrants with their campaign orders at either venue."""
     sources = Sources(spark, data_dir)
-    registrants = _in_store_registrants(sources, run or Run())
+    registrants = materialize(_in_store_registrants(sources, run or Run()), "registrants")
     return registrations.with_conversions(registrants, sources.order_lines, sources.campaign_calendar)
 
 
 def conversion_offsite(spark: SparkSession, data_dir: str, run: Run | None = None) -> DataFrame:
     """Off-site registrations, repeats included, with their member's campaign orders at either venue."""
     sources = Sources(spark, data_dir)
-    registered = registrations_offsite(spark, data_dir, run)
+    registered = materialize(registrations_offsite(spark, data_dir, run), "registrants")
     registrants = registered.withColumn("member_number", member_number("member_detail_id"))
     return registrations.with_conversions(registrants, sources.order_lines, sources.campaign_calendar)
 
