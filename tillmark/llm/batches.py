@@ -1,16 +1,32 @@
 """Keep the work inside a task bounded by bytes, however uneven the texts are."""
 
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from typing import AnyStr
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 # The usual odd multiplier for mixing 64-bit hashes: 2**64 divided by the golden ratio.
 GOLDEN_RATIO = np.uint64(0x9E3779B97F4A7C15)
 
+_BATCH_SETTING, _BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch", "4m"
+
+
+def batch_function(return_type: str) -> Callable[[Callable], Callable[..., Column]]:
+    """Make a column function of one that takes Arrow batches of whole texts.
+
+    Those batches lie outside the heap, on both sides, so they are limited to a few megabytes unless
+    the session sets its own limit. The optimizer is kept from calling the function once per use of its result.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_SIZE)
+    return lambda function: F.arrow_udf(function, return_type).asNondeterministic()
+
 
 def ranges_of_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges that each weigh at most ``limit``, or hold a single heavier item."""

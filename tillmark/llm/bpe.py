@@ -10,9 +10,8 @@ import pyarrow.compute as pc
 import regex
 import tiktoken
 from pyspark.sql import Column, SparkSession
-from pyspark.sql import functions as F
 
-from tillmark.llm.batches import as_lists, cut_at, ranges_of_weight, slices_by_bytes
+from tillmark.llm.batches import as_lists, batch_function, cut_at, ranges_of_weight, slices_by_bytes
 from tillmark.llm.documents import utf8
 from tillmark.llm.tokenizer_files import broadcast_vocabulary
 
@@ -51,15 +50,12 @@ class BytePairCodec:
         """The ids of a text, as ``array<int>``. Null and empty texts have none; invalid UTF-8 counts as U+FFFD."""
         rank_file, piece_chars = self._rank_file, self._piece_chars
 
-        @F.arrow_udf("array<int>")
+        @batch_function("array<int>")
         def encode_texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             encoder = _Encoder(_ranks(rank_file.value), piece_chars)
-            for texts in slices_by_bytes(batches, _BATCH_BYTES):
-                ids = [encoder.encode(text.decode(errors="replace")) for text in texts.to_pylist()]
-                yield as_lists(pa.array(np.concatenate(ids)), map(len, ids))
+            yield from map(encoder.encode, slices_by_bytes(batches, _BATCH_BYTES))
 
-        # Marked so that the optimizer does not encode a text again for each use of its ids.
-        return encode_texts.asNondeterministic()(utf8(text))
+        return encode_texts(utf8(text))
 
     def decode(self, ids: Column | str) -> Column:
         """The raw bytes of token ids, so a list that ends inside a character loses nothing.
@@ -68,21 +64,28 @@ class BytePairCodec:
         """
         rank_file = self._rank_file
 
-        @F.arrow_udf("binary")
+        @batch_function("binary")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            by_rank = {rank: token for token, rank in _ranks(rank_file.value).items()}
-            unknown = max(by_rank) + 1
-            tokens = pa.array(map(by_rank.get, range(unknown + 1)), pa.binary())
+            decoder = _Decoder(_ranks(rank_file.value))
             for lists in batches:
-                lengths = pc.list_value_length(lists).fill_null(0).to_numpy()
-                for rows in ranges_of_weight(lengths, _BATCH_BYTES):
-                    flat = lists[rows].flatten().fill_null(unknown).to_numpy()
-                    pieces = tokens.take(np.where((flat < 0) | (flat > unknown), unknown, flat))
-                    joined = pc.binary_join(as_lists(pieces, lengths[rows]), b"")
-                    yield pc.if_else(lists[rows].is_valid(), joined, None)
+                for rows in ranges_of_weight(lists.value_lengths().fill_null(0).to_numpy(), _BATCH_BYTES):
+                    yield decoder.decode(lists[rows])
 
         return decode_ids(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A text's ``ids`` and the bytes ``decoded`` from them, with one Python worker per task instead of two."""
+        rank_file, piece_chars = self._rank_file, self._piece_chars
+
+        @batch_function("ids array<int>, decoded binary")
+        def encode_and_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            ranks = _ranks(rank_file.value)
+            encoder, decoder = _Encoder(ranks, piece_chars), _Decoder(ranks)
+            for ids in map(encoder.encode, slices_by_bytes(batches, _BATCH_BYTES)):
+                yield pa.StructArray.from_arrays([ids, decoder.decode(ids)], ["ids", "decoded"])
+
+        return encode_and_decode(utf8(text))
+
 
 def _ranks(rank_file: bytes) -> dict[bytes, int]:
     lines = filter(None, map(bytes.split, rank_file.splitlines()))
@@ -96,7 +99,11 @@ class _Encoder:
         self._splitting = self._encoding(SPLIT_PATTERN)
         self._merging: tiktoken.Encoding | None = None
 
-    def encode(self, text: str) -> np.ndarray:
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        ids = [self._encode_text(text.decode(errors="replace")) for text in texts.to_pylist()]
+        return as_lists(pa.array(np.concatenate(ids)), map(len, ids))
+
+    def _encode_text(self, text: str) -> np.ndarray:
         pieces = cut_at(text, SAFE_BOUNDARY, self._piece_chars)
         return np.concatenate([np.array(self._encode_piece(piece), np.int32) for piece in pieces])
 
@@ -109,3 +116,16 @@ class _Encoder:
 
     def _encoding(self, pattern: str) -> tiktoken.Encoding:
         return tiktoken.Encoding("local", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+
+
+class _Decoder:
+    def __init__(self, ranks: dict[bytes, int]) -> None:
+        by_rank = {rank: token for token, rank in ranks.items()}
+        self._unknown = max(by_rank) + 1
+        self._tokens = pa.array(map(by_rank.get, range(self._unknown + 1)), pa.binary())
+
+    def decode(self, lists: pa.ListArray) -> pa.Array:
+        ids = lists.flatten().fill_null(self._unknown).to_numpy()
+        tokens = self._tokens.take(np.where((ids < 0) | (ids > self._unknown), self._unknown, ids))
+        joined = pc.binary_join(as_lists(tokens, lists.value_lengths().fill_null(0).to_numpy()), b"")
+        return pc.if_else(lists.is_valid(), joined, None)

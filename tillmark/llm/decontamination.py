@@ -18,7 +18,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import ranges_of_weight, slices_by_bytes
+from tillmark.llm.batches import batch_function, ranges_of_weight, slices_by_bytes
 from tillmark.llm.documents import document_key, utf8
 from tillmark.llm.sieve import single_out
 from tillmark.llm.word_search import ShardSearch, Words
@@ -28,7 +28,7 @@ from tillmark.scratch import materialize
 WINDOW_WORDS = 10
 BLOCK_BYTES = 8 << 20
 
-_SHARD_BYTES = 4 << 20
+_SHARD_BYTES = 3 << 20
 
 
 def benchmark_overlaps(
@@ -111,13 +111,13 @@ def _passes(docs: DataFrame, benchmark: DataFrame, window: int, block_bytes: int
     schema = f"n_words long, matches array<struct<start: long, end: long, item_id: {_type_of(benchmark, 'item_id')}>>"
 
     def one_pass(block: Broadcast) -> DataFrame:
-        @F.arrow_udf(schema)
+        @batch_function(schema)
         def search_shards(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             item_ids, items = block.value[0], Words.of(block.value[1])
             for shard in slices_by_bytes(batches, _SHARD_BYTES):
                 yield ShardSearch(shard, item_ids, items).matches_per_document(window)
 
-        found = search_shards.asNondeterministic()(utf8("text"))
+        found = search_shards(utf8("text"))
         return docs.select(document_key().alias("key"), found.alias("found")).select("key", "found.*")
 
     return [one_pass(block) for block in _blocks(benchmark, block_bytes)]

@@ -8,9 +8,8 @@ from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tillmark.llm.batches import slices_by_bytes
+from tillmark.llm.batches import batch_function, slices_by_bytes
 from tillmark.llm.documents import utf8
 
 # What the markup around a block declares it to be. "furniture" is what a site repeats around its articles.
@@ -64,14 +63,14 @@ def text_blocks(html: Column | str) -> Column:
     becomes one space. Scripts, styles, controls and hidden elements hold no text, nor does a null page.
     """
 
-    @F.arrow_udf("array<struct<text: string, words: int, link_density: double, region: string, is_heading: boolean>>")
+    @batch_function("array<struct<text string, words int, link_density double, region string, is_heading boolean>>")
     def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = {"text": "string", "words": "int32", "link_density": "double", "region": "string", "is_heading": "bool"}
         for pages in slices_by_bytes(batches, _BATCH_BYTES):
             flattened = [_flatten(page.decode("utf-8-sig", "replace")) for page in pages.to_pylist()]
             yield pa.array(flattened, pa.list_(pa.struct(kinds)))
 
-    return blocks.asNondeterministic()(utf8(html))
+    return blocks(utf8(html))
 
 
 class _Scope(NamedTuple):

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillmark.llm.batches import GOLDEN_RATIO, slices_by_bytes
+from tillmark.llm.batches import GOLDEN_RATIO, batch_function, slices_by_bytes
 
 _BATCH_BYTES = 1 << 20
 # Few enough for the working arrays to stay in the processor's cache.
@@ -22,14 +22,14 @@ _HASHED_WINDOWS = 1 << 14
 def anchored_passages(text: str, window: int, anchor_bytes: int) -> Column:
     """Where each passage of a binary text lies, its anchor, how often that occurs in it, and its digest."""
 
-    @F.arrow_udf("array<struct<start: int, length: int, anchor: long, occurrences: int, digest: binary>>")
+    @batch_function("array<struct<start: int, length: int, anchor: long, occurrences: int, digest: binary>>")
     def passages(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = {"start": "int32", "length": "int32", "anchor": "int64", "occurrences": "int32", "digest": "binary"}
         for texts in slices_by_bytes(batches, _BATCH_BYTES):
             cut = [list(_cut_by_anchor(text, window, anchor_bytes)) for text in texts.to_pylist()]
             yield pa.array(cut, pa.list_(pa.struct(kinds)))
 
-    return passages.asNondeterministic()(text)
+    return passages(text)
 
 
 def cut_out(text: Column, ranges: Column) -> Column:

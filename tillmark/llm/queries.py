@@ -24,12 +24,12 @@ COUNTING_TOKENIZER = "byte_bpe_50k.json"
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Encode every document and decode it again: its token count, and digests of the ids and the decoded bytes."""
     codec = BytePairCodec(spark, vocabulary_path(RANK_FILE, tokenizer_dir))
-    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.encode("text").alias("ids"))
+    encoded = read_table(spark, data_dir, "documents").select("doc_id", codec.round_trip("text").alias("coded"))
     return encoded.select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(codec.decode("ids"), 256).alias("decoded_sha256"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("coded.ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 

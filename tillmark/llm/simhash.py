@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from tillmark.llm.batches import GOLDEN_RATIO, cut_at, expand_ranges, ranges_of_weight
+from tillmark.llm.batches import GOLDEN_RATIO, batch_function, cut_at, expand_ranges, ranges_of_weight
 from tillmark.llm.documents import document_key, one_row_per, utf8
 from tillmark.llm.sieve import single_out
 from tillmark.operators.components import connected_components
@@ -49,7 +49,7 @@ def simhash(text: Column | str, shingle_words: int = SHINGLE_WORDS) -> Column:
     if shingle_words < 1:
         raise ValueError("shingle_words must be positive.")
 
-    @F.arrow_udf("long")
+    @batch_function("long")
     def fingerprints(texts: pa.Array) -> pa.Array:
         return pa.array([_fingerprint(text.as_py(), shingle_words) for text in texts], pa.int64())
 

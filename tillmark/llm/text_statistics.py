@@ -9,9 +9,8 @@ from operator import eq
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql import functions as F
 
-from tillmark.llm.batches import cut_at
+from tillmark.llm.batches import batch_function, cut_at
 from tillmark.llm.documents import utf8
 
 # Each share: what is counted, among what, and about how much of it ordinary prose has.
@@ -43,12 +42,12 @@ def text_statistics(text: Column | str) -> Column:
     """The :data:`STATISTICS` of a whole text, as logarithms of lengths and log-odds of shares. All are finite."""
     classes = np.array([_CHARACTER_CLASSES.index(_class_of(chr(code))) for code in range(1 << 16)], np.uint8)
 
-    @F.arrow_udf("array<double>")
+    @batch_function("array<double>")
     def statistics(texts: pa.Array) -> pa.Array:
         counts = (_count(text.as_py().decode(errors="replace"), classes) for text in texts)
         return pa.array(map(_transformed, counts), pa.list_(pa.float64()))
 
-    return statistics.asNondeterministic()(utf8(text))
+    return statistics(utf8(text))
 
 
 def _class_of(character: str) -> str:
