@@ -46,8 +46,11 @@ def keep_uncontaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """For each row: ``doc_id``, ``token_ids``, ``n_tokens``, and the digest of the bytes that the ids decode to."""
     codec = BytePairCodec(spark, vocabulary_path(RANK_FILE))
-    return docs.select("doc_id", codec.encode("text").alias("token_ids")).withColumns(
-        {"n_tokens": F.size("token_ids").cast("long"), "decoded_sha256": F.sha2(codec.decode("token_ids"), 256)}
+    return docs.select("doc_id", codec.round_trip("text").alias("coded")).select(
+        "doc_id",
+        F.col("coded.ids").alias("token_ids"),
+        F.size("coded.ids").cast("long").alias("n_tokens"),
+        F.sha2("coded.decoded", 256).alias("decoded_sha256"),
     )
 
 
