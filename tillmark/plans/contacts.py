@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillmark.functions.payload import with_payload_fields
 from tillmark.operators.calendar import CAMPAIGN_COLUMNS, CAMPAIGN_SCHEMA, campaign_windows, join_windows
 from tillmark.operators.joins import fan_out_join, lookup_join
-from tillmark.plans.events import AT_SCANNED_STORE, completed_events
+from tillmark.plans.events import AT_SCANNED_STORE, completed_events, contact_adds
 from tillmark.plans.people import identity_values, stand_tags
 from tillmark.run import Run
 from tillmark.scratch import materialize
@@ -21,41 +21,54 @@ CONTACT_ADDS_SCHEMA = {
     "store_codes": "string",
 }
 
+_PERSON = ("unionId", "sub_event_name")
+
 
 def contact_adds_report(
     event_log: DataFrame, identities: DataFrame, contact_tags: DataFrame, calendar: DataFrame, run: Run
 ) -> DataFrame:
     """Distinct contact adds per calendar row, with one row for each member id of the tracking id."""
-    adds = adds_in_campaigns(event_log, identities, calendar, run)
-    return assign_venues(adds, contact_tags, calendar).select(*CONTACT_ADDS_SCHEMA)
+    scanners = contact_adds(event_log, run, ["unionId"])
+    adds = _distinct_adds(event_log, identities, calendar, run)
+    return assign_venues(adds, contact_tags, calendar, skew_probe=scanners).select(*CONTACT_ADDS_SCHEMA)
 
 
 def adds_in_campaigns(event_log: DataFrame, identities: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
     """Distinct completed adds at a store and on a day with any campaign, with their member ids.
 
-    They are written down because both venues use them, so the log is read and parsed only once.
+    They are written down, so the log is read and parsed only once however often they are used.
     """
+    return materialize(_distinct_adds(event_log, identities, calendar, run), "contact-adds")
+
+
+def _distinct_adds(event_log: DataFrame, identities: DataFrame, calendar: DataFrame, run: Run) -> DataFrame:
     deliveries = completed_events(event_log, CONTACT_ADD, run)
     adds = with_payload_fields(deliveries, ["store_codes", "unionId"])
     adds = join_windows(adds, campaign_windows(calendar, *VENUES), AT_SCANNED_STORE, "event_time", "left_semi")
     adds = adds.select("gio_id", "unionId", "event_epoch", "event_time", "store_codes")
     member_ids = identity_values(identities, MEMBER_LINK, "crm_member_id")
     resolved = fan_out_join(adds, member_ids, "gio_id", "left", skew_probe=deliveries, distinct=True)
-    return materialize(resolved.drop("gio_id").distinct(), "contact-adds")
+    return resolved.drop("gio_id").distinct()
 
 
-def assign_venues(adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame) -> DataFrame:
+def assign_venues(
+    adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame, skew_probe: DataFrame | None = None
+) -> DataFrame:
     """Credit adds to the stand if the person now holds its tag, and otherwise to the store.
 
-    The tag is the current one, so a later run can move past adds between venues.
+    The tag is the current one, so a later run can move past adds between venues. Adds and tags are
+    read once: the matches of both venues are written down, and the stand's people are taken out of those.
     """
-    at_stand = materialize(off_site_adds(adds, contact_tags, calendar), "stand-adds")
-    return in_store_adds(adds, at_stand, calendar).unionByName(at_stand)
+    held = stand_tags(contact_tags, calendar, "unionId").distinct().withColumn("holds_tag", F.lit(True))
+    probe, at_stand = adds if skew_probe is None else skew_probe, F.col("event_store_type") == OFF_SITE
+    marked = lookup_join(adds_under(adds, calendar, *VENUES), held, ["unionId", "wecom_tag"], "left", skew_probe=probe)
+    matches = materialize(marked.where(~at_stand | F.col("holds_tag")).drop("holds_tag"), "venue-matches")
+    return lookup_join(matches, matches.where(at_stand).select(*_PERSON), _PERSON, "left_anti", where=~at_stand)
 
 
-def adds_under(adds: DataFrame, calendar: DataFrame, venue: str) -> DataFrame:
-    """Pair adds with the distinct campaigns of one venue at their store and day, whatever their tag."""
-    windows = campaign_windows(calendar, venue).select(
+def adds_under(adds: DataFrame, calendar: DataFrame, *venues: str) -> DataFrame:
+    """Pair adds with the distinct campaigns of the given venues at their store and day, whatever their tag."""
+    windows = campaign_windows(calendar, *venues).select(
         "event_store_type", *CAMPAIGN_COLUMNS, F.upper("event_reg_store_code").alias("event_reg_store_code")
     )
     return join_windows(adds, windows.distinct(), AT_SCANNED_STORE, "event_time").drop("event_reg_store_code")
@@ -70,6 +83,5 @@ def off_site_adds(adds: DataFrame, contact_tags: DataFrame, calendar: DataFrame)
 
 def in_store_adds(adds: DataFrame, at_stand: DataFrame, calendar: DataFrame) -> DataFrame:
     """Adds by people who are not at the stand in the same sub-campaign. Anonymous adds always stay."""
-    person = ["unionId", "sub_event_name"]
     in_store = adds_under(adds, calendar, IN_STORE)
-    return lookup_join(in_store, at_stand.select(*person), person, "left_anti", skew_probe=adds)
+    return lookup_join(in_store, at_stand.select(*_PERSON), _PERSON, "left_anti", skew_probe=adds)
