@@ -113,3 +113,11 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(documents(spark, []), as_benchmark(spark, ODD_ITEMS)).collect() == []
     found = benchmark_overlaps(documents(spark, [(1, "two words"), (2, None)]), as_benchmark(spark, []))
     assert_rows(found, [(1, 2, 0, []), (2, 0, 0, [])])
+
+
+def test_a_long_match_ends_where_a_pattern_and_its_mirror_image_begin(spark):
+    # The Thue-Morse sequence and its complement have equal polynomial hashes modulo 2**64.
+    opening = [f"w{n}" for n in range(2100)]
+    item, text = (" ".join(opening + [pair[n.bit_count() % 2] for n in range(2048)]) for pair in ("ab", "ba"))
+    found = longest_matches(documents(spark, [(7, text)]), documents(spark, [(1, item)]).toDF("item_id", "text"))
+    assert_rows(found, [(1, 2100, 0, 7, 0)])

@@ -6,20 +6,14 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tillmark.llm.batches import (
-    GOLDEN_RATIO,
-    as_lists,
-    binary_array,
-    concatenated,
-    expand_ranges,
-    merge_spans,
-    ranges_of_weight,
-)
+from tillmark.llm.batches import as_lists, binary_array, concatenated, expand_ranges, merge_spans, ranges_of_weight
 from tillmark.llm.suffix_arrays import suffix_array
 
 # How many places are listed at once.
 _STEP_SIZE = 1 << 20
 _SINGLE_STEPS = 16
+# Rolling hashes are taken modulo two primes. Modulo 2**64, some regular patterns collide under every base.
+_PRIMES, _BASE = np.array([[2**31 - 1], [2**31 - 19]]), 1_640_531_527
 _IS_WORD_BYTE = np.array([byte > 0x7F or chr(byte).isalnum() for byte in range(256)])
 _LOWER_CASE = np.frombuffer(bytes(range(256)).lower(), np.uint8)
 # Words are numbered from 1. These two stand after a document and after an item, or for a word that a shard lacks.
@@ -62,9 +56,9 @@ class ShardSearch:
         self._suffixes = suffix_array(self._corpus.symbols)
         numbers = pc.add(pc.index_in(items.vocabulary, self._corpus.vocabulary), 1).fill_null(_NO_MATCH)
         self._asked = np.concatenate([[_NO_MATCH], numbers.to_numpy()]).astype(np.int32)[items.symbols]
-        self._powers = np.cumprod(np.full(max(len(self._asked), len(self._suffixes)), GOLDEN_RATIO))
+        self._powers = _powers(max(len(self._asked), len(self._suffixes)))
         self._asked_sums, self._corpus_sums = (
-            np.cumulative_sum(symbols.astype(np.uint64) * self._powers[: len(symbols)], include_initial=True)
+            np.cumulative_sum(symbols * self._powers[:, : len(symbols)] % _PRIMES, axis=1, include_initial=True)
             for symbols in (self._asked, self._corpus.symbols)
         )
         self._starts = np.flatnonzero(self._asked != _NO_MATCH)
@@ -135,11 +129,25 @@ class ShardSearch:
         while len(going):
             here, there = ours[going] + shared[going], theirs[going] + shared[going]
             strides = np.minimum(strides, np.minimum(len(self._asked) - here, len(self._suffixes) - there))
-            asked = self._asked_sums[here + strides] - self._asked_sums[here]
-            found = self._corpus_sums[there + strides] - self._corpus_sums[there]
-            is_equal = asked * self._powers[there] == found * self._powers[here]
+            asked = _hashes(self._asked_sums, here, strides) * self._powers.take(there, axis=1)
+            found = _hashes(self._corpus_sums, there, strides) * self._powers.take(here, axis=1)
+            is_equal = ((asked - found) % _PRIMES == 0).all(axis=0)
             shared[going] += strides * is_equal
             strides = np.where(is_equal, strides << (shared[going] >= _SINGLE_STEPS), strides >> 1)
             goes_on = (strides > 0) & (shared[going] < limits[going])
             going, strides = going[goes_on], strides[goes_on]
         return np.minimum(shared, limits)
+
+
+def _powers(count: int) -> np.ndarray:
+    """The first powers of the base, in one row for each prime."""
+    powers, factor = np.ones_like(_PRIMES), _BASE
+    while (missing := count - powers.shape[1]) > 0:
+        powers = np.hstack([powers, powers[:, :missing] * factor % _PRIMES])
+        factor = factor * factor % _PRIMES
+    return powers
+
+
+def _hashes(sums: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The hashes of some stretches, each still scaled by the power of its start."""
+    return (sums.take(starts + lengths, axis=1) - sums.take(starts, axis=1)) % _PRIMES
