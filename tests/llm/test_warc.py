@@ -2,6 +2,7 @@
 
 import gzip
 import random
+import zlib
 
 import pyarrow as pa
 import pytest
@@ -116,6 +117,28 @@ def test_an_unwanted_payload_is_never_inflated(spark, tmp_path):
         read_warc(spark, str(tmp_path)).collect()
 
 
+def test_bodies_are_inflated_unless_broken_or_hostile(spark, tmp_path):
+    page = b"<p>packed</p>"
+    # Made up for the test: a body that inflates a thousandfold, and one that is cut off.
+    hostile, broken = gzip.compress(bytes(65 << 20)), gzip.compress(page)[:-9]
+    bodies = {zlib.compress(page): page, zlib.compress(page, wbits=-zlib.MAX_WBITS): page}
+    bodies |= {body: body for body in (hostile, broken, page, b"")}
+    records = (response("http://a.example/", "200 OK\r\nContent-Encoding: deflate", body) for body in bodies)
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    assert_rows(read_warc(spark, str(tmp_path), columns=["payload"]), [(body,) for body in bodies.values()])
+
+
+@pytest.mark.parametrize("column, expected", [("payload", b"sound"), ("record_type", "metadata")])
+def test_an_absurd_length_is_damage_like_any_other(spark, tmp_path, column, expected):
+    for digits in (16, 30):
+        # Deliberately corrupted: the second record claims far more bytes than any file has.
+        archive = record("metadata", b"sound") + b"WARC/1.0\r\nContent-Length: %b\r\n\r\nrest" % (b"9" * digits)
+        (tmp_path / f"{digits}.warc").write_bytes(archive)
+        (tmp_path / f"{digits}.warc.gz").write_bytes(gzip.compress(archive))
+    found = read_warc(spark, str(tmp_path), columns=[column], skip_damaged=True)
+    assert_rows(found.dropna(), [(expected,)] * 4)
+
+
 def test_files_of_a_lost_attempt_are_never_read(spark, tmp_path):
     batch = pa.RecordBatch.from_pylist([{"record_type": "resource", "record_id": "<urn:x>", "block": b"once"}] * 3)
     writer = WarcWriter(str(tmp_path), file_bytes=1)

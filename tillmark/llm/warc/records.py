@@ -13,6 +13,11 @@ _GZIP_MAGIC = b"\x1f\x8b"
 _MEMBER_HEADER, _HEADER_BYTES = "<4s6x6sII", 24
 _MEMBER_START, _SKIP_FIELD = _GZIP_MAGIC + b"\x08\x04", b"\x0c\x00sl\x08\x00"
 _MAX_LINE_BYTES = 1 << 24
+_MAX_LENGTH_DIGITS = 18
+# A block is read in steps, so that a damaged length reserves no more memory than the file really holds.
+_STEP_BYTES = 1 << 24
+# Hostile servers answer crawlers with small bodies that inflate to gigabytes.
+_MAX_INFLATED_BYTES = 64 << 20
 _COMPRESSION_LEVEL = 3
 
 
@@ -37,7 +42,7 @@ class Record:
         self._stream = stream
         self.headers = _fields(iter(lambda: stream.readline(_MAX_LINE_BYTES), b""))
         length = self.headers.get("content-length", "")
-        if not length.isdecimal():
+        if not length.isdecimal() or len(length) > _MAX_LENGTH_DIGITS:
             raise MalformedArchive("A record has no valid Content-Length.")
         self._unread = int(length)
         self._http_headers: dict[str, str] = {}
@@ -56,19 +61,22 @@ class Record:
         return int(status) if len(status) == 3 and status.isdigit() else None, self._http_headers
 
     def read_payload(self) -> bytes:
-        """The rest of the block, without HTTP chunking and compression. What cannot be decoded stays as it is."""
-        rest = self._stream.read(self._unread)
-        if len(rest) < self._unread:
-            raise MalformedArchive("A record is cut off.")
-        self._unread = 0
-        payload = self._payload_start + rest
+        """The rest of the block, without HTTP chunking and compression.
+
+        A body that cannot be decoded, or would inflate to over 64 MB, is returned whole but still encoded.
+        """
+        parts = [self._payload_start]
+        while self._unread:
+            parts.append(self._stream.read(min(self._unread, _STEP_BYTES)))
+            if not parts[-1]:
+                raise MalformedArchive("A record is cut off.")
+            self._unread -= len(parts[-1])
+        payload = b"".join(parts)
         with suppress(ValueError):
             if "chunked" in self._http_headers.get("transfer-encoding", "").lower():
                 payload = _unchunked(payload)
-        with suppress(zlib.error):
-            if self._http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate"):
-                payload = zlib.decompress(payload, zlib.MAX_WBITS | 32)
-        return payload
+        is_compressed = self._http_headers.get("content-encoding", "").lower() in ("gzip", "x-gzip", "deflate")
+        return _inflated(payload) if is_compressed else payload
 
     def _read_line(self) -> bytes:
         line = self._stream.readline(min(self._unread, _MAX_LINE_BYTES))
@@ -97,6 +105,8 @@ def read_records(file: BinaryIO, size: int) -> Iterator[Record]:
         if (start, extra) != (_MEMBER_START, _SKIP_FIELD):
             stream = gzip.GzipFile(fileobj=file, mode="rb") if start.startswith(_GZIP_MAGIC) else file
             while record := _next_record(stream):
+                if stream is file and file.tell() + int(record.headers["content-length"]) > size:
+                    raise MalformedArchive("A record is cut off.")
                 yield record
                 record.skip()
             return
@@ -156,6 +166,18 @@ def _fields(lines: Iterable[bytes]) -> dict[str, str]:
     return fields
 
 
+def _inflated(body: bytes) -> bytes:
+    """Servers send gzip, zlib or bare deflate data under any of these names, so each is tried."""
+    for framing in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS):
+        inflater = zlib.decompressobj(framing)
+        with suppress(zlib.error):
+            inflated = inflater.decompress(body, _MAX_INFLATED_BYTES)
+            # Bare data has no checksum, so it is believed only if it ends with the body.
+            if inflater.eof and (framing > 0 or not inflater.unused_data):
+                return inflated
+    return body
+
+
 def _unchunked(body: bytes) -> bytes:
     stream, chunks = io.BytesIO(body), []
     while size := int(stream.readline().partition(b";")[0], 16):
