@@ -21,9 +21,9 @@ def test_query_matches_sql(spark, corpus_dir):
     assert_matches_statement(queries.exact_duplicates(spark, corpus_dir), "exact_duplicates", corpus_dir)
 
 
-@pytest.mark.parametrize("sieve_bits", [1, 1 << 27])
-def test_each_step_tells_texts_apart_however_full_the_sieve_is(spark, monkeypatch, sieve_bits):
-    monkeypatch.setattr(sieve, "_BITS", sieve_bits)
+@pytest.mark.parametrize("word_bits", [1, 64])
+def test_each_step_tells_texts_apart_however_full_the_sieve_is(spark, monkeypatch, word_bits):
+    monkeypatch.setattr(sieve, "_WORD_BITS", word_bits)
     rows = [(1, "abcdef"), (2, "abcdef"), (3, "abcdeX"), (4, "Xbcdef"), (5, "abcdef "), (6, "ABCDEF")]
     found = exact_copies(documents(spark, rows), prefix_bytes=3)
     assert_rows(found, [(1, 2, 2, False), (2, 2, 2, True), *((n, n, 1, True) for n in (3, 4, 5, 6))])

@@ -68,7 +68,7 @@ def _surviving_groups(rows: DataFrame, prefix_bytes: int) -> Sieve:
     outlines = materialize(rows.select(_outline(prefix_bytes).alias("outline")).select("outline.*"), "outlines")
     lengths = materialize(_shared(outlines, "length"), "lengths")
     prefixes = _shared(lookup_join(outlines, lengths, ["length"]), "length", "prefix")
-    return Sieve(prefixes, F.struct("length", "prefix"))
+    return Sieve(materialize(prefixes, "prefixes"), F.struct("length", "prefix"))
 
 
 def _shared(rows: DataFrame, *keys: str) -> DataFrame:

@@ -17,6 +17,7 @@ from tillmark.llm.documents import packed, read_table
 from tillmark.llm.sieve import Sieve
 from tillmark.llm.text_statistics import STATISTICS, text_statistics
 from tillmark.operators.joins import lookup_join
+from tillmark.scratch import materialize
 
 MIN_SCORE = 0.3
 
@@ -100,7 +101,8 @@ def drop_poor_documents(docs: DataFrame, model: QualityModel, min_score: float =
 
 def _moments(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """By class: the number of documents, the sums of their statistics, and the sums of the products."""
-    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).dropna().distinct()
+    known = labels.select("doc_id", "quality").where(F.col("quality").isin(0, 1)).dropna()
+    known = materialize(known.distinct(), "labels")
     _, suspects = Sieve(known, F.col("doc_id").cast("string")).split(
         docs.select("doc_id", "text"), F.col("doc_id").cast("string")
     )

@@ -1,32 +1,43 @@
 """Find the few documents that a step concerns without shuffling the texts of all the others."""
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillmark.functions.ids import holds
 from tillmark.llm.documents import document_key, packed
 from tillmark.operators.joins import lookup_join
 from tillmark.scratch import materialize
 
-# The bitmap is stored as its non-zero 64-bit words, so at most 2**21 rows are ever broadcast.
-_BITS = 1 << 27
+# A key sets one bit in each word of its block.
+_WORDS, _WORD_BITS = [f"_word{index}" for index in range(8)], 64
+_KEYS_PER_BLOCK = 32
+# However many keys there are, at most 64 MB of words are broadcast.
+_MAX_BLOCKS = 1 << 20
 
 
 class Sieve:
-    """A bitmap of bounded size over the hashes of some keys.
+    """A blocked Bloom filter over the keys of a stored table (Putze, Sanders and Singler, 2007).
 
-    It passes every one of those keys and a share of the others, which grows as the bitmap fills:
-    under 1% for a million keys, half for a hundred million. It saves work and never decides a result.
+    It passes every one of those keys, null included, and about one in a thousand of the others, at two
+    bytes a key. Beyond 33 million keys it grows no further and passes more: an eighth for a hundred
+    million. It saves work and never decides a result.
     """
 
     def __init__(self, rows: DataFrame, key: Column) -> None:
-        word, bit = _position(key)
-        self._words = materialize(rows.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits")), "sieve")
+        size = min(rows.count() // _KEYS_PER_BLOCK + 1, _MAX_BLOCKS)
+        self._block = F.pmod(F.xxhash64("_hash"), F.lit(size))
+        by_block = rows.select(F.xxhash64(key).alias("_hash")).groupBy(self._block.alias("_block"))
+        self._blocks = materialize(by_block.agg(*(F.bit_or(_bit(word)).alias(word) for word in _WORDS)), "sieve")
 
     def mark(self, rows: DataFrame, key: Column) -> DataFrame:
         """Add ``suspect``, which is false only where ``key`` is certainly not one of the sieve's."""
-        word, bit = _position(key)
-        joined = rows.join(F.broadcast(self._words), word == F.col("_word"), "left")
-        return joined.withColumn("suspect", F.coalesce("_bits", F.lit(0)).bitwiseAND(bit) != 0).drop("_word", "_bits")
+        hashed = rows.withColumn("_hash", F.xxhash64(key))
+        joined = hashed.join(F.broadcast(self._blocks), self._block == F.col("_block"), "left")
+        has_bits = reduce(and_, (F.col(word).bitwiseAND(_bit(word)) != 0 for word in _WORDS))
+        return joined.withColumn("suspect", holds(has_bits)).drop("_hash", "_block", *_WORDS)
 
     def split(self, rows: DataFrame, key: Column) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is certainly not one of the sieve's, and the rest."""
@@ -53,6 +64,6 @@ def with_findings(rows: DataFrame, findings: DataFrame, among: DataFrame | None
     return lookup_join(keyed, findings, ["id_hash", "key"], "left", skew_probe=probe).drop("id_hash")
 
 
-def _position(key: Column) -> tuple[Column, Column]:
-    slot = F.pmod(F.xxhash64(key), F.lit(_BITS))
-    return F.shiftright(slot, 6), F.call_function("shiftleft", F.lit(1).cast("long"), (slot % 64).cast("int"))
+def _bit(word: str) -> Column:
+    place = F.shiftright("_hash", 8 * _WORDS.index(word)).bitwiseAND(_WORD_BITS - 1)
+    return F.call_function("shiftleft", F.lit(1).cast("long"), place.cast("int"))
