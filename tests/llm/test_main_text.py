@@ -71,6 +71,20 @@ def test_markup_references_and_white_space(spark, classifier):
     assert extracted(spark, classifier, [f"<article><p>{html}" for html in cases]) == list(cases.values())
 
 
+def test_crawled_bytes_are_read_in_their_own_character_set(spark):
+    # Made-up pages. The last three declare a wrong or unknown character set on purpose.
+    cases = {
+        '<meta charset="GB2312"><p>中文正文'.encode("gbk"): "中文正文",
+        '<META content="text/html; charset=iso-8859-1"><p>café €'.encode("cp1252"): "café €",
+        "<p>grüße".encode("utf-16"): "grüße",
+        "<meta charset=latin1><p>grüße".encode(): "grüße",
+        b"<meta charset=utf-16><p>caf\xe9": "caf�",
+        b"<meta charset=nonsense><p>caf\xe9": "caf�",
+    }
+    pages = spark.createDataFrame([(page,) for page in cases], "html binary").coalesce(1)
+    assert_rows(pages.select(text_blocks("html")[0]["text"]), [(text,) for text in cases.values()])
+
+
 def test_blocks_carry_their_measures(spark):
     page = documents(spark, [(1, '<nav><a href="/">Home</a></nav><h2>Two words</h2><p>abc <a href="/">d</a>')])
     assert list(map(tuple, page.select(text_blocks("text")).first()[0])) == [

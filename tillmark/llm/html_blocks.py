@@ -1,8 +1,10 @@
 """Flatten HTML, however malformed, into blocks of text, in one pass and without building a tree."""
 
+import codecs
 import re
 from collections import Counter
 from collections.abc import Iterator
+from contextlib import suppress
 from html import unescape
 from typing import NamedTuple
 
@@ -53,6 +55,17 @@ _LONG_NUMERIC_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 # Kana and Han are written without spaces, at about two characters a word.
 _UNSPACED_WORD = re.compile("[ぁ-ヺ一-龥]{2}")
 
+_DECLARED_CHARSET = re.compile(rb"""<meta\s[^<>]*?charset\s*+=\s*+["']?([\w-]+)""", re.IGNORECASE)
+# Character sets that browsers read as a superset of what their name says.
+_SUPERSETS = {
+    "ascii": "cp1252",
+    "iso8859-1": "cp1252",
+    "gb2312": "gb18030",
+    "gbk": "gb18030",
+    "shift_jis": "cp932",
+    "euc_kr": "cp949",
+}
+
 _BATCH_BYTES = 1 << 20
 
 
@@ -61,18 +74,33 @@ def text_blocks(html: Column | str) -> Column:
 
     Every tag but the inline ones ends a block. Character references are decoded and white space
     becomes one space. Scripts, styles, controls and hidden elements hold no text, nor does a null page.
+    A binary page that is not valid UTF-8 is read by its byte-order mark or the character set that it declares.
     """
 
     @batch_function("array<struct<text string, words int, link_density double, region string, is_heading boolean>>")
     def blocks(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kinds = {"text": "string", "words": "int32", "link_density": "double", "region": "string", "is_heading": "bool"}
         for pages in slices_by_bytes(batches, _BATCH_BYTES):
-            flattened = [_flatten(page.decode("utf-8-sig", "replace")) for page in pages.to_pylist()]
+            flattened = [_flatten(_decoded(page)) for page in pages.to_pylist()]
             yield pa.array(flattened, pa.list_(pa.struct(kinds)))
 
     return blocks(utf8(html))
 
 
+def _decoded(page: bytes) -> str:
+    with suppress(UnicodeError):
+        return page.decode("utf-8-sig")
+    if page.startswith((codecs.BOM_UTF16_LE, codecs.BOM_UTF16_BE)):
+        return page.decode("utf-16", "replace")
+    if declared := _DECLARED_CHARSET.search(page):
+        with suppress(LookupError, UnicodeError):
+            name = codecs.lookup(declared[1].decode()).name
+            # A true declaration reads the same in its own character set. Encoding again rules out lone surrogates.
+            if b"<meta".decode(name) == "<meta":
+                return page.decode(_SUPERSETS.get(name, name), "replace").encode().decode()
+    return page.decode("utf-8-sig", "replace")
+
+
 class _Scope(NamedTuple):
     """An open element, and what holds for the text in it."""
 
