@@ -8,7 +8,7 @@ import pytest
 
 from tests.llm.support import digest, documents, odd_documents, prose, stored, with_clashing_columns
 from tests.support import assert_rows
-from tillmark.llm import queries
+from tillmark.llm import queries, repeats
 from tillmark.llm.repeats import remove_repeats
 
 
@@ -29,6 +29,20 @@ def assert_as_plain(found, rows, window):
     assert_rows(got, list(plain_removal(rows, window)))
 
 
+@pytest.fixture
+def spans_per_passage(monkeypatch):
+    """How many spans each search reports for a passage. Every one of them is joined to all copies of the passage."""
+    counts, search = [], repeats._spans_in_passages
+
+    def counted(*arguments):
+        found = search(*arguments)
+        counts.extend(Counter(passage for passage, spans in found.collect() for _ in spans).values())
+        return found
+
+    monkeypatch.setattr(repeats, "_spans_in_passages", counted)
+    return counts
+
+
 def test_query_on_the_sample_corpus(spark, data_root):
     folder = f"{data_root}/sf0.001"
     expected = [
@@ -64,5 +78,21 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark):
     assert_as_plain(remove_repeats(documents(spark, rows), min_bytes=25, passages_per_anchor=2), rows, 25)
 
 
+@pytest.mark.parametrize("copies", [30, 1100])
+def test_repeated_rows_do_not_multiply_the_spans_of_their_passages(spark, spans_per_passage, copies):
+    first, second = prose(22, 110), prose(23, 110)
+    rows = [(1, first), (None, second)] * copies + [(2, first[:500] + prose(24, 70)), (3, prose(25, 90))]
+    assert_as_plain(remove_repeats(documents(spark, rows)), rows, 400)
+    assert set(spans_per_passage) == {1}
+
+
+def test_spans_of_a_crowded_passage_are_merged_before_they_go_to_its_copies(spark, spans_per_passage):
+    text = prose(26, 130)
+    near_copies = [f"{text[:at]}#{text[at:]}" for at in range(0, len(text), 20)]
+    rows = list(enumerate([text] * 20 + near_copies))
+    assert_as_plain(remove_repeats(documents(spark, rows), passages_per_anchor=10), rows, 400)
+    assert set(spans_per_passage) == {1}
+
+
 def test_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
